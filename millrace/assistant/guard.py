@@ -24,8 +24,9 @@ TIME_LIMIT_SECONDS = 15.0
 # Functions that call into the JVM, and the clause that could spell their names at run time.
 _HOST_CODE = re.compile(r"\b(?:reflect|try_reflect|java_method|identifier)\W*\(", re.IGNORECASE)
 
-# The sources of rows in a query plan that read no stored data.
-_CONSTANT_SOURCES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
+# The sources of rows in a query plan that read no stored data. `range` is not among those allowed, because
+# its tasks keep running after their job has been cancelled.
+_CONSTANT_SOURCES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
 
 
 class RefusedQueryError(ValueError):

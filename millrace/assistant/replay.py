@@ -1,10 +1,14 @@
 """Run a table of screened statements through the guard.
 
-Spark plans a statement in the application, not in a task, so the texts are fetched a page at a time and
-each runs as a job of its own, several at once. Statements that differ only in their row limit run once.
+Spark plans a statement in the application, not in a task, so each distinct piece of work is a job of its
+own; the texts are fetched a page at a time and run several at once. A log has far fewer pieces of work
+than statements: those that differ only in their row limit run once, and key lookups that differ only in
+the key are all answered by one join.
 """
 
 import itertools
+import uuid
+from dataclasses import dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -14,32 +18,75 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.assistant.guard import QueryGuard, RefusedQueryError, first_line
+from millrace.operators.keyed import top_per_key
 from millrace.session import local_rows, side_by_side
 from millrace.storage.paths import SharedPath
 from millrace.storage.scratch import checkpoint, scratch_folder
 
-STATEMENTS_PER_PAGE = 256
+JOBS_PER_PAGE = 256
 
 # A result of up to this many rows is fetched and written with its page; a longer one is written by its job.
 FETCHED_ROWS = 1_000
 
-_OUTCOME = "run_id string, row_no bigint, row_json string, error string"
+_OUTCOME = "statement_id string, row_no bigint, row_json string, error string"
+_ROW_JSON = "to_json({}, map('ignoreNullFields', 'false')) AS row_json"
 _FINAL_LIMIT = r"(?is)\A(.*\s)limit\s+(\d{1,9})\z"
+_KEY_LOOKUP = r"(?i)\Aselect\s+(\*|\w+(?:\s*,\s*\w+)*+)\s+from\s+([\w.]+)\s+where\s+(\w+)\s*=\s*(\d{1,18})\s+\z"
 
 
-def _run(guard: QueryGuard, folder: SharedPath, run: Row) -> list[tuple]:
-    try:
-        query = guard.prepare(run["body"] if run["limit"] is None else f"{run['body']}LIMIT {run['limit']}")
-        rendered = query.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false')) AS row_json")
-        with guard.timed():
-            if run["limit"] is not None:
-                return [(run["run_id"], n, row[0], None) for n, row in enumerate(rendered.take(run["limit"]), 1)]
-            # A final limit leaves one partition, so these ids are the row numbers.
-            numbered = {"run_id": F.lit(run["run_id"]), "row_no": F.monotonically_increasing_id() + 1}
-            rendered.withColumns(numbered).write.parquet(str(folder / run["run_id"]))
-            return []
-    except (RefusedQueryError, TimeoutError, PySparkException, Py4JJavaError) as error:
-        return [(run["run_id"], None, None, first_line(error))]
+@dataclass(frozen=True)
+class _Runner:
+    guard: QueryGuard
+    planned: DataFrame
+    folder: SharedPath
+
+    def run(self, job: Row) -> list[tuple]:
+        """Do one piece of work. Returns the outcome rows that it has not written itself."""
+        try:
+            with self.guard.timed():
+                if job["limit"] and not job["is_lookup"]:
+                    found = self._rendered(f"{job['sql']}LIMIT {job['limit']}").take(job["limit"])
+                    return [(job["job_id"], number, row[0], None) for number, row in enumerate(found, start=1)]
+                self.write(self._look_up(job) if job["is_lookup"] else self._all_rows(job))
+        except (RefusedQueryError, TimeoutError, PySparkException, Py4JJavaError) as error:
+            if not job["is_lookup"]:
+                return [(job["job_id"], None, None, first_line(error))]
+            self.write(self._keys(job).select("statement_id", F.lit(first_line(error)).alias("error")))
+        return []
+
+    def _rendered(self, sql: str) -> DataFrame:
+        return self.guard.prepare(sql).selectExpr(_ROW_JSON.format("struct(*)"))
+
+    def _all_rows(self, job: Row) -> DataFrame:
+        # The statement's final limit leaves one partition, so these ids are the row numbers.
+        numbered = {"statement_id": F.lit(job["job_id"]), "row_no": F.monotonically_increasing_id() + 1}
+        return self._rendered(job["sql"]).withColumns(numbered)
+
+    def _keys(self, job: Row) -> DataFrame:
+        return self.planned.where(F.col("job_id") == job["job_id"]).select("statement_id", "wanted_key").distinct()
+
+    def _look_up(self, job: Row) -> DataFrame:
+        found = self.guard.prepare(job["sql"]).join(self._keys(job), F.col("row_key") == F.col("wanted_key"))
+        rendered = found.selectExpr("statement_id", _ROW_JSON.format("row_values"))
+        numbered = top_per_key(rendered, ["statement_id"], ["row_json"], job["limit"], "row_no")
+        return numbered.withColumn("row_no", F.col("row_no").cast("bigint"))
+
+    def write(self, outcomes: DataFrame) -> None:
+        outcomes.write.parquet(str(self.folder / uuid.uuid4().hex))
+
+
+def _with_jobs(requests: DataFrame) -> DataFrame:
+    """Add each request's row `limit`, if that is a short one, and the `sql` of the job that answers it."""
+    stated_limit = F.regexp_extract("safe_sql", _FINAL_LIMIT, 2).try_cast("int")
+    unlimited = F.when(F.col("limit").isNotNull(), F.regexp_extract("safe_sql", _FINAL_LIMIT, 1))
+    whole_table = F.regexp_replace("body", _KEY_LOOKUP, "SELECT $3 AS row_key, struct($1) AS row_values FROM $2")
+    return (
+        requests.withColumn("limit", F.when(stated_limit.between(1, FETCHED_ROWS), stated_limit))
+        .withColumn("body", F.coalesce(unlimited, "safe_sql"))
+        .withColumns({"sql": whole_table, "wanted_key": F.regexp_extract("body", _KEY_LOOKUP, 4).try_cast("bigint")})
+        .withColumns({"statement_id": F.sha2("body", 256), "job_id": F.sha2("sql", 256)})
+        .drop("body")
+    )
 
 
 def run_statements(requests: DataFrame, guard: QueryGuard, at_once: int = 8) -> DataFrame:
@@ -47,19 +94,15 @@ def run_statements(requests: DataFrame, guard: QueryGuard, at_once: int = 8) ->
 
     A statement without rows keeps one row of nulls. One that fails has its `error` and stops no other.
     """
-    spark = guard.spark
-    stated_limit = F.regexp_extract("safe_sql", _FINAL_LIMIT, 2).try_cast("int")
-    short = stated_limit.between(1, FETCHED_ROWS)
-    body = F.when(short, F.regexp_extract("safe_sql", _FINAL_LIMIT, 1)).otherwise(F.col("safe_sql"))
-    planned = checkpoint(requests.withColumns({"body": body, "run_id": F.sha2(body, 256), "limit": F.when(short, stated_limit)}))
-    runs = planned.groupBy("run_id", "body").agg(F.max("limit").alias("limit"))
-
-    folder, schema = scratch_folder(spark, "replay"), StructType.fromDDL(_OUTCOME)
-    for number, page in enumerate(itertools.batched(runs.toLocalIterator(), STATEMENTS_PER_PAGE)):
-        fetched = side_by_side(spark, *(partial(_run, guard, folder, run) for run in page), at_once=at_once)
-        local_rows(spark, list(itertools.chain(*fetched)), schema).write.parquet(str(folder / f"page-{number}"))
+    spark, schema = guard.spark, StructType.fromDDL(_OUTCOME)
+    planned = checkpoint(_with_jobs(requests))
+    jobs = planned.groupBy("job_id", "sql", F.col("wanted_key").isNotNull().alias("is_lookup"))
+    runner = _Runner(guard, planned, scratch_folder(spark, "replay"))
+    for page in itertools.batched(jobs.agg(F.max("limit").alias("limit")).toLocalIterator(), JOBS_PER_PAGE):
+        fetched = side_by_side(spark, *(partial(runner.run, job) for job in page), at_once=at_once)
+        runner.write(local_rows(spark, list(itertools.chain(*fetched)), schema))
 
-    outcomes = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(str(folder))
+    outcomes = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(str(runner.folder))
     within_limit = F.coalesce(F.col("row_no") <= F.col("limit"), F.lit(True))
-    answered = planned.join(outcomes, (planned["run_id"] == outcomes["run_id"]) & within_limit, "left")
+    answered = planned.join(outcomes, (planned["statement_id"] == outcomes["statement_id"]) & within_limit, "left")
     return answered.select(*requests.columns, "row_no", "row_json", "error")

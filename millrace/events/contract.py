@@ -1,6 +1,11 @@
-"""Strict validation of raw records against version 1 of the event contract."""
+"""Strict validation of raw records against version 1 of the event contract.
+
+Nearly every record is valid and written the way the producers write it: compact, with its fields in order.
+One pattern match proves that. Only the other records, the *suspects*, are parsed and judged field by field.
+"""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +16,7 @@ from millrace.functions.json import ANY, ANY_MAP, STRING, Field, is_string
 from millrace.functions.text import matches
 from millrace.functions.times import read_instant
 from millrace.operators.parse import with_json_fields
+from millrace.schemas import RECORD_POSITION
 
 # The values that the contract fixes.
 EVENT_VERSION = 1
@@ -18,79 +24,100 @@ PRODUCERS = ("python-generator", "php-generator")
 MAX_LABEL_LENGTH = 100
 
 
-def _string_that(rule: str, holds: Callable[[Column], Column]) -> Callable[[Column], Column]:
-    return lambda text: F.when(text.isNull(), "type").when(~holds(text), rule)
+@dataclass(frozen=True)
+class _Rule:
+    """`broken` names the rule that a parsed value breaks, if any. Text that matches `plain` breaks none."""
+
+    field: Field
+    broken: Callable[[Column], Column]
+    plain: str
+
+
+def _string_rule(name: str, holds: Callable[[Column], Column], plain: str) -> _Rule:
+    return _Rule(STRING, lambda text: F.when(text.isNull(), "type").when(~holds(text), name), f'"{plain}"')
+
+
+def _rule(field: Field, name: str, holds: Callable[[Column], Column], plain: str) -> _Rule:
+    return _Rule(field, lambda value: F.when(~holds(value).eqNullSafe(True), name), plain)
+
+
+_CHARACTER = r'[^"\\\x00-\x1f]'
+_TEXT = rf'"{_CHARACTER}*+(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_CHARACTER}*+)*+"'
+_DAY_OF_EVERY_YEAR = r"(?!02-29|02-3|04-31|06-31|09-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+
+_UUID = _string_rule("format", lambda text: matches(text, UUID_PATTERN), UUID_PATTERN)
+_TIME = _string_rule(
+    "format",
+    lambda text: read_instant(text).isNotNull(),
+    rf"[1-9]\d{{3}}-{_DAY_OF_EVERY_YEAR}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{{3}}Z",
+)
+_LABEL = _string_rule(
+    "length", lambda text: F.length(text).between(1, MAX_LABEL_LENGTH), f"{_CHARACTER}{{1,{MAX_LABEL_LENGTH}}}+"
+)
+
+_CONTRACT = {
+    "event_id": _UUID,
+    "event_type": _LABEL,
+    "event_version": _rule(
+        ANY, "const", lambda value: F.to_json(value).try_cast("double") == EVENT_VERSION, str(EVENT_VERSION)
+    ),
+    "producer": _rule(STRING, "enum", lambda text: text.isin(*PRODUCERS), f'"(?:{"|".join(PRODUCERS)})"'),
+    "occurred_at": _TIME,
+    "ingested_at": _TIME,
+    "correlation_id": _UUID,
+    "partition_key": _LABEL,
+    "payload": _rule(
+        ANY_MAP,
+        "type",
+        lambda entries: F.forall(F.map_values(entries), is_string),
+        rf"\{{{_TEXT}:{_TEXT}(?:,{_TEXT}:{_TEXT})*+\}}",
+    ),
+}
+
 
+def _is_plainly_valid() -> Column:
+    members = ",".join(f'"{name}":{rule.plain}' for name, rule in _CONTRACT.items())
+    return matches(F.col("record_value"), rf"\{{{members}\}}").eqNullSafe(True)
 
-def _unless(rule: str, holds: Callable[[Column], Column]) -> Callable[[Column], Column]:
-    return lambda value: F.when(~holds(value).eqNullSafe(True), rule)
 
+def plainly_valid(records: DataFrame) -> DataFrame:
+    return subscribed(records).where(_is_plainly_valid())
 
-_UUID = _string_that("format", lambda text: matches(text, UUID_PATTERN))
-_TIME = _string_that("format", lambda text: read_instant(text).isNotNull())
-_LABEL = _string_that("length", lambda text: F.length(text).between(1, MAX_LABEL_LENGTH))
-_VERSION = _unless("const", lambda value: F.to_json(value).try_cast("double") == EVENT_VERSION)
 
-# For each field: how it is parsed, and the name of the rule that the parsed value breaks, if any.
-_CONTRACT: dict[str, tuple[Field, Callable[[Column], Column]]] = {
-    "event_id": (STRING, _UUID),
-    "event_type": (STRING, _LABEL),
-    "event_version": (ANY, _VERSION),
-    "producer": (STRING, _unless("enum", lambda text: text.isin(*PRODUCERS))),
-    "occurred_at": (STRING, _TIME),
-    "ingested_at": (STRING, _TIME),
-    "correlation_id": (STRING, _UUID),
-    "partition_key": (STRING, _LABEL),
-    "payload": (ANY_MAP, _unless("type", lambda entries: F.forall(F.map_values(entries), is_string))),
-}
+def suspects(records: DataFrame) -> DataFrame:
+    return subscribed(records).where(~_is_plainly_valid())
 
 
 def _violation(field_name: Column | str, rule: Column | str) -> Column:
     return F.struct(F.lit(field_name).alias("field_name"), F.lit(rule).alias("rule"))
 
 
-def _with_violations(records: DataFrame) -> DataFrame:
-    fields = {name: field for name, (field, _) in _CONTRACT.items()}
+def with_violations(records: DataFrame) -> DataFrame:
+    """Add `violations`: for each offending field, its name and the first rule that it breaks."""
     names = F.col("_names")
     verdicts = [
-        _violation(name, F.when(F.array_contains(names, name), broken_rule(F.col(name))).otherwise("required"))
-        for name, (_, broken_rule) in _CONTRACT.items()
+        _violation(name, F.when(F.array_contains(names, name), rule.broken(F.col(name))).otherwise("required"))
+        for name, rule in _CONTRACT.items()
     ]
     declared = F.filter("_verdicts", lambda verdict: verdict["rule"].isNotNull())
-    undeclared = F.transform(F.array_except(names, F.lit(list(fields))), lambda name: _violation(name, "additional"))
-    violations = F.when(F.col("well_formed"), F.concat(declared, undeclared))
+    extra = F.transform(F.array_except(names, F.lit(list(_CONTRACT))), lambda name: _violation(name, "additional"))
+    violations = F.when(F.col("well_formed"), F.concat(declared, extra)).otherwise(F.array(_violation("$", "json")))
     return (
-        with_json_fields(subscribed(records), "record_value", fields)
+        with_json_fields(records, "record_value", {name: rule.field for name, rule in _CONTRACT.items()})
         .withColumn("_names", F.json_object_keys("record_value"))
         .withColumn("_verdicts", F.array(*verdicts))
-        .withColumn("violations", violations.otherwise(F.array(_violation("$", "json"))))
+        .select(*records.columns, violations.alias("violations"))
     )
 
 
 def list_violations(records: DataFrame) -> DataFrame:
-    """One row per record and offending field, with the first rule that the field breaks."""
-    checked = _with_violations(records)
-    listed = checked.select("topic", "kafka_partition", "kafka_offset", F.inline_outer("violations"))
-    return listed.where(F.col("rule").isNotNull()).distinct()
-
-
-def sort_out(records: DataFrame) -> DataFrame:
-    """Each record's position with either its decoded `event`, or its raw text and the `reasons` against it."""
-    valid = F.size("violations") == 0
-    decoded = {
-        "event_version": F.lit(EVENT_VERSION),
-        "occurred_at": read_instant(F.col("occurred_at")),
-        "ingested_at": read_instant(F.col("ingested_at")),
-        "payload": F.col("payload").cast("map<string,string>"),
-    }
-    event = F.struct(*(decoded.get(name, F.col(name)).alias(name) for name in _CONTRACT))
-    reasons = F.transform("violations", lambda found: F.concat_ws(":", found["field_name"], found["rule"]))
-    return _with_violations(records).select(
-        "topic",
-        "kafka_partition",
-        "kafka_offset",
-        F.when(valid, event).alias("event"),
-        F.when(~valid, F.col("record_key")).alias("record_key"),
-        F.when(~valid, F.col("record_value")).alias("record_value"),
-        F.when(~valid, F.array_join(F.sort_array(reasons), ",")).alias("reasons"),
-    )
+    """One row per record of the event topics and offending field."""
+    listed = with_violations(suspects(records)).select(*RECORD_POSITION, F.inline_outer("violations"))
+    return listed.dropna(subset="rule").distinct()
+
+
+def with_reasons(records: DataFrame) -> DataFrame:
+    """Add `reasons`, a record's violations in one text; null for a valid record."""
+    written = F.transform("violations", lambda found: F.concat_ws(":", found["field_name"], found["rule"]))
+    reasons = F.when(F.size("violations") > 0, F.array_join(F.sort_array(written), ","))
+    return with_violations(records).select(*records.columns, reasons.alias("reasons"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.events.codec import accepted_events, subscribed
 from millrace.functions.times import utc_date
+from millrace.schemas import RECORD_POSITION
 from millrace.storage.scratch import stage
 from millrace.storage.warehouse import Table
 
@@ -25,8 +26,8 @@ def store_history(events: DataFrame, history: Table, load_id: str = "import") ->
 
 
 def read_dates(history: Table, first: datetime.date, last: datetime.date) -> DataFrame:
-    """The events of a range of dates, both ends included. No file of another date is opened."""
-    return history.read().where(F.col("event_date").between(first, last)).drop("load_id")
+    """The events of a range of dates, both ends included. No file of another date is listed or opened."""
+    return history.read(lambda date: first <= date <= last).drop("load_id")
 
 
 def backfill_history(records: DataFrame, history: Table) -> DataFrame:
@@ -35,7 +36,7 @@ def backfill_history(records: DataFrame, history: Table) -> DataFrame:
     Only the stored positions inside the replayed offset ranges are shuffled, and only the missing
     records are parsed.
     """
-    partition, position = ["topic", "kafka_partition"], ["topic", "kafka_partition", "kafka_offset"]
+    partition, position = ["topic", "kafka_partition"], list(RECORD_POSITION)
     records = subscribed(records)
     ranges, _ = stage(
         records.groupBy(*partition).agg(F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high"))
@@ -89,7 +90,7 @@ def compact_history(
     scatter = F.hash("_metadata.file_name", "_metadata.row_index")
     new_file = by_date(first_files) + F.pmod(scatter, by_date(list(file_counts.values())))
     history.rewrite_partitions(
-        list(file_counts), lambda rows: rows.withColumn("file", new_file).repartitionById(file_total, "file")
+        list(map(str, file_counts)), lambda rows: rows.withColumn("file", new_file).repartitionById(file_total, "file")
     )
     return sorted(file_counts)
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.text import read_as
+from millrace.functions.text import matches, read_as
 from millrace.functions.times import read_instant
 
 # 0001-01-01 and 9999-12-31, the span that SQL timestamps cover, in epoch milliseconds.
@@ -56,8 +56,7 @@ def _only_string(value: Column) -> Column:
 
 def _money(value: Column) -> Column:
     text = value.cast("string")
-    quoted = read_as(text, r"-?\d+(?:\.\d+)?", "decimal(12,2)")
-    return F.when(is_string(value), quoted).otherwise(text.try_cast("decimal(12,2)"))
+    return F.when(matches(text, r"-?\d+(?:\.\d+)?") | ~is_string(value), text.try_cast("decimal(12,2)"))
 
 
 def _epoch_millis(millis: Column) -> Column:

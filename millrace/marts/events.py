@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from millrace import tables
 from millrace.functions.times import utc_wall_clock, wall_clock_hour
 from millrace.operators.keyed import compare_rows
-from millrace.operators.pruning import on_dates_of
+from millrace.operators.pruning import few_values
 from millrace.schemas import EVENT_POSITION
-from millrace.storage.keyed import KeyedTable, among
-from millrace.storage.scratch import checkpoint, kept
+from millrace.session import local_rows
+from millrace.storage.keyed import KeyedTable, among, everything
+from millrace.storage.scratch import checkpoint
 from millrace.storage.warehouse import Warehouse
 
 # The event fields that the mart needs besides the id and the event time.
@@ -98,7 +99,7 @@ class LiveEventHourly:
         member_key = ["event_id", "event_hour", "event_date"]
         return cls(
             KeyedTable(warehouse, name, tables.EVENT_HOURLY, _GROUP, nullable_key=True, bucketed=False),
-            KeyedTable(warehouse, f"{name}_members", members, member_key, EVENT_POSITION, partitioned_by="event_date"),
+            KeyedTable(warehouse, f"{name}_members", members, member_key, EVENT_POSITION, bucketed=False, partitioned_by=["event_date"]),
         )
 
     def rebuild(self, staged_events: DataFrame) -> None:
@@ -108,15 +109,16 @@ class LiveEventHourly:
 
     def add(self, staged_deliveries: DataFrame) -> None:
         """Take in a batch of new, late and redelivered events."""
-        with kept(staged_deliveries) as batch:
-            placed = self.members.versions(among(batch.select("event_id").distinct()))
-            changed = checkpoint(placements(batch, placed))
-        self.apply(changed)
+        batch = checkpoint(staged_deliveries)
+        placed = self.members.versions(among(batch.select("event_id").distinct()))
+        self.apply(checkpoint(placements(batch, placed)))
 
     def apply(self, changed: DataFrame) -> None:
         """Store computed `placements`, recount the hours that they touch, and write the groups that differ."""
         self.members.upsert(changed, unique=True)
-        with kept(changed.select("event_date", "event_hour").distinct()) as hours:
-            touched_dates, in_touched_hours = on_dates_of(hours, "event_date"), among(hours.select("event_hour"))
-            recounted = _summarise(self.members.read(lambda rows: in_touched_hours(rows.where(touched_dates))))
-            self.mart.upsert(self.mart.corrections(recounted, in_touched_hours), unique=True)
+        in_touched_hours, on_touched_dates = everything, None
+        if (hours := few_values(changed, "event_hour")) is not None:
+            listed = local_rows(changed.sparkSession, [[hour] for hour in hours], changed.select("event_hour").schema)
+            in_touched_hours, on_touched_dates = among(F.broadcast(listed)), {hour.date() for hour in hours}.__contains__
+        recounted = _summarise(self.members.read(in_touched_hours, on_touched_dates))
+        self.mart.upsert(self.mart.corrections(recounted, in_touched_hours), unique=True)

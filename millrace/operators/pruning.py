@@ -1,12 +1,20 @@
-"""Narrow a read of a date-partitioned table to the dates that a batch touches."""
+"""Find the dates or hours that a batch touches, so that the rest of a large table need not be read."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import datetime
+from collections.abc import Callable
 
-MAX_LISTED_DATES = 1_000
+from pyspark.sql import DataFrame
 
+MAX_LISTED_VALUES = 10_000
 
-def on_dates_of(batch: DataFrame, column: str) -> Column:
-    """A filter that Spark can prune partitions with; it passes everything if the dates are too many to list."""
-    dates = [row[0] for row in batch.select(column).distinct().limit(MAX_LISTED_DATES + 1).collect()]
-    return F.col(column).isin(dates) if len(dates) <= MAX_LISTED_DATES else F.lit(True)
+
+def few_values(rows: DataFrame, column: str) -> set | None:
+    """The distinct values of a column, or None if they are too many to list."""
+    values = {row[0] for row in rows.select(column).distinct().limit(MAX_LISTED_VALUES + 1).collect()}
+    return values if len(values) <= MAX_LISTED_VALUES else None
+
+
+def dates_of(rows: DataFrame, column: str) -> Callable[[datetime.date], bool]:
+    """A test for `Table.read` that passes the dates in a column, or all dates if those are too many."""
+    dates = few_values(rows, column)
+    return lambda date: dates is None or date in dates

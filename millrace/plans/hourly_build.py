@@ -82,6 +82,16 @@ def build_models(serving: ServingTables, warehouse: Warehouse) -> None:
     _build_marts(_build_staging(serving, serving.read()), warehouse)
 
 
+def publish_models(warehouse: Warehouse) -> None:
+    """Make the serving tables, views and marts that a warehouse holds known to a new session's catalog."""
+    for name, source in ServingTables.of(warehouse).by_name().items():
+        if source.exists():
+            _STAGING[name].publish(source)
+    for table, _, _ in _MARTS.values():
+        if table(warehouse).exists():
+            table(warehouse).open()
+
+
 def build_and_test(serving: ServingTables, warehouse: Warehouse, scanned_at: datetime) -> Verdict:
     """Run the hourly job and append its outcomes to `quality.build_results`.
 

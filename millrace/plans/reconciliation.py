@@ -1,7 +1,7 @@
 """The daily job that compares the row counts of the source databases with those of the serving tables."""
 
-import time
 from collections.abc import Callable, Mapping
+from time import sleep
 
 from pyspark.sql import DataFrame
 
@@ -9,11 +9,19 @@ from millrace.quality.reconcile import compare_counts
 from millrace.quality.scan import Verdict
 from millrace.storage.scratch import checkpoint
 
+# The tolerated difference in rows, and how patiently to wait for it.
+MAX_DELTA = 10
+ATTEMPTS = 5
+PAUSE_SECONDS = 15
+
 Reader = Callable[[], DataFrame]
 
 
 def reconcile_counts(
-    pairs: Mapping[str, tuple[Reader, Reader]], max_delta: int = 10, attempts: int = 5, pause_seconds: float = 15
+    pairs: Mapping[str, tuple[Reader, Reader]],
+    max_delta: int = MAX_DELTA,
+    attempts: int = ATTEMPTS,
+    pause_seconds: float = PAUSE_SECONDS,
 ) -> Verdict:
     """Pass as soon as every (source, target) pair is within `max_delta` rows in the same attempt.
 
@@ -24,7 +32,7 @@ def reconcile_counts(
         raise ValueError("at least one attempt is needed")
     for attempt in range(attempts):
         if attempt:
-            time.sleep(pause_seconds)
+            sleep(pause_seconds)
         current = {name: (source(), target()) for name, (source, target) in pairs.items()}
         results = checkpoint(compare_counts(current, max_delta))
         if results.where("NOT ok").isEmpty():

@@ -14,6 +14,7 @@ EVENT = (
 HISTORY = f"{EVENT}, event_date date"
 
 # The columns that locate a record in its log. The greater position is the later delivery.
+RECORD_POSITION = ("topic", "kafka_partition", "kafka_offset")
 EVENT_POSITION = ("source_topic", "kafka_partition", "kafka_offset")
 CHANGE_POSITION = ("kafka_partition", "kafka_offset")
 

@@ -1,30 +1,32 @@
 """Tables with one current row per key, on plain Parquet.
 
-`<name>_base` holds one row per key, upserts are appended to `<name>_recent`, and the view `<name>` shows
-the latest row of each key. A write therefore costs as much as its batch, however large the table is, and
-writing a batch twice, in part or out of order changes nothing. Deleted keys keep a marker row, so that a
-replayed change cannot revive them. Both parts are bucketed by the key: reading needs no shuffle, and a
-key lookup opens one bucket.
+`<name>_rows` has two partitions: the *base*, with one row per key, and the *recent* rows that upserts have
+appended since. The view `<name>` shows the latest row of each key. A write therefore costs as much as its
+batch, however large the table is, and writing a batch twice, in part or out of order changes nothing.
+Deleted keys keep a marker row, so that a replayed change cannot revive them. The rows are bucketed by the
+key: reading needs no shuffle, and a key lookup opens one bucket.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.keyed import compare_rows, latest_per_key
-from millrace.storage.warehouse import Table, Warehouse
+from millrace.storage.paths import SharedPath
+from millrace.storage.warehouse import DateTest, Table, Warehouse
 
 # `tidy` acts once there are this many recent files per bucket, and rewrites the base only when the recent
 # rows have reached this share of its size.
 TIDY_AFTER_FILES = 32
 TIDY_BASE_SHARE = 0.1
 
+_BASE, _RECENT = "in_base=true", "in_base=false"
+
 Scope = Callable[[DataFrame], DataFrame]
 
 
-def _everything(rows: DataFrame) -> DataFrame:
+def everything(rows: DataFrame) -> DataFrame:
     return rows
 
 
@@ -52,76 +54,67 @@ class KeyedTable:
         hidden: Sequence[str] = (),
         nullable_key: bool = False,
         bucketed: bool = True,
-        partitioned_by: str | None = None,
+        partitioned_by: Sequence[str] = (),
     ):
         self.warehouse, self.name, self.key, self.order = warehouse, name, key, order
         self.nullable_key = nullable_key
-        layout = {"partitioned_by": partitioned_by, "bucketed_by": key if bucketed and not partitioned_by else ()}
-        self.base, self.recent = (
-            Table(warehouse, f"{name}_{part}", f"{ddl}, revision int, deleted boolean", **layout)
-            for part in ("base", "recent")
+        self.stored = Table(
+            warehouse,
+            f"{name}_rows",
+            f"{ddl}, revision int, deleted boolean, in_base boolean",
+            partitioned_by=["in_base", *partitioned_by],
+            bucketed_by=key if bucketed else (),
         )
-        self._stored = self.base.schema.names
-        self.columns = [column for column in self._stored if column not in (*hidden, "revision", "deleted")]
+        self._defaults = dict.fromkeys(hidden, "NULL") | {"revision": "0", "deleted": "false"}
+        self.columns = [column for column in self.stored.schema.names[:-1] if column not in self._defaults]
+
+    @property
+    def folder(self) -> SharedPath:
+        return self.stored.folder
 
     def exists(self) -> bool:
-        return self.base.exists()
+        return self.stored.exists()
 
     def open(self) -> None:
         """Publish the table in the catalog, for readers that use SQL."""
-        self.base.open()
-        source = self.base.name
-        if self.recent.exists():
-            self.recent.open()
-            newest_first = ", ".join(f"{name} DESC" for name in (*self.order, "revision", "in_base"))
-            source = f"""(
-                SELECT * FROM (
-                    SELECT *, row_number() OVER (PARTITION BY {", ".join(self.key)} ORDER BY {newest_first}) AS recency
-                    FROM (SELECT *, false AS in_base FROM {self.recent.name}
-                          UNION ALL SELECT *, true FROM {self.base.name})
-                ) WHERE recency = 1
-            )"""
-        self.warehouse.publish_view(self.name, f"SELECT {', '.join(self.columns)} FROM {source} WHERE NOT deleted")
+        source = f"{self.stored.name} WHERE in_base"
+        if self._has(_RECENT):
+            newest_first = ", ".join(f"{column} DESC" for column in self._recency)
+            recency = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {newest_first})"
+            source = f"(SELECT *, {recency} AS recency FROM {self.stored.name}) WHERE recency = 1"
+        self.warehouse.publish_view(self.name, f"SELECT {', '.join(self.columns)} FROM {source} AND NOT deleted")
 
     def create_if_missing(self) -> None:
-        self.base.create_if_missing()
+        self.stored.create_if_missing()
         self.open()
 
     def versions(self, scope: Scope) -> DataFrame:
         """The stored rows within `scope`, including those superseded since the table was last tidied."""
-        # Compaction replaces the base first, so reading it last misses nothing.
-        parts = [self.recent, self.base] if self.recent.has_files() else [self.base]
-        # `in_base` lets the stored row win a tie. It also keeps the union row-based, which Spark 4.1 needs
-        # to line up the buckets: a union of bare columnar scans claims to be bucketed but is not.
-        return reduce(DataFrame.union, (scope(p.read()).withColumn("in_base", F.lit(p is self.base)) for p in parts))
+        return scope(self.stored.read())
 
-    def state(self, scope: Scope = _everything) -> DataFrame:
+    def state(self, scope: Scope = everything, dates: DateTest | None = None) -> DataFrame:
         """The latest row of each key, delete markers included. `scope` may filter on key columns only."""
-        if not self.recent.has_files():
-            return scope(self.base.read())
-        return self._latest(self.versions(scope), "in_base").drop("in_base")
+        rows = scope(self.stored.read(dates))
+        return (self._latest(rows) if self._has(_RECENT) else rows).drop("in_base")
 
-    def read(self, scope: Scope = _everything) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
-        return self.state(scope).where(~F.col("deleted")).select(*self.columns)
+    def read(self, scope: Scope = everything, dates: DateTest | None = None) -> DataFrame:
+        """The current rows. Later upserts and replacements do not change the returned DataFrame."""
+        return self.state(scope, dates).where(~F.col("deleted")).select(*self.columns)
 
     def upsert(self, rows: DataFrame, *, unique: bool = False) -> None:
         """Insert or replace rows by key. A row whose `deleted` column is true removes its key.
 
         `unique` promises that no key occurs twice in `rows`, which saves a shuffle.
         """
-        rows = self._as_stored(rows) if unique else self._latest(self._as_stored(rows))
-        if self.recent.exists() or self.base.has_files():
-            self.recent.append(rows)
-        else:
-            self.base.replace(rows)
+        is_first = not (self._has(_BASE) or self._has(_RECENT))
+        rows = self._as_stored(rows, in_base=is_first)
+        write = self.stored.replace if is_first else self.stored.append
+        write(rows if unique else self._latest(rows))
         self.open()
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table with rows whose keys are unique. If they fail, the table stays as it was."""
-        self.base.replace(self._as_stored(rows))
-        if self.recent.has_files():
-            self.recent.truncate()
+        """Replace the whole table at once with rows whose keys are unique."""
+        self.stored.replace(self._as_stored(rows, in_base=True))
         self.open()
 
     def compact(self) -> None:
@@ -130,17 +123,18 @@ class KeyedTable:
 
     def tidy(self) -> None:
         """Keep reads fast under a steady flow of upserts, without rewriting a large base for a few rows."""
-        if not self.recent.exists():
+        if not self._has(_RECENT):
             return
-        files, size = self.recent.open().usage()
-        if files < TIDY_AFTER_FILES * self.warehouse.buckets:
+        version = self.stored.open()
+        recent = (version / _RECENT).usage()
+        if recent.files < TIDY_AFTER_FILES * self.warehouse.buckets:
             return
-        if size < TIDY_BASE_SHARE * self.base.open().usage()[1]:
-            self.recent.replace(self._latest(self.recent.read()))
-        else:
+        if recent.size >= TIDY_BASE_SHARE * (version.usage().size - recent.size):
             self.compact()
+        else:
+            self.stored.rewrite_partitions(["false"], self._latest)
 
-    def corrections(self, wanted: DataFrame, scope: Scope = _everything) -> DataFrame:
+    def corrections(self, wanted: DataFrame, scope: Scope = everything) -> DataFrame:
         """The rows to upsert so that the keys within `scope` equal `wanted`; none where they agree.
 
         Column `action` is 'insert', 'update' or 'delete'. A delete carries the removed row's values.
@@ -158,11 +152,19 @@ class KeyedTable:
             new.isNull().alias("deleted"),
         ).where(F.col("action").isNotNull())
 
-    def _latest(self, rows: DataFrame, *tie_break: str) -> DataFrame:
-        return latest_per_key(rows, self.key, [*self.order, "revision", *tie_break])
+    @property
+    def _recency(self) -> list[str]:
+        """Of rows that are equal in everything else, the one in the base stays."""
+        return [*self.order, "revision", "in_base"]
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self._recency)
+
+    def _has(self, partition: str) -> bool:
+        version = self.stored.current_version()
+        return version is not None and (version / partition).exists()
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        defaults = {name: "NULL" for name in self._stored if name not in self.columns}
-        defaults |= {"revision": "0", "deleted": "false"}
-        absent = defaults.keys() - rows.columns
-        return rows.selectExpr(*(f"{defaults[name]} AS {name}" if name in absent else name for name in self._stored))
+    def _as_stored(self, rows: DataFrame, in_base: bool) -> DataFrame:
+        present = set(rows.columns)
+        extras = [name if name in present else f"{value} AS {name}" for name, value in self._defaults.items()]
+        return rows.selectExpr(*self.columns, *extras, f"{in_base} AS in_base")

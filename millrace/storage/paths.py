@@ -1,8 +1,15 @@
 """Paths on whichever file system Spark is configured for."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    files: int
+    size: int
+
+
 class SharedPath:
     """A file or folder, reached through Hadoop's file system API like Spark's own readers and writers."""
 
@@ -39,28 +46,38 @@ class SharedPath:
         entries = system.listStatus(path) if system.exists(path) else []
         return [self / name for name in sorted(entries[i].getPath().getName() for i in range(len(entries)))]
 
-    def entry_count(self) -> int:
+    def usage(self) -> Usage:
+        """What a folder holds, at any depth."""
         system, path = self._resolve()
-        return len(system.listStatus(path)) if system.exists(path) else 0
+        summary = system.getContentSummary(path)
+        return Usage(summary.getFileCount(), summary.getLength())
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files under a folder, at any depth, and their bytes."""
+    def modified_at(self) -> float:
+        """In seconds since the epoch."""
         system, path = self._resolve()
-        summary = system.getContentSummary(path)
-        return summary.getFileCount(), summary.getLength()
+        return system.getFileStatus(path).getModificationTime() / 1000
+
+    def touch(self) -> None:
+        """Write an empty marker file."""
+        system, path = self._resolve()
+        system.create(path).close()
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that did not exist, and have it removed when the application ends."""
+    def make_temporary(self, *, folder: bool) -> None:
+        """Create a folder or marker file that did not exist, and have it removed when the application ends."""
         system, path = self._resolve()
         if system.exists(path):
             raise FileExistsError(self.location)
-        system.mkdirs(path)
+        if folder:
+            system.mkdirs(path)
+        else:
+            self.touch()
         system.deleteOnExit(path)
 
-    def touch(self) -> bool:
-        """Create an empty file; false if it was there already."""
+    def remove_temporary(self) -> None:
+        """Remove now what `make_temporary` created in this application. Any other path is left alone."""
         system, path = self._resolve()
-        return system.createNewFile(path)
+        if system.cancelDeleteOnExit(path):
+            system.delete(path, True)
 
     def rename(self, target: "SharedPath") -> None:
         system, path = self._resolve()

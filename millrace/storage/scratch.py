@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import runs_on_one_machine
+from millrace.session import runs_on_one_machine, temporary_settings
 from millrace.storage.paths import SharedPath
 
 
@@ -28,7 +28,7 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """A new, empty folder that lasts as long as the application."""
     folder = SharedPath(spark, _shared_root(spark)) / f"millrace-{purpose}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
+    folder.make_temporary(folder=True)
     return folder
 
 
@@ -55,7 +55,9 @@ def stage(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
 @contextmanager
 def kept(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that one step uses several times. Lost blocks are recomputed from their source."""
-    rows.persist()
+    # Compressing costs more than it saves on rows that are read once or twice.
+    with temporary_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -5,26 +5,30 @@ writes the next version and then points the catalog at it, so a failed job leave
 use and a running reader is never disturbed. Nothing here deletes data: `superseded_folders` lists what
 a retention job may remove.
 
-Each table expects one writer at a time.
+Each table has one writer at a time. While a stream job runs, other applications are refused.
 """
 
 import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.session import parallelism
+from millrace.session import parallelism, temporary_settings
+from millrace.storage.lease import refuse_if_leased
 from millrace.storage.paths import SharedPath
 from millrace.storage.scratch import scratch_folder
 
 _SCRATCH_LABEL = "Millrace scratch warehouse"
 _VERSION = re.compile(r"v(?P<number>\d+)-b(?P<buckets>\d+)")
 
+DateTest = Callable[[date], bool]
+
 
 class MissingTableError(LookupError):
     """A job was asked to read a table that has never been written."""
@@ -53,19 +57,18 @@ class Warehouse:
         """Where a stream job keeps its offsets and state."""
         return str(self.root / "_progress" / job)
 
-    def publish_table(self, name: str, definition: str, folder: SharedPath) -> bool:
-        """Point a catalog name at a folder; false if it points there already."""
-        statement = (
-            f"CREATE TABLE {name} {definition} LOCATION {_quoted(folder)} COMMENT {_quoted(self._label)}"
-        )
+    def publish_table(self, name: str, definition: str, folder: SharedPath) -> None:
+        """Point a catalog name at a folder."""
+        statement = f"CREATE TABLE {name} {definition} LOCATION {_quoted(folder)} COMMENT {_quoted(self._label)}"
         if self._published.get(name) == statement:
-            return False
+            return
         if self._claim(name):
             # The entry is external, so dropping it leaves its files alone.
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(statement)
+        # The folders say which partitions exist, so the catalog can never be out of step with them.
+        with temporary_settings(self.spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+            self.spark.sql(statement)
         self._published[name] = statement
-        return True
 
     def withdraw_table(self, name: str) -> None:
         """Take a name that `publish_table` made out of the catalog. Its files stay."""
@@ -109,12 +112,12 @@ def _current_version(folder: SharedPath) -> SharedPath | None:
 
 @dataclass
 class Table:
-    """One table of a warehouse. It may be partitioned by a column or bucketed by a key, not both."""
+    """One table of a warehouse, with the columns of `ddl`."""
 
     warehouse: Warehouse
     name: str
     ddl: str
-    partitioned_by: str | None = None
+    partitioned_by: Sequence[str] = ()
     bucketed_by: Sequence[str] = ()
 
     @property
@@ -129,80 +132,82 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
-    def exists(self) -> bool:
-        return _current_version(self.folder) is not None
+    def current_version(self) -> SharedPath | None:
+        return _current_version(self.folder)
 
-    def has_files(self) -> bool:
-        version = _current_version(self.folder)
-        return version is not None and version.entry_count() > 1
+    def exists(self) -> bool:
+        return self.current_version() is not None
 
     def open(self) -> SharedPath:
         """Publish the current version in the catalog and return its folder."""
-        version = _current_version(self.folder)
+        version = self.current_version()
         if version is None:
             raise MissingTableError(f"{self.name} has not been written to {self.warehouse.root} yet")
         if self.partitioned_by:
             self._finish_rewrites(version)
-        if self._publish(self.name, version) and self.partitioned_by and self.has_files():
-            self.spark.catalog.recoverPartitions(self.name)
+        self.warehouse.publish_table(self.name, self._definition(version), version)
         return version
 
     def create_if_missing(self) -> SharedPath:
-        return self.open() if self.exists() else self.truncate()
-
-    def truncate(self) -> SharedPath:
-        """Start a new, empty version."""
-        (self._next_version() / "_READY").touch()
+        if not self.exists():
+            (self._next_version() / "_READY").touch()
         return self.open()
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later appends and replacements do not change the returned rows."""
+    def read(self, dates: DateTest | None = None) -> DataFrame:
+        """The table as it is now. Later appends and replacements do not change the returned rows.
+
+        If the last partition column is a date, `dates` picks the partitions; no others are even listed.
+        """
         version = self.open()
-        if not self.bucketed_by:
-            return self.spark.read.schema(self.schema).parquet(str(version)).select(*self.schema.names)
-        rows = self.spark.table(self.name)
-        # This lists the files afresh for `rows` and stops the session from sharing that listing.
-        self.spark.catalog.refreshTable(self.name)
-        return rows
+        if self.bucketed_by and not dates:
+            rows = self.spark.table(self.name)
+            # This lists the files afresh for `rows` and stops the session from sharing that listing.
+            self.spark.catalog.refreshTable(self.name)
+            return rows
+        folders = [version]
+        if dates:
+            for _ in self.partitioned_by:
+                folders = [child for folder in folders for child in folder.children() if "=" in child.name]
+            folders = [folder for folder in folders if dates(date.fromisoformat(folder.name.partition("=")[2]))]
+        reader = self.spark.read.schema(self.schema).option("basePath", str(version))
+        return reader.parquet(*map(str, folders)).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
+        refuse_if_leased(self.folder)
         version = self.create_if_missing()
         if (unfinished := version / "_temporary").exists():
             # Hadoop would commit what a killed writer left here along with the next append.
             unfinished.rename(self.folder / "set-aside" / uuid.uuid4().hex)
-        self._insert(self.name, version, rows)
-        if rows.sparkSession is not self.spark:
-            self.spark.catalog.refreshTable(self.name)
+        writer = self._arranged(rows, version).write
+        if self.bucketed_by:
+            writer.insertInto(self.name)
+        else:
+            writer.mode("append").partitionBy(*self.partitioned_by).parquet(str(version))
+        # Any change to the entry makes SQL readers list the table anew. REFRESH would list it right now.
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('appended_at' = '{datetime.now(UTC)}')")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table at once. `rows` may be derived from the table itself."""
+        refuse_if_leased(self.folder)
         version = self._next_version()
-        if self.bucketed_by:
-            # Spark writes buckets only through the catalog.
-            incoming = f"{self.name}_incoming"
-            self._publish(incoming, version)
-            try:
-                self._insert(incoming, version, rows)
-            finally:
-                self.warehouse.withdraw_table(incoming)
-        else:
-            self._write(rows, version)
+        self._write(rows, version, version)
         (version / "_READY").touch()
         self.open()
 
-    def rewrite_partitions(self, values: Sequence[object], rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some partitions with `rewrite` of their rows, and leave the others alone.
+    def rewrite_partitions(self, values: Sequence[str], rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some partitions, named by their first column, with `rewrite` of their rows.
 
         The new files are complete before any old one is set aside, and whoever opens the table next
         finishes an interrupted swap. A partition that gained files meanwhile keeps its old ones.
         """
         version = self.open()
-        partitions = [version / f"{self.partitioned_by}={value}" for value in values]
-        file_counts = [partition.entry_count() for partition in partitions]
+        column = self.partitioned_by[0]
+        partitions = [version / f"{column}={value}" for value in values]
+        usages = [partition.usage() for partition in partitions]
         work = self.folder / "rewriting" / uuid.uuid4().hex
-        self._write(rewrite(self.read().where(F.col(self.partitioned_by).isin(*values))), work / "new")
-        for partition, file_count in zip(partitions, file_counts):
-            if partition.entry_count() == file_count:
+        self._write(rewrite(self.read().where(F.col(column).cast("string").isin(*values))), work / "new", version)
+        for partition, usage in zip(partitions, usages):
+            if partition.usage() == usage:
                 partition.rename(work / "old" / partition.name)
                 _move_files(work / "new" / partition.name, partition)
         work.rename(self.folder / "set-aside" / work.name)
@@ -217,27 +222,33 @@ class Table:
         last = max((int(_VERSION.match(v.name)["number"]) for v in _versions(self.folder)), default=0)
         return self.folder / f"v{last + 1:08d}-b{self.warehouse.buckets if self.bucketed_by else 0}"
 
-    def _publish(self, name: str, version: SharedPath) -> bool:
+    def _definition(self, version: SharedPath) -> str:
         definition = f"({self.ddl}) USING parquet"
         if self.partitioned_by:
-            definition += f" PARTITIONED BY ({self.partitioned_by})"
+            definition += f" PARTITIONED BY ({', '.join(self.partitioned_by)})"
         if self.bucketed_by:
             definition += f" CLUSTERED BY ({', '.join(self.bucketed_by)}) INTO {_buckets(version)} BUCKETS"
-        return self.warehouse.publish_table(name, definition, version)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in the catalog's order, which has the partition column last."""
-        fields = sorted(self.schema, key=lambda field: field.name == self.partitioned_by)
-        return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields))
+        return definition
 
-    def _insert(self, name: str, version: SharedPath, rows: DataFrame) -> None:
-        rows = self._conform(rows)
-        if self.bucketed_by:
-            rows = rows.repartition(_buckets(version), *self.bucketed_by)
-        rows.write.insertInto(name)
+    def _arranged(self, rows: DataFrame, version: SharedPath) -> DataFrame:
+        """Rows ready to write: in the catalog's column order, which ends in the partitions, and by bucket."""
+        names = [*(name for name in self.schema.names if name not in self.partitioned_by), *self.partitioned_by]
+        rows = rows.selectExpr(*(f"CAST({n} AS {self.schema[n].dataType.simpleString()}) AS {n}" for n in names))
+        return rows.repartition(_buckets(version), *self.bucketed_by) if self.bucketed_by else rows
 
-    def _write(self, rows: DataFrame, folder: SharedPath) -> None:
-        self._conform(rows).write.parquet(str(folder), partitionBy=self.partitioned_by)
+    def _write(self, rows: DataFrame, folder: SharedPath, version: SharedPath) -> None:
+        """Write rows into a new folder, laid out like `version`."""
+        rows = self._arranged(rows, version)
+        if not self.bucketed_by:
+            rows.write.partitionBy(*self.partitioned_by).parquet(str(folder))
+            return
+        # Spark writes buckets only through the catalog.
+        incoming = f"{self.name}_{uuid.uuid4().hex}"
+        self.warehouse.publish_table(incoming, self._definition(version), folder)
+        try:
+            rows.write.insertInto(incoming)
+        finally:
+            self.warehouse.withdraw_table(incoming)
 
 
 def _buckets(version: SharedPath) -> int:

@@ -11,7 +11,7 @@ from millrace.events import payload
 from millrace.events.codec import accepted_events_of_type
 from millrace.functions.times import MINUTE, millis_between, period_number, utc_date
 from millrace.operators.keyed import lookup_join
-from millrace.operators.pruning import on_dates_of
+from millrace.operators.pruning import dates_of
 from millrace.schemas import EVENT_POSITION
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import kept
@@ -102,7 +102,7 @@ class CheckoutMatches:
         key = [*_CHECKOUT, "order_id", "ordered_at"]
         return cls(
             KeyedTable(warehouse, name, matches, key, order=["deleted"], bucketed=False),
-            Table(warehouse, f"{name}_sightings", sightings, partitioned_by="day"),
+            Table(warehouse, f"{name}_sightings", sightings, partitioned_by=["day"]),
         )
 
     def add(self, batch: DataFrame) -> None:
@@ -111,7 +111,7 @@ class CheckoutMatches:
         with kept(batch.distinct().withColumn("slot", period_number(F.col("at"), MATCH_WITHIN))) as new:
             self.sightings.append(new.withColumn("day", day))
             around = new.withColumn("slot", _slots(-1, 0, 1)).select(*_MEETING_POINT)
-            on_those_days = self.sightings.read().where(on_dates_of(around.withColumn("day", day), "day"))
+            on_those_days = self.sightings.read(dates_of(around.withColumn("day", day), "day"))
             found = match_checkouts(on_those_days.join(around.distinct(), _MEETING_POINT, "left_semi").distinct())
             self.matches.upsert(_with_withdrawals(found))
 

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.cdc.decode import ChangeLog
 from millrace.cdc.state import apply_changes
-from millrace.events.codec import accepted_events
-from millrace.events.contract import sort_out
+from millrace.events import contract
+from millrace.events.codec import accepted_events, decode_events
 from millrace.events.history import history_rows
 from millrace.events.serving import serving_rows
-from millrace.schemas import EVENT_POSITION
+from millrace.schemas import EVENT_POSITION, RECORD_POSITION
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import kept
 from millrace.storage.warehouse import Table
@@ -51,13 +51,12 @@ def start_strict_ingest(
     records: DataFrame, valid: Table, quarantine: Table, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the events that keep the contract to one table, and all other records to the quarantine."""
-    position = ["topic", "kafka_partition", "kafka_offset"]
 
     def write(batch: DataFrame, load: Load) -> None:
-        with kept(sort_out(batch)) as checked:
-            events = checked.where(F.col("reasons").isNull()).select("event.*", *position)
-            append_once(valid, events.withColumnRenamed("topic", "source_topic"), load, EVENT_POSITION)
-            append_once(quarantine, checked.where(F.col("reasons").isNotNull()), load, position)
+        with kept(contract.with_reasons(contract.suspects(batch))) as examined:
+            cleared = examined.where(F.col("reasons").isNull()).drop("reasons")
+            append_once(quarantine, examined.dropna(subset="reasons"), load, RECORD_POSITION)
+            append_once(valid, decode_events(contract.plainly_valid(batch).union(cleared)), load, EVENT_POSITION)
 
     return start_job(records, write, [valid, quarantine], progress, interval)
 

@@ -1,16 +1,21 @@
 """What all stream jobs share: starting, refusing a second copy, and appending exactly once."""
 
 import hashlib
+import threading
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.operators.pruning import on_dates_of
+from millrace.operators.pruning import dates_of
 from millrace.session import parallelism, temporary_settings
 from millrace.storage.keyed import KeyedTable
+from millrace.storage.lease import RENEW_SECONDS, AlreadyRunningError, Lease
 from millrace.storage.paths import SharedPath
 from millrace.storage.scratch import kept
 from millrace.storage.warehouse import Table
@@ -25,10 +30,6 @@ _STATE_ON_DISK = {
 }
 
 
-class AlreadyRunningError(RuntimeError):
-    """A second copy of a stream job would write to the same table."""
-
-
 @dataclass(frozen=True)
 class Load:
     """One micro-batch. `redone` says that an earlier attempt at it may have written rows."""
@@ -57,8 +58,6 @@ def start_job(
     for query in spark.streams.active:
         if taken := set(claims) & set((query.name or "").split()):
             raise AlreadyRunningError(f"a running job already writes {', '.join(sorted(taken))}")
-    for target in targets:
-        target.create_if_missing()
     attempts = SharedPath(spark, progress) / "attempts"
 
     def run_batch(batch: DataFrame, number: int) -> None:
@@ -74,8 +73,26 @@ def start_job(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(run_batch)
     )
-    with temporary_settings(spark, _state_settings(spark) if stateful else {}):
-        return writer.start()
+    lease = Lease(target.folder for target in targets)
+    try:
+        for target in targets:
+            target.create_if_missing()
+        with temporary_settings(spark, _state_settings(spark) if stateful else {}):
+            query = writer.start()
+    except Exception:
+        lease.release()
+        raise
+    threading.Thread(target=_hold_while_running, args=(lease, query), daemon=True).start()
+    return query
+
+
+def _hold_while_running(lease: Lease, query: StreamingQuery) -> None:
+    # The job's own failure reaches whoever waits for it. If the JVM is gone, it took the lease with it.
+    with suppress(Py4JError, OSError):
+        with suppress(StreamingQueryException):
+            while not query.awaitTermination(RENEW_SECONDS):
+                lease.renew()
+        lease.release()
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
@@ -110,9 +127,8 @@ def append_once(table: Table, rows: DataFrame, load: Load, identity: Sequence[st
         table.append(rows)
         return
     with kept(rows):
-        written = table.read().where(F.col("load_id") == load.id)
-        if table.partitioned_by:
-            written = written.where(on_dates_of(rows, table.partitioned_by))
+        dates = dates_of(rows, table.partitioned_by[-1]) if table.partitioned_by else None
+        written = table.read(dates).where(F.col("load_id") == load.id)
         owed = rows.select(*identity).exceptAll(written.select(*identity))
         table.append(owed.join(rows.dropDuplicates(identity), identity))
 

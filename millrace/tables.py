@@ -44,7 +44,7 @@ def customers_current(warehouse: Warehouse, name: str = "analytics.customers_cur
 
 def event_history(warehouse: Warehouse) -> Table:
     """Every accepted delivery of every event. `load_id` names the batch that wrote the row."""
-    return Table(warehouse, "bronze.events", f"{schemas.HISTORY}, load_id string", partitioned_by="event_date")
+    return Table(warehouse, "bronze.events", f"{schemas.HISTORY}, load_id string", partitioned_by=["event_date"])
 
 
 def valid_events(warehouse: Warehouse) -> Table:
@@ -73,7 +73,7 @@ def change_audit(warehouse: Warehouse) -> Table:
         "change_id string, source_table string, kafka_partition int, kafka_offset bigint, op string, "
         "id bigint, changed_at timestamp, before_json string, after_json string"
     )
-    return Table(warehouse, "bronze.change_audit", ddl, partitioned_by="source_table")
+    return Table(warehouse, "bronze.change_audit", ddl, partitioned_by=["source_table"])
 
 
 def fct_event_hourly(warehouse: Warehouse) -> Table:

@@ -92,6 +92,10 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def local_path(location) -> Path:
+    return Path(str(location).removeprefix("file:"))
+
+
 def _arrow(ddl: str, rows) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)

@@ -5,9 +5,16 @@ from pathlib import Path
 import pytest
 
 from millrace import schemas
+from millrace.operators import running
+from tests.hostile import hostile_datasets
 from tests.support import QUERIES_WITH_SQL, assert_matches_sql, write_datasets
 
 
+@pytest.fixture(scope="module")
+def hostile_dir(spark, tmp_path_factory):
+    return write_datasets(tmp_path_factory.mktemp("hostile"), **hostile_datasets(seed=1))
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     return write_datasets(tmp_path_factory.mktemp("empty"), **dict.fromkeys(schemas.DATASETS, []))
@@ -24,6 +31,12 @@ def test_with_nulls_and_repeated_rows(spark, data_root, name):
     assert_matches_sql(spark, folder if folder.exists() else Path(data_root, "sf0.001"), name)
 
 
+@pytest.mark.parametrize("name", QUERIES_WITH_SQL)
+def test_with_hot_keys_ties_and_times_that_run_backward(spark, hostile_dir, monkeypatch, name):
+    monkeypatch.setattr(running, "HOT_KEY_ROWS", 10)
+    assert len(assert_matches_sql(spark, hostile_dir, name)) > 0
+
+
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
 def test_without_any_rows(spark, empty_dir, name):
     assert_matches_sql(spark, empty_dir, name)
