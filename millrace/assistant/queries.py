@@ -1,6 +1,7 @@
 """Assistant jobs over a folder of datasets. Those that need tables load a scratch warehouse."""
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,8 @@ from pyspark.sql import functions as F
 from millrace import tables
 from millrace.assistant import ask, policy, replay
 from millrace.assistant.guard import QueryGuard
-from millrace.events.codec import accepted_events
-from millrace.events.serving import serving_rows
-from millrace.plans.hourly_build import build_models
+from millrace.events.serving import apply_events
+from millrace.plans.hourly_build import RELATIONS, build_models
 from millrace.plans.queries import load_serving_tables
 from millrace.sources.datasets import dataset_path, read_dataset
 from millrace.storage.paths import SharedPath
@@ -30,6 +30,12 @@ def _requests(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     return read_dataset(spark, data_dir, "assistant_requests").where(F.col("endpoint") == endpoint)
 
 
+def guard_over_events(spark: SparkSession, data_dir: str) -> QueryGuard:
+    """Load the event serving table alone, and return a guard for batch queries on it."""
+    apply_events(read_dataset(spark, data_dir, "event_records"), tables.events_realtime(Warehouse.scratch(spark)))
+    return QueryGuard(spark, BATCH_TIME_LIMIT_SECONDS)
+
+
 def guard_over_all_tables(spark: SparkSession, data_dir: str) -> QueryGuard:
     """Load the serving tables, build the views and marts, and return a guard for batch queries on them."""
     warehouse = Warehouse.scratch(spark)
@@ -60,13 +66,9 @@ def ask_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guarded_query_run(spark: SparkSession, data_dir: str, statement: str = BUSIEST_KEYS) -> DataFrame:
     """The rows of an ad-hoc statement, run through the read-only guard."""
-    if statement == BUSIEST_KEYS:
-        serving = tables.events_realtime(Warehouse.scratch(spark))
-        serving.upsert(serving_rows(accepted_events(read_dataset(spark, data_dir, "event_records"))))
-        guard = QueryGuard(spark, BATCH_TIME_LIMIT_SECONDS)
-    else:
-        guard = guard_over_all_tables(spark, data_dir)
-    result = guard.run(statement)
+    named = set(re.findall(r"\w+", statement.lower())) & set(RELATIONS)
+    load = guard_over_events if named <= {"events_realtime"} else guard_over_all_tables
+    result = load(spark, data_dir).run(statement)
     _log.info("%d rows from: %s", result.row_count, result.sql)
     return result.rows
 

@@ -46,10 +46,15 @@ def rebuild_serving(history: DataFrame, serving: KeyedTable) -> None:
     serving.replace(last_deliveries(serving_rows(history)))
 
 
+def apply_events(records: DataFrame, serving: KeyedTable) -> None:
+    """Upsert a batch of records. The batch may repeat or predate what the table has seen."""
+    serving.upsert(serving_rows(accepted_events(records)))
+
+
 def merge_events(records: DataFrame, serving: KeyedTable) -> DataFrame:
-    """Upsert a batch of records. Returns the merged table with each row's `merge_action`."""
+    """`apply_events`, and return the merged table with each row's `merge_action`."""
     stored = serving.read().select("event_id", *EVENT_POSITION)
-    serving.upsert(serving_rows(accepted_events(records)))
+    apply_events(records, serving)
     difference = F.col("difference")
     action = F.when(difference == "insert", "inserted").when(difference == "update", "updated").otherwise("kept")
     compared = compare_rows(stored, serving.read(), ["event_id"], EVENT_POSITION)

@@ -9,7 +9,7 @@ from millrace.cdc.decode import CUSTOMERS, ORDERS, log_effects
 from millrace.cdc.queries import customers_current, orders_current
 from millrace.cdc.state import apply_changes, last_effects
 from millrace.events.codec import accepted_events
-from millrace.events.serving import last_deliveries, served_events, serving_rows
+from millrace.events.serving import apply_events, last_deliveries, served_events, serving_rows
 from millrace.marts import customers, events, lineage, staging
 from millrace.sources.datasets import read_dataset
 from millrace.storage.warehouse import Warehouse
@@ -18,7 +18,7 @@ from millrace.storage.warehouse import Warehouse
 def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of served events with their producer latency."""
     table = tables.events_realtime(Warehouse.scratch(spark))
-    table.upsert(serving_rows(accepted_events(read_dataset(spark, data_dir, "event_records"))))
+    apply_events(read_dataset(spark, data_dir, "event_records"), table)
     return staging.stg_events.publish(table)
 
 

@@ -22,7 +22,7 @@ class StagingModel:
         source.open()
         view = f"analytics.{self.name}"
         query = f"SELECT {', '.join(self.columns)} FROM {source.name} WHERE {self.condition}"
-        source.warehouse.publish_view(view, query)
+        source.warehouse.catalog.publish_view(view, query)
         return source.warehouse.spark.table(view)
 
 

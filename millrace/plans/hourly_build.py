@@ -27,13 +27,15 @@ _MARTS = {
     "dim_customer_orders": (tables.dim_customer_orders, customer_orders, ["stg_customers", "stg_orders"]),
 }
 
+RELATIONS = (*_STAGING, *(model.name for model in _STAGING.values()), *_MARTS)
+
 
 class _Report:
     """The outcome of every model and test so far."""
 
     def __init__(self) -> None:
         self.nodes: dict[str, tuple[str, int | None]] = {}
-        for relation in (*_STAGING, *(model.name for model in _STAGING.values()), *_MARTS):
+        for relation in RELATIONS:
             own = [] if relation in _STAGING else [relation]
             self.nodes |= dict.fromkeys(own + self._tests_of(relation), ("skip", None))
 

@@ -10,8 +10,7 @@ from millrace import tables
 from millrace.cdc.decode import CUSTOMERS, ORDERS
 from millrace.cdc.state import apply_changes
 from millrace.context.embedding import word_embedder
-from millrace.events.codec import accepted_events
-from millrace.events.serving import serving_rows
+from millrace.events.serving import apply_events
 from millrace.plans.hourly_build import build_and_test
 from millrace.plans.index_refresh import refresh_index
 from millrace.plans.reconciliation import reconcile_counts
@@ -29,7 +28,7 @@ def load_serving_tables(warehouse: Warehouse, data_dir: str) -> ServingTables:
     serving, read = ServingTables.of(warehouse), partial(read_dataset, warehouse.spark, data_dir)
     side_by_side(
         warehouse.spark,
-        lambda: serving.events.upsert(serving_rows(accepted_events(read("event_records")))),
+        lambda: apply_events(read("event_records"), serving.events),
         lambda: apply_changes(read(ORDERS.records), ORDERS, serving.orders),
         lambda: apply_changes(read(CUSTOMERS.records), CUSTOMERS, serving.customers),
     )

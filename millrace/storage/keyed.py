@@ -77,12 +77,14 @@ class KeyedTable:
 
     def open(self) -> None:
         """Publish the table in the catalog, for readers that use SQL."""
+        self.stored.open()
         source = f"{self.stored.name} WHERE in_base"
         if self._has(_RECENT):
             newest_first = ", ".join(f"{column} DESC" for column in self._recency)
             recency = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {newest_first})"
             source = f"(SELECT *, {recency} AS recency FROM {self.stored.name}) WHERE recency = 1"
-        self.warehouse.publish_view(self.name, f"SELECT {', '.join(self.columns)} FROM {source} AND NOT deleted")
+        query = f"SELECT {', '.join(self.columns)} FROM {source} AND NOT deleted"
+        self.warehouse.catalog.publish_view(self.name, query)
 
     def create_if_missing(self) -> None:
         self.stored.create_if_missing()
@@ -94,8 +96,10 @@ class KeyedTable:
 
     def state(self, scope: Scope = everything, dates: DateTest | None = None) -> DataFrame:
         """The latest row of each key, delete markers included. `scope` may filter on key columns only."""
+        # A writer may add the first recent rows, or fold in the last, while the files are being listed.
+        had_recent = self._has(_RECENT)
         rows = scope(self.stored.read(dates))
-        return (self._latest(rows) if self._has(_RECENT) else rows).drop("in_base")
+        return (self._latest(rows) if had_recent or self._has(_RECENT) else rows).drop("in_base")
 
     def read(self, scope: Scope = everything, dates: DateTest | None = None) -> DataFrame:
         """The current rows. Later upserts and replacements do not change the returned DataFrame."""

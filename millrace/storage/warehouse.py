@@ -12,19 +12,19 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.session import parallelism, temporary_settings
+from millrace.session import parallelism
+from millrace.storage.catalog import Catalog
 from millrace.storage.lease import refuse_if_leased
 from millrace.storage.paths import SharedPath
 from millrace.storage.scratch import scratch_folder
 
-_SCRATCH_LABEL = "Millrace scratch warehouse"
 _VERSION = re.compile(r"v(?P<number>\d+)-b(?P<buckets>\d+)")
 
 DateTest = Callable[[date], bool]
@@ -34,10 +34,6 @@ class MissingTableError(LookupError):
     """A job was asked to read a table that has never been written."""
 
 
-def _quoted(text: object) -> str:
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
     """The root folder of a set of tables. `buckets` applies to bucketed tables when they are (re)written."""
 
@@ -45,8 +41,7 @@ class Warehouse:
         self.spark = spark
         self.root = SharedPath(spark, root).absolute()
         self.buckets = buckets or parallelism(spark)
-        self._label = _SCRATCH_LABEL if disposable else f"Millrace warehouse at {self.root}"
-        self._published: dict[str, str] = {}
+        self.catalog = Catalog(spark, self.root, disposable)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -57,40 +52,6 @@ class Warehouse:
         """Where a stream job keeps its offsets and state."""
         return str(self.root / "_progress" / job)
 
-    def publish_table(self, name: str, definition: str, folder: SharedPath) -> None:
-        """Point a catalog name at a folder."""
-        statement = f"CREATE TABLE {name} {definition} LOCATION {_quoted(folder)} COMMENT {_quoted(self._label)}"
-        if self._published.get(name) == statement:
-            return
-        if self._claim(name):
-            # The entry is external, so dropping it leaves its files alone.
-            self.spark.sql(f"DROP TABLE {name}")
-        # The folders say which partitions exist, so the catalog can never be out of step with them.
-        with temporary_settings(self.spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
-            self.spark.sql(statement)
-        self._published[name] = statement
-
-    def withdraw_table(self, name: str) -> None:
-        """Take a name that `publish_table` made out of the catalog. Its files stay."""
-        del self._published[name]
-        self.spark.sql(f"DROP TABLE {name}")
-
-    def publish_view(self, name: str, query: str) -> None:
-        if self._published.get(name) != query:
-            self._claim(name)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_quoted(self._label)} AS {query}")
-            self._published[name] = query
-
-    def _claim(self, name: str) -> bool:
-        """Make sure that the name is ours to set, and say whether it is in use."""
-        if not self.spark.catalog.tableExists(name):
-            database = name.partition(".")[0]
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.root / database)}")
-            return False
-        if self.spark.catalog.getTable(name).description not in (self._label, _SCRATCH_LABEL):
-            raise RuntimeError(f"{name} exists in the catalog and does not belong to {self.root}")
-        return True
-
     def superseded_folders(self) -> list[str]:
         """Old versions and replaced partitions. They can go once the readers that began on them are done."""
         found = []
@@ -145,7 +106,7 @@ class Table:
             raise MissingTableError(f"{self.name} has not been written to {self.warehouse.root} yet")
         if self.partitioned_by:
             self._finish_rewrites(version)
-        self.warehouse.publish_table(self.name, self._definition(version), version)
+        self.warehouse.catalog.publish_table(self.name, self._definition(version), version)
         return version
 
     def create_if_missing(self) -> SharedPath:
@@ -160,10 +121,7 @@ class Table:
         """
         version = self.open()
         if self.bucketed_by and not dates:
-            rows = self.spark.table(self.name)
-            # This lists the files afresh for `rows` and stops the session from sharing that listing.
-            self.spark.catalog.refreshTable(self.name)
-            return rows
+            return self.warehouse.catalog.read_table(self.name, self._definition(version), version)
         folders = [version]
         if dates:
             for _ in self.partitioned_by:
@@ -178,13 +136,8 @@ class Table:
         if (unfinished := version / "_temporary").exists():
             # Hadoop would commit what a killed writer left here along with the next append.
             unfinished.rename(self.folder / "set-aside" / uuid.uuid4().hex)
-        writer = self._arranged(rows, version).write
-        if self.bucketed_by:
-            writer.insertInto(self.name)
-        else:
-            writer.mode("append").partitionBy(*self.partitioned_by).parquet(str(version))
-        # Any change to the entry makes SQL readers list the table anew. REFRESH would list it right now.
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('appended_at' = '{datetime.now(UTC)}')")
+        self._write(rows, version, version)
+        self.warehouse.catalog.note_change(self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table at once. `rows` may be derived from the table itself."""
@@ -211,7 +164,7 @@ class Table:
                 partition.rename(work / "old" / partition.name)
                 _move_files(work / "new" / partition.name, partition)
         work.rename(self.folder / "set-aside" / work.name)
-        self.spark.catalog.refreshTable(self.name)
+        self.warehouse.catalog.note_change(self.name)
 
     def _finish_rewrites(self, version: SharedPath) -> None:
         for work in (self.folder / "rewriting").children():
@@ -230,25 +183,17 @@ class Table:
             definition += f" CLUSTERED BY ({', '.join(self.bucketed_by)}) INTO {_buckets(version)} BUCKETS"
         return definition
 
-    def _arranged(self, rows: DataFrame, version: SharedPath) -> DataFrame:
-        """Rows ready to write: in the catalog's column order, which ends in the partitions, and by bucket."""
+    def _write(self, rows: DataFrame, folder: SharedPath, version: SharedPath) -> None:
+        """Add rows to a folder that is laid out like `version`."""
+        # The catalog puts the partition columns last.
         names = [*(name for name in self.schema.names if name not in self.partitioned_by), *self.partitioned_by]
         rows = rows.selectExpr(*(f"CAST({n} AS {self.schema[n].dataType.simpleString()}) AS {n}" for n in names))
-        return rows.repartition(_buckets(version), *self.bucketed_by) if self.bucketed_by else rows
-
-    def _write(self, rows: DataFrame, folder: SharedPath, version: SharedPath) -> None:
-        """Write rows into a new folder, laid out like `version`."""
-        rows = self._arranged(rows, version)
         if not self.bucketed_by:
-            rows.write.partitionBy(*self.partitioned_by).parquet(str(folder))
+            rows.write.mode("append").partitionBy(*self.partitioned_by).parquet(str(folder))
             return
         # Spark writes buckets only through the catalog.
-        incoming = f"{self.name}_{uuid.uuid4().hex}"
-        self.warehouse.publish_table(incoming, self._definition(version), folder)
-        try:
-            rows.write.insertInto(incoming)
-        finally:
-            self.warehouse.withdraw_table(incoming)
+        with self.warehouse.catalog.private_name(self.name, self._definition(version), folder) as name:
+            rows.repartition(_buckets(version), *self.bucketed_by).write.insertInto(name)
 
 
 def _buckets(version: SharedPath) -> int:

@@ -13,6 +13,7 @@ from millrace.events.codec import accepted_events_of_type
 from millrace.functions.times import MINUTE, period_number
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.warehouse import Warehouse
+from millrace.streaming.repeats import without_repeats
 from millrace.streaming.runner import start_job
 
 SESSION_GAP = 30 * MINUTE
@@ -46,9 +47,9 @@ def start_activity_spans(
         accepted_events_of_type(records, [payload.ACTIVITY, payload.CHECKOUT], ["partition_key"])
         .select("event_id", "event_type", F.col("partition_key").alias("user_key"), "occurred_at")
         .dropna(subset="user_key")
-        .dropDuplicates()
     )
-    slots = events.groupBy("user_key", period_number(F.col("occurred_at"), SESSION_GAP).alias("slot")).agg(
+    slot = period_number(F.col("occurred_at"), SESSION_GAP).alias("slot")
+    slots = without_repeats(events, events.columns).groupBy("user_key", slot).agg(
         F.min("occurred_at").alias("started_at"),
         F.max("occurred_at").alias("ended_at"),
         F.count("*").alias("event_count"),
@@ -86,12 +87,11 @@ def start_log_windows(
     records: DataFrame, windows: KeyedTable, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Count each component's logs and errors in five-minute windows that start every minute."""
-    logs = (
-        accepted_events_of_type(records, [payload.LOG], ["payload"])
-        .select("event_id", "occurred_at", *(payload.entry(key).alias(key) for key in ("component", "level")))
-        .dropDuplicates()
+    logs = accepted_events_of_type(records, [payload.LOG], ["payload"]).select(
+        "event_id", "occurred_at", *(payload.entry(key).alias(key) for key in ("component", "level"))
     )
-    counts = logs.groupBy("component", F.window("occurred_at", "5 minutes", "1 minute")).agg(
+    window = F.window("occurred_at", "5 minutes", "1 minute")
+    counts = without_repeats(logs, logs.columns).groupBy("component", window).agg(
         F.count("*").alias("log_count"), F.count_if(F.col("level") == "ERROR").alias("error_count")
     )
     return _start_upserting(counts.withColumn("window_start", F.col("window.start")), windows, progress, interval)

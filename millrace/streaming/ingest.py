@@ -8,12 +8,14 @@ from millrace.cdc.decode import ChangeLog
 from millrace.cdc.state import apply_changes
 from millrace.events import contract
 from millrace.events.codec import accepted_events, decode_events
+from millrace.events.delivery import WATERMARK_DELAY
 from millrace.events.history import history_rows
 from millrace.events.serving import serving_rows
 from millrace.schemas import EVENT_POSITION, RECORD_POSITION
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import kept
 from millrace.storage.warehouse import Table
+from millrace.streaming.repeats import without_repeats
 from millrace.streaming.runner import Load, append_once, start_job
 
 
@@ -23,15 +25,17 @@ def start_event_ingest(
     """Append every accepted event to the history and upsert it into the serving table.
 
     The two tables share no transaction. Each write can be repeated safely, so they agree again as soon
-    as an interrupted batch has been redone.
+    as an interrupted batch has been redone. The watermark drops nothing: it shows in the query's progress
+    how far event time has come.
     """
+    events = accepted_events(records).withWatermark("occurred_at", f"{WATERMARK_DELAY} microseconds")
 
     def write(batch: DataFrame, load: Load) -> None:
-        with kept(accepted_events(batch)) as events:
-            append_once(history, history_rows(events), load, EVENT_POSITION)
-            serving.upsert(serving_rows(events))
+        with kept(batch):
+            append_once(history, history_rows(batch), load, EVENT_POSITION)
+            serving.upsert(serving_rows(batch))
 
-    return start_job(records, write, [serving, history], progress, interval)
+    return start_job(events, write, [serving, history], progress, interval)
 
 
 def start_change_ingest(
@@ -66,7 +70,8 @@ def start_event_dedup(records: DataFrame, output: Table, progress: str, interval
 
     A retry may come days later, so ids are never forgotten: the state grows by one id per event.
     """
-    first_deliveries = accepted_events(records, ["event_type", "producer"]).dropDuplicates(["event_id"])
+    deliveries = accepted_events(records, ["event_type", "producer"]).drop("appended_at")
+    first_deliveries = without_repeats(deliveries, ["event_id"])
 
     def write(batch: DataFrame, load: Load) -> None:
         append_once(output, batch, load, ["event_id"])

@@ -1,6 +1,5 @@
 """What all stream jobs share: starting, refusing a second copy, and appending exactly once."""
 
-import hashlib
 import threading
 from collections.abc import Callable, Sequence
 from contextlib import suppress
@@ -14,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.pruning import dates_of
 from millrace.session import parallelism, temporary_settings
+from millrace.storage.catalog import digest
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.lease import RENEW_SECONDS, AlreadyRunningError, Lease
 from millrace.storage.paths import SharedPath
@@ -54,14 +54,14 @@ def start_job(
     that each batch changed.
     """
     spark = stream.sparkSession
-    claims = [f"{target.name}@{_digest(target.warehouse.root)}" for target in targets]
+    claims = [f"{target.name}@{digest(target.warehouse.root)}" for target in targets]
     for query in spark.streams.active:
         if taken := set(claims) & set((query.name or "").split()):
             raise AlreadyRunningError(f"a running job already writes {', '.join(sorted(taken))}")
     attempts = SharedPath(spark, progress) / "attempts"
 
     def run_batch(batch: DataFrame, number: int) -> None:
-        handle(batch, Load(f"{_digest(attempts.absolute())}-{number}", _note_attempt(attempts, number)))
+        handle(batch, Load(f"{digest(attempts.absolute())}-{number}", _note_attempt(attempts, number)))
         for target in targets:
             if isinstance(target, KeyedTable):
                 target.tidy()
@@ -100,10 +100,6 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return {**unset, "spark.sql.shuffle.partitions": str(parallelism(spark))}
 
 
-def _digest(path: SharedPath) -> str:
-    return hashlib.sha256(str(path).encode()).hexdigest()[:12]
-
-
 def _note_attempt(attempts: SharedPath, number: int) -> bool:
     """Record, as the name of a single file, which batch has begun; true if it had begun before."""
     marker = attempts / str(number)

@@ -3,12 +3,14 @@
 import os
 import time
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from millrace.session import side_by_side
 from millrace.storage import keyed, lease, scratch
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.paths import SharedPath
@@ -69,6 +71,17 @@ def test_a_foreign_table_is_never_taken_over(spark, warehouse, tmp_path):
     assert spark.table("default.theirs").isEmpty()
 
 
+def test_scratch_warehouses_that_share_names_keep_their_own_rows(spark):
+    def fill(value):
+        table = KeyedTable(Warehouse.scratch(spark), "analytics.items", ITEM, ["id"], ["position"], hidden=["position"])
+        for position in range(3):
+            upsert(table, (position // 2, value, position))
+        return table
+
+    for value, table in zip("abc", side_by_side(spark, *(partial(fill, value) for value in "abc"))):
+        assert rows_of(table.read()) == [(0, value), (1, value)]
+
+
 def test_a_table_is_found_again_with_its_own_bucket_count(spark, items):
     upsert(items, *((n, "old", 1) for n in range(20)))
     reopened = Warehouse(spark, str(items.warehouse.root), buckets=3, disposable=True)

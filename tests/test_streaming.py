@@ -214,6 +214,25 @@ def test_a_second_copy_of_a_running_job_is_refused(spark, warehouse, tmp_path):
     start("first").stop()
 
 
+def test_the_watermark_advances_but_drops_nothing(rig):
+    job = rig.events()
+    rig.feed(job, event_records=[record(0, event(1))])
+    support.write_rows(rig.new_file("event_records"), schemas.RECORD, [record(1, event(2, seconds=-9e5))])
+    query = job.start()
+    finish(query)
+    assert query.lastProgress.eventTime["watermark"] == support.iso(-10)
+    assert job.result().count() == 2
+
+
+def test_a_hot_id_is_thinned_out_before_it_reaches_the_state(rig):
+    job = rig.unique_events()
+    support.write_rows(rig.new_file("event_records"), schemas.RECORD, support.records(*[event(1)] * 500, event(2)))
+    query = job.start()
+    finish(query)
+    assert job.result().count() == 2
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_the_deduplicated_row_is_one_whole_delivery(rig):
     job = rig.unique_events()
     rig.feed(job, event_records=[record(5, event(1, producer=None))])
