@@ -2,7 +2,8 @@
 SELECT request_id,
     CASE
         WHEN reply IS NULL THEN 'error'
-        WHEN coalesce((reply -> 'sql')::VARCHAR, 'null') IN ('null', 'false', '0', '0.0', '""', '[]', '{}') THEN 'direct'
+        WHEN coalesce((reply -> 'sql')::VARCHAR, 'null')
+            IN ('null', 'false', '0', '0.0', '""', '[]', '{}') THEN 'direct'
         WHEN json_type(reply, 'sql') = 'VARCHAR' AND broken_rule IS NULL THEN 'sql'
         ELSE 'rejected'
     END AS route,

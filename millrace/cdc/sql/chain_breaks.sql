@@ -10,7 +10,8 @@ SELECT s.source_table, s.kafka_partition, s.kafka_offset, s.id, op,
         WHEN op = 'c' AND NOT e.deleted THEN 'already_live'
         WHEN op IN ('u', 'd') AND coalesce(e.deleted, true) THEN 'unknown_row'
         WHEN has_before AND old_row IS DISTINCT FROM {
-            id: e.id, customer_id: e.customer_id, email: e.email, full_name: e.full_name, status: e.status, amount: e.amount
+            id: e.id, customer_id: e.customer_id, email: e.email, full_name: e.full_name, status: e.status,
+            amount: e.amount
         } THEN 'stale_before'
     END AS problem
 FROM subjects s

@@ -1,7 +1,8 @@
 -- uses: change_effects
 WITH turning_points AS (
     SELECT *
-    FROM (SELECT *, [deleted::VARCHAR, email, full_name, status] AS state FROM change_effects WHERE source_table = 'customers')
+    FROM (SELECT *, [deleted::VARCHAR, email, full_name, status] AS state
+        FROM change_effects WHERE source_table = 'customers')
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY kafka_partition, kafka_offset)
 )
 SELECT id, (count(*) FILTER (NOT deleted) OVER in_log_order)::INTEGER AS version_no, email, full_name, status,

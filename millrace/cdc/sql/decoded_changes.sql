@@ -12,7 +12,8 @@ WITH records AS (
             full_name: image ->> 'full_name',
             status: image ->> 'status',
             amount: try_cast(
-                if(json_type(image, 'amount') = 'VARCHAR', regexp_extract(image ->> 'amount', '^-?\d+(\.\d+)?$'), image ->> 'amount')
+                if(json_type(image, 'amount') = 'VARCHAR', regexp_extract(image ->> 'amount', '^-?\d+(\.\d+)?$'),
+                    image ->> 'amount')
                 AS DECIMAL(12, 2))
         } END
         FOR image IN json_extract(envelope, ['before', 'after'])

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.udf import UserDefinedFunction
 
 from millrace.functions.numbers import is_finite_vector
 from millrace.operators.keyed import lookup_join
@@ -24,12 +25,13 @@ Model = Callable[[list[str]], np.ndarray]
 _LETTERS_ONLY = bytes(ord(chr(byte).lower()) if bytes([byte]).isalpha() else ord(" ") for byte in range(256))
 
 
-def _computed_once(embed: Callable[[str], Column], text: str) -> Column:
+def _computed_once(embed: UserDefinedFunction, text: str) -> Column:
     # Spark would otherwise run the model a second time inside any filter on its result.
     return embed.asNondeterministic()(text)
 
 
 def _mean_word_vectors(texts: pa.Array, words: pa.Array, weights: np.ndarray) -> pa.StructArray:
+    """Split a whole batch into words, look them up and average their `weights`, with no loop over rows."""
     validity, offsets, characters = texts.buffers()
     letters = pa.py_buffer(characters.to_pybytes().translate(_LETTERS_ONLY))
     tokens = pc.ascii_split_whitespace(
@@ -47,6 +49,7 @@ def _mean_word_vectors(texts: pa.Array, words: pa.Array, weights: np.ndarray) ->
 
 
 def _embed_by_join(rows: DataFrame, text: str, model: DataFrame, dimensions: int) -> DataFrame:
+    """The same means through a join of word counts with the model. Equal texts are embedded once."""
     rows = checkpoint(rows.withColumn("_text_id", F.sha2(text, 256)))
     words = F.explode(F.regexp_extract_all(text, F.lit("[A-Za-z]+"), 0))
     counts = (
@@ -59,7 +62,10 @@ def _embed_by_join(rows: DataFrame, text: str, model: DataFrame, dimensions: int
     embedded = lookup_join(counts, model, "word", "inner").groupBy("_text_id").agg(
         F.sum("count").alias("known_words"), F.array(*means).alias("embedding")
     )
-    defaults = {"known_words": F.zeroifnull("known_words"), "embedding": F.coalesce("embedding", F.lit([0.0] * dimensions))}
+    defaults = {
+        "known_words": F.zeroifnull("known_words"),
+        "embedding": F.coalesce("embedding", F.lit([0.0] * dimensions)),
+    }
     return lookup_join(rows, embedded, "_text_id").withColumns(defaults).drop("_text_id")
 
 

@@ -28,7 +28,10 @@ def searchable(rows: DataFrame, dimensions: int) -> DataFrame:
 
 
 def retrieve(
-    questions: DataFrame, chunks: DataFrame, dimensions: int = INDEX_DIMENSIONS, tie_break: Sequence[str] = ("chunk_id",)
+    questions: DataFrame,
+    chunks: DataFrame,
+    dimensions: int = INDEX_DIMENSIONS,
+    tie_break: Sequence[str] = ("chunk_id",),
 ) -> DataFrame:
     """The nearest chunks of each valid question: `question_id`, `hit_rank`, the chunk's columns, `distance`."""
     queries = searchable(valid_questions(questions), dimensions).withColumnRenamed("question_id", "query_id")

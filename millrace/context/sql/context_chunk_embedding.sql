@@ -1,7 +1,8 @@
 -- uses: context_chunking
 WITH components AS (
     SELECT path, chunk_index, unnest(embedding)::DOUBLE AS value, unnest(range(32)) AS dimension
-    FROM (SELECT path, chunk_index, lower(unnest(regexp_extract_all(content, '[A-Za-z]+'))) AS word FROM context_chunking)
+    FROM (SELECT path, chunk_index, lower(unnest(regexp_extract_all(content, '[A-Za-z]+'))) AS word
+        FROM context_chunking)
     JOIN word_vectors USING (word)
     WHERE len(embedding) = 32 AND len([x FOR x IN embedding IF isfinite(x)]) = 32
 ), means AS (

@@ -1,10 +1,12 @@
 -- uses: valid_questions
 WITH asked AS MATERIALIZED (
     FROM valid_questions
-    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64 AND len([x FOR x IN embedding IF x <> 0]) > 0
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+        AND len([x FOR x IN embedding IF x <> 0]) > 0
 ), stored AS MATERIALIZED (
     FROM stored_chunks
-    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64 AND len([x FOR x IN embedding IF x <> 0]) > 0
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+        AND len([x FOR x IN embedding IF x <> 0]) > 0
 ), pairs AS (
     SELECT question_id, k, chunk_id,
         abs(round(1 - list_cosine_similarity(asked.embedding::DOUBLE[], stored.embedding::DOUBLE[]), 9)) AS distance

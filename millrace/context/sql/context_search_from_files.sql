@@ -10,10 +10,12 @@ WITH components AS (
     GROUP BY ALL
     HAVING bool_or(mean <> 0)
 ), pairs AS (
-    SELECT question_id, k, path, chunk_index, abs(round(1 - list_cosine_similarity(direction, embedding), 9)) AS distance
+    SELECT question_id, k, path, chunk_index,
+        abs(round(1 - list_cosine_similarity(direction, embedding), 9)) AS distance
     FROM asked, (FROM context_chunk_embedding WHERE len([x FOR x IN embedding IF x <> 0]) > 0)
 )
-SELECT question_id, row_number() OVER (PARTITION BY question_id ORDER BY distance, path, chunk_index)::INTEGER AS hit_rank,
+SELECT question_id,
+    row_number() OVER (PARTITION BY question_id ORDER BY distance, path, chunk_index)::INTEGER AS hit_rank,
     path, chunk_index, distance
 FROM pairs
 QUALIFY hit_rank <= k

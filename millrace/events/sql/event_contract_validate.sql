@@ -6,7 +6,8 @@ WITH records AS (
     FROM event_records
     WHERE topic IN ('app.python.events.v1', 'app.php.events.v1')
 ), names AS (
-    SELECT *, unnest(CASE WHEN event IS NULL THEN ['$'] ELSE list_distinct(declared || json_keys(event)) END) AS field_name
+    SELECT *, unnest(CASE WHEN event IS NULL THEN ['$'] ELSE list_distinct(declared || json_keys(event)) END)
+        AS field_name
     FROM records
 ), fields AS (
     SELECT *, json_extract(event, '/' || field_name) AS value, value ->> '$' AS text FROM names

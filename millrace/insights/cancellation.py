@@ -40,7 +40,7 @@ def train(orders: DataFrame, model: Table) -> None:
     then iterates over those weighted rows instead of over the orders, and always in the same order.
     """
     features = _features()
-    examples = orders.select(*(value.alias(name) for name, value in features.items()), _is_cancelled().cast("double").alias("label"))
+    examples = orders.withColumns({**features, "label": _is_cancelled().cast("double")}).select(*features, "label")
     # One neutral order of each outcome keeps the fit defined when the real ones all ended alike.
     neutral = orders.sparkSession.range(0, 2, numPartitions=1).select(*[F.lit(0.0)] * len(features), "id")
     counted = examples.union(neutral).groupBy(*examples.columns).count()

@@ -27,7 +27,7 @@ def hourly_counts(events: DataFrame, start: datetime, end: datetime) -> DataFram
 
 
 def forecast_volume(
-    events: DataFrame, start: datetime, horizon: timedelta = timedelta(weeks=1), learn_from: timedelta = timedelta(weeks=2)
+    events: DataFrame, start: datetime, horizon: timedelta, learn_from: timedelta = timedelta(weeks=2)
 ) -> DataFrame:
     """The `predicted_count` of each type and hour from `start` on, learned from the events before it.
 

@@ -69,11 +69,9 @@ def latency_percentiles(events: DataFrame) -> DataFrame:
     """Median and tail of the producer latency per date and producer, to within 0.1% in rank."""
     latency = millis_between(F.col("occurred_at"), F.col("ingested_at"))
     quantiles = F.percentile_approx(latency, list(_LATENCY_QUANTILES.values()), 1_000)
-    return (
-        events.dropna(subset="ingested_at")
-        .groupBy("event_date", "producer")
-        .agg(F.count("*").alias("event_count"), *(quantiles[n].alias(name) for n, name in enumerate(_LATENCY_QUANTILES)))
-    )
+    estimates = [quantiles[n].alias(name) for n, name in enumerate(_LATENCY_QUANTILES)]
+    timed = events.dropna(subset="ingested_at")
+    return timed.groupBy("event_date", "producer").agg(F.count("*").alias("event_count"), *estimates)
 
 
 def error_anomalies(events: DataFrame) -> DataFrame:

@@ -7,5 +7,6 @@ WITH activity AS (
 SELECT cohort_date, (event_date - cohort_date)::INTEGER AS days_since, count(DISTINCT partition_key) AS active_users,
     cohort_size, active_users / cohort_size AS retention
 FROM activity
-JOIN (SELECT cohort_date, count(DISTINCT partition_key) AS cohort_size FROM activity GROUP BY cohort_date) USING (cohort_date)
+JOIN (SELECT cohort_date, count(DISTINCT partition_key) AS cohort_size FROM activity GROUP BY cohort_date)
+    USING (cohort_date)
 GROUP BY cohort_date, days_since, cohort_size

@@ -12,9 +12,9 @@ from millrace.operators.keyed import compare_rows
 from millrace.operators.pruning import few_values
 from millrace.schemas import EVENT_POSITION
 from millrace.session import local_rows
-from millrace.storage.keyed import KeyedTable, among, everything
+from millrace.storage.keyed import KeyedTable, Scope, among, everything
 from millrace.storage.scratch import checkpoint
-from millrace.storage.warehouse import Warehouse
+from millrace.storage.warehouse import DateTest, Warehouse
 
 # The event fields that the mart needs besides the id and the event time.
 MART_FIELDS = ("producer", "event_type", "ingested_at")
@@ -97,9 +97,10 @@ class LiveEventHourly:
             "source_topic string, kafka_partition int, kafka_offset bigint"
         )
         member_key = ["event_id", "event_hour", "event_date"]
+        by_date = {"bucketed": False, "partitioned_by": ["event_date"]}
         return cls(
             KeyedTable(warehouse, name, tables.EVENT_HOURLY, _GROUP, nullable_key=True, bucketed=False),
-            KeyedTable(warehouse, f"{name}_members", members, member_key, EVENT_POSITION, bucketed=False, partitioned_by=["event_date"]),
+            KeyedTable(warehouse, f"{name}_members", members, member_key, EVENT_POSITION, **by_date),
         )
 
     def rebuild(self, staged_events: DataFrame) -> None:
@@ -116,9 +117,14 @@ class LiveEventHourly:
     def apply(self, changed: DataFrame) -> None:
         """Store computed `placements`, recount the hours that they touch, and write the groups that differ."""
         self.members.upsert(changed, unique=True)
-        in_touched_hours, on_touched_dates = everything, None
-        if (hours := few_values(changed, "event_hour")) is not None:
+        hours = few_values(changed, "event_hour")
+        if hours is None:
+            self._recount(everything, None)
+        else:
             listed = local_rows(changed.sparkSession, [[hour] for hour in hours], changed.select("event_hour").schema)
-            in_touched_hours, on_touched_dates = among(F.broadcast(listed)), {hour.date() for hour in hours}.__contains__
-        recounted = _summarise(self.members.read(in_touched_hours, on_touched_dates))
-        self.mart.upsert(self.mart.corrections(recounted, in_touched_hours), unique=True)
+            dates = {hour.date() for hour in hours}
+            self._recount(among(F.broadcast(listed)), lambda date: date in dates)
+
+    def _recount(self, hours: Scope, dates: DateTest | None) -> None:
+        recounted = _summarise(self.members.read(hours, dates))
+        self.mart.upsert(self.mart.corrections(recounted, hours), unique=True)

@@ -13,6 +13,7 @@ WITH RECURSIVE direct AS (
     SELECT DISTINCT c.upstream_model, d.downstream_model, c.hops + 1
     FROM chains c
     JOIN direct d ON d.upstream_model = c.downstream_model
-    ANTI JOIN recurring.chains known ON known.upstream_model = c.upstream_model AND known.downstream_model = d.downstream_model
+    ANTI JOIN recurring.chains known ON known.upstream_model = c.upstream_model
+        AND known.downstream_model = d.downstream_model
 )
 SELECT * FROM chains WHERE upstream_model <> downstream_model

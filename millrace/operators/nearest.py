@@ -26,7 +26,35 @@ ITEM_TILE_NUMBERS = 2**22
 
 # Distances are compared in whole billionths, so that rounding noise cannot decide a tie.
 _SCALE = 10**9
+
 _QUERIES_PER_PRODUCT = 128
+_ITEMS_PER_PRODUCT = 10_000
+
+
+class _Contest:
+    """Some queries, and the best distances that each has seen so far in this task."""
+
+    def __init__(self, queries: pa.Table, dimensions: int, max_k: int):
+        self.ids, self.wanted = np.asarray(queries["query_id"]), np.asarray(queries["k"])
+        self._directions = unit_rows(to_matrix(queries["embedding"], dimensions))
+        self._probed_cell = np.asarray(pc.list_flatten(queries["probes"]))
+        self._probing_query = np.asarray(pc.list_parent_indices(queries["probes"]))
+        self._best = np.full((len(queries), max_k), np.iinfo(np.int64).max)
+
+    def enter(self, cell: int, items: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Compare one cell's items with the queries that probe it. Yields query numbers, rows and distances."""
+        probing, max_k = self._probing_query[self._probed_cell == cell], self._best.shape[1]
+        for first in range(0, len(probing), _QUERIES_PER_PRODUCT):
+            queries = probing[first : first + _QUERIES_PER_PRODUCT]
+            distances = np.rint((1 - self._directions[queries] @ items.T) * _SCALE).astype(np.int64)
+            # Distance and row number in one integer, so that a tie goes to the earlier row.
+            ranking = distances * len(items) + np.arange(len(items))
+            if len(items) > max_k:
+                ranking = np.partition(ranking, max_k - 1)[:, :max_k]
+            distances, rows = np.divmod(ranking, len(items))
+            self._best[queries] = np.sort(np.hstack([self._best[queries], distances]))[:, :max_k]
+            contends = distances <= self._best[queries, self.wanted[queries] - 1][:, None]
+            yield queries[contends.nonzero()[0]], rows[contends], distances[contends]
 
 
 @dataclass(frozen=True)
@@ -34,37 +62,59 @@ class _Search:
     dimensions: int
     tie_break: Sequence[str]
     max_k: int
-    hits: pa.Schema
-
-    def run(self, queries: pa.Table, item_batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        directions = unit_rows(to_matrix(queries["embedding"], self.dimensions))
-        asker, probed = np.asarray(pc.list_parent_indices(queries["probes"])), np.asarray(pc.list_flatten(queries["probes"]))
-        ids, wanted = np.asarray(queries["query_id"]), np.asarray(queries["k"])
-        best = np.full((len(queries), self.max_k), np.iinfo(np.int64).max)
-
-        for batch in item_batches:
-            batch = batch.sort_by([(name, "ascending") for name in ("cell", *self.tie_break)])
+    hits: StructType
+
+    def with_broadcast_queries(self, queries: pa.Table, items: DataFrame) -> DataFrame:
+        shared = items.sparkSession.sparkContext.broadcast(queries)
+        probed = ", ".join(map(str, pc.unique(pc.list_flatten(queries["probes"])).to_pylist())) or "NULL"
+        return items.where(f"cell IN ({probed})").mapInArrow(lambda rows: self._run(shared.value, rows), self.hits)
+
+    def in_tiles(self, queries: DataFrame, items: DataFrame, queries_per_tile: int) -> DataFrame:
+        queries, seen = stage(queries)
+        largest_cell = items.groupBy("cell").count().agg(F.max("count")).first()[0] or 1
+        query_tiles = math.ceil(seen["row_count"] / queries_per_tile)
+        item_tiles = math.ceil(largest_cell * self.dimensions / ITEM_TILE_NUMBERS)
+        tiled_queries = (
+            queries.withColumn("query_tile", _one_of(query_tiles, "query_id"))
+            .withColumn("item_tile", _each_of(item_tiles))
+            .withColumn("cell", F.explode("probes"))
+            .withColumn("probes", F.array("cell"))
+            .groupBy("cell", "query_tile", "item_tile")
+        )
+        tiled_items = (
+            items.withColumn("item_tile", _one_of(item_tiles, *self.tie_break))
+            .withColumn("query_tile", _each_of(query_tiles))
+            .groupBy("cell", "query_tile", "item_tile")
+        )
+
+        def search_tile(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
+            batches = tile_items.drop_columns(["query_tile", "item_tile"]).to_batches(_ITEMS_PER_PRODUCT)
+            return pa.Table.from_batches(self._run(tile_queries, batches), to_arrow_schema(self.hits))
+
+        return tiled_queries.cogroup(tiled_items).applyInArrow(search_tile, self.hits)
+
+    def _run(self, queries: pa.Table, item_batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contest, schema = _Contest(queries.combine_chunks(), self.dimensions, self.max_k), to_arrow_schema(self.hits)
+        for unsorted in item_batches:
+            batch = unsorted.sort_by([(name, "ascending") for name in ("cell", *self.tie_break)])
             items = unit_rows(to_matrix(batch["embedding"], self.dimensions))
-            found = []
-            for cell, start, size in zip(*np.unique(batch["cell"], return_index=True, return_counts=True)):
-                askers = asker[probed == cell]
-                for first in range(0, len(askers), _QUERIES_PER_PRODUCT):
-                    who = askers[first : first + _QUERIES_PER_PRODUCT]
-                    distance, row = self._closest(directions[who], items[start : start + size])
-                    best[who] = np.sort(np.hstack([best[who], distance]))[:, : self.max_k]
-                    contends = distance <= best[who, wanted[who] - 1][:, None]
-                    found.append((who[contends.nonzero()[0]], start + row[contends], distance[contends]))
+            found = [
+                (query, start + row, distance)
+                for cell, start, size in zip(*np.unique(batch["cell"], return_index=True, return_counts=True))
+                for query, row, distance in contest.enter(cell, items[start : start + size])
+            ]
             if found:
-                who, row, distance = map(np.concatenate, zip(*found))
+                query, row, distance = map(np.concatenate, zip(*found))
                 carried = batch.drop_columns("embedding").take(row).columns
-                yield pa.record_batch([*carried, ids[who], wanted[who], distance / _SCALE], schema=self.hits)
+                yield pa.record_batch([*carried, contest.ids[query], contest.wanted[query], distance / _SCALE], schema)
+
+
+def _one_of(tiles: int, *identity: str) -> Column:
+    return F.pmod(F.hash(*identity), F.lit(tiles))
+
 
-    def _closest(self, queries: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distances and row numbers of each query's best items. Ties go to the earlier row."""
-        ranking = np.rint((1 - queries @ items.T) * _SCALE).astype(np.int64) * len(items) + np.arange(len(items))
-        if len(items) > self.max_k:
-            ranking = np.partition(ranking, self.max_k - 1)[:, : self.max_k]
-        return np.divmod(ranking, len(items))
+def _each_of(tiles: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
 
 
 def nearest(queries: DataFrame, items: DataFrame, tie_break: Sequence[str], dimensions: int, max_k: int) -> DataFrame:
@@ -78,43 +128,14 @@ def nearest(queries: DataFrame, items: DataFrame, tie_break: Sequence[str], dime
     if "probes" not in queries.columns:
         queries, items = queries.withColumn("probes", F.lit([0])), items.withColumn("cell", F.lit(0))
     queries = queries.select("query_id", "k", "embedding", "probes")
-    hits = StructType(list(items.drop("embedding").schema)).add("query_id", "long").add("k", "integer").add("distance", "double")
-    search = _Search(dimensions, tie_break, max_k, to_arrow_schema(hits))
+    hits = StructType([*items.drop("embedding").schema, *StructType.fromDDL("query_id bigint, k int, distance double")])
+    search = _Search(dimensions, tie_break, max_k, hits)
 
     query_limit = MAX_BROADCAST_NUMBERS // dimensions
     few = queries.limit(query_limit + 1).toArrow()
     if len(few) <= query_limit:
-        shared = items.sparkSession.sparkContext.broadcast(few.combine_chunks())
-        probed = ", ".join(map(str, [-1, *pc.unique(pc.list_flatten(few["probes"])).to_pylist()]))
-        contenders = items.where(f"cell IN ({probed})").mapInArrow(lambda batches: search.run(shared.value, batches), hits)
+        contenders = search.with_broadcast_queries(few, items)
     else:
-        contenders = _search_in_tiles(queries, items, search, hits, query_limit)
+        contenders = search.in_tiles(queries, items, query_limit)
     ranked = top_per_key(contenders, ["query_id"], ["distance", *tie_break], max_k, "hit_rank")
     return ranked.where(F.col("hit_rank") <= F.col("k")).select("query_id", "hit_rank", *columns, "distance")
-
-
-def _search_in_tiles(queries: DataFrame, items: DataFrame, search: _Search, hits: StructType, per_tile: int) -> DataFrame:
-    queries, seen = stage(queries)
-    largest_cell = items.groupBy("cell").count().agg(F.max("count")).first()[0] or 1
-    query_tiles = math.ceil(seen["row_count"] / per_tile)
-    item_tiles = math.ceil(largest_cell * search.dimensions / ITEM_TILE_NUMBERS)
-
-    def one_of(tiles: int, *identity: str) -> Column:
-        return F.pmod(F.hash(*identity), F.lit(tiles))
-
-    def each_of(tiles: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
-
-    def search_tile(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
-        batches = tile_items.drop_columns(["query_tile", "item_tile"]).to_batches(10_000)
-        return pa.Table.from_batches(search.run(tile_queries.combine_chunks(), batches), search.hits)
-
-    tile = ["cell", "query_tile", "item_tile"]
-    queries = (
-        queries.withColumn("query_tile", one_of(query_tiles, "query_id"))
-        .withColumn("item_tile", each_of(item_tiles))
-        .withColumn("cell", F.explode("probes"))
-        .withColumn("probes", F.array("cell"))
-    )
-    items = items.withColumn("item_tile", one_of(item_tiles, *search.tie_break)).withColumn("query_tile", each_of(query_tiles))
-    return queries.groupBy(*tile).cogroup(items.groupBy(*tile)).applyInArrow(search_tile, hits)

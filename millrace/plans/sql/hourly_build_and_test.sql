@@ -23,7 +23,8 @@ WITH tests AS (
 ), judged AS (
     SELECT *,
         node = 'quality_scan' AND EXISTS (FROM tests WHERE observed > 0)
-        OR node LIKE 'fct_event_hourly%' AND EXISTS (FROM tests t WHERE t.observed > 0 AND t.node LIKE 'stg_events.%') AS skipped
+        OR node LIKE 'fct_event_hourly%'
+            AND EXISTS (FROM tests t WHERE t.observed > 0 AND t.node LIKE 'stg_events.%') AS skipped
     FROM unskipped
 )
 SELECT node, CASE WHEN skipped THEN 'skip' WHEN failed THEN 'fail' ELSE 'pass' END AS outcome,

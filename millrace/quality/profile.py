@@ -61,7 +61,7 @@ def replay_freshness(events: DataFrame, max_age: timedelta = MAX_EVENT_AGE, minu
 
 def profile_payload_keys(events: DataFrame) -> DataFrame:
     """Per event type and payload key: how common the key is, how varied its values are, and since when."""
-    entries = events.select("event_type", "occurred_at", F.posexplode_outer("payload").alias("n", "payload_key", "value"))
+    entries = events.select("*", F.posexplode_outer("payload").alias("n", "payload_key", "value"))
     keys = checkpoint(
         entries.groupBy("event_type", "payload_key")
         .agg(

@@ -2,7 +2,8 @@
 WITH scans AS (
     SELECT source_topic, unnest((
         SELECT generate_series(
-            date_trunc('hour', min(appended_at)), date_trunc('hour', max(appended_at)) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)
+            date_trunc('hour', min(appended_at)), date_trunc('hour', max(appended_at)) + INTERVAL 1 HOUR,
+            INTERVAL 1 HOUR)
         FROM accepted_events
     )) + INTERVAL 7 MINUTE AS scanned_at
     FROM (SELECT DISTINCT source_topic FROM accepted_events)

@@ -109,7 +109,7 @@ class CheckoutMatches:
         """Store new sightings, and match them with each other and with their stored neighbours in time."""
         day = utc_date(F.timestamp_micros(F.col("slot") * MATCH_WITHIN))
         with kept(batch.distinct().withColumn("slot", period_number(F.col("at"), MATCH_WITHIN))) as new:
-            self.sightings.append(new.withColumn("day", day))
+            self.sightings.append(new.withColumn("day", day).hint("rebalance", "day"))
             around = new.withColumn("slot", _slots(-1, 0, 1)).select(*_MEETING_POINT)
             on_those_days = self.sightings.read(dates_of(around.withColumn("day", day), "day"))
             found = match_checkouts(on_those_days.join(around.distinct(), _MEETING_POINT, "left_semi").distinct())
@@ -132,11 +132,11 @@ def start_checkout_matching(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Match checkouts with the orders inserted up to ten minutes later, whichever arrives first."""
-    seen_checkouts = checkouts(event_records).select("event_id", "customer_id", "amount", F.col("occurred_at").alias("at"))
+    seen_checkouts = checkouts(event_records).selectExpr("event_id", "customer_id", "amount", "occurred_at AS at")
     seen_orders = (
         usable_changes(order_records, ORDERS)
         .where(F.col("op") == "c")
-        .select("after.customer_id", "after.amount", F.col("after.id").alias("order_id"), F.col("changed_at").alias("at"))
+        .selectExpr("after.customer_id", "after.amount", "after.id AS order_id", "changed_at AS at")
     )
     both = seen_checkouts.unionByName(seen_orders, allowMissingColumns=True).dropna(subset=["customer_id", "amount"])
     return start_job(both, lambda batch, _: target.add(batch), [target.matches, target.sightings], progress, interval)

@@ -1,5 +1,6 @@
 -- uses: checkout_events, decoded_changes
-SELECT c.*, o.id AS order_id, o.changed_at AS ordered_at, date_sub('millisecond', c.occurred_at, o.changed_at) AS delay_ms
+SELECT c.*, o.id AS order_id, o.changed_at AS ordered_at,
+    date_sub('millisecond', c.occurred_at, o.changed_at) AS delay_ms
 FROM (
     SELECT DISTINCT event_id, customer_id, amount, occurred_at
     FROM checkout_events

@@ -4,7 +4,8 @@ WITH distinct_events AS (
     FROM accepted_events
     WHERE event_type IN ('user.activity', 'order.checkout') AND partition_key IS NOT NULL
 ), breaks AS (
-    SELECT *, occurred_at > lag(occurred_at) OVER (PARTITION BY user_key ORDER BY occurred_at) + INTERVAL 30 MINUTE AS is_break
+    SELECT *, occurred_at > lag(occurred_at) OVER (PARTITION BY user_key ORDER BY occurred_at) + INTERVAL 30 MINUTE
+        AS is_break
     FROM distinct_events
 ), numbered AS (
     SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY user_key ORDER BY occurred_at) AS session_no FROM breaks

@@ -85,7 +85,8 @@ class _Maker(random.Random):
             yield support.history_row(offset, seconds=seconds, ingested_at=ingested_at, **place, **self.event_fields())
 
     def order(self) -> dict:
-        status, amount = self.pick("created", "paid", "paid " * 9, None), self.pick("10.00", 10, "-0.005", "12,50", None)
+        status = self.pick("created", "paid", "paid " * 9, None)
+        amount = self.pick("10.00", 10, "-0.005", "12,50", None)
         return support.order(self.hot(40), self.pick(7, "7", 3, 39, 99, None), status, amount)
 
     def customer(self) -> dict:
@@ -125,7 +126,8 @@ class _Maker(random.Random):
         return self.pick(fresh, fresh, fresh, common, common, self.pick(None, [0.0] * 64, [1.0], [math.nan] * 64))
 
     def statement(self):
-        words = ("select", "WITH", "1", "set", "offset", "éset", "set²", ";", "--", "limit", "limit\n5", "_limit 5", "\xa0")
+        words = ("select", "WITH", "1", "set", "offset", "éset", "set²", ";", "--", "\xa0")
+        words += ("limit", "limit\n5", "_limit 5")
         return self.pick(None, " ".join(["Select"] * self.pick(0, 1, 1) + self.choices(words, k=self.randrange(4))))
 
     def request(self, number: int) -> tuple:
@@ -147,7 +149,9 @@ def hostile_datasets(seed: int) -> dict[str, list]:
         "source_customers": [(n, "a@example.test", "Zoë", "active", at(), at()) for n in range(5, 45)],
         "metric_samples": make.with_copies(list(make.metric_samples())),
         "workspace_files": list(make.workspace_files()),
-        "stored_chunks": [(f"c{n}", f"p{n % 9}", "kind", n, f"100% {n}", "hash", make.vector(common)) for n in range(60)],
+        "stored_chunks": [
+            (f"c{n}", f"p{n % 9}", "kind", n, f"100% {n}", "hash", make.vector(common)) for n in range(60)
+        ],
         "questions": [
             (n, make.pick(*question_texts), make.pick(None, 0, 1, 12, 13), make.vector(common)) for n in range(60)
         ],

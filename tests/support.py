@@ -98,7 +98,8 @@ def local_path(location) -> Path:
 
 def _arrow(ddl: str, rows) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark, ddl: str, rows) -> DataFrame:
@@ -167,7 +168,8 @@ def order(number: int, customer_id=1, status="created", amount="10.00") -> dict:
 
 
 def customer(number: int, status="active", **fields) -> dict:
-    return {"id": number, "email": f"c{number}@example.test", "full_name": f"Customer {number}", "status": status} | fields
+    names = {"email": f"c{number}@example.test", "full_name": f"Customer {number}"}
+    return {"id": number, **names, "status": status} | fields
 
 
 def change(op: str, before=None, after=None, seconds: float = 0) -> dict:

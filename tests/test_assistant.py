@@ -38,8 +38,9 @@ def test_the_policy_gives_the_first_broken_rule_or_a_limited_statement(spark):
 @pytest.fixture(scope="module")
 def guard(spark):
     warehouse = Warehouse.scratch(spark)
+    numbers = spark.range(1500).selectExpr("id", "id % 10 AS digit")
     for name in ("analytics.numbers", "marts.numbers", "bronze.secrets"):
-        Table(warehouse, name, "id bigint, digit bigint").replace(spark.range(1500).selectExpr("id", "id % 10 AS digit"))
+        Table(warehouse, name, "id bigint, digit bigint").replace(numbers)
     spark.range(1).createOrReplaceTempView("private_view")
     spark.range(1).createOrReplaceGlobalTempView("shared_view")
     return QueryGuard(spark, time_limit=120)
@@ -168,7 +169,8 @@ def test_every_question_gets_an_answer_or_its_own_error(spark, guard):
 
     asked = [(n, text, None, [1.0, 0.0]) for n, text in enumerate([*plans, "unforeseen?", "?"])]
     chunk = ("c", "docs/a.md", "documentation", 0, "about numbers", "hash", [1.0, 1.0])
-    questions, index = (frame(spark, schemas.DATASETS[n], r) for n, r in (("questions", asked), ("stored_chunks", [chunk])))
+    questions = frame(spark, schemas.DATASETS["questions"], asked)
+    index = frame(spark, schemas.DATASETS["stored_chunks"], [chunk])
     answered = answer_questions(questions, index, lambda: model, guard, dimensions=2)
     assert [row[1:] for row in rows_of(answered, "question_id", "route", "answer", "error")] == [
         ("direct", "From the docs.", None),

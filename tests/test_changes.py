@@ -59,7 +59,8 @@ def test_a_replayed_batch_revives_nothing_and_changes_nothing(spark, warehouse):
     table = tables.orders_current(warehouse)
     inserts = [change("c", after=order(1)), change("c", after=order(2))]
     state.apply_changes(log_of(spark, *inserts, change("d", order(1))), ORDERS, table)
-    assert rows_of(state.merge_changes(log_of(spark, *inserts), ORDERS, table), "id", "merge_action") == [(2, "unchanged")]
+    merged = state.merge_changes(log_of(spark, *inserts), ORDERS, table)
+    assert rows_of(merged, "id", "merge_action") == [(2, "unchanged")]
 
 
 def test_versions_skip_idle_changes_and_continue_after_a_revival(spark):
@@ -90,7 +91,8 @@ def test_the_audit_table_only_ever_gains_new_changes(spark, warehouse):
     changes = [change("c", after=order(1, amount=5)), change("d", order(1))]
     files = set()
     for count, expected in [(1, 1), (2, 2), (2, 2)]:
-        feeds.append_audit(feeds.audit_rows(decode.usable_changes(log_of(spark, *changes[:count]), ORDERS), ORDERS), audit)
+        loaded = decode.usable_changes(log_of(spark, *changes[:count]), ORDERS)
+        feeds.append_audit(feeds.audit_rows(loaded, ORDERS), audit)
         assert audit.read().count() == expected
         assert files <= (files := set(audit.read().inputFiles()))
     assert json.loads(audit.read().where("op = 'c'").first()["after_json"]) == order(1, amount="5.00")

@@ -1,5 +1,6 @@
 """Event decoding, the contract, the history and the delivery audits."""
 
+import itertools
 import json
 from collections import Counter
 from datetime import date
@@ -79,8 +80,10 @@ def test_each_field_reports_the_first_rule_that_it_breaks(spark):
 def test_the_shortcut_never_passes_an_invalid_record(spark):
     # A made-up record, corrupted on purpose at every place.
     valid = compact(event(payload={"a": "x\ny", "b": ""}))
-    texts = [valid[:n] + noise + valid[n + skip :] for n in range(len(valid)) for noise in '9"\\\t,}x' for skip in (0, 1)]
-    texts += [valid.replace("03-20", f"{month:02d}-{day:02d}") for month in range(14) for day in (0, 28, 29, 30, 31, 32)]
+    damages = itertools.product(range(len(valid)), '9"\\\t,}x', (0, 1))
+    texts = [valid[:place] + noise + valid[place + skip :] for place, noise, skip in damages]
+    days = itertools.product(range(14), (0, 28, 29, 30, 31, 32))
+    texts += [valid.replace("03-20", f"{month:02d}-{day:02d}") for month, day in days]
     passed = contract.with_reasons(contract.plainly_valid(frame(spark, schemas.RECORD, records(valid, *texts))))
     reasons = Counter(reason for reason, in rows_of(passed, "reasons"))
     assert list(reasons) == [None] and reasons[None] > 100
@@ -139,7 +142,7 @@ def test_compaction_splits_large_dates_and_leaves_later_ones_alone(small_history
     rows = rows_of(small_history.read())
     half_a_date = history.files_per_date(small_history).first()["total_bytes"] // 2
     assert len(history.compact_history(small_history, date(2026, 3, 21), half_a_date)) == 2
-    assert [count for _, count in rows_of(history.files_per_date(small_history), "event_date", "file_count")] == [2, 2, 3]
+    assert [count for _, count, _ in rows_of(history.files_per_date(small_history))] == [2, 2, 3]
     assert len(history.compact_history(small_history)) == 3
     assert history.compact_history(small_history) == []
     assert rows_of(small_history.read()) == rows
@@ -164,7 +167,8 @@ def test_a_stop_during_compaction_loses_no_rows(small_history, monkeypatch, move
 
 
 def test_hot_keys_are_found_among_more_keys_than_the_sketch_holds(spark):
-    key = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 150 = 1 OR id % 300 = 2 THEN '' WHEN id % 210 = 5 THEN 'warm' ELSE string(id) END"
+    key = """CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 150 = 1 OR id % 300 = 2 THEN ''
+                  WHEN id % 210 = 5 THEN 'warm' ELSE string(id) END"""
     rows = spark.range(300_000).selectExpr("'topic' AS topic", f"{key} AS record_key")
     found = delivery.hot_keys(rows)
     estimates = dict(rows_of(found, "record_key", "estimated_rows"))

@@ -34,9 +34,11 @@ def parse(spark, texts, fields):
 @pytest.mark.parametrize(
     ("field", "cases"),
     [
-        (TEXT, {'"é "': "é ", "12": "12", "2.0": "2.0", "true": "true", '{"b": [1, 2]}': '{"b":[1,2]}', "null": None}),
+        (TEXT, {'"é "': "é ", "12": "12", "2.0": "2.0", "true": "true", "null": None}),
+        (TEXT, {'{"b": [1, 2]}': '{"b":[1,2]}', '"first","value":"last"': "last"}),
         (STRING, {'"12"': "12", '""': "", "12": None, '["a"]': None, "null": None}),
-        (INT, {"1": 1, '"1"': 1, "-7": -7, "2147483648": None, '" 1"': None, '"1\\n"': None, "1.5": None, "true": None}),
+        (INT, {"1": 1, '"1"': 1, "-7": -7}),
+        (INT, {"2147483648": None, '" 1"': None, '"1\\n"': None, "1.5": None, "true": None}),
         (BIGINT, {"9223372036854775807": 2**63 - 1, '"-5"': -5, "9223372036854775808": None, '"n/a"': None}),
         (
             MONEY,

@@ -22,7 +22,10 @@ def test_equal_times_do_not_advance_the_funnel(spark):
         "never logs in": [(0, "search")],
     }
     steps = [(user, *step) for user, journey in journeys.items() for step in journey]
-    rows = [history_row(n, seconds=s, partition_key=user, payload={"action": a}) for n, (user, s, a) in enumerate(steps)]
+    rows = [
+        history_row(n, seconds=seconds, partition_key=user, payload={"action": action})
+        for n, (user, seconds, action) in enumerate(steps)
+    ]
     assert rows_of(users.funnel(frame(spark, schemas.HISTORY, rows)))[0][1:] == (2, 1, 1, 0)
 
 
@@ -78,7 +81,8 @@ def test_latency_percentiles_hold_for_a_group_far_larger_than_the_sketch(spark):
 def test_the_forecast_beats_a_flat_one_on_the_following_week(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     rows = rows_of(queries.event_volume_forecast(spark, data_dir))
-    served = f"SELECT event_type, date_trunc('hour', occurred_at), count(*) FROM ({plain_sql('served_events')}) GROUP BY ALL"
+    served = f"""SELECT event_type, date_trunc('hour', occurred_at), count(*)
+                 FROM ({plain_sql("served_events")}) GROUP BY ALL"""
     counts = {row[:2]: row[2] for row in rows_of(run_sql(data_dir, served))}
     assert len(rows) == 4 * 168 and all(row[3] == counts.get(row[:2], 0) and row[2] >= 0 for row in rows)
 

@@ -54,7 +54,11 @@ def run_all_checks(rows):
     [
         ([], [0, 0, 0, 0, 0, 0, None], "-+++++-"),
         ([(1, None, Decimal(0), wall(0.001))], [1, 0, 0, 0, 0, 0, 899.999], "+++++++"),
-        ([(1, "bad", Decimal("-0.01"), wall())] * 3 + [(None, "good", None, None)] * 2, [5, 2, 1, 3, 1, 3, 900], "+------"),
+        (
+            [(1, "bad", Decimal("-0.01"), wall())] * 3 + [(None, "good", None, None)] * 2,
+            [5, 2, 1, 3, 1, 3, 900],
+            "+------",
+        ),
     ],
 )
 def test_what_each_check_observes(spark, rows, observed, passing):

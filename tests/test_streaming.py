@@ -80,7 +80,10 @@ class Rig:
             SELECT * EXCLUDE (accepted) FROM ({plain_sql("event_decode")})
             ANTI JOIN (SELECT topic AS source_topic, * FROM ({plain_sql("event_contract_validate")}))
             USING (source_topic, kafka_partition, kafka_offset)"""
-        outputs = {plain_sql("event_quarantine_stream"): quarantine.read, others: lambda: with_payload_json(valid.read())}
+        outputs = {
+            plain_sql("event_quarantine_stream"): quarantine.read,
+            others: lambda: with_payload_json(valid.read()),
+        }
         return self._event_job(ingest.start_strict_ingest, [valid, quarantine], outputs)
 
     def unique_events(self):
