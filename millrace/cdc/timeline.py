@@ -93,23 +93,21 @@ def daily_balance(order_effects: DataFrame) -> DataFrame:
         .agg(F.sum("sign").alias("orders"), F.sum(F.col("row.amount") * F.col("sign")).alias("money"))
     )
 
-    calendar = movements.select("balance_date").distinct()
-    calendar = calendar.withColumn("day_no", F.row_number().over(Window.orderBy("balance_date")))
-    by_status = Window.partitionBy("status").orderBy("day_no")
-    last_day_no = calendar.select(F.max("day_no")).scalar()
-    balances = movements.join(calendar, "balance_date").select(
+    # A balance holds on every date of the calendar up to its status's next movement.
+    by_status = Window.partitionBy("status").orderBy("balance_date")
+    balances = movements.select(
         "status",
-        "day_no",
-        (F.lead("day_no").over(by_status) - 1).alias("holds_through"),
+        F.col("balance_date").alias("since"),
+        F.lead("balance_date").over(by_status).alias("until"),
         F.sum("orders").over(by_status).alias("order_count"),
         F.zeroifnull(F.sum("money").over(by_status)).cast("decimal(22,2)").alias("total_amount"),
     )
+    since, until = F.col("since"), F.col("until")
+    holds_on = F.filter("calendar", lambda date: (date >= since) & (until.isNull() | (date < until)))
     return (
         balances.where(F.col("order_count") > 0)
-        .withColumn("holds_through", F.coalesce("holds_through", last_day_no))
-        .withColumn("day_no", F.explode(F.sequence("day_no", "holds_through")))
-        .join(calendar, "day_no")
-        .select("balance_date", "status", "order_count", "total_amount")
+        .withColumn("calendar", movements.select(F.collect_set("balance_date")).scalar())
+        .select(F.explode(holds_on).alias("balance_date"), "status", "order_count", "total_amount")
     )
 
 

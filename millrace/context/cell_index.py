@@ -101,4 +101,5 @@ class CellIndex:
         directions = unit_rows(to_matrix(trials["embedding"], self.dimensions))
         cell_ranks = remoteness(directions, cells.anchors).argsort().argsort() + 1
         needed = np.quantile(cell_ranks[np.asarray(hits["query_id"]), np.asarray(hits["home"])], recall)
-        return math.ceil(needed * _PROBE_MARGIN)
+        # Near copies of a trial chunk make the search look easier than it is, hence the lower bound.
+        return math.ceil(max(needed * _PROBE_MARGIN, math.sqrt(len(cells.anchors))))

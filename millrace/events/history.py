@@ -4,7 +4,7 @@ import datetime
 import itertools
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.events.codec import accepted_events, subscribed
@@ -72,7 +72,7 @@ def compact_history(
     """Merge small files into files near the target size. Returns the dates that needed it.
 
     Each new file is written by a task of its own, so a large date is spread over as many tasks as it has
-    files. Pass `through` to stay clear of the dates that a running stream still appends to.
+    files. A stream may keep appending meanwhile; `through` spares the dates that it would soon fragment again.
     """
     sizes = files_per_date(history)
     if through:
@@ -82,16 +82,15 @@ def compact_history(
     if not file_counts:
         return []
 
-    def by_date(values: list[int]):
+    def by_date(values: list[int]) -> Column:
         return F.map_from_arrays(F.lit(list(file_counts)), F.lit(values))[F.col("event_date")]
 
     *first_files, file_total = itertools.accumulate(file_counts.values(), initial=0)
     # A row's place in its old file spreads even identical rows, and is the same when a task is retried.
     scatter = F.hash("_metadata.file_name", "_metadata.row_index")
     new_file = by_date(first_files) + F.pmod(scatter, by_date(list(file_counts.values())))
-    history.rewrite_partitions(
-        list(map(str, file_counts)), lambda rows: rows.withColumn("file", new_file).repartitionById(file_total, "file")
-    )
+    rows = history.read(lambda date: date in file_counts).withColumn("file", new_file)
+    history.rewrite_partitions(list(map(str, file_counts)), rows.repartitionById(file_total, "file"))
     return sorted(file_counts)
 
 

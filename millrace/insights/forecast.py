@@ -55,7 +55,7 @@ def forecast_volume(
         grid.coalesce(1)
         .withColumn("volume", F.when(is_past, F.least("volume", _BURST_FACTOR * (usual + 1))))
         .withColumn("level", mean("volume", "event_type"))
-        .withColumn("predicted_count", F.col("level") * factor("time_of_day") * factor("is_weekend"))
+        .withColumn("predicted_count", F.round(F.col("level") * factor("time_of_day") * factor("is_weekend"), 6))
         .where(~is_past)
         .select("event_type", "event_hour", "predicted_count")
     )

@@ -12,6 +12,8 @@ from millrace.storage.keyed import KeyedTable, among
 from millrace.storage.scratch import kept
 from millrace.storage.warehouse import Warehouse
 
+MAX_BROADCAST_CUSTOMERS = 1_000_000
+
 
 def summarise_orders(staged_orders: DataFrame) -> DataFrame:
     """Totals per customer id. Cancelled orders count, and the latest order is that with the greatest id."""
@@ -66,12 +68,13 @@ class LiveCustomerOrders:
         self.customers.upsert(customer_effects)
         owners = self.orders.versions(among(order_effects.select("id").distinct()))
         with kept(owners.select("customer_id").union(customer_effects.select("id")).distinct()) as affected:
-            # Counting fills the cache, so Spark knows whether the ids are few enough to broadcast.
-            if affected.count():
-                self._total_up(affected)
+            self._total_up(affected)
 
     def _total_up(self, affected: DataFrame) -> None:
-        of_affected = among(affected)
+        orders = stg_orders(self.orders.read())
+        # Picking out many customers' orders would shuffle them by customer. Summing all of them does not.
+        if affected.count() <= MAX_BROADCAST_CUSTOMERS:
+            affected = F.broadcast(affected)
+            orders = orders.join(affected, "customer_id", "left_semi")
         customers = stg_customers(self.customers.read(among(affected.toDF("id"))))
-        totals = customer_orders(customers, of_affected(stg_orders(self.orders.read())))
-        self.mart.upsert(self.mart.corrections(totals, of_affected), unique=True)
+        self.mart.upsert(self.mart.corrections(customer_orders(customers, orders), among(affected)), unique=True)

@@ -42,10 +42,9 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 def parallelism(spark: SparkSession) -> int:
     """Width for layouts that Spark cannot resize later: table buckets and stream state."""
-    cores = spark.sparkContext.defaultParallelism
-    if runs_on_one_machine(spark):
-        return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores, shuffle_width = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Buckets that line up with the shuffle save one. On one machine, Spark's default of 200 is too many files.
+    return cores if runs_on_one_machine(spark) and shuffle_width > 4 * cores else max(cores, shuffle_width)
 
 
 @contextmanager

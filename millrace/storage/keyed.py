@@ -136,7 +136,7 @@ class KeyedTable:
         if recent.size >= TIDY_BASE_SHARE * (version.usage().size - recent.size):
             self.compact()
         else:
-            self.stored.rewrite_partitions(["false"], self._latest)
+            self.stored.rewrite_partitions(["false"], self._latest(self.stored.read().where("NOT in_base")))
 
     def corrections(self, wanted: DataFrame, scope: Scope = everything) -> DataFrame:
         """The rows to upsert so that the keys within `scope` equal `wanted`; none where they agree.

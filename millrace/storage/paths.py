@@ -1,5 +1,6 @@
 """Paths on whichever file system Spark is configured for."""
 
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -62,6 +63,17 @@ class SharedPath:
         system, path = self._resolve()
         system.create(path).close()
 
+    def write_text(self, text: str) -> None:
+        """Write a new file."""
+        system, path = self._resolve()
+        with closing(system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        system, path = self._resolve()
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def make_temporary(self, *, folder: bool) -> None:
         """Create a folder or marker file that did not exist, and have it removed when the application ends."""
         system, path = self._resolve()
@@ -71,12 +83,12 @@ class SharedPath:
             system.mkdirs(path)
         else:
             self.touch()
-        system.deleteOnExit(path)
+        system.deleteOnExit(system.makeQualified(path))
 
     def remove_temporary(self) -> None:
         """Remove now what `make_temporary` created in this application. Any other path is left alone."""
         system, path = self._resolve()
-        if system.cancelDeleteOnExit(path):
+        if system.cancelDeleteOnExit(system.makeQualified(path)):
             system.delete(path, True)
 
     def rename(self, target: "SharedPath") -> None:

@@ -1,0 +1,66 @@
+"""Swap rewritten files into a table's partitions, so that a stop at any moment loses no rows."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from py4j.protocol import Py4JJavaError
+
+from millrace.storage.paths import SharedPath
+
+
+@dataclass
+class PartitionSwap:
+    """A work `folder` holds the new files, a list of the files that they replace, and what was set aside.
+
+    Setting a partition aside is one rename, and decides its swap. What follows can be repeated by anyone,
+    even at the same time.
+    """
+
+    folder: SharedPath
+    table: SharedPath
+
+    @property
+    def new_files(self) -> SharedPath:
+        return self.folder / "new"
+
+    def carry_out(self, partitions: Sequence[str], replaced_files: Iterable[str]) -> None:
+        (self.folder / "replaced").write_text("\n".join(map(_identity, replaced_files)))
+        for partition in partitions:
+            (self.table / partition).rename(self.folder / "old" / partition)
+            self._refill(partition)
+
+    def finish(self) -> None:
+        """Refill the partitions that an interrupted swap has set aside. The others keep their old files."""
+        for set_aside in (self.folder / "old").children():
+            self._refill(set_aside.name)
+
+    @cached_property
+    def _replaced(self) -> set[str]:
+        return set((self.folder / "replaced").read_text().splitlines())
+
+    def _refill(self, partition: str) -> None:
+        """Move in the new files, and those old ones that arrived too late to be rewritten."""
+        for source in (self.new_files, self.folder / "old"):
+            for file in _files_under(source, partition):
+                if _identity(file) not in self._replaced:
+                    _move(source / file, self.table / file)
+
+
+def _identity(file: str) -> str:
+    """A task gives its files the same name in every partition, so the folder's name counts too."""
+    return "/".join(file.split("/")[-2:])
+
+
+def _files_under(root: SharedPath, partition: str) -> Iterator[str]:
+    for entry in (root / partition).children():
+        path = f"{partition}/{entry.name}"
+        yield from _files_under(root, path) if "=" in entry.name else [path]
+
+
+def _move(file: SharedPath, target: SharedPath) -> None:
+    try:
+        file.rename(target)
+    except (OSError, Py4JJavaError):
+        if not target.exists():
+            raise

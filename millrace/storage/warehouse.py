@@ -16,7 +16,6 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.session import parallelism
@@ -24,6 +23,7 @@ from millrace.storage.catalog import Catalog
 from millrace.storage.lease import refuse_if_leased
 from millrace.storage.paths import SharedPath
 from millrace.storage.scratch import scratch_folder
+from millrace.storage.swap import PartitionSwap
 
 _VERSION = re.compile(r"v(?P<number>\d+)-b(?P<buckets>\d+)")
 
@@ -104,8 +104,8 @@ class Table:
         version = self.current_version()
         if version is None:
             raise MissingTableError(f"{self.name} has not been written to {self.warehouse.root} yet")
-        if self.partitioned_by:
-            self._finish_rewrites(version)
+        for unfinished in (self.folder / "swaps").children():
+            PartitionSwap(unfinished, self.folder / unfinished.name.partition("@")[0]).finish()
         self.warehouse.catalog.publish_table(self.name, self._definition(version), version)
         return version
 
@@ -147,29 +147,19 @@ class Table:
         (version / "_READY").touch()
         self.open()
 
-    def rewrite_partitions(self, values: Sequence[str], rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some partitions, named by their first column, with `rewrite` of their rows.
+    def rewrite_partitions(self, values: Sequence[str], rows: DataFrame) -> None:
+        """Replace some partitions, named by their first column, with `rows` that were read from them.
 
         The new files are complete before any old one is set aside, and whoever opens the table next
-        finishes an interrupted swap. A partition that gained files meanwhile keeps its old ones.
+        finishes an interrupted swap. Files that were appended meanwhile stay in the table.
         """
         version = self.open()
-        column = self.partitioned_by[0]
-        partitions = [version / f"{column}={value}" for value in values]
-        usages = [partition.usage() for partition in partitions]
-        work = self.folder / "rewriting" / uuid.uuid4().hex
-        self._write(rewrite(self.read().where(F.col(column).cast("string").isin(*values))), work / "new", version)
-        for partition, usage in zip(partitions, usages):
-            if partition.usage() == usage:
-                partition.rename(work / "old" / partition.name)
-                _move_files(work / "new" / partition.name, partition)
-        work.rename(self.folder / "set-aside" / work.name)
-        self.warehouse.catalog.note_change(self.name)
-
-    def _finish_rewrites(self, version: SharedPath) -> None:
-        for work in (self.folder / "rewriting").children():
-            for set_aside in (work / "old").children():
-                _move_files(work / "new" / set_aside.name, version / set_aside.name)
+        for abandoned in (self.folder / "swaps").children():
+            abandoned.rename(self.folder / "set-aside" / abandoned.name)
+        swap = PartitionSwap(self.folder / "swaps" / f"{version.name}@{uuid.uuid4().hex}", version)
+        self._write(rows, swap.new_files, version)
+        swap.carry_out([f"{self.partitioned_by[0]}={value}" for value in values], rows.inputFiles())
+        swap.folder.rename(self.folder / "set-aside" / swap.folder.name)
 
     def _next_version(self) -> SharedPath:
         last = max((int(_VERSION.match(v.name)["number"]) for v in _versions(self.folder)), default=0)
@@ -198,8 +188,3 @@ class Table:
 
 def _buckets(version: SharedPath) -> int:
     return int(_VERSION.match(version.name)["buckets"])
-
-
-def _move_files(source: SharedPath, target: SharedPath) -> None:
-    for file in source.children():
-        file.rename(target / file.name)

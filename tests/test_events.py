@@ -12,6 +12,7 @@ from millrace import schemas, tables
 from millrace.events import codec, contract, delivery, history, queries, serving
 from millrace.sources.datasets import read_dataset
 from millrace.storage.paths import SharedPath
+from millrace.storage.swap import PartitionSwap
 from tests.support import (
     PHP_TOPIC,
     assert_same_rows,
@@ -166,6 +167,18 @@ def test_a_stop_during_compaction_loses_no_rows(small_history, monkeypatch, move
     assert len(small_history.read().inputFiles()) == 3
 
 
+def test_rows_appended_during_compaction_stay(spark, small_history, monkeypatch):
+    carry_out = PartitionSwap.carry_out
+
+    def append_first(swap, *arguments):
+        history.store_history(frame(spark, schemas.HISTORY, [history_row(999)]), small_history)
+        carry_out(swap, *arguments)
+
+    monkeypatch.setattr(PartitionSwap, "carry_out", append_first)
+    history.compact_history(small_history)
+    assert (small_history.read().count(), len(small_history.read().inputFiles())) == (181, 4)
+
+
 def test_hot_keys_are_found_among_more_keys_than_the_sketch_holds(spark):
     key = """CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 150 = 1 OR id % 300 = 2 THEN ''
                   WHEN id % 210 = 5 THEN 'warm' ELSE string(id) END"""

@@ -82,6 +82,15 @@ def test_scratch_warehouses_that_share_names_keep_their_own_rows(spark):
         assert rows_of(table.read()) == [(0, value), (1, value)]
 
 
+def test_names_can_be_taken_over_from_a_warehouse_that_is_gone(spark, items):
+    upsert(items, (1, "gone", 1))
+    items.warehouse.root.remove_temporary()
+    assert not items.exists()
+    successor = KeyedTable(Warehouse.scratch(spark), items.name, ITEM, ["id"], ["position"], hidden=["position"])
+    upsert(successor, (1, "here", 1))
+    assert rows_of(spark.table(items.name)) == [(1, "here")]
+
+
 def test_a_table_is_found_again_with_its_own_bucket_count(spark, items):
     upsert(items, *((n, "old", 1) for n in range(20)))
     reopened = Warehouse(spark, str(items.warehouse.root), buckets=3, disposable=True)

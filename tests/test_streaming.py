@@ -253,7 +253,9 @@ def test_a_redelivery_moves_an_event_and_empties_its_old_hour(rig):
         assert rows_of(job.result(), "event_hour", "event_count") == [(hour, 1)]
 
 
-def test_orders_follow_their_customer_through_reassignment_and_revival(rig):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_orders_follow_their_customer_through_reassignment_and_revival(rig, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("millrace.marts.customers.MAX_BROADCAST_CUSTOMERS", broadcast_limit)
     job = rig.customer_orders()
 
     def totals():
