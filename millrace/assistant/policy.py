@@ -7,7 +7,7 @@ in a string, and is no security boundary by itself; `guard` checks what a statem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import WHITE_SPACE, strip
+from millrace.functions.text import strip
 
 # The policy: a statement's length in code points, the words it may not contain, and its default row limit.
 MIN_LENGTH, MAX_LENGTH = 6, 10_000
@@ -31,7 +31,7 @@ def _contains(text: Column, pattern: str) -> Column:
 def screen(rows: DataFrame, statement: str, *, check_length: bool = True) -> DataFrame:
     """Add the `reason` for refusing each statement, or else the `safe_sql` to run, which ends in a limit."""
     stripped, body = strip(F.col(statement)), F.col("_body")
-    without_semicolon = F.rtrim(F.left(stripped, F.length(stripped) - 1), F.lit(WHITE_SPACE))
+    without_semicolon = strip(F.left(stripped, F.length(stripped) - 1))
     fits = F.length(statement).between(MIN_LENGTH, MAX_LENGTH) if check_length else F.lit(True)
     reason = (
         F.when(body.isNull() | ~fits, "length")

@@ -58,9 +58,9 @@ class _Runner:
         return self.guard.prepare(sql).selectExpr(_ROW_JSON.format("struct(*)"))
 
     def _all_rows(self, job: Row) -> DataFrame:
-        # The statement's final limit leaves one partition, so these ids are the row numbers.
+        # A final limit gathers the rows in one partition anyway, and there these ids are the row numbers.
         numbered = {"statement_id": F.lit(job["job_id"]), "row_no": F.monotonically_increasing_id() + 1}
-        return self._rendered(job["sql"]).withColumns(numbered)
+        return self._rendered(job["sql"]).coalesce(1).withColumns(numbered)
 
     def _keys(self, job: Row) -> DataFrame:
         return self.planned.where(F.col("job_id") == job["job_id"]).select("statement_id", "wanted_key").distinct()

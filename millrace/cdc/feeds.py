@@ -9,7 +9,9 @@ from pyspark.sql.types import DecimalType, StructType, TimestampType
 from millrace.cdc.decode import ChangeLog, each_once, image
 from millrace.functions.json import compact_json
 from millrace.functions.numbers import floor_div
+from millrace.operators.positions import not_yet_stored
 from millrace.schemas import CHANGE_POSITION
+from millrace.storage.scratch import checkpoint
 from millrace.storage.warehouse import Table
 
 TOPIC_PARTITIONS = 3
@@ -75,10 +77,11 @@ def audit_rows(changes: DataFrame, log: ChangeLog) -> DataFrame:
 
 def append_audit(rows: DataFrame, audit: Table) -> None:
     """Append the `audit_rows` that the table lacks. Written rows are never touched."""
-    rows = rows.dropDuplicates(["change_id"])
+    partition = ["source_table", "kafka_partition"]
     if audit.exists():
-        rows = rows.join(audit.read(), "change_id", "left_anti")
-    audit.append(rows)
+        audit.append(not_yet_stored(checkpoint(rows), audit.read(), partition))
+    else:
+        audit.append(rows.dropDuplicates(["kafka_offset", *partition]))
 
 
 def snapshot_records(source: DataFrame, log: ChangeLog, partitions: int = TOPIC_PARTITIONS) -> DataFrame:

@@ -54,7 +54,7 @@ class CellIndex:
         return cls(cells_table(warehouse, "context.search_cells"), vectors, dimensions)
 
     def build(self, chunks: DataFrame, recall: float = 0.98) -> None:
-        """Store about √n cells, and measure how many a search must probe to find `recall` of the true hits.
+        """Store about sqrt(n) cells, and measure how many a search must probe to find `recall` of the true hits.
 
         How many that is depends on how clustered the vectors are, so it is not left to a fixed setting.
         """

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.events.codec import accepted_events, subscribed
 from millrace.functions.times import utc_date
-from millrace.schemas import RECORD_POSITION
-from millrace.storage.scratch import stage
+from millrace.operators.positions import not_yet_stored
 from millrace.storage.warehouse import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -33,21 +32,10 @@ def read_dates(history: Table, first: datetime.date, last: datetime.date) -> Dat
 def backfill_history(records: DataFrame, history: Table) -> DataFrame:
     """Add the replayed records whose position the history lacks. Returns the row counts per date.
 
-    Only the stored positions inside the replayed offset ranges are shuffled, and only the missing
-    records are parsed.
+    Positions are compared on the raw records, so only the missing ones are parsed.
     """
-    partition, position = ["topic", "kafka_partition"], list(RECORD_POSITION)
-    records = subscribed(records)
-    ranges, _ = stage(
-        records.groupBy(*partition).agg(F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high"))
-    )
-    known = (
-        history.read()
-        .withColumnRenamed("source_topic", "topic")
-        .join(ranges, partition)
-        .where(F.col("kafka_offset").between(F.col("low"), F.col("high")))
-    )
-    missing = records.dropDuplicates(position).join(known.select(*position), position, "left_anti")
+    stored = history.read().withColumnRenamed("source_topic", "topic")
+    missing = not_yet_stored(subscribed(records), stored, ["topic", "kafka_partition"])
     load_id = f"backfill-{uuid.uuid4().hex}"
     store_history(history_rows(accepted_events(missing)), history, load_id)
 

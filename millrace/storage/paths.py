@@ -58,6 +58,10 @@ class SharedPath:
         system, path = self._resolve()
         return system.getFileStatus(path).getModificationTime() / 1000
 
+    def make_folder(self) -> None:
+        system, path = self._resolve()
+        system.mkdirs(path)
+
     def touch(self) -> None:
         """Write an empty marker file."""
         system, path = self._resolve()
@@ -80,7 +84,7 @@ class SharedPath:
         if system.exists(path):
             raise FileExistsError(self.location)
         if folder:
-            system.mkdirs(path)
+            self.make_folder()
         else:
             self.touch()
         system.deleteOnExit(system.makeQualified(path))

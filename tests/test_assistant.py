@@ -91,13 +91,7 @@ def test_a_slow_query_is_cancelled_and_frees_its_cores(spark, warehouse, guard):
     assert time.monotonic() - started < 20
 
 
-def test_the_busiest_keys_match_sql(spark, data_dir):
-    expected = f"""SELECT partition_key, count(*) FROM ({plain_sql("served_events")})
-                   WHERE partition_key IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 100"""
-    assert_same_rows(queries.guarded_query_run(spark, data_dir), run_sql(data_dir, expected))
-
-
-def test_any_other_statement_runs_the_same_way(spark, data_dir):
+def test_a_statement_on_a_mart_gets_all_its_rows(spark, data_dir):
     mart = queries.guarded_query_run(spark, data_dir, "select * from marts.dim_customer_orders limit 1000000")
     assert_same_rows(mart, run_sql(data_dir, plain_sql("dim_customer_orders")))
 
@@ -113,10 +107,12 @@ def test_replay_gives_each_request_its_own_rows_or_error(spark, guard):
         "select nothing from numbers where id = 1 LIMIT 100",
         "select 1 / digit from numbers LIMIT 1000",
         "select * from bronze.secrets where id = 1 LIMIT 100",
+        "select 1 as one union all select 1 LIMIT 5000",
     ]
     outcomes = run_statements(frame(spark, "n int, safe_sql string", list(enumerate(statements))), guard)
     found = [[] for _ in statements]
     for row in outcomes.orderBy("row_no").collect():
+        assert row["row_no"] in (None, len(found[row["n"]]) + 1)
         found[row["n"]].append("error" if row["error"] else row["row_json"] and json.loads(row["row_json"]))
     assert found == [
         [{"id": 1499}, {"id": 1498}],
@@ -128,6 +124,7 @@ def test_replay_gives_each_request_its_own_rows_or_error(spark, guard):
         ["error"],
         ["error"],
         ["error"],
+        [{"one": 1}] * 2,
     ]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace import schemas, tables
 from millrace.events import codec, contract, delivery, history, queries, serving
+from millrace.plain_sql import plain_sql
 from millrace.sources.datasets import read_dataset
 from millrace.storage.paths import SharedPath
 from millrace.storage.swap import PartitionSwap
@@ -134,9 +135,9 @@ def test_a_backfill_adds_each_missing_position_once(spark, small_history):
 
 def test_compaction_keeps_every_row_in_few_files(spark, data_dir):
     result = queries.history_compaction(spark, data_dir).toArrow()
-    contents = """SELECT event_date, count(*), count(DISTINCT event_id), min(occurred_at), max(occurred_at), 1
-                  FROM event_history GROUP BY event_date"""
-    assert_same_rows(result.drop_columns("total_bytes"), run_sql(data_dir, contents))
+    contents = result.drop_columns(["file_count", "total_bytes"])
+    assert_same_rows(contents, run_sql(data_dir, plain_sql("history_date_contents")))
+    assert all(files == 1 and size > 0 for files, size in rows_of(result, "file_count", "total_bytes"))
 
 
 def test_compaction_splits_large_dates_and_leaves_later_ones_alone(small_history):
@@ -179,6 +180,16 @@ def test_rows_appended_during_compaction_stay(spark, small_history, monkeypatch)
     assert (small_history.read().count(), len(small_history.read().inputFiles())) == (181, 4)
 
 
+def test_hot_keys_of_the_sample_data_agree_with_exact_counts(spark, data_dir):
+    reported = {row[:2]: row[2:] for row in rows_of(queries.approx_hot_partition_keys(spark, data_dir))}
+    for topic, key, rows, topic_rows in rows_of(run_sql(data_dir, plain_sql("exact_key_counts"))):
+        if (topic, key) in reported:
+            assert reported.pop((topic, key)) == (rows, topic_rows) and rows >= 0.005 * topic_rows
+        else:
+            assert rows < 0.01 * topic_rows
+    assert not reported
+
+
 def test_hot_keys_are_found_among_more_keys_than_the_sketch_holds(spark):
     key = """CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 150 = 1 OR id % 300 = 2 THEN ''
                   WHEN id % 210 = 5 THEN 'warm' ELSE string(id) END"""

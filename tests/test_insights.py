@@ -1,7 +1,6 @@
 """The analyses whose results are estimates, against exact figures or held-out data."""
 
 import math
-from collections import defaultdict
 from decimal import Decimal
 
 import numpy as np
@@ -30,15 +29,10 @@ def test_equal_times_do_not_advance_the_funnel(spark):
 
 
 def test_active_users_are_close_to_the_exact_counts(spark, data_root):
-    exact = """
-        WITH active AS (SELECT DISTINCT event_date, partition_key FROM event_history
-                        WHERE event_type = 'user.activity' AND partition_key IS NOT NULL)
-        SELECT event_date, count(*), (SELECT count(DISTINCT partition_key) FROM active earlier
-                                      WHERE earlier.event_date BETWEEN active.event_date - 6 AND active.event_date)
-        FROM active GROUP BY event_date"""
     data_dir = f"{data_root}/sf0.1"
     estimates = rows_of(queries.approx_active_users(spark, data_dir))
-    for estimated, counted in zip(estimates, rows_of(run_sql(data_dir, exact)), strict=True):
+    exact = rows_of(run_sql(data_dir, plain_sql("exact_active_users")))
+    for estimated, counted in zip(estimates, exact, strict=True):
         assert estimated[0] == counted[0] and estimated[1:] == pytest.approx(counted[1:], rel=0.03)
 
 
@@ -56,13 +50,10 @@ def assert_near_in_rank(estimates, ordered):
 
 
 def test_latency_percentiles_are_real_latencies_of_nearly_the_right_rank(spark, data_dir):
-    groups = defaultdict(list)
-    latencies = f"""SELECT event_date, producer, date_sub('millisecond', occurred_at, ingested_at)
-                    FROM ({plain_sql("history_events")}) WHERE ingested_at IS NOT NULL"""
-    for day, producer, latency in rows_of(run_sql(data_dir, latencies)):
-        groups[day, producer].append(latency)
+    exact = rows_of(run_sql(data_dir, plain_sql("ordered_latencies")))
+    groups = {(day, producer): latencies for day, producer, latencies in exact}
     for day, producer, count, *estimates in rows_of(queries.approx_latency_percentiles(spark, data_dir)):
-        ordered = sorted(groups.pop((day, producer)))
+        ordered = groups.pop((day, producer))
         assert count == len(ordered)
         assert_near_in_rank(estimates, ordered)
     assert not groups
@@ -81,14 +72,10 @@ def test_latency_percentiles_hold_for_a_group_far_larger_than_the_sketch(spark):
 def test_the_forecast_beats_a_flat_one_on_the_following_week(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     rows = rows_of(queries.event_volume_forecast(spark, data_dir))
-    served = f"""SELECT event_type, date_trunc('hour', occurred_at), count(*)
-                 FROM ({plain_sql("served_events")}) GROUP BY ALL"""
-    counts = {row[:2]: row[2] for row in rows_of(run_sql(data_dir, served))}
+    counts = {row[:2]: row[2] for row in rows_of(run_sql(data_dir, plain_sql("served_hourly_counts")))}
     assert len(rows) == 4 * 168 and all(row[3] == counts.get(row[:2], 0) and row[2] >= 0 for row in rows)
 
-    means = """SELECT event_type, count(DISTINCT event_id) / 336 FROM event_history
-               WHERE occurred_at >= '2026-03-02' AND occurred_at < '2026-03-16' GROUP BY 1"""
-    flat = dict(rows_of(run_sql(data_dir, means)))
+    flat = dict(rows_of(run_sql(data_dir, plain_sql("flat_forecast"))))
     error = sum(abs(predicted - actual) for _, _, predicted, actual in rows)
     assert error < 0.6 * sum(abs(flat[event_type] - actual) for event_type, _, _, actual in rows)
     assert rows_of(queries.event_volume_forecast(spark, data_dir)) == rows
@@ -106,15 +93,13 @@ def log_loss(probabilities, outcomes):
 def test_the_cancellation_model_beats_simple_rules_on_later_orders(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     rows = rows_of(queries.order_cancellation_model(spark, data_dir))
-    later = "SELECT id, status = 'cancelled', amount::DOUBLE FROM source_orders WHERE created_at >= '2026-03-16'"
-    orders = rows_of(run_sql(data_dir, later))
+    orders = rows_of(run_sql(data_dir, plain_sql("held_out_orders")))
     assert [row[:2] for row in rows] == [row[:2] for row in orders]
 
-    earlier = "SELECT avg((status = 'cancelled')::INT) FROM source_orders WHERE created_at < '2026-03-16'"
-    [(share,)] = rows_of(run_sql(data_dir, earlier))
-    _, cancelled, probabilities = map(np.array, zip(*rows))
-    assert area_under_curve(probabilities, cancelled) > area_under_curve([row[2] for row in orders], cancelled)
-    assert log_loss(probabilities, cancelled) < 0.95 * log_loss(np.array(share), cancelled)
+    probabilities = np.array([row[2] for row in rows])
+    _, cancelled, amounts, earlier_share = map(np.array, zip(*orders))
+    assert area_under_curve(probabilities, cancelled) > area_under_curve(amounts, cancelled)
+    assert log_loss(probabilities, cancelled) < 0.95 * log_loss(earlier_share, cancelled)
     assert rows_of(queries.order_cancellation_model(spark, data_dir)) == rows
 
 

@@ -69,27 +69,22 @@ class Rig:
     def events(self):
         serving, history = tables.events_realtime(self.warehouse), tables.event_history(self.warehouse)
         outputs = {
-            f"SELECT * EXCLUDE (payload) FROM ({plain_sql('served_events')})": serving.read,
+            plain_sql("serving_table_rows"): serving.read,
             plain_sql("events_ingest_restart"): lambda: with_payload_json(history.read()),
         }
         return self._event_job(ingest.start_event_ingest, [serving, history], outputs)
 
     def strict_events(self):
         valid, quarantine = tables.valid_events(self.warehouse), tables.quarantine(self.warehouse)
-        others = f"""
-            SELECT * EXCLUDE (accepted) FROM ({plain_sql("event_decode")})
-            ANTI JOIN (SELECT topic AS source_topic, * FROM ({plain_sql("event_contract_validate")}))
-            USING (source_topic, kafka_partition, kafka_offset)"""
         outputs = {
             plain_sql("event_quarantine_stream"): quarantine.read,
-            others: lambda: with_payload_json(valid.read()),
+            plain_sql("valid_events"): lambda: with_payload_json(valid.read()),
         }
         return self._event_job(ingest.start_strict_ingest, [valid, quarantine], outputs)
 
     def unique_events(self):
         table = tables.unique_events(self.warehouse)
-        ids = f"SELECT event_id FROM ({plain_sql('served_events')})"
-        return self._event_job(ingest.start_event_dedup, [table], {ids: table.read})
+        return self._event_job(ingest.start_event_dedup, [table], {plain_sql("distinct_event_ids"): table.read})
 
     def orders(self):
         table = tables.orders_current(self.warehouse)
