@@ -12,28 +12,47 @@ from pyspark.sql.types import StructType
 
 from millrace import schemas, tables
 from millrace.assistant.guard import TIME_LIMIT_SECONDS, QueryGuard, RefusedQueryError
-from millrace.cdc.decode import CHANGE_LOGS, ORDERS, ChangeLog
+from millrace.cdc.decode import CHANGE_LOGS, CUSTOMERS, ORDERS, ChangeLog
 from millrace.cdc.feeds import snapshot_records
 from millrace.context import documents, retrieval
 from millrace.context.embedding import WORD_DIMENSIONS, Embedder, word_embedder
 from millrace.events import history
 from millrace.events.codec import EVENT_TOPICS, encode_events
 from millrace.events.serving import rebuild_serving
+from millrace.marts.customers import LiveCustomerOrders
+from millrace.marts.events import LiveEventHourly
 from millrace.plans import hourly_build, index_refresh, reconciliation
 from millrace.quality.reconcile import repair_from_snapshot
 from millrace.quality.scan import Verdict, scan_serving_tables
 from millrace.session import build_session, local_rows
 from millrace.sources import topics
 from millrace.sources.databases import read_source_table
+from millrace.sources.datasets import stream_dataset
 from millrace.sources.folders import read_folder
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.lease import AlreadyRunningError
 from millrace.storage.warehouse import MissingTableError, Warehouse
-from millrace.streaming import ingest
+from millrace.streaming import activity, checkouts, ingest, marts
 from millrace.streaming.runner import finish
 
 _LOGS = {log.table: log for log in CHANGE_LOGS}
 _SHOWN_ROWS = 100
+_EVENTS = "event_records"
+
+# The jobs of `follow`: how each is started, the records it reads, and its further arguments.
+_FOLLOWERS = {
+    "unique-events": (ingest.start_event_dedup, [_EVENTS], [tables.unique_events]),
+    "event-hourly": (marts.start_event_hourly, [_EVENTS], [LiveEventHourly.of]),
+    "customer-orders": (marts.start_customer_orders, [ORDERS.records, CUSTOMERS.records], [LiveCustomerOrders.of]),
+    "sessions": (activity.start_activity_spans, [_EVENTS], [activity.activity_spans]),
+    "error-rate": (activity.start_log_windows, [_EVENTS], [activity.log_windows]),
+    "checkout-orders": (checkouts.start_checkout_matching, [_EVENTS, ORDERS.records], [checkouts.CheckoutMatches.of]),
+    "checkouts": (
+        checkouts.start_checkout_enrichment,
+        [_EVENTS],
+        [lambda warehouse: tables.customers_current(warehouse).read, checkouts.enriched_checkouts],
+    ),
+}
 
 Arguments = argparse.Namespace
 
@@ -97,6 +116,17 @@ def ingest_changes(warehouse: Warehouse, args: Arguments) -> None:
     finish(ingest.start_change_ingest(records, log, table, warehouse.progress(log.table), args.every))
 
 
+def follow(warehouse: Warehouse, args: Arguments) -> None:
+    """Keep a live mart or another derived table current from the topics."""
+    start, datasets, arguments = _FOLLOWERS[args.job]
+    spark, topics_of = warehouse.spark, {_EVENTS: EVENT_TOPICS} | {log.records: [log.topic] for log in CHANGE_LOGS}
+    if args.kafka:
+        streams = [topics.stream_kafka(spark, args.kafka, topics_of[name]) for name in datasets]
+    else:
+        streams = [stream_dataset(spark, args.data, name) for name in datasets]
+    finish(start(*streams, *(make(warehouse) for make in arguments), warehouse.progress(args.job), args.every))
+
+
 def build(warehouse: Warehouse, args: Arguments) -> bool:
     """Build and test the views and marts, then scan the serving tables."""
     return _report(hourly_build.build_and_test(tables.ServingTables.of(warehouse), warehouse, args.at))
@@ -202,8 +232,8 @@ def run(spark: SparkSession, args: Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    on_warehouse = [ingest_events, ingest_strictly, ingest_changes, build, scan, reconcile, repair, rebuild_events]
-    on_warehouse += [backfill, republish, compact, superseded, refresh_index, search, sql]
+    on_warehouse = [ingest_events, ingest_strictly, ingest_changes, follow, build, scan, reconcile, repair]
+    on_warehouse += [rebuild_events, backfill, republish, compact, superseded, refresh_index, search, sql]
     commands = {}
     for handler in (*on_warehouse, snapshot, run):
         name, summary = handler.__name__.replace("_", "-"), handler.__doc__
@@ -214,16 +244,20 @@ def _parser() -> argparse.ArgumentParser:
         for handler in handlers:
             commands[handler].add_argument(name, help=text, **settings)
 
-    streams = [ingest_events, ingest_strictly, ingest_changes]
+    streams = [ingest_events, ingest_strictly, ingest_changes, follow]
     for handler in (*streams, republish):
         transport = commands[handler].add_mutually_exclusive_group(required=True)
-        transport.add_argument("--records", help="folder of Parquet files of records")
         transport.add_argument("--kafka", help="bootstrap servers")
+        if handler is follow:
+            transport.add_argument("--data", help="folder of datasets")
+        else:
+            transport.add_argument("--records", help="folder of Parquet files of records")
 
     source = "Parquet extract or JDBC URL"
     option("--warehouse", on_warehouse, "root folder of the tables", required=True)
     option("--buckets", on_warehouse, "buckets of newly written tables (default: one per core)", type=int)
     option("table", [ingest_changes, repair, snapshot], "the captured table", choices=_LOGS)
+    option("job", [follow], "what to keep current", choices=_FOLLOWERS)
     option("--every", streams, "keep running, with a batch every so often, such as '5 seconds'")
     option("--at", [build, scan], "scan time (default: now)", type=_instant, default=datetime.now(UTC))
     option("--orders", [reconcile], source, required=True)

@@ -69,16 +69,17 @@ def compact_history(
     file_counts = dict(sizes.where(F.col("file_count") > fitting).select("event_date", fitting).collect())
     if not file_counts:
         return []
+    partitions = [date.isoformat() for date in file_counts]
 
     def by_date(values: list[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(file_counts)), F.lit(values))[F.col("event_date")]
+        return F.map_from_arrays(F.lit(partitions), F.lit(values))[F.col("event_date").cast("string")]
 
     *first_files, file_total = itertools.accumulate(file_counts.values(), initial=0)
     # A row's place in its old file spreads even identical rows, and is the same when a task is retried.
     scatter = F.hash("_metadata.file_name", "_metadata.row_index")
     new_file = by_date(first_files) + F.pmod(scatter, by_date(list(file_counts.values())))
     rows = history.read(lambda date: date in file_counts).withColumn("file", new_file)
-    history.rewrite_partitions(list(map(str, file_counts)), rows.repartitionById(file_total, "file"))
+    history.rewrite_partitions(partitions, rows.repartitionById(file_total, "file"))
     return sorted(file_counts)
 
 

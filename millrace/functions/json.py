@@ -7,10 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.text import matches, read_as
-from millrace.functions.times import read_instant
-
-# 0001-01-01 and 9999-12-31, the span that SQL timestamps cover, in epoch milliseconds.
-_FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+from millrace.functions.times import from_epoch_millis, read_instant
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -59,10 +56,6 @@ def _money(value: Column) -> Column:
     return F.when(matches(text, r"-?\d+(?:\.\d+)?") | ~is_string(value), text.try_cast("decimal(12,2)"))
 
 
-def _epoch_millis(millis: Column) -> Column:
-    return F.timestamp_millis(F.when(millis.between(_FIRST_MILLI, _LAST_MILLI), millis))
-
-
 @dataclass(frozen=True)
 class Field:
     """How to read one JSON field: the type to parse it as, and what to make of the parsed value."""
@@ -97,6 +90,6 @@ INT = Field("string", lambda text: read_as(text, r"-?\d+", "int"))  # quoted or
 BIGINT = Field("string", lambda text: read_as(text, r"-?\d+", "bigint"))
 MONEY = Field("variant", _money)  # to the cent, halves away from zero
 INSTANT = Field("string", read_instant)
-EPOCH_MILLIS = Field("bigint", _epoch_millis)
+EPOCH_MILLIS = Field("bigint", from_epoch_millis)
 TEXT_MAP = Field("map<string,string>", last_of_repeated_keys)
 ANY_MAP = Field("map<string,variant>", last_of_repeated_keys)

@@ -18,7 +18,10 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-ISO_INSTANT = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)"
+# The first and last millisecond of the years 1 to 9999, the span that SQL timestamps cover.
+_FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+
+ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)"
 
 
 def period_number(instant: Column, length: int) -> Column:
@@ -49,6 +52,11 @@ def millis_between(start: Column, end: Column) -> Column:
     return div(F.unix_micros(end) - F.unix_micros(start), MILLISECOND)
 
 
+def from_epoch_millis(millis: Column) -> Column:
+    """Null outside the years 1 to 9999."""
+    return F.timestamp_millis(F.when(millis.between(_FIRST_MILLI, _LAST_MILLI), millis))
+
+
 def read_instant(text: Column) -> Column:
     """An ISO 8601 time with a zone, cut to milliseconds; null for any other text or an impossible date."""
-    return F.timestamp_millis(F.unix_millis(read_as(text, ISO_INSTANT, "timestamp")))
+    return from_epoch_millis(F.unix_millis(read_as(text, ISO_INSTANT, "timestamp")))

@@ -4,6 +4,7 @@ import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_LISTED_VALUES = 10_000
 
@@ -16,5 +17,5 @@ def few_values(rows: DataFrame, column: str) -> set | None:
 
 def dates_of(rows: DataFrame, column: str) -> Callable[[datetime.date], bool]:
     """A test for `Table.read` that passes the dates in a column, or all dates if those are too many."""
-    dates = few_values(rows, column)
+    dates = few_values(rows.where(F.year(column).between(datetime.MINYEAR, datetime.MAXYEAR)), column)
     return lambda date: dates is None or date in dates

@@ -9,8 +9,8 @@ from millrace.context.chunks import chunk_documents, with_chunk_ids
 from millrace.context.documents import select_documents
 from millrace.context.embedding import Embedder
 from millrace.operators.keyed import compare_rows
-from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import stage
+from millrace.storage.warehouse import Table
 
 
 @dataclass(frozen=True)
@@ -19,7 +19,7 @@ class RefreshReport:
     file_count: int
 
 
-def refresh_index(files: DataFrame, embed: Embedder, index: KeyedTable) -> RefreshReport:
+def refresh_index(files: DataFrame, embed: Embedder, index: Table) -> RefreshReport:
     """Chunk and embed all selected files, and replace the index with the result.
 
     The old index stays in use until the new one is complete, and for good if any chunk fails.
@@ -29,31 +29,28 @@ def refresh_index(files: DataFrame, embed: Embedder, index: KeyedTable) -> Refre
     return RefreshReport(chunk_count=index.read().count(), file_count=documents.count())
 
 
-def update_index(files: DataFrame, embed: Embedder, index: KeyedTable) -> DataFrame:
+def update_index(files: DataFrame, embed: Embedder, index: Table) -> DataFrame:
     """Reach the same index as `refresh_index` by embedding only new chunks and deleting vanished ones.
 
-    A chunk's id covers its place and its content, so comparing ids is enough. Returns each chunk of the
-    old or new index with its `index_action`: 'add', 'delete' or 'keep'.
+    A chunk's id covers its place and its content, so comparing ids is enough. The kept chunks are carried
+    over with their stored vectors, and searches switch to the result at once. Returns each chunk of the old
+    or new index with its `index_action`: 'add', 'delete' or 'keep'.
     """
-    stored = index.state().select("chunk_id", "path", "chunk_index", "revision", "deleted")
+    stored, place = index.read(), ["path", "chunk_index"]
     wanted = with_chunk_ids(chunk_documents(select_documents(files)))
-    old, new = F.col("old"), F.col("new")
-    was_indexed = old["deleted"].eqNullSafe(False)
-    action = F.when(~was_indexed, "add").when(new.isNull(), "delete").otherwise("keep")
+    old, new, action = F.col("old"), F.col("new"), F.col("index_action")
     plan, seen = stage(
-        compare_rows(stored, wanted, ["chunk_id"], ["path"])
-        .where(was_indexed | new.isNotNull())
-        .select(
+        compare_rows(stored.select("chunk_id", *place), wanted, ["chunk_id"], place).select(
             "chunk_id",
-            *(F.coalesce(new[name], old[name]).alias(name) for name in ("path", "chunk_index")),
-            action.alias("index_action"),
-            *(F.when(~was_indexed, new[name]).alias(name) for name in ("kind", "content", "content_hash")),
-            (F.zeroifnull(old["revision"]) + 1).alias("revision"),
-            new.isNull().alias("deleted"),
+            *(F.coalesce(new[name], old[name]).alias(name) for name in place),
+            F.when(old.isNull(), "add").when(new.isNull(), "delete").otherwise("keep").alias("index_action"),
+            *(F.when(old.isNull(), new[name]).alias(name) for name in ("kind", "content", "content_hash")),
         ),
-        changes=F.count_if(F.col("index_action") != "keep"),
+        changes=F.count_if(action != "keep"),
     )
     if seen["changes"]:
-        added = embed(plan.where(F.col("index_action") == "add"), "content")
-        index.upsert(added.unionByName(plan.where("deleted"), allowMissingColumns=True), unique=True)
-    return plan.select("chunk_id", "path", "chunk_index", "index_action")
+        # Staged on their own, few ids are known to be few, and the stored chunks need no shuffle.
+        vanished, _ = stage(plan.where(action == "delete").select("chunk_id"))
+        added = embed(plan.where(action == "add"), "content").select(*stored.columns)
+        index.replace(stored.join(vanished, "chunk_id", "left_anti").unionByName(added))
+    return plan.select("chunk_id", *place, "index_action")

@@ -3,8 +3,8 @@
 `<name>_rows` has two partitions: the *base*, with one row per key, and the *recent* rows that upserts have
 appended since. The view `<name>` shows the latest row of each key. A write therefore costs as much as its
 batch, however large the table is, and writing a batch twice, in part or out of order changes nothing.
-Deleted keys keep a marker row, so that a replayed change cannot revive them. The rows are bucketed by the
-key: reading needs no shuffle, and a key lookup opens one bucket.
+Deleted keys keep a marker row, so that a replayed change cannot revive them. By default the rows are bucketed
+by the key: reading then needs no shuffle, and a key lookup opens one bucket.
 """
 
 from collections.abc import Callable, Sequence

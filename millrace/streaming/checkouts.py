@@ -1,5 +1,6 @@
 """Stream jobs that join checkouts with their customers and with the orders that they led to."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,17 +46,18 @@ def enriched_checkouts(warehouse: Warehouse) -> Table:
 
 
 def start_checkout_enrichment(
-    records: DataFrame, customers: DataFrame, output: Table, progress: str, interval: str | None = None
+    records: DataFrame,
+    read_customers: Callable[[], DataFrame],
+    output: Table,
+    progress: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Append every checkout with its customer's email and status."""
-    details = customers.select(
-        F.col("id").alias("customer_id"),
-        F.lit(True).alias("known_customer"),
-        "email",
-        F.col("status").alias("customer_status"),
-    )
+    """Append every checkout with its customer's email and status. Each batch reads the customers afresh."""
 
     def write(batch: DataFrame, load: Load) -> None:
+        details = read_customers().selectExpr(
+            "id AS customer_id", "true AS known_customer", "email", "status AS customer_status"
+        )
         enriched = lookup_join(checkouts(batch), details, "customer_id").fillna(False, "known_customer")
         append_once(output, enriched, load, EVENT_POSITION)
 

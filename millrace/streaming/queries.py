@@ -145,7 +145,7 @@ def stream_checkout_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     output = checkouts.enriched_checkouts(warehouse)
     records = stream_dataset(spark, data_dir, "event_records")
-    customers = read_dataset(spark, data_dir, CUSTOMERS.extract)
+    customers = partial(read_dataset, spark, data_dir, CUSTOMERS.extract)
     finish(checkouts.start_checkout_enrichment(records, customers, output, warehouse.progress("checkouts")))
     return output.read().drop(*EVENT_POSITION, "load_id")
 

@@ -105,13 +105,13 @@ def build_results(warehouse: Warehouse) -> Table:
     return Table(warehouse, "quality.build_results", ddl)
 
 
-def context_index(warehouse: Warehouse) -> KeyedTable:
-    """The chunks that the assistant searches. It is scanned whole, so buckets would gain nothing."""
+def context_index(warehouse: Warehouse) -> Table:
+    """The chunks that the assistant searches, with their vectors."""
     ddl = (
         "chunk_id string, path string, kind string, chunk_index int, "
         "content string, content_hash string, embedding array<double>"
     )
-    return KeyedTable(warehouse, "context.chunks", ddl, ["chunk_id"], bucketed=False)
+    return Table(warehouse, "context.chunks", ddl)
 
 
 @dataclass(frozen=True)

@@ -58,6 +58,23 @@ def test_ingest_build_query_and_maintain(millrace, tmp_path, data_dir):
     assert "events_realtime_rows/v00000002" in millrace("superseded")
 
 
+def test_all_followers_share_one_warehouse(spark, millrace, data_root):
+    data = f"{data_root}/sf0.001"
+    millrace("ingest-changes", "customers", "--records", f"{data}/customer_records.*")
+    followed = {
+        "unique-events": "bronze.unique_events",
+        "event-hourly": "marts.fct_event_hourly_live",
+        "customer-orders": "marts.dim_customer_orders_live",
+        "sessions": "analytics.activity_spans",
+        "error-rate": "analytics.log_windows",
+        "checkout-orders": "analytics.checkout_orders",
+        "checkouts": "analytics.enriched_checkouts",
+    }
+    for job, table in followed.items():
+        millrace("follow", job, "--data", data)
+        assert not spark.table(table).isEmpty()
+
+
 def test_index_and_search_a_workspace(millrace, tmp_path):
     write_rows(tmp_path / "words.parquet", schemas.DATASETS["word_vectors"], [("up", [1, 0]), ("left", [0, 1])])
     model = ("--word-vectors", tmp_path / "words.parquet", "--dimensions", 2)

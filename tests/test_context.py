@@ -112,8 +112,8 @@ def test_an_update_embeds_only_new_chunks_and_reaches_the_full_index(spark, ware
         return [action for _, action in rows_of(update_index(files, never_the_kept_one, index), "path", "index_action")]
 
     assert update(second) == ["keep", "add", "delete", "add"]
-    written = index.stored.read().inputFiles()
-    assert update(second) == ["keep"] * 3 and sorted(index.stored.read().inputFiles()) == sorted(written)
+    written = index.read().inputFiles()
+    assert update(second) == ["keep"] * 3 and sorted(index.read().inputFiles()) == sorted(written)
     assert update(first) == ["keep", "add", "delete", "delete"]
     assert rows_of(index.read()) == at_first
 

@@ -168,6 +168,14 @@ def test_a_stop_during_compaction_loses_no_rows(small_history, monkeypatch, move
     assert len(small_history.read().inputFiles()) == 3
 
 
+def test_the_first_and_last_date_of_the_calendar_can_be_compacted(spark, warehouse):
+    table, dates = tables.event_history(warehouse), [date.min, date(1582, 10, 10), date.max]
+    for offset in range(2):
+        history.store_history(frame(spark, schemas.HISTORY, [history_row(offset, event_date=d) for d in dates]), table)
+    assert history.compact_history(table) == dates
+    assert (table.read().count(), len(table.read().inputFiles())) == (6, 3)
+
+
 def test_rows_appended_during_compaction_stay(spark, small_history, monkeypatch):
     carry_out = PartitionSwap.carry_out
 

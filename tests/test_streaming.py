@@ -112,7 +112,7 @@ class Rig:
 
     def enrichment(self):
         table = checkouts.enriched_checkouts(self.warehouse)
-        targets = [read_dataset(self.spark, self.data_dir, "source_customers"), table]
+        targets = [lambda: read_dataset(self.spark, self.data_dir, "source_customers"), table]
         outputs = {plain_sql("stream_checkout_enrichment"): table.read}
         return self._event_job(checkouts.start_checkout_enrichment, targets, outputs)
 
@@ -185,6 +185,17 @@ def test_shuffled_batches_and_a_crash_change_nothing(rig, data_dir, monkeypatch,
         assert_same_rows(output().select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize("make_job", [Rig.events, Rig.event_hourly, Rig.sessions, Rig.matching])
+def test_the_first_and_last_instant_of_the_calendar_stop_no_job(rig, make_job):
+    job, bought = make_job(rig), {"event_type": "order.checkout", "payload": {"customer_id": "1", "amount": "10"}}
+    in_range = ["0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999Z"]
+    beyond = ["0001-01-01T00:00:00+05:00", "9999-12-31T23:59:59-05:00"]
+    extremes = [event(n, occurred_at=time, **bought) for n, time in enumerate(in_range + beyond)]
+    for _ in range(2):
+        rig.feed(job, event_records=support.records(*extremes))
+        assert job.result().count() == 2
+
+
 def test_a_restart_reads_only_new_records(rig):
     job = rig.orders()
     rig.feed(job, order_records=[record(n, change("c", after=order(n))) for n in range(5)])
