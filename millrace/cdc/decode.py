@@ -17,7 +17,11 @@ from millrace.schemas import CHANGE_POSITION
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """A captured table. Its rows have a 64-bit `id` and the given `fields`; other fields are ignored."""
+    """A captured table. Its rows have a 64-bit `id` and the given `fields`; other fields are ignored.
+
+    `records` and `extract` name the datasets that hold its log and a copy of the table itself.
+    `times_as_epoch_millis` says that its capture writes times as numbers rather than as ISO 8601 text.
+    """
 
     table: str
     topic: str
@@ -113,4 +117,5 @@ def effects(changes: DataFrame, log: ChangeLog, keep: Sequence[str] = ()) -> Dat
 
 
 def log_effects(records: DataFrame, log: ChangeLog) -> DataFrame:
+    """The `effects` of the usable changes among raw records."""
     return effects(usable_changes(records, log), log)

@@ -30,6 +30,7 @@ EVENT_FIELDS = {
 
 
 def subscribed(records: DataFrame) -> DataFrame:
+    """The records of the event topics, without those of topics that only look like them."""
     return records.where(F.col("topic").isin(*EVENT_TOPICS))
 
 
@@ -50,6 +51,7 @@ def decode_events(records: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS
 
 
 def accepted_events(records: DataFrame, fields: Sequence[str] = tuple(EVENT_FIELDS)) -> DataFrame:
+    """The decoded deliveries that ingestion takes in, retries and repeated reads included."""
     return decode_events(records, fields).where(is_accepted())
 
 

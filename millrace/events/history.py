@@ -16,6 +16,7 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 
 def history_rows(events: DataFrame) -> DataFrame:
+    """Decoded events in the history's shape. A late event is filed under the date on which it occurred."""
     return events.drop("appended_at").withColumn("event_date", utc_date(F.col("occurred_at")))
 
 

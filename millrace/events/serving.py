@@ -18,6 +18,7 @@ from millrace.storage.keyed import KeyedTable
 
 
 def last_deliveries(events: DataFrame) -> DataFrame:
+    """For each event id, the row at the greatest log position."""
     return latest_per_key(events, ["event_id"], EVENT_POSITION)
 
 

@@ -45,9 +45,9 @@ def train(orders: DataFrame, model: Table) -> None:
     neutral = orders.sparkSession.range(0, 2, numPartitions=1).select(*[F.lit(0.0)] * len(features), "id")
     counted = examples.union(neutral).groupBy(*examples.columns).count()
     counted = checkpoint(counted.repartition(1).sortWithinPartitions(*examples.columns))
-    # A fixed prior on the weights, whose pull fades as orders accumulate.
+    # A fixed prior on the weights, which holds rarely set flags near zero and fades as orders accumulate.
     shrinkage = 5 / counted.agg(F.sum("count")).first()[0]
-    fitted = LogisticRegression(weightCol="count", regParam=shrinkage, tol=1e-5).fit(
+    fitted = LogisticRegression(weightCol="count", regParam=shrinkage, standardization=False, tol=1e-5).fit(
         VectorAssembler(inputCols=list(features), outputCol="features").transform(counted)
     )
     weights = [("intercept", fitted.intercept), *zip(features, fitted.coefficients.toArray().tolist())]

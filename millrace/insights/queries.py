@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.events.codec import accepted_events
+from millrace.events.payload import ACTIVITY, CHECKOUT, LOG, METRIC
 from millrace.events.serving import last_deliveries
 from millrace.insights import cancellation, forecast, operations, revenue, users
 from millrace.sources.datasets import read_dataset
@@ -14,14 +15,19 @@ from millrace.storage.warehouse import Warehouse
 LEARNED_UNTIL = datetime(2026, 3, 16, tzinfo=UTC)
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with each event once, so that retries inflate nothing."""
-    return last_deliveries(read_dataset(spark, data_dir, "event_history"))
+def _events(spark: SparkSession, data_dir: str, payload_of: str | None = None) -> DataFrame:
+    """The history with each event once, so that retries inflate nothing.
+
+    A retry may change an event's type, so no row can be filtered out beforehand. But only the payloads of
+    the type in question need to go through the shuffle.
+    """
+    needed = F.when(F.col("event_type") == payload_of, F.col("payload"))
+    return last_deliveries(read_dataset(spark, data_dir, "event_history").withColumn("payload", needed))
 
 
 def activity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's users who log in, then search, then view, then check out."""
-    return users.funnel(_events(spark, data_dir))
+    return users.funnel(_events(spark, data_dir, payload_of=ACTIVITY))
 
 
 def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,17 +49,17 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkout_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkout revenue by currency, day and producer, with subtotals."""
-    return revenue.revenue_rollup(_events(spark, data_dir))
+    return revenue.revenue_rollup(_events(spark, data_dir, payload_of=CHECKOUT))
 
 
 def correlation_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of each request, gathered by correlation id."""
-    return operations.traces(_events(spark, data_dir))
+    return operations.traces(_events(spark, data_dir, payload_of=LOG))
 
 
 def application_metric_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly statistics of the readings that the applications report."""
-    return operations.hourly_readings(_events(spark, data_dir))
+    return operations.hourly_readings(_events(spark, data_dir, payload_of=METRIC))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +69,7 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each component's errors per hour, flagged where they are far above its usual."""
-    return operations.error_anomalies(_events(spark, data_dir))
+    return operations.error_anomalies(_events(spark, data_dir, payload_of=LOG))
 
 
 def event_volume_forecast(spark: SparkSession, data_dir: str, start: datetime = LEARNED_UNTIL) -> DataFrame:

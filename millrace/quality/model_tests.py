@@ -15,6 +15,8 @@ from millrace.quality.scan import SERVING_KEYS
 
 @dataclass(frozen=True)
 class ModelTest:
+    """A rule for one column of a model. Only `not_null` objects to nulls."""
+
     column: str
     kind: Literal["not_null", "unique", "accepted_values"]
     accepted: Sequence[str] = ()

@@ -46,6 +46,7 @@ class Verdict:
 
 
 def serving_checks(scanned_at: datetime) -> dict[str, list[Check]]:
+    """The checks of each serving table: it has rows, its key is sound, and its values are plausible."""
     particular = {
         "events_realtime": [
             checks.missing_count("occurred_at"),

@@ -26,6 +26,7 @@ def _start_upserting(groups: DataFrame, table: KeyedTable, progress: str, interv
 
 
 def activity_spans(warehouse: Warehouse) -> KeyedTable:
+    """Each user's activity per half-hour slot, from which `sessions` are read."""
     ddl = (
         "user_key string, slot bigint, started_at timestamp, ended_at timestamp, "
         "event_count bigint, checkout_count bigint"
@@ -77,6 +78,7 @@ def sessions(spans: DataFrame) -> DataFrame:
 
 
 def log_windows(warehouse: Warehouse) -> KeyedTable:
+    """Each component's log counts per window, from which `error_rates` are read."""
     ddl = "component string, window_start timestamp, log_count bigint, error_count bigint"
     return KeyedTable(
         warehouse, "analytics.log_windows", ddl, ["component", "window_start"], ["log_count"], bucketed=False

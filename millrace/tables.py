@@ -35,10 +35,12 @@ def _current_state(warehouse: Warehouse, name: str, values: str) -> KeyedTable:
 
 
 def orders_current(warehouse: Warehouse, name: str = "analytics.orders_current") -> KeyedTable:
+    """The serving table of orders, as their change log has left them."""
     return _current_state(warehouse, name, "customer_id bigint, status string, amount decimal(12,2)")
 
 
 def customers_current(warehouse: Warehouse, name: str = "analytics.customers_current") -> KeyedTable:
+    """The serving table of customers, as their change log has left them."""
     return _current_state(warehouse, name, "email string, full_name string, status string")
 
 
@@ -48,10 +50,12 @@ def event_history(warehouse: Warehouse) -> Table:
 
 
 def valid_events(warehouse: Warehouse) -> Table:
+    """The decoded events that passed strict validation."""
     return Table(warehouse, "bronze.valid_events", f"{schemas.EVENT}, load_id string")
 
 
 def quarantine(warehouse: Warehouse) -> Table:
+    """The records that failed strict validation, unchanged and with their reasons."""
     ddl = (
         "topic string, kafka_partition int, kafka_offset bigint, "
         "record_key string, record_value string, reasons string, load_id string"
@@ -69,6 +73,7 @@ def unique_events(warehouse: Warehouse) -> Table:
 
 
 def change_audit(warehouse: Warehouse) -> Table:
+    """Every usable database change with both of its row images."""
     ddl = (
         "change_id string, source_table string, kafka_partition int, kafka_offset bigint, op string, "
         "id bigint, changed_at timestamp, before_json string, after_json string"
@@ -77,14 +82,17 @@ def change_audit(warehouse: Warehouse) -> Table:
 
 
 def fct_event_hourly(warehouse: Warehouse) -> Table:
+    """Event volume and latency per hour, producer and event type."""
     return Table(warehouse, "marts.fct_event_hourly", EVENT_HOURLY, bucketed_by=["event_hour"])
 
 
 def dim_customer_orders(warehouse: Warehouse) -> Table:
+    """Every current customer with the totals of their current orders."""
     return Table(warehouse, "marts.dim_customer_orders", CUSTOMER_ORDERS, bucketed_by=["customer_id"])
 
 
 def metric_hourly(warehouse: Warehouse) -> Table:
+    """The monitoring series, downsampled to hours."""
     ddl = (
         "metric string, labels_json string, sample_hour timestamp, sample_count bigint, "
         "min_value double, max_value double, avg_value double, closing_value double"
@@ -93,6 +101,7 @@ def metric_hourly(warehouse: Warehouse) -> Table:
 
 
 def scan_results(warehouse: Warehouse) -> Table:
+    """One row per check of every quality scan so far."""
     ddl = (
         "scan_id string, scanned_at timestamp_ntz, check_name string, "
         "outcome string, observed_value double, details string"
@@ -101,6 +110,7 @@ def scan_results(warehouse: Warehouse) -> Table:
 
 
 def build_results(warehouse: Warehouse) -> Table:
+    """One row per model, test and scan of every hourly build so far."""
     ddl = "build_id string, scanned_at timestamp, node string, outcome string, observed bigint"
     return Table(warehouse, "quality.build_results", ddl)
 

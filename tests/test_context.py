@@ -75,6 +75,13 @@ def test_a_word_model_too_large_to_broadcast_gives_the_same_vectors(spark, data_
     assert_same_rows(joined, broadcast)
 
 
+@pytest.mark.parametrize("vocabulary", [[], [("up", [1.0, 2.0])]])
+@pytest.mark.parametrize("text", [None, "", "down"])
+def test_a_text_without_known_words_gets_zeros(spark, vocabulary, text):
+    embed = embedding.word_embedder(frame(spark, schemas.DATASETS["word_vectors"], vocabulary), dimensions=2)
+    assert rows_of(embed(frame(spark, "text string", [(text,)]), "text")) == [(text, 0, (0.0, 0.0))]
+
+
 def test_a_supplied_model_embeds_every_chunk(spark, data_dir):
     chunks = rows_of(queries.context_chunking(spark, data_dir))
     found = rows_of(queries.external_model_embedding(spark, data_dir), "path", "chunk_index", "embedding")
