@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace.assistant.policy import screen
 from millrace.storage.scratch import scratch_folder
+from millrace.storage.warehouse import MissingTableError
 
 READABLE_DATABASES = ("analytics", "marts")
 TIME_LIMIT_SECONDS = 15.0
@@ -52,6 +53,8 @@ class QueryGuard:
     """A session of its own that sees the caller's tables, but not their temporary views or functions."""
 
     def __init__(self, spark: SparkSession, time_limit: float = TIME_LIMIT_SECONDS):
+        if not spark.catalog.databaseExists(READABLE_DATABASES[0]):
+            raise MissingTableError("there are no serving tables to query yet")
         self.spark, self.time_limit = spark, time_limit
         self._reader = spark.newSession()
         self._reader.conf.set("spark.sql.runSQLOnFiles", "false")

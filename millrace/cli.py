@@ -61,6 +61,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _show_or_save(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        _show(rows)
+
+
 def _report(verdict: Verdict) -> bool:
     _show(verdict.results)
     return verdict.passed
@@ -209,7 +216,7 @@ def sql(warehouse: Warehouse, args: Arguments) -> None:
     """Run one read-only statement on the serving tables and marts."""
     hourly_build.publish_models(warehouse)
     result = QueryGuard(warehouse.spark, args.time_limit).run(args.statement)
-    _show(result.rows)
+    _show_or_save(result.rows, args.out)
     print(f"{result.row_count} rows from: {result.sql}")
 
 
@@ -223,10 +230,7 @@ def run(spark: SparkSession, args: Arguments) -> None:
     """Run any job over a folder of datasets, and show or save its result."""
     package, _, name = args.job.partition(".")
     result = getattr(importlib.import_module(f"millrace.{package}.queries"), name)(spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        _show(result)
+    _show_or_save(result, args.out)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -281,7 +285,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--out", [snapshot], "new folder to write to", required=True)
     option("job", [run], "package and name, such as marts.fct_event_hourly")
     option("--data", [run], "folder of datasets", required=True)
-    option("--out", [run], "new folder to save the result in")
+    option("--out", [run, sql], f"new folder for the whole result; without it, {_SHOWN_ROWS} rows are shown")
     return parser
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import decode_utf8
 from millrace.operators.graph import shortest_hops
 
+# Where a workspace keeps its SQL models.
 MODEL_FOLDER = "dbt/models/"
 
 # How a model names another one: {{ ref('name') }}, with either kind of quotes.

@@ -23,7 +23,7 @@ def millrace(spark, tmp_path, capsys, monkeypatch):
     return run
 
 
-def test_ingest_build_query_and_maintain(millrace, tmp_path, data_dir):
+def test_ingest_build_query_and_maintain(spark, millrace, tmp_path, data_dir):
     inputs = {"events": event(1), "orders": change("c", after=order(1)), "customers": change("c", after=customer(1))}
     for name, value in inputs.items():
         write_rows(tmp_path / name / "0.parquet", schemas.RECORD, records(value))
@@ -52,7 +52,8 @@ def test_ingest_build_query_and_maintain(millrace, tmp_path, data_dir):
     millrace("backfill", "--records", tmp_path / "events")
     assert "Compacted 1 dates" in millrace("compact")
     millrace("rebuild-events")
-    assert "2 rows from" in millrace("sql", "select event_id from stg_events")
+    assert "2 rows from" in millrace("sql", "select event_id from stg_events", "--out", tmp_path / "ids")
+    assert spark.read.parquet(str(tmp_path / "ids")).count() == 2
     millrace("republish", "--first", "2026-03-20", "--last", "2026-03-20", "--records", tmp_path / "again")
     assert (tmp_path / "again" / "topic=app.python.events.v1").is_dir()
     assert "events_realtime_rows/v00000002" in millrace("superseded")

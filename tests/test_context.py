@@ -60,6 +60,7 @@ def test_chunking_needs_neither_python_nor_a_shuffle(spark, data_dir):
 
 def test_a_folder_gives_the_same_documents_as_a_table(spark, tmp_path):
     indexed = ["README.md", "airflow/dags/__init__.py", "dbt/models/_sources.yml", "docs/a b/é%20/.draft.md"]
+    # Made-up files with a deliberately invalid byte.
     for path in [*indexed, "src/README.md", "docs/notes.txt"]:
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(b"" if path.endswith(".py") else b"a\r\nb\xff")

@@ -58,6 +58,7 @@ def test_an_event_type_written_with_escapes_is_not_overlooked(spark):
 
 
 def test_each_field_reports_the_first_rule_that_it_breaks(spark):
+    # Made-up records, most of them spoiled on purpose.
     valid = compact(event())
     cases = {
         valid: None,

@@ -17,6 +17,7 @@ def test_the_subscription_matches_only_the_event_topics():
 
 def test_kafka_rows_become_records_and_back(spark):
     columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    # A made-up record with a deliberately invalid byte.
     converted = topics.from_kafka_rows(frame(spark, columns, [(None, b"{\xff}", "t", 1, 2**40, at())]))
     assert converted.dtypes == frame(spark, schemas.RECORD, []).dtypes
     assert rows_of(converted) == [(None, "{�}", "t", 1, 2**40, wall())]
