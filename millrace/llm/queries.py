@@ -1,13 +1,60 @@
 """The corpus jobs, each from end to end on a data folder."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.chunk_dedup import remove_repeated_passages
-from millrace.llm.corpus import read_documents, read_table
+from millrace.llm.corpus import held_out, read_documents, read_table
 from millrace.llm.decontamination import find_contamination
+from millrace.llm.language import fit_language_model
+from millrace.llm.mixing import Mix, plan_mix
+from millrace.llm.quality import QualityModel, fit_quality_model
 from millrace.llm.simhash import near_duplicate_groups
 from millrace.llm.suffix_dedup import remove_repeated_windows
+from millrace.llm.token_files import scan_documents, write_token_files
+from millrace.llm.tokenizer import Tokenizer
+from millrace.storage.scratch import scratch_folder
+
+MIN_QUALITY = 0.7
+
+
+def labelled_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier of a data folder, learned from the labels that are not held out."""
+    return fit_quality_model(read_documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out()))
+
+
+def standard_mix(docs: DataFrame) -> Mix:
+    """Sources weigh 3, 1 and 2 in turn and share 150% of all words, with at most two epochs of any."""
+    return plan_mix(docs, lambda sources: dict(zip(sources, cycle((3, 1, 2)))), scale=1.5, max_epochs=2)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model learned from the documents that are not held out."""
+    docs = read_documents(spark, data_dir)
+    guess = fit_language_model(docs.where(~held_out())).predict("text")
+    return docs.select("doc_id", held_out().alias("held_out"), guess.alias("guess")).select(
+        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score"
+    )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, and whether that is high enough to keep it."""
+    score = labelled_quality_model(spark, data_dir).score("text")
+    scored = read_documents(spark, data_dir).select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Each document's number of tokens, as found in the flat token files that the corpus is exported to."""
+    tokenizer, folder = Tokenizer.load(spark, vocabulary), scratch_folder(spark, "tokens")
+    try:
+        written = write_token_files(read_documents(spark, data_dir), str(folder.absolute()), tokenizer)
+        found = scan_documents(written.select("path"), tokenizer.end_of_document, tokenizer.dtype)
+    finally:
+        folder.remove_temporary()
+    return written.join(found, ["path", "ordinal"]).select("doc_id", "n_tokens")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +83,9 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that an earlier one has too."""
     return remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes from each document, beside its source's size and target."""
+    usage = standard_mix(read_documents(spark, data_dir)).usage()
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")

@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bounds_of, changes, cut_at, laid_out, merge_spans, mix, ranges, stretches
-from millrace.llm.corpus import distinct_documents, ids_and_texts, settle, shuffle_width
+from millrace.llm.corpus import distinct_documents, ids_and_texts, settle, settled, shuffle_width
 
 # Anchors are found for 2 ** 16 suffixes at a time. The low bits of a gram's hash then hold its position.
 _BLOCK = 1 << 16
@@ -239,11 +239,10 @@ class _Passes:
 
 def _measure(docs: DataFrame, passes: _Passes, crowd: int) -> tuple[int, np.ndarray]:
     """About how many suffixes there are, and in order the anchors that have more than `crowd` of them."""
-    seen = Observation()
-    loads = docs.select("text").mapInArrow(passes.loads, "anchor long").observe(seen, F.count("*").alias("units"))
-    heavy = settle(loads.groupBy("anchor").count().where(F.col("count") * _LOAD_UNIT > crowd))
-    heaviest = heavy.orderBy(F.desc("count"), "anchor").limit(_MAX_CROWDED_ANCHORS).toArrow()
-    return seen.get["units"] * _LOAD_UNIT, np.sort(heaviest["anchor"].to_numpy().view(np.uint64))
+    with settled(docs.select("text").mapInArrow(passes.loads, "anchor long")) as loads:
+        heavy = loads.groupBy("anchor").count().where(F.col("count") * _LOAD_UNIT > crowd)
+        heaviest = heavy.orderBy(F.desc("count"), "anchor").limit(_MAX_CROWDED_ANCHORS).toArrow()
+        return loads.count() * _LOAD_UNIT, np.sort(heaviest["anchor"].to_numpy().view(np.uint64))
 
 
 def _next_pass(parcels: DataFrame, passes: _Passes, buckets: int, lanes: int) -> DataFrame:
