@@ -35,7 +35,7 @@ def test_suffixes_are_grouped_and_ordered_through_the_depth_only():
 
 def test_a_repeat_needs_a_whole_window_inside_one_earlier_document(spark):
     text = prose(1, 60)
-    texts = {-5: text[:100], 3: text[100:200], 4: f"#{text[10:59]}#", 8: f"#{text[10:60]}#", 9: text[60:140], 10: text[250:] * 2}
+    texts = {-5: text[:100], 3: text[100:200], 4: f"%{text[10:59]}%", 8: f"#{text[10:60]}#", 9: text[60:140], 10: text[250:] * 2}
     found = by_id(remove_repeated_windows(documents(spark, texts)))
     assert {doc_id: row["kept"] for doc_id, row in found.items() if row["removed"]} == {8: b"##"}
     assert found == by_brute_force(texts, 50)
