@@ -1,6 +1,6 @@
 """Field types for reading untrusted JSON, and canonical JSON for writing."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -51,6 +51,10 @@ def _only_string(value: Column) -> Column:
     return F.when(is_string(value), value.cast("string"))
 
 
+def _epoch_millis(value: Column) -> Column:
+    return from_epoch_millis(F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint")))
+
+
 def _money(value: Column) -> Column:
     text = value.cast("string")
     return F.when(matches(text, r"-?\d+(?:\.\d+)?") | ~is_string(value), text.try_cast("decimal(12,2)"))
@@ -62,6 +66,12 @@ class Field:
 
     parsed_as: str
     read: Callable[[Column], Column] = lambda value: value
+    members: Sequence[tuple[str, "Field"]] = ()
+
+    @property
+    def holds_text(self) -> bool:
+        """Whether a value that is no string may show up as text in it."""
+        return self is TEXT or self is TEXT_MAP or any(member.holds_text for _, member in self.members)
 
     @property
     def is_object(self) -> bool:
@@ -79,17 +89,17 @@ def object_of(fields: Mapping[str, Field]) -> Field:
         members = [field.read(parsed[name]).alias(name) for name, field in fields.items()]
         return F.when(parsed.isNotNull(), F.struct(*members))
 
-    return Field(struct_type(fields), read)
+    return Field(struct_type(fields), read, tuple(fields.items()))
 
 
 # Each type gives null for a value that it cannot read.
-ANY = Field("variant")
+ANY = Field("variant")  # what a variant cannot hold, such as repeated names, comes as an array with its text
 TEXT = Field("string")  # a string unchanged, any other value as its compact JSON
 STRING = Field("variant", _only_string)
 INT = Field("string", lambda text: read_as(text, r"-?\d+", "int"))  # quoted or not
 BIGINT = Field("string", lambda text: read_as(text, r"-?\d+", "bigint"))
 MONEY = Field("variant", _money)  # to the cent, halves away from zero
 INSTANT = Field("string", read_instant)
-EPOCH_MILLIS = Field("bigint", from_epoch_millis)
+EPOCH_MILLIS = Field("variant", _epoch_millis)
 TEXT_MAP = Field("map<string,string>", last_of_repeated_keys)
 ANY_MAP = Field("map<string,variant>", last_of_repeated_keys)

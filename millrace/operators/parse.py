@@ -1,11 +1,12 @@
 """Turn a column of untrusted JSON text into typed columns."""
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json import TEXT, Field, struct_type
+from millrace.functions.json import ANY, STRING, TEXT, TEXT_MAP, Field, struct_type
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -13,11 +14,51 @@ _STRICT = {
     "columnNameOfCorruptRecord": "flaw",
 }
 
+# Marks what this module adds to a text. Nobody can guess it, so no text can forge or close those additions.
+_SEAL = f"s{secrets.token_hex(8)}"
 
-def _parse(text: str, fields: Mapping[str, Field]) -> Column:
-    # from_json ignores whatever follows the first value. Inside an array, trailing text is a syntax error.
-    wrapped = F.concat(F.lit('{"items":['), F.col(text), F.lit(",null]}"))
-    return F.from_json(wrapped, f"items array<{struct_type(fields)}>, flaw string", _STRICT)
+# Spark turns a number with a fraction or an exponent into text by way of a double. The first pattern tells that a
+# text may have such a number, and the second finds each of them outside of strings.
+_MAY_HAVE_FRACTION = r"[:,\[]\s*+-?\d++[.eE][-+\deE]*+\s*+[,\]}]"
+_NEXT_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[-+.\deE]*+)'
+
+
+def _parse(text: Column, fields: Mapping[str, Field]) -> Column:
+    # from_json ignores whatever follows the first value. Ahead of a closing element, trailing text is an error.
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    item = struct_type({**fields, _SEAL: Field("boolean")})
+    return F.from_json(wrapped, f"{_SEAL} array<{item}>, flaw string", _STRICT)
+
+
+def _item(parsed: str, number: int = 0) -> Column:
+    return F.get(F.col(parsed)[_SEAL], number)
+
+
+def _with_own_digits(field: Field, rounded: Column, quoted: Column) -> Column:
+    """Take a field's texts from a parse in which the numbers were sealed in strings, and unseal them."""
+
+    def unsealed(text: Column) -> Column:
+        return F.regexp_replace(text, rf'"?{_SEAL}([-+.\deE]++)"?', "$1")
+
+    if field.members:
+        members = (_with_own_digits(kind, rounded[name], quoted[name]).alias(name) for name, kind in field.members)
+        return F.when(rounded.isNotNull(), F.struct(*members))
+    if field is TEXT_MAP:
+        return F.transform_values(quoted, lambda _, text: unsealed(text))
+    return unsealed(quoted) if field is TEXT else rounded
+
+
+def _value(name: str, field: Field) -> Column:
+    raw, last_text = _item("_typed")[name], _item("_untyped")[name]
+    if field.holds_text:
+        raw = F.when(F.col("_quoted").isNull(), raw).otherwise(_with_own_digits(field, raw, _item("_quoted")[name]))
+    if field.is_object:
+        return F.when(F.col("_untyped").isNull() | last_text.startswith("{"), raw)
+    if field.parsed_as == ANY.parsed_as:
+        is_nested = F.left(last_text, F.lit(1)).isin("{", "[") & ~STRING.read(raw).eqNullSafe(last_text)
+        unfit = is_nested & F.try_parse_json(last_text).isNull()
+        return F.when(unfit, F.array(last_text).cast("variant")).otherwise(raw)
+    return raw
 
 
 def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
@@ -26,30 +67,27 @@ def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, Field]) ->
     Unless the text is exactly one JSON object, `well_formed` is false and all fields are null. A field
     that is missing or unreadable is null and the others survive. Of repeated names the last counts.
 
-    A sound record is parsed once. Only a record on which the typed parse stumbles is read a second time,
-    with every field as text, to tell a syntax error from a value of the wrong type.
+    A sound record is parsed once. One on which the typed parse stumbles is read again with every field as
+    text, to tell a syntax error from a value of the wrong type. One with fractions is read again for their digits.
     """
-    typed, untyped = F.col("_typed"), F.col("_untyped")
-    parsed = F.get(typed["items"], 0)
+    source = F.col(text)
     well_formed = (
-        parsed.isNotNull()
-        & (F.size(typed["items"]) == 2)
-        & F.get(typed["items"], 1).isNull()
-        & untyped["flaw"].isNull()
+        _item("_typed").isNotNull()
+        & (F.size(F.col("_typed")[_SEAL]) == 2)
+        & _item("_typed", 1)[_SEAL]
+        & F.col("_untyped.flaw").isNull()
     )
-
-    def value(name: str, field: Field) -> Column:
-        raw = F.col("_object")[name]
-        if field.is_object:
-            last_text = F.get(untyped["items"], 0)[name]
-            return F.when(untyped.isNull() | last_text.startswith("{"), field.read(raw))
-        return field.read(raw)
-
-    values = [value(name, field).alias(name) for name, field in fields.items()]
+    quoted = F.regexp_replace(source, _NEXT_FRACTION, f'$1"{_SEAL}$2"')
+    second_readings = {
+        "_untyped": F.when(F.col("_typed.flaw").isNotNull(), _parse(source, dict.fromkeys(fields, TEXT))),
+        "_quoted": F.when(source.rlike(_MAY_HAVE_FRACTION), _parse(quoted, fields)),
+    }
+    parsed = [_value(name, field).alias(name) for name, field in fields.items()]
+    values = [field.read(F.col("_object")[name]).alias(name) for name, field in fields.items()]
     return (
-        rows.withColumn("_typed", _parse(text, fields))
-        .withColumn("_untyped", F.when(typed["flaw"].isNotNull(), _parse(text, dict.fromkeys(fields, TEXT))))
-        .withColumn("_object", F.when(well_formed, parsed))
+        rows.withColumn("_typed", _parse(source, fields))
+        .withColumns(second_readings)
+        .withColumn("_object", F.when(well_formed, F.struct(*parsed)))
         .withColumn("_fields", F.struct(F.col("_object").isNotNull().alias("well_formed"), *values))
         # Filters do not move below a generator. Without it, each filter on a field would parse again.
         .select(*rows.columns, F.inline_outer(F.array("_fields")))

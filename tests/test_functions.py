@@ -1,5 +1,6 @@
 """Column functions and the JSON reader, against Python's own implementations."""
 
+import itertools
 import json
 import math
 import uuid
@@ -13,7 +14,18 @@ from pyspark.sql import functions as F
 
 from millrace.functions import numbers, times
 from millrace.functions.ids import uuid5
-from millrace.functions.json import BIGINT, EPOCH_MILLIS, INSTANT, INT, MONEY, STRING, TEXT, TEXT_MAP, canonical_json
+from millrace.functions.json import (
+    BIGINT,
+    EPOCH_MILLIS,
+    INSTANT,
+    INT,
+    MONEY,
+    STRING,
+    TEXT,
+    TEXT_MAP,
+    canonical_json,
+    object_of,
+)
 from millrace.functions.text import decode_utf8, strip
 from millrace.operators.parse import with_json_fields
 from tests.support import frame, plan_of, rows_of
@@ -36,6 +48,12 @@ def parse(spark, texts, fields):
     [
         (TEXT, {'"é "': "é ", "12": "12", "2.0": "2.0", "true": "true", "null": None}),
         (TEXT, {'{"b": [1, 2]}': '{"b":[1,2]}', '"first","value":"last"': "last"}),
+        (TEXT, {text: text for text in ("12345678.90", "0.0005", "1234567890123456789.5", "-1E+400", "[1,2.50]")}),
+        (TEXT, {'"a\\":1.50,"': 'a":1.50,', '{"b": 1.10, "c": "\\\\", "d": 7}': '{"b":1.10,"c":"\\\\","d":7}'}),
+        (TEXT_MAP, {'{"a":12345678.90,"b":"0.50","c":3}': [("a", "12345678.90"), ("b", "0.50"), ("c", "3")]}),
+        (object_of({"a": TEXT, "b": MONEY}), {'{"a":1.10,"b":1e2}': {"a": "1.10", "b": Decimal(100)}, "1.5": None}),
+        (EPOCH_MILLIS, {'1500,"value":"x"': None, '"x","value":0': datetime(1970, 1, 1, tzinfo=UTC), '"15"': None}),
+        (STRING, {'"first","value":{"a":1,"a":2}': None, '{"a":1,"a":2},"value":"{last"': "{last"}),
         (STRING, {'"12"': "12", '""': "", "12": None, '["a"]': None, "null": None}),
         (INT, {"1": 1, '"1"': 1, "-7": -7}),
         (INT, {"2147483648": None, '" 1"': None, '"1\\n"': None, "1.5": None, "true": None}),
@@ -112,6 +130,14 @@ def test_only_exactly_one_json_object_is_well_formed(spark):
         assert row["a"] == (json.loads(text).get("a") if row["well_formed"] else None), text
 
 
+def test_no_sequence_of_tokens_around_an_object_passes_for_one(spark):
+    tokens = ["", ",", "null", ",null", "]", "}", "]}", " junk", ',"x":[1', ',"items":[', "{}", ',{"a":"b"}']
+    extras = {"".join(some) for some in itertools.product(tokens, repeat=4)}
+    texts = [text for extra in extras for text in ('{"a":"x"}' + extra, extra + '{"a":"x"}')]
+    for text, row in zip(texts, parse(spark, texts, {"a": TEXT})):
+        assert row["well_formed"] == is_one_object(text), text
+
+
 def test_filtering_on_fields_does_not_parse_again(spark):
     texts = spark.range(3).select(F.col("id").cast("string").alias("text"))
     parsed = with_json_fields(texts, "text", {"a": TEXT, "b": INT})
