@@ -9,15 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.context.retrieval import INDEX_DIMENSIONS, MAX_SOURCES, retrieve, searchable
-from millrace.operators.cells import Cells, hashed_sample, learn_cells, remoteness, with_cell
+from millrace.operators.cells import Cells, hashed_sample, in_blocks, learn_cells, remoteness, with_cell
 from millrace.operators.nearest import nearest
 from millrace.operators.vectors import to_matrix, unit_rows
 from millrace.session import local_rows
 from millrace.storage.warehouse import Table, Warehouse
 
-MAX_CELLS = 4_096
-_TRIAL_QUERIES = 256
-
 # Real questions lie further from the chunks than trial queries, which are chunks themselves.
 _PROBE_MARGIN = 1.5
 
@@ -35,14 +32,17 @@ def store_cells(cells: Cells, table: Table, probes: int | None = None) -> None:
 def group_chunks(chunks: DataFrame, table: Table, count: int = 16, dimensions: int = INDEX_DIMENSIONS) -> DataFrame:
     """Learn `count` groups of similar chunks, store their centres, and give each chunk its cell."""
     vectors = searchable(chunks.select("chunk_id", "embedding"), dimensions)
-    cells = learn_cells(vectors, "chunk_id", count, dimensions, vectors.count(), unsettled_share=0.02)
+    cells = learn_cells(vectors, "chunk_id", count, dimensions, unsettled_share=0.02)
     store_cells(cells, table)
     return with_cell(vectors, cells).drop("embedding")
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Two tables: the cells, at most MAX_CELLS rows, and the vectors in the order of their cells."""
+    """Two tables: the cells, and the vectors in the order of their cells.
+
+    For n vectors there are √n cells, whose anchors every task holds: 51 MB for ten billion vectors of 64 numbers.
+    """
 
     cells: Table
     vectors: Table
@@ -53,17 +53,16 @@ class CellIndex:
         vectors = Table(warehouse, "context.search_vectors", "cell int, chunk_id string, embedding array<float>")
         return cls(cells_table(warehouse, "context.search_cells"), vectors, dimensions)
 
-    def build(self, chunks: DataFrame, recall: float = 0.98) -> None:
+    def build(self, chunks: DataFrame, recall: float = 0.98, trial_queries: int = 256) -> None:
         """Store about sqrt(n) cells, and measure how many a search must probe to find `recall` of the true hits.
 
-        How many that is depends on how clustered the vectors are, so it is not left to a fixed setting.
+        How many that is depends on how clustered the vectors are, so `trial_queries` of them are searched exactly.
         """
         vectors = searchable(chunks.select("chunk_id", "embedding"), self.dimensions)
-        total = vectors.count()
-        cells = learn_cells(vectors, "chunk_id", min(math.isqrt(total) + 1, MAX_CELLS), self.dimensions, total)
+        cells = learn_cells(vectors, "chunk_id", math.isqrt(vectors.count()) + 1, self.dimensions, unsettled_share=0.05)
         # Rebalancing splits a crowded cell over several files.
         self.vectors.replace(with_cell(vectors, cells).hint("rebalance", "cell").sortWithinPartitions("cell"))
-        store_cells(cells, self.cells, self._probes_needed(cells, total, recall))
+        store_cells(cells, self.cells, self._probes_needed(cells, recall, trial_queries))
 
     def search(self, questions: DataFrame) -> DataFrame:
         """Near chunks for each valid question, with their true distances."""
@@ -78,19 +77,20 @@ class CellIndex:
         def cells_to_probe(embeddings: pa.Array) -> pa.Array:
             anchors, sizes = shared.value
             chosen = []
-            for direction in unit_rows(to_matrix(embeddings, dimensions)):
-                by_distance = np.argsort(remoteness(direction, anchors))
-                enough_chunks = np.searchsorted(sizes[by_distance].cumsum(), MAX_SOURCES) + 1
-                chosen.append(by_distance[: max(probes, enough_chunks)].astype(np.int32))
-            return pa.array(chosen, pa.list_(pa.int32()))
+            for block in in_blocks(unit_rows(to_matrix(embeddings, dimensions)), anchors):
+                by_distance = remoteness(block, anchors).argsort().astype(np.int32)
+                chunks_before = sizes[by_distance].cumsum(axis=1) - sizes[by_distance]
+                probed = (np.arange(len(anchors)) < probes) | (chunks_before < MAX_SOURCES)
+                chosen.append(pa.ListArray.from_arrays(np.append(0, probed.sum(axis=1).cumsum()), by_distance[probed]))
+            return pa.concat_arrays(chosen)
 
         probing = searchable(questions, dimensions).withColumn("probes", cells_to_probe("embedding"))
         return retrieve(probing, self.vectors.read(), dimensions).drop("cell")
 
-    def _probes_needed(self, cells: Cells, total: int, recall: float) -> int:
+    def _probes_needed(self, cells: Cells, recall: float, trial_queries: int) -> int:
         """Search exactly for a sample of the chunks, and see how far down their neighbours' cells rank."""
         vectors = self.vectors.read().withColumnRenamed("cell", "home")
-        trials = hashed_sample(vectors, "chunk_id", _TRIAL_QUERIES, total, "trial").select("embedding").toArrow()
+        trials = hashed_sample(vectors, "chunk_id", trial_queries, "trial").select("embedding").toArrow()
         trials = trials.append_column("query_id", pa.array(range(len(trials)), pa.int64()))
         queries = self.cells.spark.createDataFrame(trials).withColumn("k", F.lit(MAX_SOURCES + 1))
         hits = nearest(queries, vectors, ["chunk_id"], self.dimensions, MAX_SOURCES + 1)

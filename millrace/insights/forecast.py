@@ -6,56 +6,79 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.events.payload import EVENT_TYPES
-from millrace.functions.times import HOUR, cut_to, utc_wall_clock
+from millrace.functions.times import DAY, HOUR, cut_to, utc_wall_clock
+from millrace.storage.scratch import checkpoint
 
 # For learning, an hour counts at most this multiple of what is usual at that time of day.
 _BURST_FACTOR = 3
+# A day with less than this share of a usual day's events holds only stragglers, and weighs less in proportion.
+_SPARSE_DAY_SHARE = 0.25
+
+
+def _counted(events: DataFrame) -> DataFrame:
+    known = events.where(F.col("event_type").isin(*EVENT_TYPES))
+    return known.groupBy("event_type", cut_to(F.col("occurred_at"), HOUR).alias("event_hour")).count()
+
+
+def _zeros(rows: DataFrame, start: Column, length: timedelta) -> DataFrame:
+    """A count of zero for every known type in every hour of a stretch, which begins at each row's `start`."""
+    return (
+        rows.withColumn("event_type", F.explode(F.lit(list(EVENT_TYPES))))
+        .withColumn("hours", F.explode(F.sequence(F.lit(0), F.lit(length // timedelta(hours=1) - 1))))
+        .select("event_type", F.timestamp_micros(F.unix_micros(start) + F.col("hours") * HOUR), F.lit(0))
+    )
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("event_type", "event_hour").agg(F.sum("count").alias("event_count"))
 
 
 def hourly_counts(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The `event_count` of every known type in every hour from `start` up to `end`, zeros included."""
-    hours = F.sequence(F.lit(start), F.lit(end - timedelta(hours=1)), F.lit(timedelta(hours=1)))
-    grid = (
-        events.sparkSession.range(0, 1, numPartitions=1)
-        .select(F.explode(F.lit(list(EVENT_TYPES))).alias("event_type"))
-        .select("event_type", F.explode(hours).alias("event_hour"), F.lit(0).alias("events"))
-    )
-    at = F.col("occurred_at")
-    seen = events.where(F.col("event_type").isin(*EVENT_TYPES) & (at >= start) & (at < end))
-    counted = grid.union(seen.select("event_type", cut_to(at, HOUR), F.lit(1)))
-    return counted.groupBy("event_type", "event_hour").agg(F.sum("events").alias("event_count"))
+    at, once = F.col("occurred_at"), events.sparkSession.range(0, 1, numPartitions=1)
+    return _added_up(_counted(events.where((at >= start) & (at < end))).union(_zeros(once, F.lit(start), end - start)))
 
 
 def forecast_volume(
-    events: DataFrame, start: datetime, horizon: timedelta, learn_from: timedelta = timedelta(weeks=2)
+    events: DataFrame, start: datetime, horizon: timedelta, half_life: timedelta = timedelta(weeks=4)
 ) -> DataFrame:
-    """The `predicted_count` of each type and hour from `start` on, learned from the events before it.
+    """The `predicted_count` of each type and hour from `start` on, learned from every earlier day that has events.
 
-    The forecast is a type's mean volume, times a factor for the hour of the day, times one for workday or
-    weekend. The types share their factors, which keeps them steady when there are few events. All windows
-    run on the grid of types and hours, not on events.
+    The forecast is a type's mean volume, times a factor for the hour of the day, times one for workday or weekend.
+    In these means, an hour weighs half as much as one that is `half_life` younger. The types share their factors,
+    which keeps them steady when there are few events. All windows run on the grid of types and hours, not on events.
     """
-    clock, is_past = utc_wall_clock(F.col("event_hour")), F.col("event_hour") < start
-    grid = hourly_counts(events, start - learn_from, start + horizon).select(
+    past, once = checkpoint(_counted(events.where(F.col("occurred_at") < start))), events.sparkSession.range(1)
+    hour = F.col("event_hour")
+    days = past.select(cut_to(hour, DAY).alias("day")).distinct()
+    zeros = _zeros(days, F.col("day"), timedelta(days=1)).union(_zeros(once, F.lit(start), horizon))
+    grid = _added_up(past.union(zeros)).select(
         "event_type",
         "event_hour",
-        F.hour(clock).alias("time_of_day"),
-        (F.weekday(clock) >= 5).alias("is_weekend"),
-        F.when(is_past, F.col("event_count")).alias("volume"),
+        F.hour(utc_wall_clock(hour)).alias("time_of_day"),
+        (F.weekday(utc_wall_clock(hour)) >= 5).alias("is_weekend"),
+        F.when(hour < start, F.col("event_count")).alias("volume"),
+        F.pow(0.5, (start.timestamp() - F.unix_seconds(hour)) / half_life.total_seconds()).alias("weight"),
     )
-    usual = F.median("volume").over(Window.partitionBy("event_type", "time_of_day"))
+    on_full_days = F.when(F.col("fullness") == 1, F.col("volume"))
+    usual = F.median(on_full_days).over(Window.partitionBy("event_type", "time_of_day"))
 
     def mean(column: str, *of: str) -> Column:
-        return F.avg(column).over(Window.partitionBy(*of))
+        weight, group = F.when(F.col(column).isNotNull(), F.col("weight")), Window.partitionBy(*of)
+        return F.try_divide(F.sum(weight * F.col(column)).over(group), F.sum(weight).over(group))
 
     def factor(season: str) -> Column:
         return F.coalesce(F.try_divide(mean("volume", season), mean("level", "event_hour")), F.lit(1.0))
 
+    fullness = F.try_divide("day_volume", _SPARSE_DAY_SHARE * mean("day_volume", "event_type"))
     return (
         grid.coalesce(1)
-        .withColumn("volume", F.when(is_past, F.least("volume", _BURST_FACTOR * (usual + 1))))
-        .withColumn("level", mean("volume", "event_type"))
+        .withColumn("day_volume", F.sum("volume").over(Window.partitionBy(cut_to(hour, DAY))))
+        .withColumn("fullness", F.least(fullness, F.lit(1)))
+        .withColumn("weight", F.col("weight") * F.col("fullness"))
+        .withColumn("volume", F.when(hour < start, F.least("volume", _BURST_FACTOR * (usual + 1))))
+        .withColumn("level", F.zeroifnull(mean("volume", "event_type")))
         .withColumn("predicted_count", F.round(F.col("level") * factor("time_of_day") * factor("is_weekend"), 6))
-        .where(~is_past)
+        .where((hour >= start) & (hour < start + horizon))
         .select("event_type", "event_hour", "predicted_count")
     )

@@ -1,8 +1,7 @@
 """Group vectors into cells of similar direction with k-means.
 
-The start is learned from a bounded sample that is chosen by hash, so the cells are the same however the
-data is partitioned or ordered. Passes over all vectors then refine it; each pass sends one sum per cell
-out of each task.
+The cells start at vectors that are picked by hash, so they are the same however the data is partitioned or ordered.
+Every pass then covers all vectors, and sends one sum per cell out of each task.
 """
 
 from collections.abc import Iterator
@@ -15,9 +14,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators.vectors import to_lists, to_matrix, unit_rows
 
-SAMPLE_PER_CELL = 48
-_SAMPLE_PASSES = 10
-_ROWS_PER_PRODUCT = 2_000
+# A matrix product of vectors and anchors has at most about this many numbers.
+_PRODUCT_SIZE = 2**22
 
 
 @dataclass(frozen=True)
@@ -34,9 +32,12 @@ def remoteness(directions: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return (anchors**2).sum(axis=1) - 2 * directions @ anchors.T
 
 
+def in_blocks(directions: np.ndarray, anchors: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(directions, len(directions) * len(anchors) // _PRODUCT_SIZE + 1)
+
+
 def _assign(directions: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    blocks = np.array_split(directions, len(directions) // _ROWS_PER_PRODUCT + 1)
-    return np.concatenate([remoteness(block, anchors).argmin(axis=1) for block in blocks])
+    return np.concatenate([remoteness(block, anchors).argmin(axis=1) for block in in_blocks(directions, anchors)])
 
 
 def _sums(directions: np.ndarray, cell: np.ndarray, cells: int) -> np.ndarray:
@@ -48,38 +49,20 @@ def _means(sums: np.ndarray, sizes: np.ndarray, anchors: np.ndarray) -> np.ndarr
     return np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], anchors)
 
 
-def hashed_sample(rows: DataFrame, key: str, size: int, total: int, salt: str) -> DataFrame:
-    """About `size` of `total` rows, and never more; always the same ones."""
-    draw = F.xxhash64(key, F.lit(salt))
-    likely = draw / 2.0**64 + 0.5 <= 1.5 * size / max(total, 1)
-    return rows.where(likely).orderBy(draw).limit(size)
-
-
-def _starting_anchors(vectors: DataFrame, key: str, cells: int, dimensions: int, total: int) -> np.ndarray:
-    def draw(rows: DataFrame, by: str, row_count: int) -> np.ndarray:
-        sample = hashed_sample(rows, by, SAMPLE_PER_CELL * cells, row_count, "start").select("embedding").toArrow()
-        return np.unique(unit_rows(to_matrix(sample["embedding"], dimensions)), axis=0)
-
-    sample = draw(vectors, key, total)
-    if len(sample) < cells:
-        # Copies of a few vectors crowd out the rest.
-        distinct = vectors.select("embedding").distinct()
-        sample = draw(distinct, "embedding", distinct.count())
-    if len(sample) <= cells:
-        return sample
-
-    # k-means++: each further anchor is drawn with a chance that grows with its distance from the others.
-    random, chosen = np.random.default_rng(0), []
-    gaps = np.full(len(sample), 4.0)
-    for _ in range(cells):
-        chosen.append(random.choice(len(sample), p=gaps / gaps.sum()))
-        gaps = np.minimum(gaps, np.maximum(2 - 2 * sample @ sample[chosen[-1]], 1e-30))
-        gaps[chosen[-1]] = 0
-    anchors = sample[chosen]
-    for _ in range(_SAMPLE_PASSES):
-        cell = _assign(sample, anchors)
-        anchors = _means(_sums(sample, cell, cells), np.bincount(cell, minlength=cells), anchors)
-    return anchors
+def hashed_sample(rows: DataFrame, key: str, size: int, salt: str) -> DataFrame:
+    """At most `size` rows, and always the same ones."""
+    return rows.orderBy(F.xxhash64(key, F.lit(salt))).limit(size)
+
+
+def _starting_anchors(vectors: DataFrame, key: str, cells: int, dimensions: int) -> np.ndarray:
+    def pick(rows: DataFrame, by: str) -> np.ndarray:
+        picked = hashed_sample(rows, by, 2 * cells, "start").select("embedding").toArrow()
+        directions = unit_rows(to_matrix(picked["embedding"], dimensions))
+        return directions[np.sort(np.unique(directions, axis=0, return_index=True)[1])[:cells]]
+
+    anchors = pick(vectors, key)
+    # Copies of a few vectors may have crowded out the rest.
+    return anchors if len(anchors) == cells else pick(vectors.select("embedding").distinct(), "embedding")
 
 
 def _pass_over(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None) -> tuple[Cells, float]:
@@ -107,24 +90,20 @@ def _pass_over(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | No
     return Cells(anchors, _means(totals[:, :dimensions], sizes, anchors), sizes), totals[:, -1].sum()
 
 
-def learn_cells(
-    vectors: DataFrame, key: str, cells: int, dimensions: int, total: int, unsettled_share: float | None = None
-) -> Cells:
-    """Learn up to `cells` cells from the `total` rows of `vectors`, whose `embedding` must have a direction.
+def learn_cells(vectors: DataFrame, key: str, cells: int, dimensions: int, unsettled_share: float) -> Cells:
+    """Learn up to `cells` cells from `vectors`, whose `embedding` must have a direction.
 
-    With `unsettled_share`, refine until no more than that share of the vectors is nearer to another cell's
-    centre than to its own.
+    They are refined until at most `unsettled_share` of the vectors is nearer to another cell's centre than to its own.
     """
-    anchors = _starting_anchors(vectors, key, cells, dimensions, total)
+    anchors = _starting_anchors(vectors, key, cells, dimensions)
     if not len(anchors):
         return Cells(anchors, anchors, np.zeros(0, dtype=np.int64))
     learned, _ = _pass_over(vectors, anchors, None)
-    while unsettled_share is not None:
+    while True:
         refined, unsettled = _pass_over(vectors, learned.centres, learned.anchors)
-        if unsettled <= unsettled_share * total:
-            break
+        if unsettled <= unsettled_share * learned.sizes.sum():
+            return learned
         learned = refined
-    return learned
 
 
 def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
