@@ -1,20 +1,26 @@
 """Have a language model answer questions from retrieved context and, where it asks for them, live rows."""
 
-from collections.abc import Callable, Iterator
+import json
+import re
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.assistant.ask import plan_requests
+from millrace.assistant.ask import logged_replies, plan_requests
 from millrace.assistant.guard import QueryGuard
 from millrace.assistant.replay import run_statements
-from millrace.context.retrieval import INDEX_DIMENSIONS
+from millrace.context.embedding import Embedder
+from millrace.context.retrieval import INDEX_DIMENSIONS, valid_questions
+from millrace.operators.keyed import lookup_join
 from millrace.session import parallelism
+from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import checkpoint
 
-# A longer result is reported as an error, since an answer from part of it could be wrong.
-MAX_PROMPT_ROWS = 1_000
+# A longer result goes to the model in parts of this many rows, each with the answer so far.
+ROWS_PER_PROMPT = 1_000
 
 PLANNING_PROMPT = """Answer the question about our data platform from the sources below and nothing else.
 Reply with one JSON object: {"answer": <text>, "sql": <text or null>}.
@@ -26,35 +32,67 @@ analytics or marts database that the sources mention.
 QUESTION: %s"""
 
 ANSWERING_PROMPT = """Answer the question in plain words. Use only figures that appear in the rows.
-
+%s
 QUESTION: %s
 QUERY: %s
 ROWS: [%s]"""
 
+CONTINUATION = """The rows below continue a longer result. Revise your answer so that it covers them too.
+
+ANSWER FROM THE FIRST %d ROWS: %s"""
+
 # Turns a prompt into a reply.
 ChatModel = Callable[[str], str]
 
 
-def _with_reply(rows: DataFrame, prompt: Column, load_model: Callable[[], ChatModel]) -> DataFrame:
-    """Add `model_reply`, or `model_error` if the model raised, for each row whose prompt is not null."""
+def load_quoting_model() -> ChatModel:
+    """A model for use offline. It plans nothing, and answers by saying how many rows it saw and quoting the first."""
+
+    def reply(prompt: str) -> str:
+        if not prompt.startswith(ANSWERING_PROMPT.partition("\n")[0]):
+            return "{}"
+        rows = json.loads(prompt.rpartition("\nROWS: ")[2])
+        if so_far := re.search(r"^ANSWER FROM THE FIRST (\d+) ROWS: .*?, beginning with (.*)", prompt, re.MULTILINE):
+            return f"The query returned {int(so_far[1]) + len(rows)} rows, beginning with {so_far[2]}"
+        return f"The query returned {len(rows)} rows, beginning with {json.dumps(rows[:1])}"
+
+    return reply
+
+
+def _plan(model: ChatModel, context: str, question: str) -> str:
+    return model(PLANNING_PROMPT % (context, question))
+
+
+def _answer(model: ChatModel, question: str, safe_sql: str, sql_rows: Sequence[str]) -> str:
+    answer = None
+    for number, part in enumerate(list(batched(sql_rows, ROWS_PER_PROMPT)) or [()]):
+        so_far = CONTINUATION % (number * ROWS_PER_PROMPT, answer) if number else ""
+        answer = model(ANSWERING_PROMPT % (so_far, question, safe_sql, ",".join(part)))
+    return answer
+
+
+def _with_reply(
+    rows: DataFrame, converse: Callable[..., str], inputs: Column, load_model: Callable[[], ChatModel]
+) -> DataFrame:
+    """Add `model_reply`, or `model_error` if the model raised, for each row whose struct of `inputs` is not null."""
 
     @F.arrow_udf("model_reply string, model_error string")
     def chat(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model()
 
-        def reply_to(text: str | None) -> dict[str, str]:
+        def reply_to(given: dict | None) -> dict[str, str]:
             try:
-                return {} if text is None else {"model_reply": model(text)}
+                return {} if given is None else {"model_reply": converse(model, **given)}
             except Exception as error:
                 return {"model_error": repr(error)}
 
         reply = pa.struct({"model_reply": pa.string(), "model_error": pa.string()})
-        for prompts in batches:
-            yield pa.array([reply_to(text) for text in prompts.to_pylist()], reply)
+        for batch in batches:
+            yield pa.array([reply_to(given.as_py()) for given in batch], reply)
 
-    spread = rows.repartition(parallelism(rows.sparkSession), "question_id")
     # Replies are costly and may vary, so they are kept: a lost executor must not ask again.
-    return checkpoint(spread.withColumn("_reply", chat(prompt)).select(*rows.columns, "_reply.*"))
+    spread = rows.repartition(parallelism(rows.sparkSession))
+    return checkpoint(spread.withColumn("_reply", chat(inputs)).select(*rows.columns, "_reply.*"))
 
 
 def answer_questions(
@@ -63,41 +101,62 @@ def answer_questions(
     load_model: Callable[[], ChatModel],
     guard: QueryGuard,
     dimensions: int = INDEX_DIMENSIONS,
+    requests: DataFrame | None = None,
+    tie_break: Sequence[str] = ("chunk_id",),
 ) -> DataFrame:
-    """One row per question: its `route`, its `answer` or `error`, the query behind it, and its sources.
+    """One row per embedded question: its `route`, its `answer` or `error`, and the evidence.
+
+    That is the `safe_sql` with all its `sql_rows` or its `sql_error`, and each source's path, kind and distance.
+    `load_model` runs once per task, on the executor. The model first plans. If the plan has a query that the guard
+    lets through, the model is asked again, with the rows.
 
-    `load_model` runs once per task, on the executor. The model first plans. If the plan has a query that
-    the guard lets through, the model is asked again, with the rows.
+    With `requests`, there is one row for each of them instead. If they have a `model_reply`, that is their plan.
     """
 
     def plan(rows: DataFrame) -> DataFrame:
-        prompt = F.when(F.col("question").isNotNull(), F.format_string(PLANNING_PROMPT, "context", "question"))
-        return _with_reply(rows, prompt, load_model)
-
-    plans = plan_requests(questions.select("question_id"), questions, index, plan, dimensions)
-    rows = run_statements(plans.where(F.col("route") == "sql").select("question_id", "safe_sql"), guard)
-    listed = F.collect_list(F.when(F.col("row_no") <= MAX_PROMPT_ROWS, F.struct("row_no", "row_json")))
-    results = rows.groupBy("question_id").agg(
-        F.count("row_no").alias("row_count"),
-        F.array_join(F.sort_array(listed)["row_json"], ",").alias("rows"),
-        F.max("error").alias("query_error"),
+        inputs = F.when(F.col("question").isNotNull(), F.struct("context", "question"))
+        return _with_reply(rows, _plan, inputs, load_model)
+
+    requests = questions.select("question_id") if requests is None else requests
+    own_columns, replies = requests.drop("model_reply").columns, plan
+    if "model_reply" in requests.columns:
+        requests, replies = requests.withColumn("model_error", F.lit(None).cast("string")), logged_replies
+    plans = checkpoint(plan_requests(requests, questions, index, replies, dimensions, tie_break).drop("context"))
+
+    listed = F.collect_list(F.when(F.col("row_no").isNotNull(), F.struct("row_no", "row_json")))
+    results = (
+        run_statements(plans.select("safe_sql").dropna().distinct(), guard)
+        .groupBy("safe_sql")
+        .agg(F.sort_array(listed)["row_json"].alias("sql_rows"), F.max("error").alias("sql_error"))
+        .withColumn("sql_rows", F.when(F.col("sql_error").isNull(), F.col("sql_rows")))
     )
-    error = F.coalesce(
-        "model_error",
-        F.when(F.col("route") == "error", "the model's plan is not a JSON object"),
-        "reason",
-        "query_error",
-        F.when(F.col("row_count") > MAX_PROMPT_ROWS, "the result has too many rows to answer from"),
-    )
-    checked = plans.join(results, "question_id", "left").withColumn("error", error)
-    has_rows = (F.col("route") == "sql") & F.col("error").isNull()
-    prompt = F.when(has_rows, F.format_string(ANSWERING_PROMPT, "question", "safe_sql", "rows"))
-    return _with_reply(checked.drop("context", "model_reply", "model_error"), prompt, load_model).select(
-        "question_id",
+    garbled = F.when(F.col("route") == "error", "the model's plan is not a JSON object")
+    checked = lookup_join(plans, results, "safe_sql").withColumn("error", F.coalesce("model_error", garbled, "reason"))
+    inputs = F.when(F.col("sql_rows").isNotNull(), F.struct("question", "safe_sql", "sql_rows"))
+    return _with_reply(checked.drop("model_reply", "model_error"), _answer, inputs, load_model).select(
+        *own_columns,
         "route",
         F.coalesce("model_reply", "answer").alias("answer"),
-        F.coalesce("error", "model_error").alias("error"),
+        F.coalesce("error", "sql_error", "model_error").alias("error"),
         "safe_sql",
-        "row_count",
+        "sql_rows",
+        F.array_size("sql_rows").cast("bigint").alias("row_count"),
+        "sql_error",
         "source_paths",
+        "source_kinds",
+        "source_distances",
     )
+
+
+def answer_texts(
+    questions: DataFrame,
+    index: KeyedTable,
+    embed: Embedder,
+    dimensions: int,
+    load_model: Callable[[], ChatModel],
+    guard: QueryGuard,
+    requests: DataFrame | None = None,
+) -> DataFrame:
+    """`answer_questions` for (`question_id`, `question`, `max_sources`). `embed` must be what built the index."""
+    embedded = embed(valid_questions(questions).select("question_id", "question", "max_sources"), "question")
+    return answer_questions(embedded, index.read(), load_model, guard, dimensions, requests, ["path", "chunk_index"])

@@ -1,6 +1,6 @@
 """Serve questions in bulk: find their context, get the model's plan, and decide what to do with it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,7 @@ def plan_requests(
     index: DataFrame,
     replies: ReplySource = logged_replies,
     dimensions: int = INDEX_DIMENSIONS,
+    tie_break: Sequence[str] = ("chunk_id",),
 ) -> DataFrame:
     """Give each request its question, its sources and the route of the model's reply. Nothing is run.
 
@@ -65,7 +66,7 @@ def plan_requests(
     route 'invalid_question' and holds up no other.
     """
     asked = questions.join(requests.select("question_id").distinct(), "question_id", "left_semi")
-    with_context = lookup_join(requests, assemble_context(asked, index, dimensions), "question_id")
+    with_context = lookup_join(requests, assemble_context(asked, index, dimensions, tie_break), "question_id")
     valid = F.col("question").isNotNull()
     outcome = {name: F.when(valid, F.col(name)) for name in ("answer", "safe_sql", "reason")}
     route = F.when(valid, F.col("route")).otherwise("invalid_question")

@@ -4,7 +4,6 @@ This guards against mistakes and against what a language model may write. People
 data need access control on the storage as well.
 """
 
-import re
 import threading
 import uuid
 from collections.abc import Iterator
@@ -22,8 +21,8 @@ from millrace.storage.warehouse import MissingTableError
 READABLE_DATABASES = ("analytics", "marts")
 TIME_LIMIT_SECONDS = 15.0
 
-# Functions that call into the JVM, and the clause that could spell their names at run time.
-_HOST_CODE = re.compile(r"\b(?:reflect|try_reflect|java_method|identifier)\W*\(", re.IGNORECASE)
+# The functions that call into the JVM. A guarded session does not have them, however a statement spells their names.
+_HOST_FUNCTIONS = ("reflect", "try_reflect", "java_method")
 
 # The sources of rows in a query plan that read no stored data. `range` is not among those allowed, because
 # its tasks keep running after their job has been cancelled.
@@ -49,19 +48,47 @@ def first_line(error: Exception) -> str:
     return str(error).strip().partition("\n")[0]
 
 
-class QueryGuard:
-    """A session of its own that sees the caller's tables, but not their temporary views or functions."""
+class GuardedSession:
+    """A session that sees the caller's tables as they are when it first reads them, but no temporary views."""
 
-    def __init__(self, spark: SparkSession, time_limit: float = TIME_LIMIT_SECONDS):
-        if not spark.catalog.databaseExists(READABLE_DATABASES[0]):
-            raise MissingTableError("there are no serving tables to query yet")
-        self.spark, self.time_limit = spark, time_limit
+    def __init__(self, spark: SparkSession):
         self._reader = spark.newSession()
         self._reader.conf.set("spark.sql.runSQLOnFiles", "false")
         self._reader.conf.set("spark.sql.variable.substitute", "false")
         self._reader.conf.set("spark.sql.session.timeZone", "UTC")
         self._reader.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
         self._reader.catalog.setCurrentDatabase(READABLE_DATABASES[0])
+        self._state = self._reader._jsparkSession.sessionState()
+        for name in _HOST_FUNCTIONS:
+            self._state.functionRegistry().dropFunction(self._state.sqlParser().parseFunctionIdentifier(name))
+
+    def prepare(self, safe_sql: str) -> DataFrame:
+        """Plan a screened statement without running it; refuse it unless it only reads the allowed tables."""
+        try:
+            # `sql` would carry out a command at once, so first make sure that the text is a query.
+            self._state.sqlParser().parseQuery(safe_sql)
+            query = self._reader.sql(safe_sql)
+        except ParseException as error:
+            raise RefusedQueryError("not_a_query", first_line(error)) from None
+        except AnalysisException as error:
+            missing_function = (error.getMessageParameters() or {}).get("routineName", "").rpartition(".")[2]
+            if missing_function.strip("`").lower() in _HOST_FUNCTIONS:
+                raise RefusedQueryError("host_code") from None
+            raise RefusedQueryError("unresolved", first_line(error)) from None
+        _check_sources(query._jdf.queryExecution().analyzed())
+        return query
+
+
+class QueryGuard:
+    """Runs statements with a time limit, each on the tables as they are then."""
+
+    def __init__(self, spark: SparkSession, time_limit: float = TIME_LIMIT_SECONDS):
+        self.spark, self.time_limit = spark, time_limit
+
+    def connect(self) -> GuardedSession:
+        if not self.spark.catalog.databaseExists(READABLE_DATABASES[0]):
+            raise MissingTableError("there are no serving tables to query yet")
+        return GuardedSession(self.spark)
 
     def run(self, statement: str) -> QueryResult:
         """Screen a statement and run it. The rows are kept in scratch space, so any number of them fits."""
@@ -69,7 +96,7 @@ class QueryGuard:
         verdict = screen(submitted, "text").first()
         if verdict["reason"]:
             raise RefusedQueryError(verdict["reason"])
-        query = self.prepare(verdict["safe_sql"])
+        query = self.connect().prepare(verdict["safe_sql"])
         # A result may repeat a column name, which a file cannot.
         numbered = query.toDF(*(f"column_{n}" for n in range(len(query.columns))))
         folder = str(scratch_folder(self.spark, "query") / "rows")
@@ -78,21 +105,6 @@ class QueryGuard:
         rows = self.spark.read.schema(numbered.schema).parquet(folder)
         return QueryResult(verdict["safe_sql"], rows.toDF(*query.columns), rows.count())
 
-    def prepare(self, safe_sql: str) -> DataFrame:
-        """Plan a screened statement without running it; refuse it unless it only reads the allowed tables."""
-        if _HOST_CODE.search(safe_sql):
-            raise RefusedQueryError("host_code")
-        try:
-            # `sql` would carry out a command at once, so first make sure that the text is a query.
-            self._reader._jsparkSession.sessionState().sqlParser().parseQuery(safe_sql)
-            query = self._reader.sql(safe_sql)
-        except ParseException as error:
-            raise RefusedQueryError("not_a_query", first_line(error)) from None
-        except AnalysisException as error:
-            raise RefusedQueryError("unresolved", first_line(error)) from None
-        _check_sources(query._jdf.queryExecution().analyzed())
-        return query
-
     @contextmanager
     def timed(self) -> Iterator[None]:
         """Cancel the Spark jobs that this thread runs in the block once the time is up; raise TimeoutError."""

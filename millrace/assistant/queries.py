@@ -2,15 +2,19 @@
 
 import logging
 import re
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import tables
-from millrace.assistant import ask, policy, replay
+from millrace.assistant import answers, ask, policy, replay
 from millrace.assistant.guard import QueryGuard
+from millrace.context.embedding import WORD_DIMENSIONS, word_embedder
 from millrace.events.serving import apply_events
 from millrace.plans.hourly_build import RELATIONS, build_models
+from millrace.plans.index_refresh import refresh_index
 from millrace.plans.queries import load_serving_tables
 from millrace.sources.datasets import dataset_path, read_dataset
 from millrace.storage.paths import SharedPath
@@ -64,6 +68,18 @@ def ask_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("request_id", "route", "answer", "safe_sql", "source_paths")
 
 
+def ask_with_evidence(
+    spark: SparkSession, data_dir: str, load_model: Callable[[], answers.ChatModel] = answers.load_quoting_model
+) -> DataFrame:
+    """Every logged question, searched by its text and answered by its logged plan, with its SQL rows and sources."""
+    index, read = tables.context_index(Warehouse.scratch(spark)), partial(read_dataset, spark, data_dir)
+    embed, guard = word_embedder(read("word_vectors")), guard_over_all_tables(spark, data_dir)
+    refresh_index(read("workspace_files"), embed, index)
+    requests = _requests(spark, data_dir, "ask").select("request_id", "question_id", "model_reply")
+    answered = answers.answer_texts(read("questions"), index, embed, WORD_DIMENSIONS, load_model, guard, requests)
+    return answered.drop("question_id", "error")
+
+
 def guarded_query_run(spark: SparkSession, data_dir: str, statement: str = BUSIEST_KEYS) -> DataFrame:
     """The rows of an ad-hoc statement, run through the read-only guard."""
     named = set(re.findall(r"\w+", statement.lower())) & set(RELATIONS)

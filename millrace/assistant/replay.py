@@ -1,92 +1,105 @@
 """Run a table of screened statements through the guard.
 
-Spark plans a statement in the application, not in a task, so each distinct piece of work is a job of its
-own; the texts are fetched a page at a time and run several at once. A log has far fewer pieces of work
-than statements: those that differ only in their row limit run once, and key lookups that differ only in
-the key are all answered by one join.
+Spark plans a statement in the application, not in a task, so the distinct texts are fetched a page at a time. Each is
+planned as it is written, a few share a job, and executors write every result. The one exception is the lookup of
+plain columns by an integer: all that differ only in that integer are answered by one join.
 """
 
-import itertools
+import re
 import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched, chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from millrace.assistant.guard import QueryGuard, RefusedQueryError, first_line
-from millrace.operators.keyed import top_per_key
+from millrace.assistant.guard import GuardedSession, QueryGuard, RefusedQueryError, first_line
+from millrace.operators.keyed import lookup_join, top_per_key
 from millrace.session import local_rows, side_by_side
 from millrace.storage.paths import SharedPath
 from millrace.storage.scratch import checkpoint, scratch_folder
 
 JOBS_PER_PAGE = 256
+STATEMENTS_PER_JOB = 16
 
-# A result of up to this many rows is fetched and written with its page; a longer one is written by its job.
-FETCHED_ROWS = 1_000
-
-_OUTCOME = "statement_id string, row_no bigint, row_json string, error string"
+_OUTCOME = "statement_id string, place bigint, row_json string, error string"
 _ROW_JSON = "to_json({}, map('ignoreNullFields', 'false')) AS row_json"
-_FINAL_LIMIT = r"(?is)\A(.*\s)limit\s+(\d{1,9})\z"
-_KEY_LOOKUP = r"(?i)\Aselect\s+(\*|\w+(?:\s*,\s*\w+)*+)\s+from\s+([\w.]+)\s+where\s+(\w+)\s*=\s*(\d{1,18})\s+\z"
+_NAME = r"[a-z_]\w*"
+_KEY_LOOKUP = (
+    rf"(?i)\A(select\s+(\*|{_NAME}(?:\s*,\s*{_NAME})*+)\s+from\s+([\w.]+)\s+where\s+({_NAME})\s*=\s*)"
+    r"(\d{1,18})(\s+limit\s+(\d{1,9}))(?![\s\S])"
+)
+_FAILURES = (RefusedQueryError, TimeoutError, PySparkException, Py4JJavaError)
 
 
 @dataclass(frozen=True)
 class _Runner:
     guard: QueryGuard
-    planned: DataFrame
+    session: GuardedSession
+    statements: DataFrame
     folder: SharedPath
 
-    def run(self, job: Row) -> list[tuple]:
-        """Do one piece of work. Returns the outcome rows that it has not written itself."""
+    def look_up(self, lookup: Row) -> list[tuple]:
+        """Answer all statements of one `form`. Returns the form if that worked; otherwise each must run by itself."""
+        _, columns, table, key, _, _, limit = re.match(_KEY_LOOKUP, lookup["form"]).groups()
+        try:
+            source = self.session.prepare(f"SELECT * FROM {table}")
+        except _FAILURES:
+            return []
+        plain = set(re.findall(r"\w+", f"{columns} {key}".lower())) <= {name.lower() for name in source.columns}
+        if not plain or not isinstance(source.select(key).schema[0].dataType, IntegralType):
+            return []
+        wanted = self.statements.where(F.col("form") == lookup["form"]).select("statement_id", "key")
+        found = source.selectExpr(f"{key} AS key", f"struct({columns}) AS found").join(wanted, "key")
+        rendered = found.selectExpr("statement_id", _ROW_JSON.format("found"))
+        numbered = top_per_key(rendered, ["statement_id"], ["row_json"], int(limit), "place")
+        return [] if self._error_of(numbered.withColumn("place", F.col("place").cast("bigint") - 1)) else [lookup]
+
+    def run(self, *statements: Row) -> list[tuple]:
+        """Run statements in one job, or each in its own should that fail. Returns the outcome rows of the errors."""
+        rendering, planned, errors = ["monotonically_increasing_id() AS place", _ROW_JSON.format("struct(*)")], {}, {}
+        for name, safe_sql in statements:
+            try:
+                planned[name] = self.session.prepare(safe_sql).selectExpr(f"'{name}' AS statement_id", *rendering)
+            except _FAILURES as error:
+                errors[name] = first_line(error)
+        if planned and self._error_of(reduce(DataFrame.union, planned.values()).hint("rebalance")):
+            errors |= {name: self._error_of(outcomes) for name, outcomes in planned.items()}
+        return [(name, None, None, error) for name, error in errors.items() if error]
+
+    def _error_of(self, outcomes: DataFrame) -> str | None:
         try:
             with self.guard.timed():
-                if job["limit"] and not job["is_lookup"]:
-                    found = self._rendered(f"{job['sql']}LIMIT {job['limit']}").take(job["limit"])
-                    return [(job["job_id"], number, row[0], None) for number, row in enumerate(found, start=1)]
-                self.write(self._look_up(job) if job["is_lookup"] else self._all_rows(job))
-        except (RefusedQueryError, TimeoutError, PySparkException, Py4JJavaError) as error:
-            if not job["is_lookup"]:
-                return [(job["job_id"], None, None, first_line(error))]
-            self.write(self._keys(job).select("statement_id", F.lit(first_line(error)).alias("error")))
-        return []
-
-    def _rendered(self, sql: str) -> DataFrame:
-        return self.guard.prepare(sql).selectExpr(_ROW_JSON.format("struct(*)"))
-
-    def _all_rows(self, job: Row) -> DataFrame:
-        # A final limit gathers the rows in one partition anyway, and there these ids are the row numbers.
-        numbered = {"statement_id": F.lit(job["job_id"]), "row_no": F.monotonically_increasing_id() + 1}
-        return self._rendered(job["sql"]).coalesce(1).withColumns(numbered)
-
-    def _keys(self, job: Row) -> DataFrame:
-        return self.planned.where(F.col("job_id") == job["job_id"]).select("statement_id", "wanted_key").distinct()
-
-    def _look_up(self, job: Row) -> DataFrame:
-        found = self.guard.prepare(job["sql"]).join(self._keys(job), F.col("row_key") == F.col("wanted_key"))
-        rendered = found.selectExpr("statement_id", _ROW_JSON.format("row_values"))
-        numbered = top_per_key(rendered, ["statement_id"], ["row_json"], job["limit"], "row_no")
-        return numbered.withColumn("row_no", F.col("row_no").cast("bigint"))
+                self.write(outcomes)
+        except _FAILURES as error:
+            return first_line(error)
+        return None
 
     def write(self, outcomes: DataFrame) -> None:
         outcomes.write.parquet(str(self.folder / uuid.uuid4().hex))
 
 
-def _with_jobs(requests: DataFrame) -> DataFrame:
-    """Add each request's row `limit`, if that is a short one, and the `sql` of the job that answers it."""
-    stated_limit = F.regexp_extract("safe_sql", _FINAL_LIMIT, 2).try_cast("int")
-    unlimited = F.when(F.col("limit").isNotNull(), F.regexp_extract("safe_sql", _FINAL_LIMIT, 1))
-    whole_table = F.regexp_replace("body", _KEY_LOOKUP, "SELECT $3 AS row_key, struct($1) AS row_values FROM $2")
-    return (
-        requests.withColumn("limit", F.when(stated_limit.between(1, FETCHED_ROWS), stated_limit))
-        .withColumn("body", F.coalesce(unlimited, "safe_sql"))
-        .withColumns({"sql": whole_table, "wanted_key": F.regexp_extract("body", _KEY_LOOKUP, 4).try_cast("bigint")})
-        .withColumns({"statement_id": F.sha2("body", 256), "job_id": F.sha2("sql", 256)})
-        .drop("body")
-    )
+def _in_pages(
+    work: DataFrame, rows_per_job: int, run: Callable[..., list[tuple]], ddl: str, at_once: int
+) -> Iterator[DataFrame]:
+    """Call `run` with a few rows at a time, and yield what each page of calls returned."""
+    spark = work.sparkSession
+    for page in batched(batched(work.toLocalIterator(), rows_per_job), JOBS_PER_PAGE):
+        returned = side_by_side(spark, *(partial(run, *rows) for rows in page), at_once=at_once)
+        yield local_rows(spark, list(chain(*returned)), StructType.fromDDL(ddl))
+
+
+def _numbered(outcomes: DataFrame) -> DataFrame:
+    """Turn each `place`, a partition in the upper bits and a row within it, into a `row_no`."""
+    outcomes = outcomes.withColumn("slice", F.struct("statement_id", F.shiftright("place", 33).alias("partition")))
+    earlier = Window.partitionBy("slice.statement_id").orderBy("slice.partition")
+    starts = outcomes.groupBy("slice").count().withColumn("start", F.sum("count").over(earlier) - F.col("count") + 1)
+    return lookup_join(outcomes, starts, "slice").withColumn("row_no", F.col("start") + F.col("place") % 2**33)
 
 
 def run_statements(requests: DataFrame, guard: QueryGuard, at_once: int = 8) -> DataFrame:
@@ -94,15 +107,25 @@ def run_statements(requests: DataFrame, guard: QueryGuard, at_once: int = 8) ->
 
     A statement without rows keeps one row of nulls. One that fails has its `error` and stops no other.
     """
-    spark, schema = guard.spark, StructType.fromDDL(_OUTCOME)
-    planned = checkpoint(_with_jobs(requests))
-    jobs = planned.groupBy("job_id", "sql", F.col("wanted_key").isNotNull().alias("is_lookup"))
-    runner = _Runner(guard, planned, scratch_folder(spark, "replay"))
-    for page in itertools.batched(jobs.agg(F.max("limit").alias("limit")).toLocalIterator(), JOBS_PER_PAGE):
-        fetched = side_by_side(spark, *(partial(runner.run, job) for job in page), at_once=at_once)
-        runner.write(local_rows(spark, list(itertools.chain(*fetched)), schema))
-
-    outcomes = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(str(runner.folder))
-    within_limit = F.coalesce(F.col("row_no") <= F.col("limit"), F.lit(True))
-    answered = planned.join(outcomes, (planned["statement_id"] == outcomes["statement_id"]) & within_limit, "left")
-    return answered.select(*requests.columns, "row_no", "row_json", "error")
+    spark, key = guard.spark, F.regexp_extract("safe_sql", _KEY_LOOKUP, 5).try_cast("bigint")
+    identified = checkpoint(requests.withColumn("statement_id", F.sha2("safe_sql", 256)))
+    statements = checkpoint(
+        identified.select("statement_id", "safe_sql")
+        .dropna()
+        .distinct()
+        .withColumns({"key": key, "form": F.when(key.isNotNull(), F.regexp_replace("safe_sql", _KEY_LOOKUP, "$1 0$6"))})
+    )
+    runner = _Runner(guard, guard.connect(), statements, scratch_folder(spark, "replay"))
+
+    answered_forms = scratch_folder(spark, "forms")
+    for page in _in_pages(statements.select("form").dropna().distinct(), 1, runner.look_up, "form string", at_once):
+        page.write.parquet(str(answered_forms), mode="append")
+    others = statements.join(spark.read.schema("form string").parquet(str(answered_forms)), "form", "left_anti")
+    # Within a job, Spark computes equal parts of plans once, so texts that begin alike go together.
+    others = others.select("statement_id", "safe_sql").orderBy("safe_sql")
+    for errors in _in_pages(others, STATEMENTS_PER_JOB, runner.run, _OUTCOME, at_once):
+        runner.write(errors)
+
+    outcomes = spark.read.schema(_OUTCOME).option("recursiveFileLookup", "true").parquet(str(runner.folder))
+    answered = identified.join(_numbered(outcomes), "statement_id", "left")
+    return answered.select(*(identified[name] for name in requests.columns), "row_no", "row_json", "error")

@@ -14,6 +14,9 @@ from millrace.functions.json import BIGINT, EPOCH_MILLIS, MONEY, TEXT, Field, ob
 from millrace.operators.parse import with_json_fields
 from millrace.schemas import CHANGE_POSITION
 
+# The rows of a snapshot rank as if they had this partition, which puts them below every change in the log.
+SNAPSHOT_PARTITION = -1
+
 
 @dataclass(frozen=True)
 class ChangeLog:
@@ -106,7 +109,9 @@ def effects(changes: DataFrame, log: ChangeLog, keep: Sequence[str] = ()) -> Dat
     moved = (F.col("op") == "u") & (F.col("before.id") != F.col("after.id"))
     ids = F.when(moved, F.array("before.id", "after.id")).otherwise(F.array(image()["id"]))
     deleted = (F.col("op") == "d") | (F.col("id") != F.col("after.id"))
-    return changes.withColumn("id", F.explode(ids)).select(
+    ahead_of_log = (F.col("op") == "r") & (F.col("kafka_offset") < 0)
+    partition = F.when(ahead_of_log, SNAPSHOT_PARTITION).otherwise(F.col("kafka_partition"))
+    return changes.withColumns({"id": F.explode(ids), "kafka_partition": partition}).select(
         "id",
         *(F.when(~deleted, F.col("after")[name]).alias(name) for name in log.values),
         deleted.alias("deleted"),

@@ -11,6 +11,7 @@ from millrace.functions.json import compact_json
 from millrace.functions.numbers import floor_div
 from millrace.operators.positions import not_yet_stored
 from millrace.schemas import CHANGE_POSITION
+from millrace.storage.lease import sole_writer
 from millrace.storage.scratch import checkpoint
 from millrace.storage.warehouse import Table
 
@@ -78,16 +79,17 @@ def audit_rows(changes: DataFrame, log: ChangeLog) -> DataFrame:
 def append_audit(rows: DataFrame, audit: Table) -> None:
     """Append the `audit_rows` that the table lacks. Written rows are never touched."""
     partition = ["source_table", "kafka_partition"]
-    if audit.exists():
-        audit.append(not_yet_stored(checkpoint(rows), audit.read(), partition))
-    else:
-        audit.append(rows.dropDuplicates(["kafka_offset", *partition]))
+    with sole_writer(audit.folder):
+        if audit.exists():
+            audit.append(not_yet_stored(checkpoint(rows), audit.read(), partition))
+        else:
+            audit.append(rows.dropDuplicates(["kafka_offset", *partition]))
 
 
 def snapshot_records(source: DataFrame, log: ChangeLog, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """Every row of a source table as a snapshot record that the change-log jobs can read.
 
-    A record goes to partition `id mod partitions`, which must be where the log puts that id. Besides
+    A record goes to partition `id mod partitions`; the log may put that id into any other. Besides
     the record's columns, the result has `id`, `op` and the row as `after_json`.
     """
     if partitions < 2:

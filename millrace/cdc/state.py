@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.cdc.decode import ChangeLog, log_effects
+from millrace.cdc.decode import SNAPSHOT_PARTITION, ChangeLog, log_effects
 from millrace.operators.keyed import compare_rows, latest_per_key
 from millrace.schemas import CHANGE_POSITION
 from millrace.storage.keyed import KeyedTable
@@ -32,6 +32,12 @@ def apply_changes(records: DataFrame, log: ChangeLog, table: KeyedTable, run_no:
     table.upsert(log_effects(records, log).withColumn("run_no", F.lit(run_no)))
 
 
+def apply_snapshot(source: DataFrame, table: KeyedTable) -> None:
+    """Merge the rows of a source table into its current-state table. Any change, earlier or later, outranks them."""
+    position = dict(zip(CHANGE_POSITION, (F.lit(SNAPSHOT_PARTITION), F.lit(-1))))
+    table.upsert(source.withColumns(position), unique=True)
+
+
 def merge_changes(records: DataFrame, log: ChangeLog, table: KeyedTable) -> DataFrame:
     """`apply_changes`, and return each id that was or is live with its new values and `merge_action`."""
     saved = table.read()

@@ -2,21 +2,26 @@
 
 import argparse
 import importlib
+import json
 import sys
+import tomllib
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
+from pathlib import Path
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace import schemas, tables
+from millrace.assistant.answers import answer_texts
 from millrace.assistant.guard import TIME_LIMIT_SECONDS, QueryGuard, RefusedQueryError
 from millrace.cdc.decode import CHANGE_LOGS, CUSTOMERS, ORDERS, ChangeLog
 from millrace.cdc.feeds import snapshot_records
 from millrace.context import documents, retrieval
-from millrace.context.embedding import WORD_DIMENSIONS, Embedder, word_embedder
-from millrace.events import history
+from millrace.context.embedding import WORD_DIMENSIONS, Embedder, model_embedder, word_embedder
+from millrace.events import erasure, flow, history
 from millrace.events.codec import EVENT_TOPICS, encode_events
 from millrace.events.serving import rebuild_serving
 from millrace.marts.customers import LiveCustomerOrders
@@ -88,9 +93,10 @@ def _record_stream(spark: SparkSession, args: Arguments, topic_names: Sequence[s
     return topics.stream_record_files(spark, args.records)
 
 
-def _source_table(spark: SparkSession, location: str, log: ChangeLog) -> DataFrame:
+def _source_table(spark: SparkSession, args: Arguments, location: str, log: ChangeLog) -> DataFrame:
     if location.startswith("jdbc:"):
-        return read_source_table(spark, location, log.table, schemas.DATASETS[log.extract])
+        options = tomllib.loads(args.source_options.read_text()).get(log.table, {}) if args.source_options else {}
+        return read_source_table(spark, location, log.table, schemas.DATASETS[log.extract], **options)
     return _parquet(spark, location, log.extract)
 
 
@@ -99,9 +105,16 @@ def _current_table(warehouse: Warehouse, log: ChangeLog) -> KeyedTable:
 
 
 def _embedder(spark: SparkSession, args: Arguments) -> Embedder:
+    if args.embedding_model:
+        return model_embedder(args.embedding_model, args.dimensions)
     return word_embedder(_parquet(spark, args.word_vectors, "word_vectors"), args.dimensions)
 
 
+def _question(spark: SparkSession, args: Arguments) -> DataFrame:
+    schema = StructType.fromDDL("question_id bigint, question string, max_sources int")
+    return local_rows(spark, [(0, args.question, args.max_sources)], schema)
+
+
 def ingest_events(warehouse: Warehouse, args: Arguments) -> None:
     """Stream events into the serving table and the history."""
     records = _record_stream(warehouse.spark, args, EVENT_TOPICS)
@@ -117,10 +130,13 @@ def ingest_strictly(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def ingest_changes(warehouse: Warehouse, args: Arguments) -> None:
-    """Stream a change log into its current-state table."""
+    """Stream a change log into its current-state table, after a snapshot of its source if one is given."""
     log = _LOGS[args.table]
+    start = ingest.start_change_ingest
+    if args.source:
+        start = partial(ingest.start_snapshot_then_log, partial(_source_table, warehouse.spark, args, args.source, log))
     records, table = _record_stream(warehouse.spark, args, [log.topic]), _current_table(warehouse, log)
-    finish(ingest.start_change_ingest(records, log, table, warehouse.progress(log.table), args.every))
+    finish(start(records, log, table, warehouse.progress(log.table), args.every))
 
 
 def follow(warehouse: Warehouse, args: Arguments) -> None:
@@ -147,8 +163,9 @@ def scan(warehouse: Warehouse, args: Arguments) -> bool:
 
 def reconcile(warehouse: Warehouse, args: Arguments) -> bool:
     """Compare the row counts of the source databases with those of the serving tables."""
+    read = partial(_source_table, warehouse.spark, args)
     pairs = {
-        name: (partial(_source_table, warehouse.spark, getattr(args, name), log), _current_table(warehouse, log).read)
+        name: (partial(read, getattr(args, name), log), _current_table(warehouse, log).read)
         for name, log in _LOGS.items()
     }
     return _report(reconciliation.reconcile_counts(pairs, args.max_delta, args.attempts, args.pause))
@@ -157,8 +174,23 @@ def reconcile(warehouse: Warehouse, args: Arguments) -> bool:
 def repair(warehouse: Warehouse, args: Arguments) -> None:
     """Make a current-state table equal to its source."""
     log = _LOGS[args.table]
-    repairs = repair_from_snapshot(_source_table(warehouse.spark, args.source, log), _current_table(warehouse, log))
-    _show(repairs.groupBy("repair").count())
+    source = _source_table(warehouse.spark, args, args.source, log)
+    _show(repair_from_snapshot(source, _current_table(warehouse, log)).groupBy("repair").count())
+
+
+def reconcile_events(warehouse: Warehouse, args: Arguments) -> bool:
+    """Check that every accepted record has reached the history and the serving table."""
+    records = _parquet(warehouse.spark, args.records, _EVENTS)
+    written = tables.events_realtime(warehouse), tables.event_history(warehouse)
+    return _report(flow.account_for_records(records, *written))
+
+
+def erase(warehouse: Warehouse, args: Arguments) -> None:
+    """Remove from the history the events of the customers that a change log deletes."""
+    customers = erasure.deleted_customers(_parquet(warehouse.spark, args.records, CUSTOMERS.records))
+    for day, rows in erasure.erase_customers(tables.event_history(warehouse), customers).items():
+        print(f"Removed {rows} rows from {day}")
+    print("Their old files stay on disk until the folders that `superseded` lists are removed")
 
 
 def rebuild_events(warehouse: Warehouse, _: Arguments) -> None:
@@ -205,13 +237,21 @@ def refresh_index(warehouse: Warehouse, args: Arguments) -> None:
 
 def search(warehouse: Warehouse, args: Arguments) -> None:
     """Show the chunks of the context index that are nearest to a question."""
-    spark, schema = warehouse.spark, StructType.fromDDL("question_id bigint, question string, max_sources int")
-    asked = _embedder(spark, args)(local_rows(spark, [(0, args.question, args.max_sources)], schema), "question")
+    asked = _embedder(warehouse.spark, args)(_question(warehouse.spark, args), "question")
     index = tables.context_index(warehouse).read().select("path", "chunk_index", "kind", "embedding")
     hits = retrieval.retrieve(asked, index, args.dimensions, ["path", "chunk_index"])
     _show(hits.drop("question_id").orderBy("hit_rank"))
 
 
+def ask(warehouse: Warehouse, args: Arguments) -> None:
+    """Have a language model answer a question, and print the answer with its SQL rows and sources as JSON."""
+    spark, index = warehouse.spark, tables.context_index(warehouse)
+    hourly_build.publish_models(warehouse)
+    guard, embed = QueryGuard(spark, args.time_limit), _embedder(spark, args)
+    answered = answer_texts(_question(spark, args), index, embed, args.dimensions, args.chat_model, guard)
+    print(json.dumps(answered.drop("question_id").first().asDict(), ensure_ascii=False, indent=2))
+
+
 def sql(warehouse: Warehouse, args: Arguments) -> None:
     """Run one read-only statement on the serving tables and marts."""
     hourly_build.publish_models(warehouse)
@@ -223,7 +263,7 @@ def sql(warehouse: Warehouse, args: Arguments) -> None:
 def snapshot(spark: SparkSession, args: Arguments) -> None:
     """Write a source table as snapshot records for ingest-changes to read."""
     log = _LOGS[args.table]
-    topics.write_topic_folders(snapshot_records(_source_table(spark, args.source, log), log), args.out)
+    topics.write_topic_folders(snapshot_records(_source_table(spark, args, args.source, log), log), args.out)
 
 
 def run(spark: SparkSession, args: Arguments) -> None:
@@ -237,7 +277,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     on_warehouse = [ingest_events, ingest_strictly, ingest_changes, follow, build, scan, reconcile, repair]
-    on_warehouse += [rebuild_events, backfill, republish, compact, superseded, refresh_index, search, sql]
+    on_warehouse += [reconcile_events, rebuild_events, backfill, republish, compact, erase, superseded]
+    on_warehouse += [refresh_index, search, ask, sql]
     commands = {}
     for handler in (*on_warehouse, snapshot, run):
         name, summary = handler.__name__.replace("_", "-"), handler.__doc__
@@ -257,6 +298,12 @@ def _parser() -> argparse.ArgumentParser:
         else:
             transport.add_argument("--records", help="folder of Parquet files of records")
 
+    loader = "module:function that loads a model, which maps"
+    for handler in (refresh_index, search, ask):
+        model = commands[handler].add_mutually_exclusive_group(required=True)
+        model.add_argument("--word-vectors", help="Parquet table of word vectors")
+        model.add_argument("--embedding-model", help=f"{loader} texts to a matrix", type=resolve_name)
+
     source = "Parquet extract or JDBC URL"
     option("--warehouse", on_warehouse, "root folder of the tables", required=True)
     option("--buckets", on_warehouse, "buckets of newly written tables (default: one per core)", type=int)
@@ -270,18 +317,21 @@ def _parser() -> argparse.ArgumentParser:
     option("--attempts", [reconcile], "how often to try", type=int, default=reconciliation.ATTEMPTS)
     option("--pause", [reconcile], "seconds between attempts", type=float, default=reconciliation.PAUSE_SECONDS)
     option("--source", [repair, snapshot], source, required=True)
-    option("--records", [backfill], "folder of Parquet files of records", required=True)
+    option("--source", [ingest_changes], f"{source} to take a snapshot of, once, before the log")
+    connecting = [ingest_changes, reconcile, repair, snapshot]
+    option("--source-options", connecting, "TOML file with a section of JDBC options per table", type=Path)
+    option("--records", [backfill, reconcile_events, erase], "folder of Parquet files of records", required=True)
     option("--first", [republish], "first date", type=date.fromisoformat, required=True)
     option("--last", [republish], "last date", type=date.fromisoformat, required=True)
     option("--through", [compact], "last date to compact", type=date.fromisoformat)
     option("--workspace", [refresh_index], "folder of files to index", required=True)
     option("--incremental", [refresh_index], "embed only the new chunks", action="store_true")
-    option("--word-vectors", [refresh_index, search], "Parquet table of word vectors", required=True)
-    option("--dimensions", [refresh_index, search], "their length", type=int, default=WORD_DIMENSIONS)
-    option("question", [search], "what to search for")
-    option("--max-sources", [search], "number of hits", type=int, choices=range(1, retrieval.MAX_SOURCES + 1))
+    option("--dimensions", [refresh_index, search, ask], "length of the vectors", type=int, default=WORD_DIMENSIONS)
+    option("--chat-model", [ask], f"{loader} a prompt to a reply", type=resolve_name, required=True)
+    option("question", [search, ask], "in plain words")
+    option("--max-sources", [search, ask], "number of hits", type=int, choices=range(1, retrieval.MAX_SOURCES + 1))
     option("statement", [sql], "a SELECT or WITH query")
-    option("--time-limit", [sql], "seconds until it is cancelled", type=float, default=TIME_LIMIT_SECONDS)
+    option("--time-limit", [ask, sql], "seconds until a query is cancelled", type=float, default=TIME_LIMIT_SECONDS)
     option("--out", [snapshot], "new folder to write to", required=True)
     option("job", [run], "package and name, such as marts.fct_event_hourly")
     option("--data", [run], "folder of datasets", required=True)

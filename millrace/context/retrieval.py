@@ -39,9 +39,12 @@ def retrieve(
     return hits.withColumnRenamed("query_id", "question_id")
 
 
-def assemble_context(questions: DataFrame, index: DataFrame, dimensions: int = INDEX_DIMENSIONS) -> DataFrame:
+def assemble_context(
+    questions: DataFrame, index: DataFrame, dimensions: int = INDEX_DIMENSIONS, tie_break: Sequence[str] = ("chunk_id",)
+) -> DataFrame:
     """Each valid question with its `context` text and its sources, both empty if nothing was found."""
-    hits = retrieve(questions, index.select("chunk_id", "path", "kind", "content", "embedding"), dimensions)
+    needed = dict.fromkeys([*tie_break, "path", "kind", "content", "embedding"])
+    hits = retrieve(questions, index.select(*needed), dimensions, tie_break)
     block = F.format_string("SOURCE %s (%s):\n%s", "path", "kind", "content").alias("block")
     # A question has at most MAX_SOURCES hits, so these lists are short.
     by_rank = F.sort_array(F.collect_list(F.struct("hit_rank", "path", "kind", "distance", block)))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from millrace.events.codec import accepted_events, subscribed
 from millrace.functions.times import utc_date
 from millrace.operators.positions import not_yet_stored
-from millrace.storage.warehouse import Table
+from millrace.storage.dated import DatedTable
+from millrace.storage.lease import sole_writer
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -20,25 +21,26 @@ def history_rows(events: DataFrame) -> DataFrame:
     return events.drop("appended_at").withColumn("event_date", utc_date(F.col("occurred_at")))
 
 
-def store_history(events: DataFrame, history: Table, load_id: str = "import") -> None:
+def store_history(events: DataFrame, history: DatedTable, load_id: str = "import") -> None:
     """Append rows that already have the history's columns."""
     history.append(events.withColumn("load_id", F.lit(load_id)))
 
 
-def read_dates(history: Table, first: datetime.date, last: datetime.date) -> DataFrame:
+def read_dates(history: DatedTable, first: datetime.date, last: datetime.date) -> DataFrame:
     """The events of a range of dates, both ends included. No file of another date is listed or opened."""
     return history.read(lambda date: first <= date <= last).drop("load_id")
 
 
-def backfill_history(records: DataFrame, history: Table) -> DataFrame:
+def backfill_history(records: DataFrame, history: DatedTable) -> DataFrame:
     """Add the replayed records whose position the history lacks. Returns the row counts per date.
 
     Positions are compared on the raw records, so only the missing ones are parsed.
     """
-    stored = history.read().withColumnRenamed("source_topic", "topic")
-    missing = not_yet_stored(subscribed(records), stored, ["topic", "kafka_partition"])
     load_id = f"backfill-{uuid.uuid4().hex}"
-    store_history(history_rows(accepted_events(missing)), history, load_id)
+    with sole_writer(history.folder):
+        stored = history.read().withColumnRenamed("source_topic", "topic")
+        missing = not_yet_stored(subscribed(records), stored, ["topic", "kafka_partition"])
+        store_history(history_rows(accepted_events(missing)), history, load_id)
 
     added = F.count_if(F.col("load_id") == load_id)
     return (
@@ -48,15 +50,14 @@ def backfill_history(records: DataFrame, history: Table) -> DataFrame:
     )
 
 
-def files_per_date(history: Table) -> DataFrame:
+def files_per_date(history: DatedTable) -> DataFrame:
     """`file_count` and `total_bytes` of each date, from the folder listing alone."""
-    listing = "path string, modificationTime timestamp, length bigint, content binary, event_date date"
-    files = history.spark.read.format("binaryFile").schema(listing).load(str(history.open()))
-    return files.groupBy("event_date").agg(F.count("*").alias("file_count"), F.sum("length").alias("total_bytes"))
+    by_date = history.files().groupBy("event_date")
+    return by_date.agg(F.count("*").alias("file_count"), F.sum("length").alias("total_bytes"))
 
 
 def compact_history(
-    history: Table, through: datetime.date | None = None, target_bytes: int = TARGET_FILE_BYTES
+    history: DatedTable, through: datetime.date | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> list[datetime.date]:
     """Merge small files into files near the target size. Returns the dates that needed it.
 
@@ -79,12 +80,11 @@ def compact_history(
     # A row's place in its old file spreads even identical rows, and is the same when a task is retried.
     scatter = F.hash("_metadata.file_name", "_metadata.row_index")
     new_file = by_date(first_files) + F.pmod(scatter, by_date(list(file_counts.values())))
-    rows = history.read(lambda date: date in file_counts).withColumn("file", new_file)
-    history.rewrite_partitions(partitions, rows.repartitionById(file_total, "file"))
+    history.rewrite(file_counts, lambda rows: rows.withColumn("file", new_file).repartitionById(file_total, "file"))
     return sorted(file_counts)
 
 
-def describe_history(history: Table) -> DataFrame:
+def describe_history(history: DatedTable) -> DataFrame:
     """Per date: what the history holds and in how many files."""
     contents = history.read().groupBy("event_date").agg(
         F.count("*").alias("row_count"),

@@ -1,6 +1,7 @@
 """Event jobs over a folder of datasets. Those that write tables use a scratch warehouse."""
 
 import datetime
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +9,19 @@ from pyspark.sql import functions as F
 
 from millrace import tables
 from millrace.cdc.decode import CHANGE_LOGS
-from millrace.events import codec, contract, delivery, history, serving
+from millrace.events import codec, contract, delivery, erasure, history, serving
 from millrace.functions.times import utc_wall_clock
 from millrace.schemas import EVENT_POSITION
 from millrace.sources.datasets import read_dataset
 from millrace.sources.topics import write_topic_folders
+from millrace.storage.dated import DatedTable
 from millrace.storage.scratch import scratch_folder
-from millrace.storage.warehouse import Table, Warehouse
+from millrace.storage.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
 
-def _stored_history(spark: SparkSession, data_dir: str) -> Table:
+
+def _stored_history(spark: SparkSession, data_dir: str) -> DatedTable:
     table = tables.event_history(Warehouse.scratch(spark))
     history.store_history(read_dataset(spark, data_dir, "event_history"), table)
     return table
@@ -104,3 +108,12 @@ def history_compaction(spark: SparkSession, data_dir: str, hours_per_append: int
         history.store_history(events.where(hour.between(start, start + hours_per_append - 1)), table)
     history.compact_history(table)
     return history.describe_history(table)
+
+
+def history_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after removing the events of the customers that the change log has deleted."""
+    table = _stored_history(spark, data_dir)
+    customers = erasure.deleted_customers(read_dataset(spark, data_dir, "customer_records"))
+    for date, rows in erasure.erase_customers(table, customers).items():
+        _log.info("Removed %d rows from %s", rows, date)
+    return serving.with_payload_json(table.read().drop("load_id"))

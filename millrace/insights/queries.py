@@ -38,7 +38,7 @@ def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily and weekly active users, from one stored sketch per date."""
     sketches = users.user_sketches(Warehouse.scratch(spark))
-    sketches.replace(users.sketch_daily_users(read_dataset(spark, data_dir, "event_history")))
+    users.store_daily_users(read_dataset(spark, data_dir, "event_history"), sketches)
     return users.active_users(sketches.read())
 
 

@@ -7,8 +7,10 @@ from millrace.events import payload
 from millrace.functions.times import SECOND, period_number
 from millrace.operators.graph import connected_components
 from millrace.operators.keyed import lookup_join
-from millrace.storage.scratch import checkpoint
-from millrace.storage.warehouse import Table, Warehouse
+from millrace.operators.pruning import listed_dates
+from millrace.storage.dated import DatedTable
+from millrace.storage.scratch import checkpoint, kept
+from millrace.storage.warehouse import Warehouse
 
 FUNNEL_STAGES = ("login", "search", "view", "checkout")
 _FUNNEL_SLICE = 10 * SECOND
@@ -71,8 +73,8 @@ def retention(events: DataFrame) -> DataFrame:
     )
 
 
-def user_sketches(warehouse: Warehouse) -> Table:
-    return Table(warehouse, "marts.daily_user_sketches", "event_date date, users binary")
+def user_sketches(warehouse: Warehouse) -> DatedTable:
+    return DatedTable(warehouse, "marts.daily_user_sketches", "event_date date, users binary", "event_date")
 
 
 def sketch_daily_users(events: DataFrame) -> DataFrame:
@@ -82,6 +84,16 @@ def sketch_daily_users(events: DataFrame) -> DataFrame:
     return _activity(events).groupBy("event_date").agg(sketch.alias("users"))
 
 
+def store_daily_users(events: DataFrame, sketches: DatedTable) -> None:
+    """Add the events' users to the sketches of their dates. Other dates stay, and a user is never added twice."""
+
+    def unite(stored: DataFrame) -> DataFrame:
+        return stored.unionByName(new).groupBy("event_date").agg(F.hll_union_agg("users").alias("users"))
+
+    with kept(sketch_daily_users(events)) as new:
+        sketches.rewrite(listed_dates(new, "event_date"), unite)
+
+
 def active_users(sketches: DataFrame, days: int = 7) -> DataFrame:
     """Estimated users of each date and of the `days` that end with it, from the sketches alone."""
     own = F.when(F.col("days_later") == 0, F.hll_sketch_estimate("users"))

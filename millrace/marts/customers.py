@@ -1,18 +1,18 @@
 """The customer mart: built whole, or kept current customer by customer."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import tables
-from millrace.marts.staging import stg_customers, stg_orders
+from millrace.marts.staging import stg_customers
+from millrace.marts.totals import LiveTotals
 from millrace.operators.keyed import lookup_join
-from millrace.storage.keyed import KeyedTable, among
-from millrace.storage.scratch import kept
-from millrace.storage.warehouse import Warehouse
-
-MAX_BROADCAST_CUSTOMERS = 1_000_000
+from millrace.operators.pruning import among
+from millrace.quality.reconcile import corrections
+from millrace.storage.keyed import KeyedTable
+from millrace.storage.warehouse import Warehouse, internal_name
 
 
 def summarise_orders(staged_orders: DataFrame) -> DataFrame:
@@ -24,10 +24,14 @@ def summarise_orders(staged_orders: DataFrame) -> DataFrame:
     )
 
 
+def _with_totals(staged_customers: DataFrame, totals: DataFrame) -> DataFrame:
+    joined = staged_customers.join(totals, "customer_id", "left")
+    return joined.withColumns({name: F.zeroifnull(name) for name in ("order_count", "lifetime_value")})
+
+
 def customer_orders(staged_customers: DataFrame, staged_orders: DataFrame) -> DataFrame:
     """Every customer with their totals. Summing before joining leaves one row of a hot customer's orders."""
-    joined = staged_customers.join(summarise_orders(staged_orders), "customer_id", "left")
-    return joined.withColumns({name: F.zeroifnull(name) for name in ("order_count", "lifetime_value")})
+    return _with_totals(staged_customers, summarise_orders(staged_orders))
 
 
 def orphans(staged_orders: DataFrame, last_customer_effects: DataFrame) -> DataFrame:
@@ -47,34 +51,28 @@ class LiveCustomerOrders:
     """The mart as a table that takes updates, with the order and customer state that it is derived from."""
 
     mart: KeyedTable
-    orders: KeyedTable
+    orders: LiveTotals
     customers: KeyedTable
 
     @classmethod
     def of(cls, warehouse: Warehouse, name: str = "marts.dim_customer_orders_live") -> "LiveCustomerOrders":
+        orders = replace(tables.orders_current(warehouse, internal_name(name, "orders")), sorted_by=["customer_id"])
+        summary = "customer_id bigint, order_count bigint, lifetime_value decimal(22,2), latest_order_id bigint"
+        totals = KeyedTable(warehouse, internal_name(name, "totals"), summary, ["customer_id"])
         return cls(
             KeyedTable(warehouse, name, tables.CUSTOMER_ORDERS, ["customer_id"]),
-            tables.orders_current(warehouse, f"{name}_orders"),
-            tables.customers_current(warehouse, f"{name}_customers"),
+            LiveTotals(orders, totals, {"order_count": "1", "lifetime_value": "amount"}, "latest_order_id", "id"),
+            tables.customers_current(warehouse, internal_name(name, "customers")),
         )
 
     def apply(self, order_effects: DataFrame, customer_effects: DataFrame) -> None:
-        """Store a batch of changes and total up again the customers that it affects.
+        """Store a batch of changes, and bring the rows of the customers that it affects up to date."""
+
+        def update_mart(changed_totals: DataFrame) -> None:
+            affected = among(changed_totals.select("customer_id").union(customer_effects.select("id")), "customer_id")
+            wanted = _with_totals(affected(stg_customers(self.customers.read())), self.orders.totals.read(affected))
+            self.mart.upsert(corrections(self.mart, wanted, affected), unique=True)
 
-        These are the changed customers and everyone who has ever owned a changed order. Superseded rows
-        are only dropped between batches, so a redone batch finds the same customers.
-        """
-        self.orders.upsert(order_effects)
+        self.mart.base.create_if_missing()
         self.customers.upsert(customer_effects)
-        owners = self.orders.versions(among(order_effects.select("id").distinct()))
-        with kept(owners.select("customer_id").union(customer_effects.select("id")).distinct()) as affected:
-            self._total_up(affected)
-
-    def _total_up(self, affected: DataFrame) -> None:
-        orders = stg_orders(self.orders.read())
-        # Picking out many customers' orders would shuffle them by customer. Summing all of them does not.
-        if affected.count() <= MAX_BROADCAST_CUSTOMERS:
-            affected = F.broadcast(affected)
-            orders = orders.join(affected, "customer_id", "left_semi")
-        customers = stg_customers(self.customers.read(among(affected.toDF("id"))))
-        self.mart.upsert(self.mart.corrections(customer_orders(customers, orders), among(affected)), unique=True)
+        self.orders.apply(order_effects, update_mart)

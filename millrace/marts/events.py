@@ -1,4 +1,4 @@
-"""The hourly event mart: built whole, or kept current hour by hour."""
+"""The hourly event mart: built whole, or kept current event by event."""
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -8,37 +8,30 @@ from pyspark.sql import functions as F
 
 from millrace import tables
 from millrace.functions.times import utc_wall_clock, wall_clock_hour
+from millrace.marts.totals import LiveTotals
 from millrace.operators.keyed import compare_rows
-from millrace.operators.pruning import few_values
 from millrace.schemas import EVENT_POSITION
-from millrace.session import local_rows
-from millrace.storage.keyed import KeyedTable, Scope, among, everything
-from millrace.storage.scratch import checkpoint
-from millrace.storage.warehouse import DateTest, Warehouse
+from millrace.storage.keyed import KeyedTable
+from millrace.storage.warehouse import Warehouse, internal_name
 
 # The event fields that the mart needs besides the id and the event time.
 MART_FIELDS = ("producer", "event_type", "ingested_at")
 _GROUP = ("event_hour", "producer", "event_type")
-_FACTS = (*MART_FIELDS, "producer_latency_ms")
 
 
 def _with_hour(staged_events: DataFrame) -> DataFrame:
     return staged_events.withColumn("event_hour", wall_clock_hour(F.col("occurred_at")))
 
 
-def _summarise(events: DataFrame) -> DataFrame:
-    return events.groupBy(*_GROUP).agg(
+def event_hourly(staged_events: DataFrame) -> DataFrame:
+    """Volume and latency per hour, producer and event type."""
+    return _with_hour(staged_events).groupBy(*_GROUP).agg(
         F.count("*").alias("event_count"),
         F.avg("producer_latency_ms").alias("avg_producer_latency_ms"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
 
 
-def event_hourly(staged_events: DataFrame) -> DataFrame:
-    """Volume and latency per hour, producer and event type."""
-    return _summarise(_with_hour(staged_events))
-
-
 def beside_earlier_counts(mart: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add each group's `previous_event_count` in an earlier state of the mart."""
     compared = compare_rows(earlier, mart, _GROUP, ["event_count"], nullable_key=True)
@@ -55,76 +48,52 @@ def count_by_producer(served_events: DataFrame, asked_at: datetime) -> DataFrame
     )
 
 
-def placements(staged_deliveries: DataFrame, placed: DataFrame | None = None) -> DataFrame:
-    """Where each event counts: a row for the hour of its last delivery, and a withdrawal from each other.
-
-    On a stream, Spark's state remembers the earlier deliveries. A batch passes its events' stored rows
-    as `placed`; at equal positions those win.
-    """
-    columns = ["event_id", *EVENT_POSITION, "preferred", "event_hour", *_FACTS]
-    deliveries = _with_hour(staged_deliveries).withColumn("preferred", F.lit(0)).select(*columns)
-    if placed is not None:
-        ranked = placed.withColumn("preferred", F.when(F.col("deleted"), -1).otherwise(1))
-        deliveries = deliveries.union(ranked.select(*columns))
-    events = deliveries.groupBy("event_id").agg(
-        F.max(F.struct(*columns[1:])).alias("last"), F.collect_set("event_hour").alias("hours")
-    )
-    return events.withColumn("event_hour", F.explode("hours")).select(
-        F.col("event_hour").cast("date").alias("event_date"),
-        "event_hour",
-        "event_id",
-        *(f"last.{name}" for name in (*_FACTS, *EVENT_POSITION)),
-        (F.col("event_hour") != F.col("last.event_hour")).alias("deleted"),
-    )
+def _as_members(staged_events: DataFrame) -> DataFrame:
+    # Spark lets Parquet skip pages by a text, but not by a timestamp without a zone.
+    return _with_hour(staged_events).withColumn("hour_text", F.col("event_hour").cast("string"))
 
 
 @dataclass(frozen=True)
 class LiveEventHourly:
-    """The mart as a table that takes updates.
+    """The mart as a table that takes updates. Its members are the last delivery of each event."""
 
-    `members` holds, by date, which events count in which hour. An hour can then be recounted from its
-    own rows, even after a redelivery has moved one of its events elsewhere.
-    """
-
-    mart: KeyedTable
-    members: KeyedTable
+    hours: LiveTotals
 
     @classmethod
     def of(cls, warehouse: Warehouse, name: str = "marts.fct_event_hourly_live") -> "LiveEventHourly":
-        members = (
-            "event_date date, event_hour timestamp_ntz, event_id string, producer string, event_type string, "
+        delivery = (
+            "event_id string, hour_text string, event_hour timestamp_ntz, producer string, event_type string, "
             "ingested_at timestamp_ntz, producer_latency_ms bigint, "
             "source_topic string, kafka_partition int, kafka_offset bigint"
         )
-        member_key = ["event_id", "event_hour", "event_date"]
-        by_date = {"bucketed": False, "partitioned_by": ["event_date"]}
-        return cls(
-            KeyedTable(warehouse, name, tables.EVENT_HOURLY, _GROUP, nullable_key=True, bucketed=False),
-            KeyedTable(warehouse, f"{name}_members", members, member_key, EVENT_POSITION, **by_date),
+        members = KeyedTable(
+            warehouse, internal_name(name, "members"), delivery, ["event_id"], EVENT_POSITION, sorted_by=["hour_text"]
+        )
+        mart = KeyedTable(
+            warehouse,
+            name,
+            f"{tables.EVENT_HOURLY}, hour_text string, latency_count bigint, latency_sum decimal(38,0)",
+            ["hour_text", *_GROUP],
+            hidden=["hour_text", "latency_count", "latency_sum"],
+            bucketed=False,
+            sorted_by=["hour_text"],
         )
+        sums = {
+            "event_count": "1",
+            "latency_count": "int(producer_latency_ms IS NOT NULL)",
+            "latency_sum": "CAST(producer_latency_ms AS decimal(20,0))",
+        }
+        mean = {"avg_producer_latency_ms": "try_divide(double(latency_sum), latency_count)"}
+        return cls(LiveTotals(members, mart, sums, "last_ingested_at", "ingested_at", mean))
+
+    @property
+    def mart(self) -> KeyedTable:
+        return self.hours.totals
 
     def rebuild(self, staged_events: DataFrame) -> None:
         """Start over from events with unique ids."""
-        self.members.replace(_with_hour(staged_events).withColumn("event_date", F.col("event_hour").cast("date")))
-        self.mart.replace(_summarise(self.members.read()))
+        self.hours.rebuild(_as_members(staged_events))
 
     def add(self, staged_deliveries: DataFrame) -> None:
-        """Take in a batch of new, late and redelivered events."""
-        batch = checkpoint(staged_deliveries)
-        placed = self.members.versions(among(batch.select("event_id").distinct()))
-        self.apply(checkpoint(placements(batch, placed)))
-
-    def apply(self, changed: DataFrame) -> None:
-        """Store computed `placements`, recount the hours that they touch, and write the groups that differ."""
-        self.members.upsert(changed, unique=True)
-        hours = few_values(changed, "event_hour")
-        if hours is None:
-            self._recount(everything, None)
-        else:
-            listed = local_rows(changed.sparkSession, [[hour] for hour in hours], changed.select("event_hour").schema)
-            dates = {hour.date() for hour in hours}
-            self._recount(among(F.broadcast(listed)), lambda date: date in dates)
-
-    def _recount(self, hours: Scope, dates: DateTest | None) -> None:
-        recounted = _summarise(self.members.read(hours, dates))
-        self.mart.upsert(self.mart.corrections(recounted, hours), unique=True)
+        """Take in a batch of new, late and redelivered events. Only the groups that they enter or leave are written."""
+        self.hours.apply(_as_members(staged_deliveries))

@@ -12,6 +12,7 @@ from millrace.events.codec import accepted_events
 from millrace.events.serving import apply_events, last_deliveries, served_events, serving_rows
 from millrace.marts import customers, events, lineage, staging
 from millrace.sources.datasets import read_dataset
+from millrace.storage.scratch import kept
 from millrace.storage.warehouse import Warehouse
 
 
@@ -50,7 +51,8 @@ def fct_event_hourly_incremental(spark: SparkSession, data_dir: str) -> DataFram
     live.rebuild(staging.stg_events(serving_rows(last_deliveries(read_dataset(spark, data_dir, "event_history")))))
     earlier = live.mart.read()
     arrivals = accepted_events(read_dataset(spark, data_dir, "event_records"), events.MART_FIELDS)
-    live.add(staging.stg_events(serving_rows(arrivals)))
+    with kept(staging.stg_events(serving_rows(arrivals))) as batch:
+        live.add(batch)
     return events.beside_earlier_counts(live.mart.read(), earlier)
 
 

@@ -40,5 +40,5 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All series downsampled to hours, written to a table of a scratch warehouse."""
     table = tables.metric_hourly(Warehouse.scratch(spark))
-    table.replace(rollup.hourly_rollup(_samples(spark, data_dir)))
-    return table.read()
+    rollup.store_rollup(_samples(spark, data_dir), table)
+    return table.read().drop("sample_date")

@@ -4,17 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.json import canonical_json
-from millrace.functions.times import HOUR, cut_to
+from millrace.functions.times import HOUR, cut_to, utc_date
 from millrace.metrics.series import finite_samples, one_per_instant
+from millrace.operators.keyed import latest_per_key
+from millrace.operators.pruning import listed_dates
+from millrace.storage.dated import DatedTable
+from millrace.storage.scratch import kept
 
 
 def hourly_rollup(samples: DataFrame) -> DataFrame:
     """One row per series and hour. Counter resets are left as they are."""
-    kept = one_per_instant(finite_samples(samples), metric=F.col("metric"), labels_json=canonical_json(F.col("labels")))
-    return kept.groupBy("metric", "labels_json", cut_to(F.col("sampled_at"), HOUR).alias("sample_hour")).agg(
+    once = one_per_instant(finite_samples(samples), metric=F.col("metric"), labels_json=canonical_json(F.col("labels")))
+    return once.groupBy("metric", "labels_json", cut_to(F.col("sampled_at"), HOUR).alias("sample_hour")).agg(
         F.count("*").alias("sample_count"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.avg("value").alias("avg_value"),
         F.max_by("value", "sampled_at").alias("closing_value"),
     )
+
+
+def store_rollup(samples: DataFrame, table: DatedTable) -> None:
+    """Merge the samples' hours into the table. A stored hour stays if it had more samples than are left of it."""
+
+    def merge(stored: DataFrame) -> DataFrame:
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(hours.withColumn("is_new", F.lit(True)))
+        return latest_per_key(both, ["metric", "labels_json", "sample_hour"], ["sample_count", "is_new"])
+
+    with kept(hourly_rollup(samples).withColumn("sample_date", utc_date(F.col("sample_hour")))) as hours:
+        table.rewrite(listed_dates(hours, "sample_date"), merge)

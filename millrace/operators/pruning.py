@@ -1,4 +1,4 @@
-"""Find the dates or hours that a batch touches, so that the rest of a large table need not be read."""
+"""Find the keys or dates that a batch touches, so that the rest of a large table need not be read."""
 
 import datetime
 from collections.abc import Callable
@@ -6,16 +6,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LISTED_VALUES = 10_000
+MAX_LISTED_VALUES = 2_000
 
 
-def few_values(rows: DataFrame, column: str) -> set | None:
-    """The distinct values of a column, or None if they are too many to list."""
-    values = {row[0] for row in rows.select(column).distinct().limit(MAX_LISTED_VALUES + 1).collect()}
-    return values if len(values) <= MAX_LISTED_VALUES else None
+def listed_dates(rows: DataFrame, column: str) -> set[datetime.date]:
+    """The distinct dates of a column. The calendar bounds their number."""
+    in_calendar = rows.where(F.year(column).between(datetime.MINYEAR, datetime.MAXYEAR))
+    return set(in_calendar.select(column).distinct().toArrow()[column].to_pylist())
 
 
 def dates_of(rows: DataFrame, column: str) -> Callable[[datetime.date], bool]:
-    """A test for `Table.read` that passes the dates in a column, or all dates if those are too many."""
-    dates = few_values(rows.where(F.year(column).between(datetime.MINYEAR, datetime.MAXYEAR)), column)
-    return lambda date: dates is None or date in dates
+    """A test for `DatedTable.read` that passes the dates in a column."""
+    return listed_dates(rows, column).__contains__
+
+
+def among(values: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows whose `column` has a value that it has in `values`.
+
+    A few values become a condition, with which a scan skips buckets and pages. More of them become a join.
+    """
+    distinct = values.select(column).dropna().distinct()
+    listed = [row[0] for row in distinct.select(F.hex(F.col(column).cast("string"))).take(MAX_LISTED_VALUES + 1)]
+    if len(listed) > MAX_LISTED_VALUES:
+        return lambda rows: rows.join(distinct, column, "left_semi").select(rows.columns)
+    data_type = values.schema[column].dataType.simpleString()
+    literals = ", ".join(f"CAST(string(X'{digits}') AS {data_type})" for digits in sorted(listed))
+    return lambda rows: rows.where(f"{column} IN ({literals})" if listed else "false")

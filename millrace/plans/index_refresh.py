@@ -9,8 +9,9 @@ from millrace.context.chunks import chunk_documents, with_chunk_ids
 from millrace.context.documents import select_documents
 from millrace.context.embedding import Embedder
 from millrace.operators.keyed import compare_rows
+from millrace.operators.pruning import among
+from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import stage
-from millrace.storage.warehouse import Table
 
 
 @dataclass(frozen=True)
@@ -19,7 +20,7 @@ class RefreshReport:
     file_count: int
 
 
-def refresh_index(files: DataFrame, embed: Embedder, index: Table) -> RefreshReport:
+def refresh_index(files: DataFrame, embed: Embedder, index: KeyedTable) -> RefreshReport:
     """Chunk and embed all selected files, and replace the index with the result.
 
     The old index stays in use until the new one is complete, and for good if any chunk fails.
@@ -29,28 +30,33 @@ def refresh_index(files: DataFrame, embed: Embedder, index: Table) -> RefreshRep
     return RefreshReport(chunk_count=index.read().count(), file_count=documents.count())
 
 
-def update_index(files: DataFrame, embed: Embedder, index: Table) -> DataFrame:
+def update_index(files: DataFrame, embed: Embedder, index: KeyedTable) -> DataFrame:
     """Reach the same index as `refresh_index` by embedding only new chunks and deleting vanished ones.
 
-    A chunk's id covers its place and its content, so comparing ids is enough. The kept chunks are carried
-    over with their stored vectors, and searches switch to the result at once. Returns each chunk of the old
-    or new index with its `index_action`: 'add', 'delete' or 'keep'.
+    A chunk's id covers its place and its content, so only ids are compared, and only additions and deletions
+    are written. Returns each chunk of the old or new index with its `index_action`: 'add', 'delete' or 'keep'.
     """
-    stored, place = index.read(), ["path", "chunk_index"]
-    wanted = with_chunk_ids(chunk_documents(select_documents(files)))
+    place = ["path", "chunk_index"]
+    stored = index.state().select("chunk_id", *place, "revision", "deleted")
+    wanted = with_chunk_ids(chunk_documents(select_documents(files))).select("chunk_id", *place)
     old, new, action = F.col("old"), F.col("new"), F.col("index_action")
+    was_live = old["deleted"].eqNullSafe(False)
     plan, seen = stage(
-        compare_rows(stored.select("chunk_id", *place), wanted, ["chunk_id"], place).select(
+        compare_rows(stored, wanted, ["chunk_id"], place)
+        .where(was_live | new.isNotNull())
+        .select(
             "chunk_id",
             *(F.coalesce(new[name], old[name]).alias(name) for name in place),
-            F.when(old.isNull(), "add").when(new.isNull(), "delete").otherwise("keep").alias("index_action"),
-            *(F.when(old.isNull(), new[name]).alias(name) for name in ("kind", "content", "content_hash")),
+            F.when(~was_live, "add").when(new.isNull(), "delete").otherwise("keep").alias("index_action"),
+            (F.zeroifnull(old["revision"]) + 1).alias("revision"),
         ),
         changes=F.count_if(action != "keep"),
     )
     if seen["changes"]:
-        # Staged on their own, few ids are known to be few, and the stored chunks need no shuffle.
-        vanished, _ = stage(plan.where(action == "delete").select("chunk_id"))
-        added = embed(plan.where(action == "add"), "content").select(*stored.columns)
-        index.replace(stored.join(vanished, "chunk_id", "left_anti").unionByName(added))
-    return plan.select("chunk_id", *place, "index_action")
+        # Staged on their own, few additions are known to be few, and their texts need no shuffle.
+        additions, _ = stage(plan.where(action == "add"))
+        rechunked = with_chunk_ids(chunk_documents(select_documents(among(additions, "path")(files))))
+        added = embed(rechunked.join(additions.select("chunk_id", "revision", "index_action"), "chunk_id"), "content")
+        changes = added.unionByName(plan.where(action == "delete"), allowMissingColumns=True)
+        index.upsert(changes.withColumn("deleted", action == "delete"), unique=True)
+    return plan.drop("revision")

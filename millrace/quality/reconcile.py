@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.keyed import compare_rows
-from millrace.storage.keyed import KeyedTable
+from millrace.storage.keyed import KeyedTable, Scope, everything
 from millrace.storage.scratch import checkpoint
 
 
@@ -47,6 +47,25 @@ def row_differences(source: DataFrame, target: DataFrame, values: Sequence[str])
     )
 
 
+def corrections(table: KeyedTable, wanted: DataFrame, scope: Scope = everything) -> DataFrame:
+    """The rows to upsert so that a table's keys within `scope` equal `wanted`; none where they agree.
+
+    Column `action` is 'insert', 'update' or 'delete'. A delete carries the removed row's values.
+    """
+    values = [name for name in table.columns if name not in table.key]
+    compared = compare_rows(table.state(scope), wanted, table.key, values, nullable_key=not table.bucketed)
+    old, new = F.col("old"), F.col("new")
+    action = F.when(old["deleted"], F.when(new.isNotNull(), "insert")).otherwise(F.col("difference"))
+    return compared.select(
+        *table.key,
+        action.alias("action"),
+        *(F.when(new.isNull(), old[name]).otherwise(new[name]).alias(name) for name in values),
+        *(old[name].alias(name) for name in table.order if name not in values),
+        (F.zeroifnull(old["revision"]) + 1).alias("revision"),
+        new.isNull().alias("deleted"),
+    ).where(F.col("action").isNotNull())
+
+
 def repair_from_snapshot(source: DataFrame, table: KeyedTable) -> DataFrame:
     """Make a drifted table equal to a fresh extract of its source, and return the repairs.
 
@@ -54,9 +73,9 @@ def repair_from_snapshot(source: DataFrame, table: KeyedTable) -> DataFrame:
     carry on afterwards.
     """
     wanted = source.select(*table.columns)
-    repairs = checkpoint(table.corrections(wanted))
+    repairs = checkpoint(corrections(table, wanted))
     table.upsert(repairs, unique=True)
-    if not table.corrections(wanted).isEmpty():
+    if not corrections(table, wanted).isEmpty():
         raise RepairError(f"{table.name} still differs from its source")
     values = [name for name in table.columns if name not in table.key]
     return repairs.select(*table.key, F.col("action").alias("repair"), *values)

@@ -73,7 +73,7 @@ class Catalog:
     @contextmanager
     def private_name(self, name: str, definition: str, folder: SharedPath) -> Iterator[str]:
         """A name for a folder that no reader uses, for the length of a write."""
-        private = f"{name}_writing_{digest(self.root)}"
+        private = f"{name}_{digest(self.root)}"
         folder.make_folder()
         self.publish_table(private, definition, folder)
         try:

@@ -1,27 +1,36 @@
-"""Tables with one current row per key, on plain Parquet.
+"""Tables with one current row per key, made of two plain tables.
 
-`<name>_rows` has two partitions: the *base*, with one row per key, and the *recent* rows that upserts have
-appended since. The view `<name>` shows the latest row of each key. A write therefore costs as much as its
-batch, however large the table is, and writing a batch twice, in part or out of order changes nothing.
-Deleted keys keep a marker row, so that a replayed change cannot revive them. By default the rows are bucketed
-by the key: reading then needs no shuffle, and a key lookup opens one bucket.
+The *base* has one row per key, and upserts append to the *recent* rows. A write therefore costs as much as its batch,
+and writing a batch twice, in part or out of order changes nothing. Deleted keys keep a marker row, so that a replayed
+change cannot revive them. Reads never rank the base, so their filters reach its files.
 """
 
+import dataclasses
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.keyed import compare_rows, latest_per_key
-from millrace.storage.paths import SharedPath
-from millrace.storage.warehouse import DateTest, Table, Warehouse
+from millrace.operators.keyed import latest_per_key
+from millrace.storage.lease import sole_writer
+from millrace.storage.warehouse import StoredRows, Table, internal_name
 
 # `tidy` acts once there are this many recent files per bucket, and rewrites the base only when the recent
 # rows have reached this share of its size.
 TIDY_AFTER_FILES = 32
 TIDY_BASE_SHARE = 0.1
 
-_BASE, _RECENT = "in_base=true", "in_base=false"
+# The recent rows are looked up first. Should a newer base have absorbed them by then, they only repeat what it has.
+_LATEST_ROWS = """
+WITH recent AS (SELECT * FROM {recent}), base AS (SELECT * FROM {base}), rivals AS (
+    SELECT *, false AS in_base FROM recent
+    UNION ALL SELECT {rank_only}, true FROM base LEFT SEMI JOIN recent ON {same_key}
+)
+SELECT * FROM base LEFT ANTI JOIN recent ON {same_key} AND struct({recent_rank}) > struct({base_rank})
+UNION ALL SELECT * EXCEPT (in_base, place) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}, in_base DESC) AS place FROM rivals
+) WHERE place = 1 AND NOT in_base
+"""
 
 Scope = Callable[[DataFrame], DataFrame]
 
@@ -30,145 +39,106 @@ def everything(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def among(values: DataFrame) -> Scope:
-    """The rows that agree with some row of `values` in all of its columns."""
-    return lambda rows: rows.join(values, values.columns, "left_semi")
-
-
-class KeyedTable:
+@dataclasses.dataclass
+class KeyedTable(StoredRows):
     """A table in which, for each `key`, the row that is greatest in `order` counts.
 
     Among equals the higher `revision` wins, which lets a correction outrank the row it corrects and
     still yield to the next real change. Columns named in `hidden` are stored but are not part of the
-    table that readers see.
+    table that readers see. Buckets by key spare reads a shuffle and let a lookup open one of them; only
+    a table without them may have nulls in its key.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        ddl: str,
-        key: Sequence[str],
-        order: Sequence[str] = (),
-        *,
-        hidden: Sequence[str] = (),
-        nullable_key: bool = False,
-        bucketed: bool = True,
-        partitioned_by: Sequence[str] = (),
-    ):
-        self.warehouse, self.name, self.key, self.order = warehouse, name, key, order
-        self.nullable_key = nullable_key
-        self.stored = Table(
-            warehouse,
-            f"{name}_rows",
-            f"{ddl}, revision int, deleted boolean, in_base boolean",
-            partitioned_by=["in_base", *partitioned_by],
-            bucketed_by=key if bucketed else (),
-        )
-        self._defaults = dict.fromkeys(hidden, "NULL") | {"revision": "0", "deleted": "false"}
-        self.columns = [column for column in self.stored.schema.names[:-1] if column not in self._defaults]
+    key: Sequence[str]
+    order: Sequence[str] = ()
+    _: dataclasses.KW_ONLY
+    hidden: Sequence[str] = ()
+    bucketed: bool = True
+    sorted_by: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        ddl, buckets = f"{self.ddl}, revision int, deleted boolean", self.key if self.bucketed else ()
+        self.base = Table(self.warehouse, internal_name(self.name, "base"), ddl, buckets, self.sorted_by)
+        self.columns = [name for name in self.schema.names if name not in self.hidden]
+        self.rank = [*self.order, "revision"]
 
     @property
-    def folder(self) -> SharedPath:
-        return self.stored.folder
+    def recent(self) -> Table:
+        """It lies within the base's current version, so one switch replaces both."""
+        if (version := self.base.current_version()) is None:
+            raise self._missing()
+        return dataclasses.replace(self.base, name=internal_name(self.name, "recent"), location=version / "_recent")
 
     def exists(self) -> bool:
-        return self.stored.exists()
+        return self.base.exists()
 
     def open(self) -> None:
         """Publish the table in the catalog, for readers that use SQL."""
-        self.stored.open()
-        source = f"{self.stored.name} WHERE in_base"
-        if self._has(_RECENT):
-            newest_first = ", ".join(f"{column} DESC" for column in self._recency)
-            recency = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {newest_first})"
-            source = f"(SELECT *, {recency} AS recency FROM {self.stored.name}) WHERE recency = 1"
-        query = f"SELECT {', '.join(self.columns)} FROM {source} AND NOT deleted"
+        recent, source = self.recent, self.base.name
+        self.base.open()
+        if recent.exists():
+            recent.open()
+            source = f"({self._latest_rows(self.base.name, recent.name)})"
+        query = f"SELECT {', '.join(self.columns)} FROM {source} WHERE NOT deleted"
         self.warehouse.catalog.publish_view(self.name, query)
 
     def create_if_missing(self) -> None:
-        self.stored.create_if_missing()
+        self.base.create_if_missing()
         self.open()
 
-    def versions(self, scope: Scope) -> DataFrame:
-        """The stored rows within `scope`, including those superseded since the table was last tidied."""
-        return scope(self.stored.read())
-
-    def state(self, scope: Scope = everything, dates: DateTest | None = None) -> DataFrame:
+    def state(self, scope: Scope = everything) -> DataFrame:
         """The latest row of each key, delete markers included. `scope` may filter on key columns only."""
-        # A writer may add the first recent rows, or fold in the last, while the files are being listed.
-        had_recent = self._has(_RECENT)
-        rows = scope(self.stored.read(dates))
-        return (self._latest(rows) if had_recent or self._has(_RECENT) else rows).drop("in_base")
+        if not (recent := self.recent).exists():
+            return scope(self.base.read())
+        query = self._latest_rows("{base}", "{recent}")
+        return self.spark.sql(query, recent=scope(recent.read()), base=scope(self.base.read()))
 
-    def read(self, scope: Scope = everything, dates: DateTest | None = None) -> DataFrame:
+    def read(self, scope: Scope = everything) -> DataFrame:
         """The current rows. Later upserts and replacements do not change the returned DataFrame."""
-        return self.state(scope, dates).where(~F.col("deleted")).select(*self.columns)
+        return self.state(scope).where(~F.col("deleted")).select(*self.columns)
 
     def upsert(self, rows: DataFrame, *, unique: bool = False) -> None:
         """Insert or replace rows by key. A row whose `deleted` column is true removes its key.
 
         `unique` promises that no key occurs twice in `rows`, which saves a shuffle.
         """
-        is_first = not (self._has(_BASE) or self._has(_RECENT))
-        rows = self._as_stored(rows, in_base=is_first)
-        write = self.stored.replace if is_first else self.stored.append
-        write(rows if unique else self._latest(rows))
-        self.open()
+        rows = self.as_stored(rows)
+        with sole_writer(self.folder):
+            write = self.recent.append if self.base.has_files() else self.base.replace
+            write(rows if unique else latest_per_key(rows, self.key, self.rank))
+            self.open()
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table at once with rows whose keys are unique."""
-        self.stored.replace(self._as_stored(rows, in_base=True))
-        self.open()
-
-    def compact(self) -> None:
-        """Fold the recent rows into the base."""
-        self.replace(self.state())
+        with sole_writer(self.folder):
+            self.base.replace(self.as_stored(rows))
+            self.open()
 
     def tidy(self) -> None:
         """Keep reads fast under a steady flow of upserts, without rewriting a large base for a few rows."""
-        if not self._has(_RECENT):
-            return
-        version = self.stored.open()
-        recent = (version / _RECENT).usage()
-        if recent.files < TIDY_AFTER_FILES * self.warehouse.buckets:
+        recent = self.recent
+        if not recent.exists() or (usage := recent.open().usage()).files < TIDY_AFTER_FILES * self.warehouse.buckets:
             return
-        if recent.size >= TIDY_BASE_SHARE * (version.usage().size - recent.size):
-            self.compact()
-        else:
-            self.stored.rewrite_partitions(["false"], self._latest(self.stored.read().where("NOT in_base")))
-
-    def corrections(self, wanted: DataFrame, scope: Scope = everything) -> DataFrame:
-        """The rows to upsert so that the keys within `scope` equal `wanted`; none where they agree.
-
-        Column `action` is 'insert', 'update' or 'delete'. A delete carries the removed row's values.
-        """
-        values = [name for name in self.columns if name not in self.key]
-        compared = compare_rows(self.state(scope), wanted, self.key, values, nullable_key=self.nullable_key)
-        old, new = F.col("old"), F.col("new")
-        action = F.when(old["deleted"], F.when(new.isNotNull(), "insert")).otherwise(F.col("difference"))
-        return compared.select(
-            *self.key,
-            action.alias("action"),
-            *(F.when(new.isNull(), old[name]).otherwise(new[name]).alias(name) for name in values),
-            *(old[name].alias(name) for name in self.order if name not in values),
-            (F.zeroifnull(old["revision"]) + 1).alias("revision"),
-            new.isNull().alias("deleted"),
-        ).where(F.col("action").isNotNull())
-
-    @property
-    def _recency(self) -> list[str]:
-        """Of rows that are equal in everything else, the one in the base stays."""
-        return [*self.order, "revision", "in_base"]
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, self._recency)
-
-    def _has(self, partition: str) -> bool:
-        version = self.stored.current_version()
-        return version is not None and (version / partition).exists()
-
-    def _as_stored(self, rows: DataFrame, in_base: bool) -> DataFrame:
-        present = set(rows.columns)
-        extras = [name if name in present else f"{value} AS {name}" for name, value in self._defaults.items()]
-        return rows.selectExpr(*self.columns, *extras, f"{in_base} AS in_base")
+        with sole_writer(self.folder):
+            if usage.size >= TIDY_BASE_SHARE * (self.base.open().usage().size - recent.folder.usage().size):
+                self.replace(self.state())
+            else:
+                recent.replace(latest_per_key(recent.read(), self.key, self.rank))
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly the stored columns, those that readers do not see being optional."""
+        defaults, present = dict.fromkeys(self.hidden, "NULL") | {"revision": "0", "deleted": "false"}, rows.columns
+        return rows.selectExpr(*(n if n in present else f"{defaults[n]} AS {n}" for n in self.base.schema.names))
+
+    def _latest_rows(self, base: str, recent: str) -> str:
+        equals = "=" if self.bucketed else "<=>"
+        return _LATEST_ROWS.format(
+            base=base,
+            recent=recent,
+            key=", ".join(self.key),
+            same_key=" AND ".join(f"base.{name} {equals} recent.{name}" for name in self.key),
+            rank_only=", ".join(n if n in (*self.key, *self.rank) else "NULL" for n in self.base.schema.names),
+            base_rank=", ".join(f"base.{name}" for name in self.rank),
+            recent_rank=", ".join(f"recent.{name}" for name in self.rank),
+            newest_first=", ".join(f"{name} DESC" for name in self.rank),
+        )

@@ -1,8 +1,12 @@
-"""Keep two applications from writing the same tables at once."""
+"""Keep two writers from changing the same table at once."""
 
+import threading
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+
+from py4j.protocol import Py4JError
 
 from millrace.storage.paths import SharedPath
 
@@ -11,40 +15,40 @@ RENEW_SECONDS = 15
 # A killed application cannot give its lease back, so a lease lapses when it has not been renewed for this long.
 LAPSE_SECONDS = 4 * RENEW_SECONDS
 
+_TURNS: dict[str, threading.RLock] = {}
+
 
 class AlreadyRunningError(RuntimeError):
     """Another job is writing one of the tables."""
 
 
-def refuse_if_leased(table_folder: SharedPath) -> None:
-    """Raise if another application holds a lease on the table."""
-    application = table_folder.spark.sparkContext.applicationId
-    for file in (table_folder / "leases").children():
-        holder = file.name.rpartition("@")[0]
-        if holder != application and time.time() - file.modified_at() < LAPSE_SECONDS:
-            raise AlreadyRunningError(f"application {holder} is writing {table_folder}")
-
-
-class Lease:
-    """An empty file in each table's folder, whose age shows that its application is alive."""
-
-    def __init__(self, table_folders: Iterable[SharedPath]):
-        self._files: list[SharedPath] = []
-        try:
-            for folder in table_folders:
-                # Announcing before looking means that of two simultaneous starts at least one backs off.
-                file = folder / "leases" / f"{folder.spark.sparkContext.applicationId}@{uuid.uuid4().hex}"
-                file.make_temporary(folder=False)
-                self._files.append(file)
-                refuse_if_leased(folder)
-        except AlreadyRunningError:
-            self.release()
-            raise
-
-    def renew(self) -> None:
-        for file in self._files:
-            file.touch()
-
-    def release(self) -> None:
-        for file in self._files:
-            file.remove_temporary()
+@contextmanager
+def leased(folder: SharedPath) -> Iterator[None]:
+    """Keep other applications out of a folder, with an empty file whose age shows that this one is alive."""
+    application, over = folder.spark.sparkContext.applicationId, threading.Event()
+    lease = folder / "_leases" / f"{application}@{uuid.uuid4().hex}"
+
+    def renew() -> None:
+        while not over.wait(RENEW_SECONDS):
+            with suppress(Py4JError, OSError):
+                lease.touch()
+
+    # Announcing before looking means that of two simultaneous starts at least one backs off.
+    lease.make_temporary(folder=False)
+    try:
+        for file in (folder / "_leases").glob():
+            holder = file.name.rpartition("@")[0]
+            if holder != application and time.time() - file.modified_at() < LAPSE_SECONDS:
+                raise AlreadyRunningError(f"application {holder} is writing {folder}")
+        threading.Thread(target=renew, daemon=True).start()
+        yield
+    finally:
+        over.set()
+        lease.remove_temporary()
+
+
+@contextmanager
+def sole_writer(folder: SharedPath) -> Iterator[None]:
+    """Other threads of this application wait for their turn, and other applications are refused."""
+    with _TURNS.setdefault(str(folder), threading.RLock()), leased(folder):
+        yield

@@ -1,6 +1,7 @@
 """Paths on whichever file system Spark is configured for."""
 
-from contextlib import closing
+import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,10 @@ class SharedPath:
     def name(self) -> str:
         return self.location.rpartition("/")[2]
 
+    @property
+    def parent(self) -> "SharedPath":
+        return SharedPath(self.spark, self.location.rpartition("/")[0])
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -41,11 +46,19 @@ class SharedPath:
         system, path = self._resolve()
         return system.exists(path)
 
-    def children(self) -> list["SharedPath"]:
-        """The entries of a folder in name order; none if the folder is missing."""
-        system, path = self._resolve()
-        entries = system.listStatus(path) if system.exists(path) else []
-        return [self / name for name in sorted(entries[i].getPath().getName() for i in range(len(entries)))]
+    def _matches(self, pattern: str) -> Sequence:
+        system, path = SharedPath(self.spark, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(self)) + f"/{pattern}")._resolve()
+        return system.globStatus(path) or []
+
+    def glob(self, pattern: str = "*") -> list["SharedPath"]:
+        """What matches a pattern within this folder, in name order; nothing if the folder is missing."""
+        found = self._matches(pattern)
+        return [SharedPath(self.spark, found[i].getPath().toString()) for i in range(len(found))]
+
+    def last(self, pattern: str) -> "SharedPath | None":
+        """The last match, without fetching the others from the JVM."""
+        found = self._matches(pattern)
+        return SharedPath(self.spark, found[-1].getPath().toString()) if found else None
 
     def usage(self) -> Usage:
         """What a folder holds, at any depth."""
@@ -67,17 +80,6 @@ class SharedPath:
         system, path = self._resolve()
         system.create(path).close()
 
-    def write_text(self, text: str) -> None:
-        """Write a new file."""
-        system, path = self._resolve()
-        with closing(system.create(path, False)) as stream:
-            stream.write(text.encode())
-
-    def read_text(self) -> str:
-        system, path = self._resolve()
-        with closing(system.open(path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
     def make_temporary(self, *, folder: bool) -> None:
         """Create a folder or marker file that did not exist, and have it removed when the application ends."""
         system, path = self._resolve()

@@ -19,7 +19,8 @@ def _shared_root(spark: SparkSession) -> str:
     if not root:
         if not runs_on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="millrace-")
+        root = f"{tempfile.gettempdir()}/millrace-{uuid.uuid4().hex}"
+        SharedPath(spark, root).make_temporary(folder=True)
     if not in_use:
         context.setCheckpointDir(root)
     return root

@@ -1,18 +1,12 @@
 """Parquet tables under one root folder, published in Spark's catalog.
 
-A table's folder holds numbered versions, and the newest finished one is current. Replacing a table
-writes the next version and then points the catalog at it, so a failed job leaves the old contents in
-use and a running reader is never disturbed. Nothing here deletes data: `superseded_folders` lists what
-a retention job may remove.
-
-Each table has one writer at a time. While a stream job runs, other applications are refused.
+Data is replaced by writing it aside and then switching to it. Live files are never moved or deleted, so neither a
+failed job nor a finished one disturbs a reader. `superseded_folders` lists what a retention job may remove.
 """
 
-import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +14,23 @@ from pyspark.sql.types import StructType
 
 from millrace.session import parallelism
 from millrace.storage.catalog import Catalog
-from millrace.storage.lease import refuse_if_leased
+from millrace.storage.lease import sole_writer
 from millrace.storage.paths import SharedPath
 from millrace.storage.scratch import scratch_folder
-from millrace.storage.swap import PartitionSwap
-
-_VERSION = re.compile(r"v(?P<number>\d+)-b(?P<buckets>\d+)")
 
-DateTest = Callable[[date], bool]
+# A numbered folder with this file in it is complete, and replaces all folders beside it that have lower numbers.
+READY = "_READY"
 
 
 class MissingTableError(LookupError):
     """A job was asked to read a table that has never been written."""
 
 
+def internal_name(name: str, purpose: str) -> str:
+    """The name of a table that only serves another one. Ad-hoc SQL cannot read its database."""
+    return f"internal.{name.removeprefix('internal.').replace('.', '_')}_{purpose}"
+
+
 class Warehouse:
     """The root folder of a set of tables. `buckets` applies to bucketed tables when they are (re)written."""
 
@@ -53,33 +50,19 @@ class Warehouse:
         return str(self.root / "_progress" / job)
 
     def superseded_folders(self) -> list[str]:
-        """Old versions and replaced partitions. They can go once the readers that began on them are done."""
-        found = []
-        for database in self.root.children():
-            for table in database.children():
-                current = _current_version(table)
-                found += [v for v in _versions(table) if current and v.name < current.name]
-                found += (table / "set-aside").children()
-        return [str(folder) for folder in found]
-
-
-def _versions(folder: SharedPath) -> list[SharedPath]:
-    return [entry for entry in folder.children() if _VERSION.fullmatch(entry.name)]
-
-
-def _current_version(folder: SharedPath) -> SharedPath | None:
-    return next((v for v in reversed(_versions(folder)) if (v / "_READY").exists()), None)
+        """Replaced versions of tables and dates. They can go once the readers that began on them are done."""
+        complete = [marker.parent for marker in self.root.glob(f"*/*/{{v*,v*/_recent/v*,*=*/*}}/{READY}")]
+        newest = {str(folder.parent): folder for folder in complete}.values()
+        return [str(other) for folder in newest for other in folder.parent.glob("[!_]*") if other.name < folder.name]
 
 
 @dataclass
-class Table:
-    """One table of a warehouse, with the columns of `ddl`."""
+class StoredRows:
+    """A name in a warehouse, for rows with the columns of `ddl`."""
 
     warehouse: Warehouse
     name: str
     ddl: str
-    partitioned_by: Sequence[str] = ()
-    bucketed_by: Sequence[str] = ()
 
     @property
     def spark(self) -> SparkSession:
@@ -93,98 +76,95 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
+
+    def _missing(self) -> MissingTableError:
+        return MissingTableError(f"{self.name} has not been written to {self.warehouse.root} yet")
+
+
+@dataclass
+class Table(StoredRows):
+    """Numbered versions of a table. Filters on a `sorted_by` column skip most pages."""
+
+    bucketed_by: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
+    location: SharedPath | None = None
+
+    @property
+    def folder(self) -> SharedPath:
+        return self.location or super().folder
+
     def current_version(self) -> SharedPath | None:
-        return _current_version(self.folder)
+        marker = self.folder.last(f"v*/{READY}")
+        return marker and marker.parent
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
+    def has_files(self) -> bool:
+        version = self.current_version()
+        return bool(version and version.last("[!_.]*"))
+
     def open(self) -> SharedPath:
         """Publish the current version in the catalog and return its folder."""
-        version = self.current_version()
-        if version is None:
-            raise MissingTableError(f"{self.name} has not been written to {self.warehouse.root} yet")
-        for unfinished in (self.folder / "swaps").children():
-            PartitionSwap(unfinished, self.folder / unfinished.name.partition("@")[0]).finish()
+        if (version := self.current_version()) is None:
+            raise self._missing()
         self.warehouse.catalog.publish_table(self.name, self._definition(version), version)
         return version
 
     def create_if_missing(self) -> SharedPath:
         if not self.exists():
-            (self._next_version() / "_READY").touch()
+            (self._next_version() / READY).touch()
         return self.open()
 
-    def read(self, dates: DateTest | None = None) -> DataFrame:
-        """The table as it is now. Later appends and replacements do not change the returned rows.
-
-        If the last partition column is a date, `dates` picks the partitions; no others are even listed.
-        """
+    def read(self) -> DataFrame:
+        """The table as it is now. Later appends and replacements do not change the returned rows."""
         version = self.open()
-        if self.bucketed_by and not dates:
+        if self.bucketed_by:
             return self.warehouse.catalog.read_table(self.name, self._definition(version), version)
-        folders = [version]
-        if dates:
-            for _ in self.partitioned_by:
-                folders = [child for folder in folders for child in folder.children() if "=" in child.name]
-            folders = [folder for folder in folders if dates(date.fromisoformat(folder.name.partition("=")[2]))]
-        reader = self.spark.read.schema(self.schema).option("basePath", str(version))
-        return reader.parquet(*map(str, folders)).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(str(version))
 
     def append(self, rows: DataFrame) -> None:
-        refuse_if_leased(self.folder)
-        version = self.create_if_missing()
-        if (unfinished := version / "_temporary").exists():
-            # Hadoop would commit what a killed writer left here along with the next append.
-            unfinished.rename(self.folder / "set-aside" / uuid.uuid4().hex)
-        self._write(rows, version, version)
-        self.warehouse.catalog.note_change(self.name)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table at once. `rows` may be derived from the table itself."""
-        refuse_if_leased(self.folder)
-        version = self._next_version()
-        self._write(rows, version, version)
-        (version / "_READY").touch()
-        self.open()
-
-    def rewrite_partitions(self, values: Sequence[str], rows: DataFrame) -> None:
-        """Replace some partitions, named by their first column, with `rows` that were read from them.
-
-        The new files are complete before any old one is set aside, and whoever opens the table next
-        finishes an interrupted swap. Files that were appended meanwhile stay in the table.
-        """
-        version = self.open()
-        for abandoned in (self.folder / "swaps").children():
-            abandoned.rename(self.folder / "set-aside" / abandoned.name)
-        swap = PartitionSwap(self.folder / "swaps" / f"{version.name}@{uuid.uuid4().hex}", version)
-        self._write(rows, swap.new_files, version)
-        swap.carry_out([f"{self.partitioned_by[0]}={value}" for value in values], rows.inputFiles())
-        swap.folder.rename(self.folder / "set-aside" / swap.folder.name)
+        with sole_writer(self.folder):
+            version = self.create_if_missing()
+            if (unfinished := version / "_temporary").exists():
+                # Hadoop would commit what a killed writer left here along with the next append.
+                unfinished.rename(version / f"_abandoned-{uuid.uuid4().hex}")
+            self._write(rows, version)
+            self.warehouse.catalog.note_change(self.name)
+
+    def replace(self, rows: DataFrame | None) -> None:
+        """Replace the whole table at once, or empty it. `rows` may be derived from the table itself."""
+        with sole_writer(self.folder):
+            version = self._next_version()
+            if rows is not None:
+                self._write(rows, version)
+            (version / READY).touch()
+            self.open()
 
     def _next_version(self) -> SharedPath:
-        last = max((int(_VERSION.match(v.name)["number"]) for v in _versions(self.folder)), default=0)
-        return self.folder / f"v{last + 1:08d}-b{self.warehouse.buckets if self.bucketed_by else 0}"
+        last = self.folder.last("v*")
+        number = int(last.name[1:].partition("-")[0]) + 1 if last else 1
+        return self.folder / f"v{number:08d}-b{self.warehouse.buckets if self.bucketed_by else 0}"
 
     def _definition(self, version: SharedPath) -> str:
-        definition = f"({self.ddl}) USING parquet"
-        if self.partitioned_by:
-            definition += f" PARTITIONED BY ({', '.join(self.partitioned_by)})"
-        if self.bucketed_by:
-            definition += f" CLUSTERED BY ({', '.join(self.bucketed_by)}) INTO {_buckets(version)} BUCKETS"
-        return definition
-
-    def _write(self, rows: DataFrame, folder: SharedPath, version: SharedPath) -> None:
-        """Add rows to a folder that is laid out like `version`."""
-        # The catalog puts the partition columns last.
-        names = [*(name for name in self.schema.names if name not in self.partitioned_by), *self.partitioned_by]
-        rows = rows.selectExpr(*(f"CAST({n} AS {self.schema[n].dataType.simpleString()}) AS {n}" for n in names))
         if not self.bucketed_by:
-            rows.write.mode("append").partitionBy(*self.partitioned_by).parquet(str(folder))
-            return
-        # Spark writes buckets only through the catalog.
-        with self.warehouse.catalog.private_name(self.name, self._definition(version), folder) as name:
-            rows.repartition(_buckets(version), *self.bucketed_by).write.insertInto(name)
+            return f"({self.ddl}) USING parquet"
+        order = f"SORTED BY ({', '.join(self.sorted_by)})" if self.sorted_by else ""
+        buckets = f"CLUSTERED BY ({', '.join(self.bucketed_by)}) {order} INTO {_buckets(version)} BUCKETS"
+        return f"({self.ddl}) USING parquet {buckets}"
+
+    def _write(self, rows: DataFrame, version: SharedPath) -> None:
+        rows, catalog = self._conformed(rows), self.warehouse.catalog
+        if self.bucketed_by:
+            # Spark writes buckets only through the catalog.
+            with catalog.private_name(internal_name(self.name, "writing"), self._definition(version), version) as name:
+                rows.repartition(_buckets(version), *self.bucketed_by).write.insertInto(name)
+        else:
+            rows = rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows
+            rows.write.mode("append").parquet(str(version))
 
 
 def _buckets(version: SharedPath) -> int:
-    return int(_VERSION.match(version.name)["buckets"])
+    return int(version.name.rpartition("-b")[2])

@@ -14,9 +14,10 @@ from millrace.functions.times import MINUTE, millis_between, period_number, utc_
 from millrace.operators.keyed import lookup_join
 from millrace.operators.pruning import dates_of
 from millrace.schemas import EVENT_POSITION
+from millrace.storage.dated import DatedTable
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import kept
-from millrace.storage.warehouse import Table, Warehouse
+from millrace.storage.warehouse import Table, Warehouse, internal_name
 from millrace.streaming.runner import Load, append_once, start_job
 
 MATCH_WITHIN = 10 * MINUTE
@@ -94,7 +95,7 @@ class CheckoutMatches:
     """
 
     matches: KeyedTable
-    sightings: Table
+    sightings: DatedTable
 
     @classmethod
     def of(cls, warehouse: Warehouse, name: str = "analytics.checkout_orders") -> "CheckoutMatches":
@@ -104,14 +105,14 @@ class CheckoutMatches:
         key = [*_CHECKOUT, "order_id", "ordered_at"]
         return cls(
             KeyedTable(warehouse, name, matches, key, order=["deleted"], bucketed=False),
-            Table(warehouse, f"{name}_sightings", sightings, partitioned_by=["day"]),
+            DatedTable(warehouse, internal_name(name, "sightings"), sightings, "day"),
         )
 
     def add(self, batch: DataFrame) -> None:
         """Store new sightings, and match them with each other and with their stored neighbours in time."""
         day = utc_date(F.timestamp_micros(F.col("slot") * MATCH_WITHIN))
         with kept(batch.distinct().withColumn("slot", period_number(F.col("at"), MATCH_WITHIN))) as new:
-            self.sightings.append(new.withColumn("day", day).hint("rebalance", "day"))
+            self.sightings.append(new.withColumn("day", day))
             around = new.withColumn("slot", _slots(-1, 0, 1)).select(*_MEETING_POINT)
             on_those_days = self.sightings.read(dates_of(around.withColumn("day", day), "day"))
             found = match_checkouts(on_those_days.join(around.distinct(), _MEETING_POINT, "left_semi").distinct())

@@ -1,18 +1,22 @@
 """Stream jobs that bring topic records into tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.cdc.decode import ChangeLog
-from millrace.cdc.state import apply_changes
+from millrace.cdc.state import apply_changes, apply_snapshot
 from millrace.events import contract
 from millrace.events.codec import accepted_events, decode_events
 from millrace.events.delivery import WATERMARK_DELAY
 from millrace.events.history import history_rows
 from millrace.events.serving import serving_rows
 from millrace.schemas import EVENT_POSITION, RECORD_POSITION
+from millrace.storage.dated import DatedTable
 from millrace.storage.keyed import KeyedTable
+from millrace.storage.paths import SharedPath
 from millrace.storage.scratch import kept
 from millrace.storage.warehouse import Table
 from millrace.streaming.repeats import without_repeats
@@ -20,7 +24,7 @@ from millrace.streaming.runner import Load, append_once, start_job
 
 
 def start_event_ingest(
-    records: DataFrame, serving: KeyedTable, history: Table, progress: str, interval: str | None = None
+    records: DataFrame, serving: KeyedTable, history: DatedTable, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append every accepted event to the history and upsert it into the serving table.
 
@@ -51,6 +55,22 @@ def start_change_ingest(
     return start_job(records, lambda batch, _: apply_changes(batch, log, table, run_no), [table], progress, interval)
 
 
+def start_snapshot_then_log(
+    read_source: Callable[[], DataFrame],
+    records: DataFrame,
+    log: ChangeLog,
+    table: KeyedTable,
+    progress: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Load a snapshot of the source table, unless an earlier run has finished one, and then follow its change log."""
+    finished = SharedPath(records.sparkSession, progress) / "snapshot-finished"
+    if not finished.exists():
+        apply_snapshot(read_source(), table)
+        finished.touch()
+    return start_change_ingest(records, log, table, progress, interval)
+
+
 def start_strict_ingest(
     records: DataFrame, valid: Table, quarantine: Table, progress: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -8,7 +8,7 @@ from millrace.cdc.decode import CUSTOMERS, ORDERS, log_effects
 from millrace.events.codec import accepted_events
 from millrace.events.serving import serving_rows
 from millrace.marts.customers import LiveCustomerOrders
-from millrace.marts.events import MART_FIELDS, LiveEventHourly, placements
+from millrace.marts.events import MART_FIELDS, LiveEventHourly
 from millrace.marts.staging import stg_events
 from millrace.storage.scratch import kept
 from millrace.streaming.runner import Load, start_job
@@ -19,16 +19,16 @@ def start_event_hourly(
 ) -> StreamingQuery:
     """Keep the hourly event mart equal to a full build.
 
-    A windowed count cannot take an event back when a redelivery moves it to another hour. So the state
-    holds each event's last delivery, and a batch recounts the hours that its events enter or leave.
+    A windowed count cannot take an event back when a redelivery moves it to another hour. So the job keeps
+    no state in Spark, and finds the delivery that a new one replaces in the mart's own tables.
     """
-    changed = placements(stg_events(serving_rows(accepted_events(records, MART_FIELDS))))
+    deliveries = stg_events(serving_rows(accepted_events(records, MART_FIELDS)))
 
     def write(batch: DataFrame, _: Load) -> None:
         with kept(batch):
-            live.apply(batch)
+            live.add(batch)
 
-    return start_job(changed, write, [live.mart, live.members], progress, interval, stateful=True)
+    return start_job(deliveries, write, [live.mart, live.hours.members], progress, interval)
 
 
 def start_customer_orders(
@@ -47,4 +47,5 @@ def start_customer_orders(
             live.apply(batch.where("is_order"), batch.where("NOT is_order"))
 
     both = orders.unionByName(customers, allowMissingColumns=True)
-    return start_job(both, write, [live.mart, live.orders, live.customers], progress, interval)
+    targets = [live.mart, live.customers, live.orders.members, live.orders.totals]
+    return start_job(both, write, targets, progress, interval)

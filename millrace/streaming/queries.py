@@ -1,5 +1,6 @@
 """Stream jobs run to the end of a folder of datasets. Each writes to a scratch warehouse and reads it back."""
 
+import logging
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -7,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import tables
-from millrace.cdc.decode import CUSTOMERS, ORDERS, ChangeLog
+from millrace.cdc.decode import CUSTOMERS, ORDERS, SNAPSHOT_PARTITION, ChangeLog
+from millrace.events.flow import account_for_records
 from millrace.events.serving import with_payload_json
 from millrace.marts.customers import LiveCustomerOrders
 from millrace.marts.events import LiveEventHourly
@@ -15,6 +17,7 @@ from millrace.schemas import CHANGE_POSITION, EVENT_POSITION
 from millrace.session import side_by_side
 from millrace.sources.datasets import read_dataset, stream_dataset
 from millrace.sources.topics import stream_record_files
+from millrace.storage.dated import DatedTable
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.scratch import scratch_folder
 from millrace.storage.warehouse import Warehouse
@@ -23,17 +26,31 @@ from millrace.streaming.runner import finish
 
 STOPPED_AT = datetime(2026, 3, 23, tzinfo=UTC)
 
+_log = logging.getLogger(__name__)
+
 
 def _before_and_after(instant: datetime) -> list[Column]:
     return [F.col("appended_at") < instant, F.col("appended_at") >= instant]
 
 
-def events_to_serving_and_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table after streaming in all events, with each event's number of history rows."""
+def _ingest_events(spark: SparkSession, data_dir: str) -> tuple[KeyedTable, DatedTable]:
     warehouse = Warehouse.scratch(spark)
     serving, history = tables.events_realtime(warehouse), tables.event_history(warehouse)
     records = stream_dataset(spark, data_dir, "event_records")
     finish(ingest.start_event_ingest(records, serving, history, warehouse.progress("events")))
+    return serving, history
+
+
+def event_flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the records of each topic and hour, on their way to the history and the serving table."""
+    verdict = account_for_records(read_dataset(spark, data_dir, "event_records"), *_ingest_events(spark, data_dir))
+    _log.info("The event flow reconciliation %s", "passed" if verdict.passed else "failed")
+    return verdict.results.drop("lost_count")
+
+
+def events_to_serving_and_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table after streaming in all events, with each event's number of history rows."""
+    serving, history = _ingest_events(spark, data_dir)
     deliveries = history.read().groupBy("event_id").agg(F.count("*").alias("history_rows"))
     return serving.read().join(deliveries, "event_id", "left").fillna(0, "history_rows")
 
@@ -86,6 +103,24 @@ def cdc_ingest_restart(spark: SparkSession, data_dir: str, stopped_at: datetime
     return reduce(DataFrame.union, side_by_side(spark, *(partial(run_twice, *target) for target in targets)))
 
 
+def cdc_snapshot_then_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both current-state tables after loading their snapshots and following their logs, with each row's origin."""
+    warehouse = Warehouse.scratch(spark)
+    targets = [(ORDERS, tables.orders_current(warehouse)), (CUSTOMERS, tables.customers_current(warehouse))]
+    origin = F.when(F.col("kafka_partition") == SNAPSHOT_PARTITION, "snapshot").otherwise("log").alias("origin")
+
+    def load(log: ChangeLog, table: KeyedTable) -> DataFrame:
+        source = partial(read_dataset, spark, data_dir, log.extract)
+        records = stream_dataset(spark, data_dir, log.records)
+        finish(ingest.start_snapshot_then_log(source, records, log, table, warehouse.progress(log.table)))
+        live = table.state().where(~F.col("deleted"))
+        return live.select(F.lit(log.table).alias("source_table"), "id", origin, *log.values)
+
+    orders, customers = side_by_side(spark, *(partial(load, *target) for target in targets))
+    both = orders.unionByName(customers, allowMissingColumns=True)
+    return both.select("source_table", "id", "origin", "status", "customer_id", "amount", "email", "full_name")
+
+
 def event_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after strict ingestion: every record that breaks the contract, with its reasons."""
     warehouse = Warehouse.scratch(spark)

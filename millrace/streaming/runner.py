@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Callable, Sequence
-from contextlib import suppress
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.operators.pruning import dates_of
 from millrace.session import parallelism, temporary_settings
 from millrace.storage.catalog import digest
+from millrace.storage.dated import DatedTable
 from millrace.storage.keyed import KeyedTable
-from millrace.storage.lease import RENEW_SECONDS, AlreadyRunningError, Lease
+from millrace.storage.lease import AlreadyRunningError, leased
 from millrace.storage.paths import SharedPath
 from millrace.storage.scratch import kept
 from millrace.storage.warehouse import Table
@@ -41,7 +42,7 @@ class Load:
 def start_job(
     stream: DataFrame,
     handle: Callable[[DataFrame, Load], None],
-    targets: Sequence[Table | KeyedTable],
+    targets: Sequence[Table | DatedTable | KeyedTable],
     progress: str,
     interval: str | None = None,
     *,
@@ -73,26 +74,20 @@ def start_job(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(run_batch)
     )
-    lease = Lease(target.folder for target in targets)
-    try:
+    with ExitStack() as leases:
         for target in targets:
+            leases.enter_context(leased(target.folder))
             target.create_if_missing()
         with temporary_settings(spark, _state_settings(spark) if stateful else {}):
             query = writer.start()
-    except Exception:
-        lease.release()
-        raise
-    threading.Thread(target=_hold_while_running, args=(lease, query), daemon=True).start()
+        threading.Thread(target=_hold_while_running, args=(leases.pop_all(), query), daemon=True).start()
     return query
 
 
-def _hold_while_running(lease: Lease, query: StreamingQuery) -> None:
-    # The job's own failure reaches whoever waits for it. If the JVM is gone, it took the lease with it.
-    with suppress(Py4JError, OSError):
-        with suppress(StreamingQueryException):
-            while not query.awaitTermination(RENEW_SECONDS):
-                lease.renew()
-        lease.release()
+def _hold_while_running(leases: ExitStack, query: StreamingQuery) -> None:
+    # The job's own failure reaches whoever waits for it. If the JVM is gone, it took the leases with it.
+    with suppress(Py4JError, OSError), leases, suppress(StreamingQueryException):
+        query.awaitTermination()
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
@@ -105,14 +100,14 @@ def _note_attempt(attempts: SharedPath, number: int) -> bool:
     marker = attempts / str(number)
     if marker.exists():
         return True
-    if earlier := attempts.children():
+    if earlier := attempts.glob():
         earlier[0].rename(marker)
     else:
         marker.touch()
     return False
 
 
-def append_once(table: Table, rows: DataFrame, load: Load, identity: Sequence[str]) -> None:
+def append_once(table: Table | DatedTable, rows: DataFrame, load: Load, identity: Sequence[str]) -> None:
     """Append a batch's rows to a table with a `load_id` column, however often the batch is redone.
 
     A redone batch adds only the rows that its earlier attempts did not get to write. Rows that are equal
@@ -123,8 +118,8 @@ def append_once(table: Table, rows: DataFrame, load: Load, identity: Sequence[st
         table.append(rows)
         return
     with kept(rows):
-        dates = dates_of(rows, table.partitioned_by[-1]) if table.partitioned_by else None
-        written = table.read(dates).where(F.col("load_id") == load.id)
+        stored = table.read(dates_of(rows, table.date_column)) if isinstance(table, DatedTable) else table.read()
+        written = stored.where(F.col("load_id") == load.id)
         owed = rows.select(*identity).exceptAll(written.select(*identity))
         table.append(owed.join(rows.dropDuplicates(identity), identity))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from millrace import schemas
 from millrace.schemas import CHANGE_POSITION, EVENT_POSITION
+from millrace.storage.dated import DatedTable
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.warehouse import Table, Warehouse
 
@@ -44,9 +45,9 @@ def customers_current(warehouse: Warehouse, name: str = "analytics.customers_cur
     return _current_state(warehouse, name, "email string, full_name string, status string")
 
 
-def event_history(warehouse: Warehouse) -> Table:
+def event_history(warehouse: Warehouse) -> DatedTable:
     """Every accepted delivery of every event. `load_id` names the batch that wrote the row."""
-    return Table(warehouse, "bronze.events", f"{schemas.HISTORY}, load_id string", partitioned_by=["event_date"])
+    return DatedTable(warehouse, "bronze.events", f"{schemas.HISTORY}, load_id string", "event_date")
 
 
 def valid_events(warehouse: Warehouse) -> Table:
@@ -78,7 +79,7 @@ def change_audit(warehouse: Warehouse) -> Table:
         "change_id string, source_table string, kafka_partition int, kafka_offset bigint, op string, "
         "id bigint, changed_at timestamp, before_json string, after_json string"
     )
-    return Table(warehouse, "bronze.change_audit", ddl, partitioned_by=["source_table"])
+    return Table(warehouse, "bronze.change_audit", ddl, sorted_by=["source_table", *CHANGE_POSITION])
 
 
 def fct_event_hourly(warehouse: Warehouse) -> Table:
@@ -91,13 +92,13 @@ def dim_customer_orders(warehouse: Warehouse) -> Table:
     return Table(warehouse, "marts.dim_customer_orders", CUSTOMER_ORDERS, bucketed_by=["customer_id"])
 
 
-def metric_hourly(warehouse: Warehouse) -> Table:
+def metric_hourly(warehouse: Warehouse) -> DatedTable:
     """The monitoring series, downsampled to hours."""
     ddl = (
         "metric string, labels_json string, sample_hour timestamp, sample_count bigint, "
-        "min_value double, max_value double, avg_value double, closing_value double"
+        "min_value double, max_value double, avg_value double, closing_value double, sample_date date"
     )
-    return Table(warehouse, "monitoring.metric_hourly", ddl)
+    return DatedTable(warehouse, "monitoring.metric_hourly", ddl, "sample_date")
 
 
 def scan_results(warehouse: Warehouse) -> Table:
@@ -115,13 +116,13 @@ def build_results(warehouse: Warehouse) -> Table:
     return Table(warehouse, "quality.build_results", ddl)
 
 
-def context_index(warehouse: Warehouse) -> Table:
+def context_index(warehouse: Warehouse) -> KeyedTable:
     """The chunks that the assistant searches, with their vectors."""
     ddl = (
         "chunk_id string, path string, kind string, chunk_index int, "
         "content string, content_hash string, embedding array<double>"
     )
-    return Table(warehouse, "context.chunks", ddl)
+    return KeyedTable(warehouse, "context.chunks", ddl, ["chunk_id"], bucketed=False)
 
 
 @dataclass(frozen=True)

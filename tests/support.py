@@ -1,9 +1,11 @@
 """Comparing results, and building small inputs. All events, people and addresses here are made up."""
 
 import importlib
+import itertools
 import json
 import math
 import pkgutil
+import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -17,6 +19,8 @@ from pyspark.sql.types import StructType
 import millrace
 from millrace import schemas
 from millrace.plain_sql import plain_sql
+from millrace.storage.catalog import Catalog
+from millrace.storage.paths import SharedPath
 
 PYTHON_TOPIC, PHP_TOPIC = "app.python.events.v1", "app.php.events.v1"
 NOON = datetime(2026, 3, 20, 12, tzinfo=UTC)
@@ -26,7 +30,7 @@ def _queries_with_sql():
     found = {}
     for package in pkgutil.iter_modules(millrace.__path__):
         folder = Path(millrace.__path__[0], package.name)
-        if (folder / "queries.py").exists():
+        if (folder / "queries.py").exists() and (folder / "sql").exists():
             module = importlib.import_module(f"millrace.{package.name}.queries")
             names = sorted(file.stem for file in folder.glob("sql/*.sql"))
             found |= {name: getattr(module, name) for name in names if hasattr(module, name)}
@@ -92,6 +96,63 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(spark, action) -> int:
+    """How many rows all tasks read from files and caches while an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+def at_every_switch(patch, action) -> None:
+    """Call an action just before each step with which a table's files or catalog entries change."""
+    busy = []
+
+    def intercept(owner, name):
+        step = getattr(owner, name)
+
+        def intercepted(*arguments):
+            if not busy:
+                busy.append(name)
+                try:
+                    action()
+                finally:
+                    busy.clear()
+            return step(*arguments)
+
+        patch.setattr(owner, name, intercepted)
+
+    for owner, names in {SharedPath: ("touch", "rename"), Catalog: ("publish_table", "publish_view")}.items():
+        for name in names:
+            intercept(owner, name)
+
+
+def stop_at_each_switch(monkeypatch, job, check) -> int:
+    """Run a job again and again, stopping it one step later each time, with a check after every run."""
+    for runs in itertools.count(1):
+        steps = itertools.count(1)
+
+        def stop_in_time(steps=steps, last=runs):
+            if next(steps) == last:
+                raise InterruptedError("made-up stop")
+
+        try:
+            with monkeypatch.context() as patch:
+                at_every_switch(patch, stop_in_time)
+                job()
+            return runs
+        except InterruptedError:
+            continue
+        finally:
+            check()
+
+
 def local_path(location) -> Path:
     return Path(str(location).removeprefix("file:"))
 

@@ -2,17 +2,21 @@
 
 import json
 import time
+from collections import defaultdict
 
 import pytest
+from pyspark.errors import PySparkException
 
-from millrace import schemas
-from millrace.assistant import policy, queries
-from millrace.assistant.answers import answer_questions
-from millrace.assistant.guard import QueryGuard, RefusedQueryError
+from millrace import schemas, tables
+from millrace.assistant import ask, policy, queries
+from millrace.assistant.answers import answer_questions, load_quoting_model
+from millrace.assistant.guard import QueryGuard, RefusedQueryError, first_line
 from millrace.assistant.replay import run_statements
+from millrace.cdc.decode import ORDERS
+from millrace.cdc.state import apply_changes
 from millrace.plain_sql import plain_sql
 from millrace.storage.warehouse import MissingTableError, Table, Warehouse
-from tests.support import assert_same_rows, frame, rows_of, run_sql, write_datasets
+from tests.support import assert_same_rows, change, frame, order, record, rows_of, run_sql, write_datasets
 
 
 def test_the_policy_gives_the_first_broken_rule_or_a_limited_statement(spark):
@@ -78,6 +82,23 @@ def test_the_guard_refuses(guard, statement, reason):
     assert refusal.value.reason == reason
 
 
+def test_the_names_of_host_functions_are_harmless_outside_of_calls(guard):
+    assert guard.run("select id as identifier, (id + 1) as reflect from numbers").row_count == 100
+    assert guard.run("select id from numbers where string(id) = 'unknown identifier (x)'").row_count == 0
+
+
+def test_one_guard_sees_later_writes_but_not_the_tables_behind_a_view(spark, warehouse, guard):
+    orders, mart = tables.orders_current(warehouse), Table(warehouse, "marts.copy", "id bigint")
+    log = [change("c", after=order(1)), change("d", order(1)), change("c", after=order(2))]
+    for offset, expected in enumerate([[(1,)], [], [(2,)]]):
+        apply_changes(frame(spark, schemas.RECORD, [record(offset, log[offset])]), ORDERS, orders)
+        mart.replace(orders.read())
+        assert [rows_of(guard.run(f"select id from {table.name}").rows) for table in (orders, mart)] == [expected] * 2
+    for part in (orders.base, orders.recent):
+        with pytest.raises(RefusedQueryError, match="forbidden_table"):
+            guard.run(f"select * from {part.name}")
+
+
 def test_a_statement_cannot_read_the_environment(guard):
     assert rows_of(guard.run("select '${env:HOME}'").rows) == [("${env:HOME}",)]
 
@@ -128,19 +149,39 @@ def test_replay_gives_each_request_its_own_rows_or_error(spark, guard):
     ]
 
 
-def test_replaying_the_log_equals_running_each_statement_alone(spark, data_root):
-    data_dir = f"{data_root}/sf0.001"
-    replayed = queries.logged_sql_replay(spark, data_dir).groupBy("request_id").agg({"row_no": "count", "error": "max"})
-    found = {row["request_id"]: None if row["max(error)"] else row["count(row_no)"] for row in replayed.collect()}
+def outcomes_by(replayed, key):
+    found = defaultdict(list)
+    for request, row, error in rows_of(replayed, key, "row_json", "error"):
+        found[request] += filter(None, [row, error])
+    return {request: sorted(outcome) for request, outcome in found.items()}
+
 
-    def row_count(statement):
-        try:
-            return one_by_one.prepare(statement).count()
-        except RefusedQueryError:
-            return None
+def outcome_alone(session, statement):
+    try:
+        rows = session.prepare(statement).selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
+        return sorted(row[0] for row in rows.collect())
+    except (RefusedQueryError, PySparkException) as error:
+        return [first_line(error)]
 
-    one_by_one, accepted = QueryGuard(spark), queries.sql_policy_screen(spark, data_dir).where("accepted")
-    assert found == {request: row_count(sql) for request, sql in rows_of(accepted, "request_id", "safe_sql")}
+
+def test_no_request_changes_the_rows_names_or_error_of_another(spark, guard):
+    lookups = ["select 1, id from numbers where id = 3", "select ID, id, Digit from numbers where id=003"]
+    lookups += ["select * from numbers where id = 4", "select true from numbers where id = 5"]
+    lookups += ["select nothing from numbers where id = 6", "select id from numbers where true = 1"]
+    statements = [f"{lookup} LIMIT {limit}" for lookup in lookups for limit in (0, 1000, 1001)]
+    fails_late = "select 1 / (id - 30) from (select id from numbers order by id limit 50)"
+    statements += [f"{fails_late} LIMIT {limit}" for limit in (1, 100)]
+    found = outcomes_by(run_statements(frame(spark, "safe_sql string", zip(statements)), guard), "safe_sql")
+    session = guard.connect()
+    assert found == {statement: outcome_alone(session, statement) for statement in statements}
+
+
+def test_replaying_the_log_equals_running_each_statement_alone(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    found = outcomes_by(queries.logged_sql_replay(spark, data_dir), "request_id")
+    session, accepted = QueryGuard(spark).connect(), queries.sql_policy_screen(spark, data_dir).where("accepted")
+    logged = rows_of(accepted, "request_id", "safe_sql")
+    assert found == {request: outcome_alone(session, statement) for request, statement in logged}
 
 
 def test_a_missing_index_is_reported(spark, tmp_path):
@@ -154,13 +195,13 @@ def test_every_question_gets_an_answer_or_its_own_error(spark, guard):
         "count?": {"sql": "select count(*) as n from numbers"},
         "write?": {"sql": "select 1; drop table numbers"},
         "secret?": {"sql": "select * from bronze.secrets"},
-        "everything?": {"sql": "select * from numbers limit 5000"},
+        "everything?": {"sql": "select id from numbers, (values 1, 2, 3, 4) order by id limit 5000"},
         "garbled?": "not an object",
     }
 
     def model(prompt):
         if "ROWS:" in prompt:
-            return "Counted " + prompt.rpartition("ROWS: ")[2]
+            return load_quoting_model()(prompt)
         assert "SOURCE docs/a.md (documentation):\nabout numbers" in prompt
         return json.dumps(plans[prompt.rpartition("QUESTION: ")[2]])
 
@@ -171,11 +212,43 @@ def test_every_question_gets_an_answer_or_its_own_error(spark, guard):
     answered = answer_questions(questions, index, lambda: model, guard, dimensions=2)
     assert [row[1:] for row in rows_of(answered, "question_id", "route", "answer", "error")] == [
         ("direct", "From the docs.", None),
-        ("sql", 'Counted [{"n":1500}]', None),
+        ("sql", 'The query returned 1 rows, beginning with [{"n": 1500}]', None),
         ("rejected", None, "multiple_or_comment"),
         ("sql", None, "forbidden_table: spark_catalog.bronze.secrets"),
-        ("sql", None, "the result has too many rows to answer from"),
+        ("sql", 'The query returned 5000 rows, beginning with [{"id": 0}]', None),
         ("error", None, "the model's plan is not a JSON object"),
         ("error", None, "KeyError('unforeseen?')"),
         ("invalid_question", None, None),
     ]
+    longest = answered.where("row_count = 5000").first()
+    assert longest.sql_rows == [f'{{"id":{n // 4}}}' for n in range(5000)]
+    assert (longest.source_kinds, longest.source_distances) == (["documentation"], [pytest.approx(1 - 0.5**0.5)])
+
+
+def test_a_plan_whose_sql_is_an_object_with_repeated_names_is_rejected(spark):
+    routed = ask.route_replies(frame(spark, "model_reply string", [('{"sql":{"a":1,"a":2}}',)]))
+    assert rows_of(routed, "route", "reason") == [("rejected", "not_select")]
+
+
+def test_questions_are_answered_from_their_text_with_their_evidence(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    answered = queries.ask_with_evidence(spark, data_dir).toArrow()
+    planned = {row["request_id"]: row for row in run_sql(data_dir, plain_sql("ask_requests_batch")).to_pylist()}
+    hits = f"""
+        SELECT request_id, list(path ORDER BY hit_rank) FROM ({plain_sql("context_search_from_files")})
+        JOIN assistant_requests USING (question_id) GROUP BY ALL"""
+    paths, session = dict(rows_of(run_sql(data_dir, hits))), QueryGuard(spark).connect()
+    assert len(answered) == len(planned)
+    for row in answered.to_pylist():
+        plan = planned[row["request_id"]]
+        assert (row["route"], row["safe_sql"]) == (plan["route"], plan["safe_sql"])
+        if row["route"] == "invalid_question":
+            assert set(list(row.values())[2:]) == {None}
+            continue
+        assert tuple(row["source_paths"]) == paths.get(row["request_id"], ())
+        if row["route"] == "sql":
+            outcome = [row["sql_error"]] if row["sql_error"] else sorted(row["sql_rows"])
+            assert outcome == outcome_alone(session, row["safe_sql"])
+            assert bool(row["answer"]) != bool(row["sql_error"])
+        else:
+            assert (row["answer"], row["sql_rows"], row["row_count"]) == (plan["answer"], None, None)

@@ -2,7 +2,9 @@
 
 import json
 from datetime import date
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace import schemas, tables
@@ -15,7 +17,7 @@ from millrace.marts.queries import dim_customer_orders
 from millrace.marts.staging import stg_events
 from millrace.sources.datasets import read_dataset
 from millrace.sources.topics import stream_record_files, write_topic_folders
-from millrace.streaming.ingest import start_change_ingest
+from millrace.streaming.ingest import start_change_ingest, start_snapshot_then_log
 from millrace.streaming.runner import finish
 from tests.support import (
     assert_same_rows,
@@ -29,6 +31,7 @@ from tests.support import (
     records,
     rows_of,
     wall,
+    write_rows,
 )
 
 DAY = 86_400
@@ -106,10 +109,27 @@ def test_the_stream_jobs_can_read_a_snapshot_and_the_log_overrides_it(spark, war
         finish(start_change_ingest(snapshot, log, table, warehouse.progress(log.table)))
         assert_same_rows(table.read(), source.select(*table.columns))
 
-        changes = read_dataset(spark, data_dir, log.records)
+        by_hash_of_key = F.pmod(F.hash("record_key"), F.lit(3))
+        changes = read_dataset(spark, data_dir, log.records).withColumn("kafka_partition", by_hash_of_key)
         state.apply_changes(changes, log, table)
-        in_own_partition = decode.log_effects(changes, log).where(F.col("kafka_partition") == F.col("id") % 3)
-        assert table.state().join(in_own_partition, "id", "left_semi").where("kafka_offset < 0").isEmpty()
+        changed = table.state().join(decode.log_effects(changes, log), "id", "left_semi")
+        assert changed.where("kafka_offset < 0").isEmpty()
+
+
+def test_an_interrupted_snapshot_is_taken_again_and_a_finished_one_is_not(spark, warehouse, tmp_path):
+    table, source = tables.orders_current(warehouse), spark.range(4).selectExpr("id", "1 customer_id", "1 amount")
+    write_rows(tmp_path / "0.parquet", schemas.RECORD, [record(0, change("d", order(2)))])
+
+    def run(status):
+        read_source, log = partial(source.withColumn, "status", status), stream_record_files(spark, str(tmp_path))
+        finish(start_snapshot_then_log(read_source, log, ORDERS, table, warehouse.progress("orders")))
+        return rows_of(table.read(), "id", "status")
+
+    with pytest.raises(Exception, match="made-up stop"):
+        run(F.when(F.col("id") == 3, F.raise_error("made-up stop")).otherwise("first"))
+    assert run(F.lit("second")) == [(0, "second"), (1, "second"), (3, "second")]
+    write_rows(tmp_path / "1.parquet", schemas.RECORD, [record(1, change("u", order(0), order(1)))])
+    assert run(F.lit("third")) == [(1, "created"), (3, "second")]
 
 
 def test_the_customer_mart_is_distributed_by_customer(spark, data_dir):
@@ -126,5 +146,5 @@ def test_an_update_of_the_hourly_mart_writes_only_the_hours_that_change(spark, w
     for _ in range(2):
         live.add(staged(record(9, event(1, 7200)), record(2, event(2, 2 * DAY))))
         assert rows_of(live.mart.read(), "event_hour") == [(wall(0),), (wall(7200),), (wall(DAY),)]
-        written = live.mart.stored.read().where("NOT in_base")
+        written = live.mart.recent.read()
         assert rows_of(written, "event_hour", "deleted") == [(wall(3600), True), (wall(7200), False)]

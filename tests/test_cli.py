@@ -1,12 +1,13 @@
 """A day in the life of a warehouse, through the command line."""
 
+import json
 from functools import partial
 
 import pytest
 
 from millrace import cli, schemas
 from millrace.storage.warehouse import Warehouse
-from tests.support import at, change, customer, event, order, records, write_rows
+from tests.support import at, change, customer, event, frame, order, records, write_rows
 
 
 @pytest.fixture
@@ -43,20 +44,38 @@ def test_ingest_build_query_and_maintain(spark, millrace, tmp_path, data_dir):
     millrace(*reconcile, status=1)
     millrace("repair", "orders", "--source", extracts["orders"])
     millrace("snapshot", "customers", "--source", extracts["customers"], "--out", tmp_path / "snapshot")
-    for file in (tmp_path / "snapshot").glob("*/*.parquet"):
-        (tmp_path / "customers" / file.name).write_bytes(file.read_bytes())
-    millrace("ingest-changes", "customers", "--records", tmp_path / "customers")
+    assert list((tmp_path / "snapshot").glob("*/*.parquet"))
+    millrace("ingest-changes", "customers", "--records", tmp_path / "customers", "--source", extracts["customers"])
     millrace(*reconcile)
 
     write_rows(tmp_path / "events" / "1.parquet", schemas.RECORD, records(event(1), event(2)))
+    millrace("reconcile-events", "--records", tmp_path / "events", status=1)
     millrace("backfill", "--records", tmp_path / "events")
     assert "Compacted 1 dates" in millrace("compact")
     millrace("rebuild-events")
+    millrace("reconcile-events", "--records", tmp_path / "events")
     assert "2 rows from" in millrace("sql", "select event_id from stg_events", "--out", tmp_path / "ids")
     assert spark.read.parquet(str(tmp_path / "ids")).count() == 2
     millrace("republish", "--first", "2026-03-20", "--last", "2026-03-20", "--records", tmp_path / "again")
     assert (tmp_path / "again" / "topic=app.python.events.v1").is_dir()
-    assert "events_realtime_rows/v00000002" in millrace("superseded")
+    assert "events_realtime_base/v00000002" in millrace("superseded")
+    write_rows(tmp_path / "deletes" / "0.parquet", schemas.RECORD, records(change("d", customer(7))))
+    assert "Removed 2 rows from 2026-03-20" in millrace("erase", "--records", tmp_path / "deletes")
+
+
+def test_connection_options_come_from_a_file(spark, millrace, tmp_path, monkeypatch):
+    # The address and the credentials are made up.
+    (tmp_path / "sources.toml").write_text('[orders]\nuser = "reader"\npassword = "made-up"')
+    calls = []
+
+    def connect(_, url, table, ddl, **options):
+        calls.append((url, table, options))
+        return frame(spark, ddl, [])
+
+    monkeypatch.setattr(cli, "read_source_table", connect)
+    source = ("--source", "jdbc:mysql://db.test/shop", "--source-options", tmp_path / "sources.toml")
+    millrace("snapshot", "orders", *source, "--out", tmp_path / "out")
+    assert calls == [("jdbc:mysql://db.test/shop", "orders", {"user": "reader", "password": "made-up"})]
 
 
 def test_all_followers_share_one_warehouse(spark, millrace, data_root):
@@ -89,6 +108,19 @@ def test_index_and_search_a_workspace(millrace, tmp_path):
     assert "docs/new.md" in millrace("search", "Up?", "--max-sources", 1, *model)
 
 
+def test_ask_with_models_that_the_caller_names(millrace, tmp_path):
+    model = ("--embedding-model", "millrace.context.embedding:load_trigram_model", "--dimensions", 64)
+    ask = ("ask", "What about late events?", "--chat-model", "millrace.assistant.answers:load_quoting_model", *model)
+    assert "context.chunks" in millrace(*ask, status=2)
+
+    (tmp_path / "files/docs").mkdir(parents=True)
+    (tmp_path / "files/README.md").write_text("Billing")
+    (tmp_path / "files/docs/late.md").write_text("About late events")
+    millrace("refresh-index", "--workspace", tmp_path / "files", *model)
+    answer = json.loads(millrace(*ask))
+    assert (answer["route"], answer["source_paths"]) == ("direct", ["docs/late.md", "README.md"])
+
+
 def test_run_a_job_over_a_data_folder(spark, millrace, tmp_path, data_dir):
     assert "php-generator" in millrace("run", "marts.events_by_producer", "--data", data_dir)
     millrace("run", "metrics.target_outages", "--data", data_dir, "--out", tmp_path / "outages")

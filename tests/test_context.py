@@ -120,6 +120,7 @@ def test_an_update_embeds_only_new_chunks_and_reaches_the_full_index(spark, ware
         return [action for _, action in rows_of(update_index(files, never_the_kept_one, index), "path", "index_action")]
 
     assert update(second) == ["keep", "add", "delete", "add"]
+    assert rows_of(index.recent.read(), "content", "deleted") == [("new", False), ("other", False), (None, True)]
     written = index.read().inputFiles()
     assert update(second) == ["keep"] * 3 and sorted(index.read().inputFiles()) == sorted(written)
     assert update(first) == ["keep", "add", "delete", "delete"]

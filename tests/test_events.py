@@ -9,23 +9,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace import schemas, tables
-from millrace.events import codec, contract, delivery, history, queries, serving
+from millrace.events import codec, contract, delivery, erasure, flow, history, queries, serving
 from millrace.plain_sql import plain_sql
 from millrace.sources.datasets import read_dataset
-from millrace.storage.paths import SharedPath
-from millrace.storage.swap import PartitionSwap
 from tests.support import (
     PHP_TOPIC,
     assert_same_rows,
+    change,
+    customer,
     event,
     frame,
     history_row,
     iso,
+    local_path,
     plan_of,
     record,
     records,
     rows_of,
     run_sql,
+    stop_at_each_switch,
     uuid_of,
 )
 
@@ -151,22 +153,17 @@ def test_compaction_splits_large_dates_and_leaves_later_ones_alone(small_history
     assert rows_of(small_history.read()) == rows
 
 
-@pytest.mark.parametrize("moves_before_the_stop", [0, 1, 2, 3])
-def test_a_stop_during_compaction_loses_no_rows(small_history, monkeypatch, moves_before_the_stop):
-    rows, rename, allowed = rows_of(small_history.read()), SharedPath.rename, iter(range(moves_before_the_stop))
+def test_a_stop_during_compaction_hides_and_doubles_no_rows(spark, small_history, monkeypatch):
+    earlier = small_history.read()
+    rows = rows_of(earlier)
 
-    def rename_until_stopped(path, target):
-        if next(allowed, None) is None:
-            raise OSError("made-up stop")
-        rename(path, target)
+    def check():
+        assert rows_of(spark.sql("SELECT * FROM bronze.events")) == rows_of(small_history.read()) == rows
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
-        patch.setattr(SharedPath, "rename", rename_until_stopped)
-        history.compact_history(small_history)
-    assert rows_of(small_history.read()) == rows
-    history.compact_history(small_history)
-    assert rows_of(small_history.read()) == rows
-    assert len(small_history.read().inputFiles()) == 3
+    assert stop_at_each_switch(monkeypatch, lambda: history.compact_history(small_history), check) > 3
+    assert small_history.files().count() == 3
+    assert rows_of(earlier.select("*")) == rows
+    assert len(small_history.warehouse.superseded_folders()) == 9
 
 
 def test_the_first_and_last_date_of_the_calendar_can_be_compacted(spark, warehouse):
@@ -174,19 +171,55 @@ def test_the_first_and_last_date_of_the_calendar_can_be_compacted(spark, warehou
     for offset in range(2):
         history.store_history(frame(spark, schemas.HISTORY, [history_row(offset, event_date=d) for d in dates]), table)
     assert history.compact_history(table) == dates
-    assert (table.read().count(), len(table.read().inputFiles())) == (6, 3)
+    assert (table.read().count(), table.files().count()) == (6, 3)
 
 
-def test_rows_appended_during_compaction_stay(spark, small_history, monkeypatch):
-    carry_out = PartitionSwap.carry_out
+def test_rows_appended_during_compaction_stay(spark, warehouse, small_history, monkeypatch):
+    drafted = small_history._drafted
 
-    def append_first(swap, *arguments):
-        history.store_history(frame(spark, schemas.HISTORY, [history_row(999)]), small_history)
-        carry_out(swap, *arguments)
+    def append_first(rows):
+        history.store_history(frame(spark, schemas.HISTORY, [history_row(999)]), tables.event_history(warehouse))
+        return drafted(rows)
 
-    monkeypatch.setattr(PartitionSwap, "carry_out", append_first)
+    monkeypatch.setattr(small_history, "_drafted", append_first)
     history.compact_history(small_history)
-    assert (small_history.read().count(), len(small_history.read().inputFiles())) == (181, 4)
+    assert (spark.table("bronze.events").count(), small_history.files().count()) == (181, 4)
+
+
+def test_erasure_rewrites_only_the_dates_of_deleted_customers(spark, small_history):
+    log = [change("d", customer(1)), change("d", customer(7)), change("c", after=customer(7))]
+    log += [change("u", customer(2), customer(3))]
+    named = [{"partition_key": "1"}, {"payload": {"user_id": "1"}}, {"payload": {"customer_id": "1"}}]
+    spared = [{"partition_key": "01"}, {"partition_key": "2"}, {"partition_key": None, "payload": None}]
+    rows = [history_row(1000 + n, **fields) for n, fields in enumerate(named + spared)]
+    rows.append(history_row(2000, seconds=9 * DAY, partition_key="1"))
+    history.store_history(frame(spark, schemas.HISTORY, rows), small_history)
+
+    customers = erasure.deleted_customers(frame(spark, schemas.RECORD, records(*log)))
+    assert erasure.erase_customers(small_history, customers) == {date(2026, 3, 20): 3, date(2026, 3, 29): 1}
+    assert erasure.erase_customers(small_history, customers) == {}
+    superseded = set(map(local_path, small_history.warehouse.superseded_folders()))
+    assert {folder.parent.name for folder in superseded} == {"event_date=2026-03-20", "event_date=2026-03-29"}
+    on_disk = local_path(small_history.folder).rglob("*.parquet")
+    staying = [str(file) for file in on_disk if file.parent not in superseded]
+    assert spark.read.parquet(*staying).count() == small_history.read().count() == 183
+
+
+def test_a_record_that_either_table_lacks_fails_the_reconciliation(spark, warehouse):
+    arrived = frame(spark, schemas.RECORD, records(event(1), event(1), event(2), "{", event(3, occurred_at=None)))
+    table, stored = tables.events_realtime(warehouse), tables.event_history(warehouse)
+    serving.apply_events(arrived.where("kafka_offset < 2"), table)
+    stored.create_if_missing()
+    history.backfill_history(arrived.where("kafka_offset > 0"), stored)
+
+    def account():
+        verdict = flow.account_for_records(arrived, table, stored)
+        return verdict.passed, rows_of(verdict.results)[0][2:]
+
+    assert account() == (False, (5, 0, 0, 1, 1, 1, 1, 2, 2))
+    serving.apply_events(arrived, table)
+    history.backfill_history(arrived, stored)
+    assert account() == (True, (5, 0, 0, 1, 1, 1, 2, 3, 0))
 
 
 def test_hot_keys_of_the_sample_data_agree_with_exact_counts(spark, data_dir):

@@ -1,6 +1,7 @@
 """The analyses whose results are estimates, against exact figures or held-out data."""
 
 import math
+from datetime import timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace import schemas
-from millrace.insights import cancellation, operations, queries, users
+from millrace.insights import cancellation, forecast, operations, queries, users
 from millrace.plain_sql import plain_sql
 from tests.support import at, frame, history_row, rows_of, run_sql
 
@@ -81,6 +82,27 @@ def test_the_forecast_beats_a_flat_one_on_the_following_week(spark, data_root):
     assert rows_of(queries.event_volume_forecast(spark, data_dir)) == rows
 
 
+def test_the_forecast_learns_from_old_history_but_not_from_stragglers(spark):
+    def total(*days):
+        per_day = frame(spark, "day long, events long", days).withColumn("n", F.explode(F.sequence(F.lit(1), "events")))
+        instant = f"timestamp_seconds(round({int(at().timestamp())} + (day - 0.5 + (n - 1) / events) * 86400))"
+        events = per_day.selectExpr("'system.log' AS event_type", f"{instant} AS occurred_at")
+        return sum(row[2] for row in rows_of(forecast.forecast_volume(events, at(-43_200), timedelta(days=1))))
+
+    assert total((-7, 2400)) == pytest.approx(2400)
+    assert total((-7, 2400), (-35, 4800)) == pytest.approx(3200)
+    assert total((-7, 2400), (-8, 1), (-700_000, 1)) == pytest.approx(2400, rel=0.01)
+    assert total() == 0
+
+
+def test_sketches_of_earlier_dates_and_runs_stay(spark, warehouse):
+    sketches = users.user_sketches(warehouse)
+    for visits in ([(-86_400, "a"), (0, "a")], [(0, "a"), (0, "b")]):
+        rows = [history_row(0, seconds=seconds, partition_key=user) for seconds, user in visits]
+        users.store_daily_users(frame(spark, schemas.HISTORY, rows), sketches)
+    assert [row[1:] for row in rows_of(users.active_users(sketches.read()))] == [(1, 1), (2, 2)]
+
+
 def area_under_curve(scores, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (pd.Series(scores).rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives

@@ -2,8 +2,8 @@
 
 import pytest
 
-from millrace import schemas
-from millrace.metrics import availability, throughput
+from millrace import schemas, tables
+from millrace.metrics import availability, rollup, throughput
 from tests.support import at, frame, rows_of, wall
 
 
@@ -45,3 +45,10 @@ def test_silence_does_not_end_an_outage(spark):
 def test_the_rate_at_one_step(spark, points, rate):
     rates = throughput.record_rates(samples(spark, throughput.WRITTEN, *points))
     assert dict(rows_of(rates, "step_at", "records_per_second")).get(wall(0)) == pytest.approx(rate)
+
+
+def test_the_rollup_outlives_the_samples(spark, warehouse):
+    table, points = tables.metric_hourly(warehouse), [(-86_400, 1), (0, 1), (10, 1), (3600, 1), (3610, 1)]
+    for still_there in (points[:4], points[2:]):
+        rollup.store_rollup(samples(spark, "up", *still_there), table)
+    assert rows_of(table.read(), "sample_hour", "sample_count") == [(wall(-86_400), 1), (wall(0), 2), (wall(3600), 2)]

@@ -10,12 +10,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from millrace.session import side_by_side
+from millrace.quality.reconcile import corrections
+from millrace.session import side_by_side, temporary_settings
 from millrace.storage import keyed, lease, scratch
+from millrace.storage.dated import DatedTable
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.paths import SharedPath
 from millrace.storage.warehouse import MissingTableError, Table, Warehouse
-from tests.support import frame, local_path, plan_of, rows_of, write_rows
+from tests.support import at_every_switch, frame, local_path, plan_of, rows_of, stop_at_each_switch, write_rows
 
 ITEM = "id bigint, value string, position int"
 
@@ -40,7 +42,7 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse, layout):
 
     table.replace(table.read().where("id > 0"))
     assert (earlier.count(), table.read().count(), spark.table(table.name).count()) == (3, 2, 2)
-    *older, current = map(str, table.folder.children())
+    *older, current = map(str, table.folder.glob("v*"))
     assert (warehouse.superseded_folders(), str(table.open())) == (older, current)
 
 
@@ -113,7 +115,7 @@ def test_reading_needs_no_shuffle_and_a_lookup_opens_one_bucket(spark, items):
     upsert(items, (1, "a", 1))
     upsert(items, (1, "b", 2))
     for rows in (items.read(), spark.table(items.name)):
-        assert "Exchange" not in plan_of(rows)
+        assert "Exchange hashpartitioning" not in plan_of(rows)
         assert "SelectedBucketsCount: 1 out of" in plan_of(rows.where("id = 1"))
 
 
@@ -124,36 +126,80 @@ def test_tidying_keeps_rows_and_delete_markers(spark, items, monkeypatch, base_s
     upsert(items, (1, "a", 1), (2, "a", 1), (3, "a", 1))
     upsert(items, (1, "b", 2), (2, None, 2))
     upsert(items, (1, "c", 3))
-    version = items.stored.open().name
+    version = items.base.open().name
     items.tidy()
-    assert (items.stored.open().name != version) == rewrites_base
-    assert items.stored.read().count() == (3 if rewrites_base else 5)
+    assert (items.base.open().name != version) == rewrites_base
+    stored_rows = sum(part.read().count() for part in (items.base, items.recent) if part.exists())
+    assert stored_rows == (3 if rewrites_base else 5)
     upsert(items, (2, "a", 1))
     assert rows_of(items.read()) == rows_of(spark.table(items.name)) == [(1, "c"), (3, "a")]
 
 
+@pytest.mark.parametrize("base_share", [0.0, 1000.0])
+def test_a_deleted_row_never_returns_during_a_tidy_or_after_a_stop_in_it(spark, items, monkeypatch, base_share):
+    monkeypatch.setattr(keyed, "TIDY_AFTER_FILES", 0)
+    monkeypatch.setattr(keyed, "TIDY_BASE_SHARE", base_share)
+
+    def check():
+        assert rows_of(spark.sql(f"SELECT id FROM {items.name}")) == [(2,)]
+
+    for row in [(1, "a", 1), (1, None, 2), (2, "b", 3)]:
+        upsert(items, row)
+    assert stop_at_each_switch(monkeypatch, items.tidy, check) > 3
+    upsert(items, (3, "c", 4))
+    items.tidy()
+    upsert(items, (3, None, 5))
+    at_every_switch(monkeypatch, check)
+    items.tidy()
+
+
+def test_a_filter_reaches_the_files_of_the_base_after_several_upserts(spark, items):
+    for position in range(3):
+        upsert(items, (position, "paid", position))
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        for rows in (items.read(), spark.table(items.name)):
+            scans = [line for line in plan_of(rows.where("value = 'paid'")).splitlines() if "items_base[" in line]
+            assert [("value:string" in scan, "EqualTo(value,paid)" in scan) for scan in scans] == [(1, 1), (0, 0)]
+
+
+@pytest.mark.parametrize("kind", [Table, partial(Table, bucketed_by=["id"]), partial(DatedTable, date_column="day")])
+def test_overlapping_appends_all_land(spark, warehouse, kind):
+    def append(size):
+        kind(warehouse, name, "id bigint, day date").append(spark.range(size).withColumn("day", F.current_date()))
+
+    name = f"bronze.overlapping_{id(kind)}"
+    side_by_side(spark, *(partial(append, size) for size in (200_000, 10, 3000)))
+    assert spark.table(name).count() == 203_010
+
+
+def test_a_batch_of_many_tasks_adds_one_file_per_date(spark, warehouse):
+    table = DatedTable(warehouse, "bronze.dated", "id bigint, day date", "day")
+    table.append(spark.range(0, 4400, numPartitions=16).selectExpr("id", "DATE '2026-03-01' + int(id % 16) AS day"))
+    assert len(table.read().inputFiles()) == 16
+
+
 def test_a_correction_outranks_replays_but_not_later_changes(spark, items):
     upsert(items, (1, "wrong", 5), (2, "surplus", 5), (3, None, 5), (4, "right", 5))
     wanted = frame(spark, "id bigint, value string", [(1, "fixed"), (3, "back"), (4, "right"), (5, "new")])
-    corrections = items.corrections(wanted)
-    assert rows_of(corrections, "id", "action") == [(1, "update"), (2, "delete"), (3, "insert"), (5, "insert")]
-    items.upsert(corrections)
+    needed = corrections(items, wanted)
+    assert rows_of(needed, "id", "action") == [(1, "update"), (2, "delete"), (3, "insert"), (5, "insert")]
+    items.upsert(needed)
     upsert(items, (1, "wrong", 5), (2, "surplus", 5))
-    assert items.corrections(wanted).isEmpty()
+    assert corrections(items, wanted).isEmpty()
     upsert(items, (1, "later", 6), (5, None, 0))
     assert rows_of(items.read()) == [(1, "later"), (3, "back"), (4, "right")]
 
 
 def test_another_application_holds_a_table_until_its_lease_lapses(items):
-    theirs = local_path(items.folder) / "leases" / "app-1@0"
+    theirs = local_path(items.folder) / "_leases" / "app-1@0"
     theirs.parent.mkdir(parents=True)
     theirs.touch()
     with pytest.raises(lease.AlreadyRunningError, match="app-1"):
         upsert(items, (1, "a", 1))
-    with pytest.raises(lease.AlreadyRunningError):
-        lease.Lease([items.folder])
+    with pytest.raises(lease.AlreadyRunningError), lease.leased(items.folder):
+        pass
     os.utime(theirs, (0, time.time() - lease.LAPSE_SECONDS - 1))
-    lease.Lease([items.folder]).release()
+    upsert(items, (1, "a", 1))
     assert list(theirs.parent.iterdir()) == [theirs]
 
 

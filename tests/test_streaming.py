@@ -18,9 +18,10 @@ from millrace.events.serving import with_payload_json
 from millrace.marts.customers import LiveCustomerOrders
 from millrace.marts.events import LiveEventHourly
 from millrace.plain_sql import plain_sql
-from millrace.sources.datasets import read_dataset
+from millrace.sources.datasets import read_dataset, stream_dataset
 from millrace.sources.topics import stream_record_files
 from millrace.storage import keyed
+from millrace.storage.dated import DatedTable
 from millrace.storage.lease import AlreadyRunningError
 from millrace.storage.warehouse import Table
 from millrace.streaming import activity, checkouts, ingest, marts
@@ -129,16 +130,18 @@ def rig(warehouse, tmp_path, data_dir):
 
 def crash_in_append(patch, number):
     """Make an append to a table write only about half of its rows, and then fail."""
-    append, appends = Table.append, itertools.count(1)
+    originals, appends = {kind: kind.append for kind in (Table, DatedTable)}, itertools.count(1)
 
     def append_half(table, rows):
+        append = originals[type(table)]
         if next(appends) != number:
             return append(table, rows)
         plain_columns = [name for name, data_type in rows.dtypes if not data_type.startswith("map")]
         append(table, rows.where(F.hash(*plain_columns) > 0))
         raise OSError("made-up crash")
 
-    patch.setattr(Table, "append", append_half)
+    for kind in originals:
+        patch.setattr(kind, "append", append_half)
 
 
 @pytest.mark.parametrize(
@@ -152,6 +155,7 @@ def crash_in_append(patch, number):
         (Rig.event_hourly, 1),
         (Rig.event_hourly, 2),
         (Rig.customer_orders, 3),
+        (Rig.customer_orders, 4),
         (Rig.sessions, 1),
         (Rig.error_rates, 1),
         (Rig.enrichment, 1),
@@ -223,6 +227,13 @@ def test_a_second_copy_of_a_running_job_is_refused(spark, warehouse, tmp_path):
     start("first").stop()
 
 
+def test_a_micro_batch_adds_one_history_file_per_date(spark, warehouse, data_dir):
+    targets = tables.events_realtime(warehouse), tables.event_history(warehouse)
+    records = stream_dataset(spark, data_dir, "event_records").repartition(16)
+    finish(ingest.start_event_ingest(records, *targets, warehouse.progress("events")))
+    assert set(rows_of(targets[1].files().groupBy("event_date").count(), "count")) == {(1,)}
+
+
 def test_the_watermark_advances_but_drops_nothing(rig):
     job = rig.events()
     rig.feed(job, event_records=[record(0, event(1))])
@@ -259,9 +270,9 @@ def test_a_redelivery_moves_an_event_and_empties_its_old_hour(rig):
         assert rows_of(job.result(), "event_hour", "event_count") == [(hour, 1)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_orders_follow_their_customer_through_reassignment_and_revival(rig, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("millrace.marts.customers.MAX_BROADCAST_CUSTOMERS", broadcast_limit)
+@pytest.mark.parametrize("listing_limit", [0, 100])
+def test_orders_follow_their_customer_through_reassignment_and_revival(rig, monkeypatch, listing_limit):
+    monkeypatch.setattr("millrace.operators.pruning.MAX_LISTED_VALUES", listing_limit)
     job = rig.customer_orders()
 
     def totals():
