@@ -7,6 +7,7 @@ the Difference? Efficient Set Reconciliation without Prior Context" (2011).
 """
 
 import base64
+import re
 from collections import Counter
 
 import numpy as np
@@ -24,14 +25,17 @@ _ROWS = 3
 _CELL = np.dtype([("count", "<i4"), ("digest", "<u8"), ("check", "<u4")])
 _CELLS_AT_ONCE = 1 << 20
 
+# A paragraph ends with its line, or with the first sentence to end past 200 bytes, so that unbroken text has parts too.
+_PARAGRAPH = re.compile(rb"\S(?:[^\r\n]{200,}?[.!?](?= )|[^\r\n]*)")
+
 _COMPARISON = "likeness double, removed array<long>, added array<long>, width int"
 _DIGESTS = pa.list_(pa.int64())
 _COMPARISON_TYPE = pa.struct({"likeness": pa.float64(), "removed": _DIGESTS, "added": _DIGESTS, "width": pa.int32()})
 
 
 def paragraph_digests(text: bytes) -> np.ndarray:
-    """The XXH64 of each line that is not blank, without its outer blanks. The k-th repeat of a line has the seed k."""
-    paragraphs = Counter(filter(None, map(bytes.strip, text.splitlines())))
+    """The XXH64 of each paragraph, without its outer blanks. The k-th repeat of a paragraph has the seed k."""
+    paragraphs = Counter(map(bytes.strip, _PARAGRAPH.findall(text)))
     return np.array([xxh64_intdigest(line, k) for line, count in paragraphs.items() for k in range(count)], np.uint64)
 
 

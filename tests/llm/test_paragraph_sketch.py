@@ -16,8 +16,16 @@ from tests.llm.texts import LONG_TEXT, ODD_TEXTS, by_id, documents, no_documents
 from tests.support import frame
 
 
+def paragraphs(text):
+    for line in (text or "").encode().split(b"\n"):
+        while line := line.strip():
+            end = line.find(b". ", 201) + 1 or len(line)
+            yield line[:end]
+            line = line[end:]
+
+
 def by_brute_force(old, new):
-    lines = [Counter(line.strip() for line in (text or "").split("\n") if line.strip()) for text in (old, new)]
+    lines = [Counter(paragraphs(text)) for text in (old, new)]
     before, after = (set(paragraph_digests((text or "").encode()).view(np.int64).tolist()) for text in (old, new))
     union = (lines[0] | lines[1]).total()
     likeness = (lines[0] & lines[1]).total() / union if union else 1
@@ -38,6 +46,11 @@ def test_peeling_recovers_exactly_the_differing_paragraphs_and_retries_larger(sp
     assert found[3].width == WIDTH < found[-1].width
 
 
+def test_a_text_without_line_breaks_is_compared_in_parts(spark):
+    text = LONG_TEXT[:3000].replace("\n", " ")
+    assert 0.5 < evaluate(spark, [(text, text[:2000])], compare_texts("old", "new"))[0].likeness < 0.7
+
+
 def test_small_fingerprints_resolve_a_small_edit_of_a_huge_text(spark):
     lines = LONG_TEXT.split("\n")
     edited = "\n".join([*lines[:100], "a new paragraph", *lines[102:]])
