@@ -93,7 +93,7 @@ def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.2, shrinkage: float = 0.05
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.02
 ) -> QualityModel:
     """Learn from the texts of all documents that `labels` (`doc_id`, `quality`) marks 1 for good or 0 for bad.
 
