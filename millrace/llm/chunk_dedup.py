@@ -88,12 +88,12 @@ def _repeated_stretches(chunks: DataFrame) -> DataFrame:
         .where(F.col("first.doc_id") < F.col("last_id"))
         .select("digest", F.col("first.doc_id").alias("source_id"), F.col("first.start").alias("source_start"))
     )
-    shift = F.col("source_start") - F.col("start")
+    shift, end = F.col("source_start") - F.col("start"), F.col("start") + F.col("size")
     return (
         lookup_join(chunks, firsts, "digest", "inner")
         .where(F.col("source_id") < F.col("doc_id"))
         .groupBy("doc_id", "source_id", shift.alias("shift"), F.floor(F.col("start") / _STRETCH_BYTES))
-        .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"), F.sum("size").alias("n"))
+        .agg(F.min("start").alias("start"), F.max(end).alias("end"), F.sum("size").alias("n"))
         .where(F.col("n") >= _MIN_MATCH_BYTES)
         .select("doc_id", "source_id", "shift", "start", "end")
     )

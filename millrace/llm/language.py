@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import bounds_of, changes, hash_spans, in_small_batches, owners, ranges, small_batches
+from millrace.llm.arrays import changes, hash_spans, in_small_batches, owners, ranges, small_batches
 from millrace.llm.corpus import settled, whole_text
 from millrace.llm.words import Words, code_points
 from millrace.operators.keyed import lookup_join
@@ -121,7 +121,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for lang in batch["lang"].unique():
                 for some in small_batches([batch.filter(pc.equal(batch["lang"], lang))], _BATCH_BYTES):
-                    words, counts = Words.of(*code_points(some["text"]), _LETTERS_AND_MARKS).strings().value_counts().flatten()
+                    found = Words.of(*code_points(some["text"]), _LETTERS_AND_MARKS)
+                    words, counts = found.strings().value_counts().flatten()
                     yield pa.record_batch({"lang": pa.repeat(lang, len(words)), "word": words, "n": counts})
 
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()

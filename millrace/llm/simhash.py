@@ -75,8 +75,9 @@ def _links_through_midpoints(members: DataFrame, max_distance: int) -> DataFrame
     points = members.groupBy("node", "fingerprint").agg(F.bit_or("varying").alias("varying"))
     points = points.withColumn("point", F.col("fingerprint"))
     flips = F.array(F.lit(0).cast("long"), *(F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(64)))
+    flips = F.filter(flips, lambda flip: flip.bitwiseAND(F.col("varying")) == flip)
     for _ in range((max_distance + 1) // 2):
-        points = points.withColumn("flip", F.explode(F.filter(flips, lambda bit: bit.bitwiseAND(F.col("varying")) == bit)))
+        points = points.withColumn("flip", F.explode(flips))
         points = points.withColumn("point", F.col("point").bitwiseXOR(F.col("flip")))
     visitor = F.struct(_distance("fingerprint", "point").alias("away"), "node")
     meetings = points.groupBy("point").agg(F.sort_array(F.collect_set(visitor)).alias("visitors"))

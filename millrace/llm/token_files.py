@@ -110,7 +110,9 @@ def _separators(files: DataFrame, end_of_document: int, dtype: str, block_tokens
     )
 
 
-def scan_documents(files: DataFrame, end_of_document: int, dtype: str = "<u2", block_tokens: int = 1 << 22) -> DataFrame:
+def scan_documents(
+    files: DataFrame, end_of_document: int, dtype: str = "<u2", block_tokens: int = 1 << 22
+) -> DataFrame:
     """One row for each document in the token files whose `path` is given.
 
     It has the `path`, the document's `ordinal` there, its `start` and `n_tokens` (without the separator), and whether

@@ -44,7 +44,8 @@ def test_shards_draw_multinomial_counts_that_add_up_to_the_quotas():
 
 def test_blocks_hold_the_planned_words_and_no_word_comes_twice_before_all_came_once(spark):
     sources = {doc_id: ["hot", "hot", "small", None, "hot", "unweighted"][doc_id % 6] for doc_id in range(240)}
-    words = {key: [f"é{key}:{place}" for place in range(key % (7 if sources[key] == "small" else 53))] for key in sources}
+    sizes = {key: key % (7 if source == "small" else 53) for key, source in sources.items()}
+    words = {key: [f"é{key}:{place}" for place in range(size)] for key, size in sizes.items()}
     rows = [(key, source, " \n"[key % 2].join(["", *words[key]])) for key, source in sources.items()]
     docs, weights = frame(spark, "doc_id long, source string, text string", rows), {"hot": 1, "small": 5, None: 1}
     mix = plan_mix(docs, weights, scale=0.6, layout=Layout(block_words=16, shard_blocks=10))
@@ -71,7 +72,8 @@ def test_odd_rows_and_no_rows(spark):
     mix = queries.standard_mix(odd_documents(spark))
     usage = by_id(mix.usage())
     assert {key: row["size"] for key, row in usage.items()} == {k: len((t or "").split()) for k, t in ODD_TEXTS.items()}
-    assert sum(len(block.text.split()) for block in mix.blocks().collect()) == sum(row["taken"] for row in usage.values())
+    taken = sum(row["taken"] for row in usage.values())
+    assert sum(len(block.text.split()) for block in mix.blocks().collect()) == taken
     for docs in (no_documents(spark), odd_documents(spark).where("doc_id IN (1, 2, 3)")):
         mix = queries.standard_mix(docs)
         assert rows_of(mix.blocks()) == [] and set(rows_of(mix.usage(), "target", "taken")) <= {(0, 0)}

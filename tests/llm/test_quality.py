@@ -50,7 +50,8 @@ def test_odd_rows_and_no_rows(spark):
     docs = odd_documents(spark)
 
     def scores(labels, learn_from=docs):
-        return [row[0] for row in docs.select(fit_quality_model(learn_from, frame(spark, LABELS, labels)).score()).collect()]
+        model = fit_quality_model(learn_from, frame(spark, LABELS, labels))
+        return [row[0] for row in docs.select(model.score()).collect()]
 
     mixed = scores([(1, 0), (4, 1), (4, 1), (5, 1), (6, 0), (6, 1), (7, None), (None, 1), (99, 0), (3, 7)])
     assert len(mixed) == len(ODD_ROWS) and all(0 <= score <= 1 for score in mixed) and mixed[0] == mixed[1]

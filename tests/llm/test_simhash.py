@@ -23,7 +23,8 @@ def groups_by_brute_force(fingerprints: dict, max_distance: int) -> dict:
 
 
 def test_fingerprints_are_the_majority_of_sparks_own_hashes(spark):
-    texts = ["One", "one\x0bTWO", "a b c d", "É é\u00a0x\x1cy z", "go go go go on", prose(1, 300, "bb"), "", " \r\n", None]
+    texts = ["One", "one\x0bTWO", "a b c d", "É é\u00a0x\x1cy z", "go go go go on", prose(1, 300, "bb")]
+    texts += ["", " \r\n", None]
     shingles = []
     for doc_id, text in enumerate(texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
@@ -31,7 +32,8 @@ def test_fingerprints_are_the_majority_of_sparks_own_hashes(spark):
     hashes = frame(spark, "doc_id long, shingle string", shingles).select("doc_id", F.xxhash64("shingle")).collect()
     for doc_id, fingerprint in documents(spark, texts).select("doc_id", simhash("text")).collect():
         own = [value for owner, value in hashes if owner == doc_id]
-        assert fingerprint % 2**64 == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in own) > len(own))
+        majority = [bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in own) > len(own)]
+        assert fingerprint % 2**64 == sum(1 << bit for bit in majority)
 
 
 def test_a_word_is_near_one_or_six_codewords():
@@ -53,7 +55,8 @@ def test_groups_match_brute_force_however_crowded_the_buckets(spark, max_distanc
     draw, values = random.Random(crowd), []
     for size, most_flips in [(300, 4)] + [(5, 3)] * 40:
         centre, loose_bits = draw.getrandbits(64), draw.sample(range(64), 24)
-        values += [centre ^ sum(1 << bit for bit in draw.sample(loose_bits, draw.randint(0, most_flips))) for _ in range(size)]
+        flips = (draw.sample(loose_bits, draw.randint(0, most_flips)) for _ in range(size))
+        values += [centre ^ sum(1 << bit for bit in bits) for bits in flips]
     values += [(1 << bits) - 1 for bits in range(0, 65, 2)]
     fingerprints = {draw.randint(-(2**62), 2**62): value - 2**63 for value in values}
     rows = frame(spark, "doc_id long, fingerprint long", list(fingerprints.items()))

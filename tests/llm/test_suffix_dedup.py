@@ -35,7 +35,8 @@ def test_suffixes_are_grouped_and_ordered_through_the_depth_only():
 
 def test_a_repeat_needs_a_whole_window_inside_one_earlier_document(spark):
     text = prose(1, 60)
-    texts = {-5: text[:100], 3: text[100:200], 4: f"%{text[10:59]}%", 8: f"#{text[10:60]}#", 9: text[60:140], 10: text[250:] * 2}
+    texts = {-5: text[:100], 3: text[100:200], 4: f"%{text[10:59]}%", 8: f"#{text[10:60]}#"}
+    texts |= {9: text[60:140], 10: text[250:] * 2}
     found = by_id(remove_repeated_windows(documents(spark, texts)))
     assert {doc_id: row["kept"] for doc_id, row in found.items() if row["removed"]} == {8: b"##"}
     assert found == by_brute_force(texts, 50)
@@ -43,14 +44,20 @@ def test_a_repeat_needs_a_whole_window_inside_one_earlier_document(spark):
 
 @pytest.mark.parametrize(
     ("window", "settings"),
-    [(2, {}), (13, {}), (50, {}), (13, {"bucket_suffixes": 4000, "fan_out": 4}), (50, {"bucket_suffixes": 30_000, "fan_out": 2})],
+    [
+        (2, {}),
+        (13, {}),
+        (50, {}),
+        (13, {"bucket_suffixes": 4000, "fan_out": 4}),
+        (50, {"bucket_suffixes": 30_000, "fan_out": 2}),
+    ],
 )
 def test_matches_brute_force_with_hot_passages_and_any_number_of_shuffles(spark, window, settings):
     draw = random.Random(window)
     parts = [prose(seed, 12, "bb") for seed in range(30)] + ["ab" * 200, "-" * 90]
     texts = {
-        draw.randint(-(2**62), 2**62): "".join(draw.choice(parts)[draw.randint(0, 40) :] + draw.choice("xyz") for _ in range(6))
-        for _ in range(250)
+        doc_id: "".join(draw.choice(parts)[draw.randint(0, 40) :] + draw.choice("xyz") for _ in range(6))
+        for doc_id in draw.sample(range(-(2**61), 2**61), 250)
     }
     texts |= {0: prose(5, 12_000), 1: prose(5, 12_000)[7:]}
     assert by_id(remove_repeated_windows(documents(spark, texts), window, **settings)) == by_brute_force(texts, window)
@@ -59,7 +66,8 @@ def test_matches_brute_force_with_hot_passages_and_any_number_of_shuffles(spark,
 def test_odd_rows_and_no_rows(spark):
     assert by_id(remove_repeated_windows(odd_documents(spark))) == by_brute_force(ODD_TEXTS, 50)
     assert by_id(remove_repeated_windows(no_documents(spark))) == {}
-    assert by_id(remove_repeated_windows(documents(spark, ["short", None]))) == by_brute_force({0: "short", 1: None}, 50)
+    tiny = {0: "short", 1: None}
+    assert by_id(remove_repeated_windows(documents(spark, tiny))) == by_brute_force(tiny, 50)
 
 
 def test_the_job_matches_its_sql(spark, data_root):

@@ -39,7 +39,9 @@ def test_a_file_that_ends_within_a_token_is_an_error(spark, tmp_path):
         scan_documents(list_token_files(spark, str(tmp_path)), 9)
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize(
+    "name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
+)
 def test_no_text_spells_the_separator(spark, name):
     tokenizer = Tokenizer.load(spark, vocabulary(name))
     encode = tokenizer.encoder()

@@ -61,12 +61,12 @@ ODD_ROWS = [
 ]
 ODD_TEXTS = {row[0]: row[1] for row in ODD_ROWS if row[0] is not None}
 
-CLASHING_NAMES = "start end size rank row rows count score fingerprint key block digest excerpts cut removed quality n".split()
+CLASHING_NAMES = "start end size rank row rows count score fingerprint key block digest excerpts cut removed quality n"
 
 
 def odd_documents(spark):
     """`ODD_ROWS`, with extra columns that are named like the operators' own."""
-    extras = (f"'clash' AS {name}" for name in CLASHING_NAMES)
+    extras = (f"'clash' AS {name}" for name in CLASHING_NAMES.split())
     return frame(spark, DOCUMENTS, ODD_ROWS).coalesce(2).selectExpr("*", *extras)
 
 
