@@ -6,11 +6,13 @@ stage judges each row alone; the others keep one row per id, as `millrace.llm.co
 An empty input gives an empty result.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.chunk_dedup import remove_repeated_passages
-from millrace.llm.corpus import DOCUMENT_COLUMNS, distinct_documents, read_documents, read_table, settle
+from millrace.llm.corpus import DOCUMENT_COLUMNS, distinct_documents, read_documents, read_table, settle, settled
 from millrace.llm.decontamination import find_contamination
 from millrace.llm.queries import MIN_QUALITY, labelled_quality_model, standard_mix
 from millrace.llm.simhash import near_duplicate_groups
@@ -47,7 +49,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The blocks of text of the standard mix. Null is a source like any other, and a text without words adds nothing."""
+    """The blocks of the standard mix. Null is a source like any other, and a text without words adds nothing."""
     return standard_mix(docs).blocks()
 
 
@@ -63,6 +65,8 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written to shared scratch space and read again."""
     docs = read_documents(spark, data_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, data_dir))
-    return docs
+    with ExitStack() as intermediate_results:
+        for _, stage in STAGES[:-1]:
+            docs = intermediate_results.enter_context(settled(stage(spark, docs, data_dir)))
+        _, last_stage = STAGES[-1]
+        return settle(last_stage(spark, docs, data_dir))
