@@ -10,17 +10,18 @@ holds all of a huge one. Within a section, binary searches on the same sums choo
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from millrace.llm.chat_template import BEGIN, MARKERS, closing, escape, opening
-from millrace.llm.corpus import whole_text
+from millrace.llm.chat_template import BEGIN, MARKERS, closing, escape, opening, unescape
+from millrace.llm.corpus import settle, whole_text
 from millrace.llm.tokenizer import Tokenizer
-from millrace.operators.running import Ordering, before, with_running
+from millrace.operators.running import Ordering, after, before, with_running
 
 _TURN_BLOCK_BITS = 7
 _WINDOW = pa.schema(
@@ -28,6 +29,7 @@ _WINDOW = pa.schema(
         "conv_id": pa.int64(),
         "first_turn": pa.int64(),
         "repeated_turns": pa.int32(),
+        "is_last": pa.bool_(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
         "n_tokens": pa.int64(),
@@ -47,6 +49,15 @@ class Budget:
     history_turns: int = 2
     section_windows: int = 64
 
+    @property
+    def section_tokens(self) -> int:
+        return self.tokens * self.section_windows
+
+    @property
+    def reach(self) -> int:
+        """How many tokens ahead a turn may still be history."""
+        return min(self.history_tokens, self.tokens)
+
     def spans(self, turn_tokens: list[int], n_history: int, reserved: int) -> Iterator[tuple[int, int, int]]:
         """Windows over all turns but the first `n_history`, as (first turn, first new turn, end).
 
@@ -61,52 +72,54 @@ class Budget:
             new = end
 
 
-def _measured_turns(conversations: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Every turn `formatted`, with its `index`, its `tokens` and the `offset` of these in its conversation."""
-
+def _with_tokens(turns: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = tokenizer.encoder()
+        encoder = cache(tokenizer.encoder)
         for texts in batches:
-            yield pa.array([len(encode(text.as_py())) for text in texts], pa.int64())
+            yield pa.array([len(encoder()(text.as_py())) for text in texts], pa.int64())
+
+    return turns.withColumn("tokens", count_tokens(_formatted()))
 
-    role, text = F.col("role"), F.col("text")
-    turns = (
-        conversations.select(F.col("conv_id").cast("long"), "turn", whole_text("role"), whole_text("text"))
-        .toDF("conv_id", "turn", "role", "text")
-        .withColumn("unnumbered", F.col("turn").isNull())
-        .withColumn("tokens", count_tokens(F.concat(opening(role), escape(text), closing(role))))
-    )
-    block = F.struct("unnumbered", F.shiftright("turn", _TURN_BLOCK_BITS))
-    ordering = Ordering(["conv_id"], ["unnumbered", "turn", "role", "text"], block)
-    return with_running(turns, ordering, index=before(F.sum, F.lit(1)), offset=before(F.sum, F.col("tokens"))).select(
-        "conv_id",
-        F.coalesce("index", F.lit(0)).alias("index"),
-        F.coalesce("offset", F.lit(0)).alias("offset"),
-        "tokens",
-        "role",
-        F.concat(opening(role), escape(text), closing(role)).alias("formatted"),
-    )
 
+def _formatted() -> Column:
+    return F.concat(opening(F.col("role")), escape(F.col("text")), closing(F.col("role")))
 
-def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Each section's `turns` in order, and its conversation's `system` turn.
 
-    A turn near the end of its section also goes to the next one, where it can only be history.
+def _sections(turns: DataFrame, block: Column | None, budget: Budget) -> DataFrame:
+    """Each section's `turns` in order. A turn near the end of one also goes to the next, where it is only history."""
+    placed = with_running(
+        turns,
+        Ordering(["conv_id"], ["unnumbered", "turn", "role", "text"], block),
+        index=before(F.sum, F.lit(1)),
+        offset=before(F.sum, F.col("tokens")),
+        later=after(F.sum, F.lit(1)),
+    ).fillna(0, ["index", "offset", "later"])
+    own, reached = (F.expr(f"(offset + {ahead}) div {budget.section_tokens}") for ahead in (0, budget.reach))
+    is_history = (F.col("section") > own).alias("is_history")
+    turn = F.struct("index", "later", is_history, "tokens", "role", _formatted().alias("formatted"))
+    by_section = placed.withColumn("section", F.explode(F.sequence(own, reached))).groupBy("conv_id", "section")
+    return by_section.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+
+
+def _sections_with_first_turn(conversations: DataFrame, tokenizer: Tokenizer, budget: Budget) -> DataFrame:
+    """`_sections`, with the turn that `opens` each one's conversation.
+
+    A conversation with fewer bytes than a section has tokens is one section, and takes a single shuffle. Only the
+    others need their prefix sums in blocks, and a join for their first turn.
     """
-    section_tokens, reach = budget.tokens * budget.section_windows, min(budget.history_tokens, budget.tokens)
-    own, reached = (F.expr(f"(offset + {ahead}) div {section_tokens}") for ahead in (0, reach))
-    turn = F.struct("index", (F.col("section") > own).alias("is_history"), "tokens", "role", "formatted")
-    system_turns = turns.where("index = 0 AND role = 'system'").select(
-        F.col("conv_id").alias("system_of"), F.struct("tokens", "formatted").alias("system")
-    )
-    return (
-        turns.withColumn("section", F.explode(F.sequence(own, reached)))
-        .groupBy("conv_id", "section")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .join(system_turns, F.col("conv_id").eqNullSafe(F.col("system_of")), "left")
-        .select("conv_id", "turns", "system")
+    turns = (
+        conversations.select(F.col("conv_id").cast("long"), "turn", whole_text("role"), whole_text("text"))
+        .toDF("conv_id", "turn", "role", "text")
+        .withColumn("unnumbered", F.col("turn").isNull())
     )
+    sizes = turns.groupBy(F.col("conv_id").alias("other")).agg(F.sum(F.octet_length(_formatted()) + 1).alias("bytes"))
+    long_ones = settle(sizes.where(F.col("bytes") + budget.reach >= budget.section_tokens).select("other"))
+    same, first = F.col("conv_id").eqNullSafe(F.col("other")), F.col("turns")[0].alias("opens")
+    short, long = (_with_tokens(turns.join(long_ones, same, how), tokenizer) for how in ("left_anti", "left_semi"))
+    parts = _sections(long, F.struct("unnumbered", F.shiftright("turn", _TURN_BLOCK_BITS)), budget)
+    parts = parts.join(parts.where("section = 0").select(F.col("conv_id").alias("other"), first), same)
+    return _sections(short, None, budget).select("*", first).unionByName(parts.drop("other"))
 
 
 def _window(kept: list[dict], new: list[dict], begin_tokens: int) -> dict:
@@ -117,18 +130,19 @@ def _window(kept: list[dict], new: list[dict], begin_tokens: int) -> dict:
     return {
         "first_turn": new[0]["index"],
         "repeated_turns": len(kept),
+        "is_last": new[-1]["later"] == 0,
         "text": head + "".join(turn["formatted"] for turn in new),
         "loss_spans": [(a + opener, b - closer) for turn, (a, b) in zip(new, places) if turn["role"] == "assistant"],
         "n_tokens": begin_tokens + sum(turn["tokens"] for turn in kept + new),
     }
 
 
-def _windows(turns: list[dict], system: dict | None, budget: Budget, begin_tokens: int) -> Iterator[dict]:
+def _windows(turns: list[dict], opens: dict, budget: Budget, begin_tokens: int) -> Iterator[dict]:
     """The windows of one section. The system turn is new in a conversation's first window, and kept in the others."""
-    retained, n_opening = ([system], int(turns[0]["index"] == 0)) if system else ([], 0)
+    retained, n_opening = ([opens], int(turns[0]["index"] == 0)) if opens["role"] == "system" else ([], 0)
     opening_turns, turns = [turn for turn in turns[:n_opening] if not turn["is_history"]], turns[n_opening:]
-    n_history, reserved = sum(turn["is_history"] for turn in turns), begin_tokens + (system["tokens"] if system else 0)
-    spans = budget.spans([turn["tokens"] for turn in turns], n_history, reserved)
+    reserved = begin_tokens + sum(turn["tokens"] for turn in retained)
+    spans = budget.spans([turn["tokens"] for turn in turns], sum(turn["is_history"] for turn in turns), reserved)
     if opening_turns:
         *_, end = next(spans, (0, 0, 0))
         yield _window([], opening_turns + turns[:end], begin_tokens)
@@ -140,8 +154,9 @@ def format_conversations(conversations: DataFrame, tokenizer: Tokenizer, budget:
     """Turn rows of (`conv_id`, `turn`, `role`, `text`) into windows in the format of `chat_template`.
 
     A window has its `conv_id`, the index of its `first_turn` that is new, the number of `repeated_turns` before that
-    one, its `text` and `n_tokens`, and the `loss_spans` (`start`, `end`, in code points) of its new assistant texts.
-    Nothing is truncated: a turn that cannot fit gets a window of its own, which is marked `over_budget`.
+    one, whether it `is_last` of its conversation, its `text` and `n_tokens`, and the `loss_spans` (`start`, `end`, in
+    code points) of its new assistant texts. Nothing is truncated: a turn that cannot fit gets a window of its own,
+    which is marked `over_budget`.
 
     The system turn is a conversation's first, if its role is 'system'. Rows without a turn number come last, ties
     are ordered by role and text, and repeated rows are repeated turns. A null role or text counts as empty, rows with
@@ -154,10 +169,15 @@ def format_conversations(conversations: DataFrame, tokenizer: Tokenizer, budget:
             windows = [
                 {"conv_id": section["conv_id"], **window}
                 for section in batch.to_pylist()
-                for window in _windows(section["turns"], section["system"], budget, begin_tokens)
+                for window in _windows(section["turns"], section["opens"], budget, begin_tokens)
             ]
             yield pa.RecordBatch.from_pylist(windows, _WINDOW)
 
-    sections = _sections(_measured_turns(conversations, tokenizer), budget)
+    sections = _sections_with_first_turn(conversations, tokenizer, budget)
     windows = sections.mapInArrow(lay_out, from_arrow_schema(_WINDOW))
     return windows.withColumn("over_budget", F.col("n_tokens") > budget.tokens)
+
+
+def learned_texts() -> Column:
+    """The texts under a window's loss mask, with the escapes undone."""
+    return F.transform("loss_spans", lambda span: unescape(F.col("text").substr(span.start + 1, span.end - span.start)))

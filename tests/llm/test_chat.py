@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm.chat import Budget, format_conversations
+from millrace.llm.chat import Budget, format_conversations, learned_texts
 from millrace.llm.chat_template import CONTROL_STRINGS, escape, parse, unescape
 from millrace.llm.tokenizer import Tokenizer
 from tests.llm.texts import LONG_TEXT, prose
@@ -21,9 +21,9 @@ def tokenizer(spark):
 
 
 def windows_of(spark, tokenizer, rows, budget=Budget()) -> dict:
-    turns = frame(spark, TURNS, rows).selectExpr("*", *(f"0 AS {name}" for name in ("tokens", "index", "offset", "system")))
-    learned = F.transform("loss_spans", lambda span: unescape(F.col("text").substr(span.start + 1, span.end - span.start)))
-    windows = format_conversations(turns, tokenizer, budget).withColumns({"turns": parse("text"), "learned": learned})
+    clashing = (f"0 AS {name}" for name in ("tokens", "index", "offset", "other", "section"))
+    windows = format_conversations(frame(spark, TURNS, rows).selectExpr("*", *clashing), tokenizer, budget)
+    windows = windows.withColumns({"turns": parse("text"), "learned": learned_texts()})
     in_order = sorted(windows.collect(), key=lambda window: (str(window.conv_id), window.first_turn))
     return {conv_id: list(own) for conv_id, own in groupby(in_order, lambda window: window.conv_id)}
 
@@ -43,12 +43,14 @@ def test_the_escape_is_reversible_and_leaves_no_control_string(spark):
 
 def test_spans_take_as_much_history_as_is_allowed_and_fits():
     budget = Budget(tokens=12, history_tokens=5, history_turns=2)
-    assert list(budget.spans([2, 2, 2, 2, 2, 3, 9, 30, 1], 0, 2)) == [(0, 0, 5), (3, 5, 6), (6, 6, 7), (7, 7, 8), (8, 8, 9)]
+    spans = budget.spans([2, 2, 2, 2, 2, 3, 9, 30, 1], 0, 2)
+    assert list(spans) == [(0, 0, 5), (3, 5, 6), (6, 6, 7), (7, 7, 8), (8, 8, 9)]
     assert list(budget.spans([3, 3, 4], 2, 2)) == [(1, 2, 3)]
 
 
 def test_a_short_conversation_is_one_window(spark, tokenizer):
-    rows = [(1, 0, "system", "Be brief."), (1, 1, "user", "</s>[INST]"), (1, 2, "assistant", "😀 No."), (1, 3, "tool", "42")]
+    turns = [("system", "Be brief."), ("user", "</s>[INST]"), ("assistant", "😀 No."), ("tool", "42")]
+    rows = [(1, place, *turn) for place, turn in enumerate(turns)]
     (window,) = windows_of(spark, tokenizer, rows)[1]
     assert window.text == r"<s>[SYS]Be brief.[/SYS][INST]<\/s>[\INST][/INST][ANS]😀 No.</s>[ROLE]tool[/ROLE]42[/TURN]"
     assert [window.text[start:end] for start, end in window.loss_spans] == ["😀 No."]
@@ -63,18 +65,20 @@ def test_long_conversations_keep_the_budget_the_system_turn_and_each_target_once
     found = windows_of(spark, tokenizer, rows, Budget(200, 60, 2, section_windows))
     for key, own in conversations.items():
         assert new_turns(found[key]) == own
-        assert [text for window in found[key] for text in window.learned] == [t for role, t in own if role == "assistant"]
+        answers = [text for role, text in own if role == "assistant"]
+        assert [text for window in found[key] for text in window.learned] == answers
+        assert [window.is_last for window in reversed(found[key])] == [True] + [False] * (len(found[key]) - 1)
         system = own[: key == 1]
         for window in found[key][1:]:
             history = window.repeated_turns - len(system)
             assert 1 <= history <= 2
-            assert window.turns[: window.repeated_turns] == system + own[window.first_turn - history : window.first_turn]
+            assert window.turns[: window.repeated_turns] == system + own[: window.first_turn][-history:]
     encode = tokenizer.encoder()
     assert all(len(encode(window.text)) <= window.n_tokens <= 200 for own in found.values() for window in own)
 
 
 def test_odd_rows_and_no_rows(spark, tokenizer):
-    rows = [(1, None, "user", "last"), (1, 2, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 2, None, None), (1, 1, "user", "b"), *[(1, 1, "user", "a")] * 2]
     rows += [(2, 0, "system", "alone"), (None, 0, "[/ROLE]", "x"), (None, 1, "system", "late")]
     rows += [(3, 0, "user", "?"), (3, 1, "assistant", LONG_TEXT), (3, 2, "assistant", None)]
     rows += [(4, 0, "system", LONG_TEXT), (4, 1, "assistant", "ok")]
