@@ -3,11 +3,13 @@
 BYTES_REMOVED_SQL = """
 WITH docs AS (
     SELECT doc_id, hex(coalesce(text, '')) AS digits, strlen(coalesce(text, '')) AS n_bytes FROM documents
+), piece_starts AS (
+    SELECT *, unnest(range(0, n_bytes, 256)) AS start FROM docs
+), pieces AS MATERIALIZED (
+    SELECT doc_id, n_bytes, start, substr(digits, 2 * start + 1, 2 * (256 + 50)) AS digits FROM piece_starts
 ), places AS (
-    SELECT doc_id, unnest(list_transform(range(n_bytes), lambda place: {
-        'place': place, 'ahead': unhex(substr(digits, 2 * place + 1, 100))
-    }), recursive := true)
-    FROM docs
+    SELECT doc_id, place, unhex(substr(digits, 2 * (place - start) + 1, 100)) AS ahead
+    FROM (SELECT *, unnest(range(start, least(start + 256, n_bytes))) AS place FROM pieces)
 ), repeats AS (
     SELECT *, octet_length(ahead) = 50 AND doc_id > min(doc_id) OVER (PARTITION BY ahead) AS is_repeat FROM places
 ), covered AS (
