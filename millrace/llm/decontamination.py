@@ -159,8 +159,12 @@ def _best_alignment(item: np.ndarray, text: np.ndarray, bands: np.ndarray) -> tu
 def _alignments(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The best alignment of every document and item that share a seed."""
     items = settle(_seeded_items(benchmark, _word_log_shares(docs), matching))
-    passages = lookup_join(_seeded_passages(docs, items, matching.seed_words), items.drop("seeds"), "item", "inner")
-    suspects = settle(passages.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "words", "bands")).alias("of")))
+    passages = settle(_seeded_passages(docs, items, matching.seed_words))
+    suspects = (
+        lookup_join(passages, items.drop("seeds"), "item", "inner")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("item_id", "words", "bands")).alias("candidates"))
+    )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64(), pa.bool_()]
@@ -168,7 +172,7 @@ def _alignments(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
         for batch in small_batches(batches):
             words, rows = Words.of(*code_points(batch["text"])), []
             hashes = words.hashes().view(np.int64)
-            for row, (doc_id, candidates) in enumerate(zip(batch["doc_id"].to_pylist(), batch["of"])):
+            for row, (doc_id, candidates) in enumerate(zip(batch["doc_id"].to_pylist(), batch["candidates"])):
                 own, origin = slice(*words.bounds[row : row + 2]), words.origins[row]
                 for candidate in candidates:
                     item, bands = (candidate[name].values.to_numpy() for name in ("words", "bands"))
@@ -178,8 +182,8 @@ def _alignments(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
                     rows.append((doc_id, candidate["item_id"].as_py(), score / (MATCH * len(item)), *span, is_copy))
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    likely = docs.where(KeyFilter.of(suspects, "doc_id").condition("doc_id"))
-    return likely.join(suspects, "doc_id").mapInArrow(align, _ALIGNMENT)
+    likely = docs.where(KeyFilter.of(passages, "doc_id").condition("doc_id"))
+    return likely.join(suspects.hint("merge"), "doc_id").mapInArrow(align, _ALIGNMENT)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
