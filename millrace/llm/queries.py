@@ -54,7 +54,8 @@ def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = No
         found = scan_documents(written.select("path"), tokenizer.end_of_document, tokenizer.dtype)
     finally:
         folder.remove_temporary()
-    return written.join(found, ["path", "ordinal"]).select("doc_id", "n_tokens")
+    # Repeated paths compress so well that Spark would take either side for small enough to broadcast.
+    return written.join(found.hint("merge"), ["path", "ordinal"]).select("doc_id", "n_tokens")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
