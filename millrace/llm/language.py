@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import changes, hash_spans, in_small_batches, owners, ranges, small_batches
 from millrace.llm.corpus import settled, whole_text
 from millrace.llm.words import Words, code_points
-from millrace.operators.keyed import lookup_join
 
 UNDETERMINED = "und"
 
@@ -157,10 +156,10 @@ def fit_language_model(docs: DataFrame, max_gram: int = 4, max_entries: int = 8_
         languages = [row.lang for row in words.groupBy("lang").sum("n").orderBy(F.desc("sum(n)"), "lang").collect()]
         unseen_frequency = len(languages) * (max_gram + 1) / max_entries
         counts = grams.unionByName(words.select("lang", F.lit(_WORDS).alias("level"), words.word.alias("feature"), "n"))
-        counts = counts.withColumn("table", F.struct("lang", "level"))
-        totals = counts.groupBy("table").agg((F.sum("n") * unseen_frequency).alias("unseen"))
+        # With a row per language and level, the totals are far smaller than the model itself.
+        totals = counts.groupBy("lang", "level").agg((F.sum("n") * unseen_frequency).alias("unseen"))
         entries = (
-            lookup_join(counts, totals, "table", "inner")
+            counts.join(F.broadcast(totals), ["lang", "level"])
             .where(F.col("n") > F.col("unseen"))
             .select("level", "feature", "lang", F.log(F.col("n") / F.col("unseen")).alias("gain"))
             .toArrow()
