@@ -30,10 +30,6 @@ def _parse(text: Column, fields: Mapping[str, Field]) -> Column:
     return F.from_json(wrapped, f"{_SEAL} array<{item}>, flaw string", _STRICT)
 
 
-def _item(parsed: str, number: int = 0) -> Column:
-    return F.get(F.col(parsed)[_SEAL], number)
-
-
 def _with_own_digits(field: Field, rounded: Column, quoted: Column) -> Column:
     """Take a field's texts from a parse in which the numbers were sealed in strings, and unseal them."""
 
@@ -48,17 +44,17 @@ def _with_own_digits(field: Field, rounded: Column, quoted: Column) -> Column:
     return unsealed(quoted) if field is TEXT else rounded
 
 
-def _value(name: str, field: Field) -> Column:
-    raw, last_text = _item("_typed")[name], _item("_untyped")[name]
+def _reconsidered(field: Field, typed: Column, last_text: Column, quoted: Column) -> Column:
+    """A field of a record that was read more than once, from its value in each reading."""
     if field.holds_text:
-        raw = F.when(F.col("_quoted").isNull(), raw).otherwise(_with_own_digits(field, raw, _item("_quoted")[name]))
+        typed = F.when(F.col("_quoted").isNull(), typed).otherwise(_with_own_digits(field, typed, quoted))
     if field.is_object:
-        return F.when(F.col("_untyped").isNull() | last_text.startswith("{"), raw)
+        return F.when(F.col("_untyped").isNull() | last_text.startswith("{"), typed)
     if field.parsed_as == ANY.parsed_as:
-        is_nested = F.left(last_text, F.lit(1)).isin("{", "[") & ~STRING.read(raw).eqNullSafe(last_text)
+        is_nested = last_text.rlike(r"\A[\[{]") & ~STRING.read(typed).eqNullSafe(last_text)
         unfit = is_nested & F.try_parse_json(last_text).isNull()
-        return F.when(unfit, F.array(last_text).cast("variant")).otherwise(raw)
-    return raw
+        return F.when(unfit, F.array(last_text).cast("variant")).otherwise(typed)
+    return typed
 
 
 def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
@@ -70,24 +66,24 @@ def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, Field]) ->
     A sound record is parsed once. One on which the typed parse stumbles is read again with every field as
     text, to tell a syntax error from a value of the wrong type. One with fractions is read again for their digits.
     """
-    source = F.col(text)
-    well_formed = (
-        _item("_typed").isNotNull()
-        & (F.size(F.col("_typed")[_SEAL]) == 2)
-        & _item("_typed", 1)[_SEAL]
-        & F.col("_untyped.flaw").isNull()
-    )
+    source, readings = F.col(text), [F.expr(f"get({name}.{_SEAL}, 0)") for name in ("_typed", "_untyped", "_quoted")]
+    is_closed = F.expr(f"size(_typed.{_SEAL}) = 2 AND get(_typed.{_SEAL}, 1).{_SEAL}")
+    well_formed = readings[0].isNotNull() & is_closed & F.col("_untyped.flaw").isNull()
     quoted = F.regexp_replace(source, _NEXT_FRACTION, f'$1"{_SEAL}$2"')
     second_readings = {
         "_untyped": F.when(F.col("_typed.flaw").isNotNull(), _parse(source, dict.fromkeys(fields, TEXT))),
         "_quoted": F.when(source.rlike(_MAY_HAVE_FRACTION), _parse(quoted, fields)),
     }
-    parsed = [_value(name, field).alias(name) for name, field in fields.items()]
+    again = [_reconsidered(field, *(item[name] for item in readings)).alias(name) for name, field in fields.items()]
+    # The closing element's field is part of every parsed item, so both kinds of object must have it.
+    parsed = F.when(F.expr("_untyped IS NULL AND _quoted IS NULL"), readings[0]).otherwise(
+        F.struct(*again, F.lit(False).alias(_SEAL))
+    )
     values = [field.read(F.col("_object")[name]).alias(name) for name, field in fields.items()]
     return (
         rows.withColumn("_typed", _parse(source, fields))
         .withColumns(second_readings)
-        .withColumn("_object", F.when(well_formed, F.struct(*parsed)))
+        .withColumn("_object", F.when(well_formed, parsed))
         .withColumn("_fields", F.struct(F.col("_object").isNotNull().alias("well_formed"), *values))
         # Filters do not move below a generator. Without it, each filter on a field would parse again.
         .select(*rows.columns, F.inline_outer(F.array("_fields")))

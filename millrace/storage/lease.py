@@ -35,15 +35,16 @@ def leased(folder: SharedPath) -> Iterator[None]:
 
     # Announcing before looking means that of two simultaneous starts at least one backs off.
     lease.make_temporary(folder=False)
+    (renewal := threading.Thread(target=renew, daemon=True)).start()
     try:
         for file in (folder / "_leases").glob():
             holder = file.name.rpartition("@")[0]
             if holder != application and time.time() - file.modified_at() < LAPSE_SECONDS:
                 raise AlreadyRunningError(f"application {holder} is writing {folder}")
-        threading.Thread(target=renew, daemon=True).start()
         yield
     finally:
         over.set()
+        renewal.join()
         lease.remove_temporary()
 
 

@@ -47,7 +47,8 @@ class SharedPath:
         return system.exists(path)
 
     def _matches(self, pattern: str) -> Sequence:
-        system, path = SharedPath(self.spark, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(self)) + f"/{pattern}")._resolve()
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.location)
+        system, path = SharedPath(self.spark, f"{literal}/{pattern}")._resolve()
         return system.globStatus(path) or []
 
     def glob(self, pattern: str = "*") -> list["SharedPath"]:
