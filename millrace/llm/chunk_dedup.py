@@ -185,7 +185,8 @@ def remove_repeated_passages(
     n_removed = F.aggregate("cut.removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return (
         docs.select("doc_id", F.struct("*").alias("row"))
-        .join(excerpts, "doc_id", "left")
+        # Excerpts of one much-copied source compress so well that Spark would take them for small enough to broadcast.
+        .join(excerpts.hint("merge"), "doc_id", "left")
         .select("row", shortened(affected_text, "excerpts").alias("cut"))
         .select(*(value.alias(name) for name, value in passed_on.items()), "cut.removed", n_removed.alias("n_removed"))
     )
