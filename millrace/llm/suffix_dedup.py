@@ -107,6 +107,12 @@ def _combine(runs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([*runs.columns[:3], pc.if_else(later, b"", runs["text"]), repeated], schema=runs.schema)
 
 
+def _merged_by_document(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    distinct, numbers = np.unique(doc_ids, return_inverse=True)
+    starts, ends = merge_spans(numbers << 32 | starts, numbers << 32 | ends)
+    return pa.table({"doc_id": distinct[starts >> 32], "start": starts % 2**32, "end": ends % 2**32})
+
+
 def _gathered(parts: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for part in filter(len, parts):
@@ -221,7 +227,7 @@ class _Passes:
             some = members[edges[part.start] : edges[part.stop]]
             run, first, end = self._repeats(runs["text"].take(some), np.cumsum(changes(digits[some])), doc_ids[some])
             spans.append(np.stack([doc_ids[some[run]], starts[some[run]] + first, starts[some[run]] + end]))
-        return pa.table(dict(zip(("doc_id", "start", "end"), np.concatenate(spans, axis=1))))
+        return _merged_by_document(*np.concatenate(spans, axis=1))
 
     def _repeats(self, texts: pa.Array, groups: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """For runs in order of group and document, the spans that an earlier document has too: (run, start, end)."""
