@@ -12,6 +12,7 @@ as a *run* that holds their bytes once, so a pass moves the text about four time
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import bounds_of, changes, cut_at, laid_out, merge_spans, mix, ranges, stretches
+from millrace.llm.arrays import bounds_of, changes, cut_at, laid_out, merge_spans, mix, ranges, small_batches, stretches
 from millrace.llm.corpus import distinct_documents, ids_and_texts, settle, settled, shuffle_width
 
 # Anchors are found for 2 ** 16 suffixes at a time. The low bits of a gram's hash then hold its position.
@@ -96,15 +97,25 @@ def sort_suffixes(
     return suffixes, groups, doc_ids
 
 
-def _combine(runs: pa.RecordBatch) -> pa.RecordBatch:
-    """Settle the runs that an earlier document here has byte for byte, so that a hot passage goes on only once."""
-    same_text = runs["text"].dictionary_encode().indices.to_numpy()
-    doc_ids = runs["doc_id"].to_numpy()
-    earliest = np.full(len(runs), doc_ids.max())
+def _sharing_digits(runs: pa.RecordBatch, digits: np.ndarray) -> np.ndarray:
+    """The unsettled runs whose leading digits another document has too, in order of digits and document."""
+    doc_ids, members = runs["doc_id"].to_numpy(), np.flatnonzero(runs["repeated"].to_numpy() == 0)
+    members = members[np.argsort(digits[members])]
+    members = members[_in_several_documents(np.cumsum(changes(digits[members])), doc_ids[members])]
+    return members[np.lexsort((doc_ids[members], digits[members]))]
+
+
+def _are_later_copies(runs: pa.RecordBatch) -> np.ndarray:
+    """Whether an earlier document among the runs has each of them byte for byte."""
+    same_text, doc_ids = runs["text"].dictionary_encode().indices.to_numpy(), runs["doc_id"].to_numpy()
+    earliest = np.full(len(runs), np.iinfo(np.int64).max)
     np.minimum.at(earliest, same_text, doc_ids)
-    later = doc_ids > earliest[same_text]
-    repeated = runs["repeated"].to_numpy() + later * pc.binary_length(runs["text"]).to_numpy()
-    return pa.record_batch([*runs.columns[:3], pc.if_else(later, b"", runs["text"]), repeated], schema=runs.schema)
+    return doc_ids > earliest[same_text]
+
+
+def _marked_repeated(runs: pa.RecordBatch, chosen: np.ndarray) -> pa.RecordBatch:
+    repeated = runs["repeated"].to_numpy() + chosen * pc.binary_length(runs["text"]).to_numpy()
+    return pa.record_batch([*runs.columns[:3], pc.if_else(chosen, b"", runs["text"]), repeated], schema=runs.schema)
 
 
 def _merged_by_document(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
@@ -114,14 +125,17 @@ def _merged_by_document(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarra
 
 
 def _gathered(parts: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for part in filter(len, parts):
-        held.append(part)
-        if (size := size + part.nbytes) >= limit:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)
+    """The parts, joined into batches of about `limit` bytes."""
+    parts = filter(len, parts)
+
+    def up_to_limit(first: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        size = 0
+        for part in chain([first], parts):
+            yield part
+            if (size := size + part.nbytes) >= limit:
+                return
+
+    return (pa.concat_batches(list(up_to_limit(first))) for first in parts)
 
 
 def _pack(runs: pa.RecordBatch) -> bytes:
@@ -202,25 +216,31 @@ class _Passes:
         return mix(digits)
 
     def distribute(self, runs: pa.RecordBatch, buckets: int, sender: int) -> pa.RecordBatch:
-        """One pass across tasks: a parcel of runs for each bucket."""
-        runs = _combine(runs)
-        targets = (self._leading_digits(runs) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+        """One pass across tasks: a parcel of runs for each bucket.
+
+        Runs that an earlier document here has too are settled at once, so that a hot passage goes on only once.
+        """
+        digits, later = self._leading_digits(runs), np.zeros(len(runs), bool)
+        sharing = _sharing_digits(runs, digits)
+        later[sharing] = _are_later_copies(runs.take(sharing))
+        digits[later] = mix(runs["doc_id"].to_numpy()[later])
+        targets = (digits % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
         order = np.argsort(targets, kind="stable")
-        runs, targets = runs.take(order), targets[order].astype(np.int64)
+        targets = targets[order].astype(np.int64)
         firsts = np.flatnonzero(changes(targets))
-        packed = [_pack(runs[first:end]) for first, end in zip(firsts, [*firsts[1:], len(runs)])]
+        packed = [_pack(_marked_repeated(runs.take(some), later[some])) for some in np.split(order, firsts[1:])]
         return pa.record_batch({"bucket": targets[firsts], "sender": np.full(len(firsts), sender), "runs": packed})
 
     def finish(self, parcels: pa.Table) -> pa.Table:
         """The remaining passes over one bucket. Returns its repeated spans: (doc_id, start, end)."""
         runs = _unpack(parcels)
+        # Arrow would hold on to the parcels' memory, beside the arrays that NumPy is about to allocate.
+        pa.default_memory_pool().release_unused()
         doc_ids, starts, repeated = (runs[name].to_numpy().astype(np.int64) for name in ("doc_id", "start", "repeated"))
         spans = [np.stack([doc_ids, starts, starts + repeated])[:, repeated > 0]]
 
-        digits, members = self._leading_digits(runs), np.flatnonzero(repeated == 0)
-        members = members[np.argsort(digits[members])]
-        members = members[_in_several_documents(np.cumsum(changes(digits[members])), doc_ids[members])]
-        members = members[np.lexsort((doc_ids[members], digits[members]))]
+        digits = self._leading_digits(runs)
+        members = _sharing_digits(runs, digits)
         edges = np.append(np.flatnonzero(changes(digits[members])), len(members))
         sizes = pc.binary_length(runs["text"]).to_numpy()
         for part in stretches(np.diff(bounds_of(sizes[members])[edges]), 2 * _BLOCK):
@@ -286,7 +306,7 @@ def _repeated_spans(docs: DataFrame, window: int, bucket_suffixes: int, fan_out:
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span_list = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    for batch in batches:
+    for batch in small_batches(batches):
         kept, removed = batch["text"].cast(pa.binary()).to_pylist(), [[]] * len(batch)
         for row in pc.indices_nonzero(batch["starts"].is_valid()).to_pylist():
             starts, ends = merge_spans(*(batch[name][row].values.to_numpy() for name in ("starts", "ends")))
