@@ -187,6 +187,7 @@ def remove_repeated_passages(
         docs.select("doc_id", F.struct("*").alias("row"))
         # Excerpts of one much-copied source compress so well that Spark would take them for small enough to broadcast.
         .join(excerpts.hint("merge"), "doc_id", "left")
-        .select("row", shortened(affected_text, "excerpts").alias("cut"))
+        # Spark would otherwise cut each text a second time inside any filter on the result.
+        .select("row", shortened.asNondeterministic()(affected_text, "excerpts").alias("cut"))
         .select(*(value.alias(name) for name, value in passed_on.items()), "cut.removed", n_removed.alias("n_removed"))
     )

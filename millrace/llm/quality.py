@@ -72,18 +72,12 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
             vectors = np.column_stack([np.ones(len(batch)), text_statistics(batch["text"])])
             yield pa.record_batch({"doc_id": batch["doc_id"], "vector": list(vectors)})
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = batch["vector"].flatten().to_numpy().reshape(-1, _WIDTH + 1)
-            classes = [vectors[batch["quality"].to_numpy() == label] for label in (0, 1)]
-            sums = np.ravel([members.T @ members for members in classes])
-            yield pa.record_batch({"cell": np.arange(len(sums)), "total": sums})
-
+    products = (f"sum(vector[{min(cell)}] * vector[{max(cell)}])" for cell in np.ndindex(_WIDTH + 1, _WIDTH + 1))
     measured = ids_and_texts(docs).dropna().mapInArrow(measure, "doc_id long, vector array<double>")
-    partial = measured.join(labels, "doc_id").mapInArrow(add_up, "cell long, total double")
-    totals = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    totals = measured.join(labels, "doc_id").groupBy("quality").agg(F.expr(f"array({', '.join(products)})"))
     moments = np.zeros((2, _WIDTH + 1, _WIDTH + 1))
-    moments.flat[totals["cell"].to_numpy()] = totals["total"].to_numpy()
+    for quality, sums in totals.collect():
+        moments[int(quality)].flat = sums
     return moments
 
 
