@@ -150,7 +150,7 @@ def remove_repeated_passages(
     """Cut out the passages that a document with a smaller `doc_id` has too.
 
     A passage counts from `min_words` words on, or from `min_bytes` bytes for scripts without blanks. Finding it takes
-    two cuts inside it, so it should be five average chunks long or more.
+    two cuts inside it, so it should be five average chunks long or more, and not just one word over and over.
 
     Returns the documents with the shortened `text`, its `removed` spans as byte offsets (`start`, `end`) into the
     original, and their total `n_removed`. These replace input columns of the same names; other columns pass through.
