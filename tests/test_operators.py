@@ -157,5 +157,5 @@ def test_cells_are_found_even_when_copies_drown_the_other_vectors(spark):
     rare = np.random.default_rng(6).standard_normal((20, 4)).tolist()
     copies = spark.range(100, 20_000).select("id", F.lit([1.0, 0.0, 0.0, 0.0]).alias("embedding"))
     vectors = copies.union(frame(spark, "id bigint, embedding array<double>", list(enumerate(rare))))
-    cells = learn_cells(vectors, "id", 8, 4, 19_920, unsettled_share=0.0)
+    cells = learn_cells(vectors, "id", 8, 4, unsettled_share=0.0)
     assert with_cell(vectors, cells).select("cell").distinct().count() == 8

@@ -46,8 +46,9 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse, layout):
     assert (warehouse.superseded_folders(), str(table.open())) == (older, current)
 
 
-def test_sql_readers_see_appends(spark, warehouse):
-    table = Table(warehouse, "bronze.days", "id bigint, day date", partitioned_by=["day"])
+@pytest.mark.parametrize(("name", "kind"), [("plain", Table), ("by_day", partial(DatedTable, date_column="day"))])
+def test_sql_readers_see_appends(spark, warehouse, name, kind):
+    table = kind(warehouse, f"bronze.{name}", "id bigint, day date")
     for count, day in enumerate([1, 2, 2], start=1):
         table.append(frame(spark, table.ddl, [(count, date(2026, 3, day))]))
         assert spark.table(table.name).count() == count
