@@ -73,6 +73,15 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every `width` values in a row."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def true_spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of true values."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))

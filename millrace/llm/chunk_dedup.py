@@ -16,7 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import cut_at, laid_out, merge_spans, mix, ranges, small_batches, true_spans
+from millrace.llm.arrays import (
+    bounds_of,
+    changes,
+    cut_at,
+    laid_out,
+    merge_spans,
+    mix,
+    ranges,
+    sliding_minimum,
+    small_batches,
+    true_spans,
+)
 from millrace.llm.corpus import distinct_documents, ids_and_texts, settle, settled, whole_text
 from millrace.operators.keyed import lookup_join
 
@@ -24,11 +35,10 @@ from millrace.operators.keyed import lookup_join
 _GEAR_BITS = 16
 _GEAR = mix(np.arange(256)).astype(np.uint16)
 
-# Fewer equal bytes than this are taken for chance.
+# Fewer equal bytes than this are taken for chance, so a shorter chunk is digested with the bytes after it.
 _MIN_MATCH_BYTES = 32
 # Repeated chunks are compared with their source in stretches of at most this length, plus a margin on either side.
 _STRETCH_BYTES = 4096
-_MARGIN_BYTES = 256
 
 _BLANKS = b" \t\n\v\f\r"
 _TORN_WORD = re.compile(rb"\S{1,32}(?=\s)")
@@ -38,22 +48,52 @@ _TORN_WORD = re.compile(rb"\S{1,32}(?=\s)")
 class Chunking:
     """Cut after a byte if the top `mask_bits` of the hash are zero, and were not in the `min_size` bytes before.
 
-    Unlike a distance from the last cut, that minimum does not depend on how the text began. A longer chunk than
-    `max_size` is cut into pieces of that size. The defaults give about 40 bytes on average.
+    Any `max_size` bytes without such a cut are cut at their least hash. Unlike distances from the last cut, neither
+    rule depends on how the text began, so copies of a passage are cut alike except within `reach` bytes of its ends.
+    The defaults give about 33 bytes on average.
     """
 
     mask_bits: int = 4
     min_size: int = 16
-    max_size: int = 128
+    max_size: int = 64
+
+    @property
+    def reach(self) -> int:
+        return _GEAR_BITS + self.min_size + self.max_size
 
     def cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The bounds of the chunks of texts that lie end to end."""
-        marks = 1 + np.flatnonzero(gear_hashes(data) >> (_GEAR_BITS - self.mask_bits) == 0)
-        marks = marks[marks - bounds[np.searchsorted(bounds, marks, "right") - 1] >= _GEAR_BITS]
-        marks = np.sort(np.concatenate((marks, bounds)), kind="stable")
-        marks = marks[np.diff(marks, prepend=0) >= self.min_size]
-        cuts = np.sort(np.concatenate((marks, bounds)), kind="stable")
-        return np.append(ranges(cuts[:-1], -(-np.diff(cuts) // self.max_size), self.max_size), len(data))
+        hashes = gear_hashes(data)
+        # The first hashes of a text still remember the text before it, so they are ranked last.
+        hashes[ranges(bounds[:-1], np.minimum(np.diff(bounds), _GEAR_BITS - 1))] = 2**_GEAR_BITS - 1
+        marks = _united(1 + np.flatnonzero(hashes >> (_GEAR_BITS - self.mask_bits) == 0), bounds)
+        cuts = _united(marks[np.diff(marks, prepend=0) >= self.min_size], bounds)
+        cuts = _united(cuts, self._backup_cuts(hashes, cuts))
+        return _united(_thinned_in_loops(hashes, cuts), bounds)
+
+    def _backup_cuts(self, hashes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        overlong = np.flatnonzero(np.diff(cuts) > self.max_size)
+        places = ranges(cuts[overlong] + 1, np.diff(cuts)[overlong] - 1)
+        least = sliding_minimum(hashes[places - 1].astype(np.int64) << 32 | places, self.max_size) % 2**32
+        least = least[places[self.max_size - 1 :] - places[: len(least)] < self.max_size]
+        return least[changes(least)]
+
+
+def _united(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    places = np.sort(np.concatenate((some, others)), kind="stable")
+    return places[changes(places)]
+
+
+def _turns(opens: np.ndarray) -> np.ndarray:
+    """Count from 0, anew wherever a run opens."""
+    return np.arange(len(opens)) - np.flatnonzero(opens)[np.cumsum(opens) - 1]
+
+
+def _thinned_in_loops(hashes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A loop of a few bytes is cut on every turn, at one hash. Keep just enough of those cuts to cover it."""
+    starts, sizes = cuts[:-1], np.diff(cuts)
+    turns = _turns(changes(hashes[starts]) | changes(sizes))
+    return starts[turns % np.maximum(_MIN_MATCH_BYTES // sizes, 1) == 0]
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -65,19 +105,26 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def content_defined_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Every text as chunks of UTF-8 bytes: (`doc_id`, `start`, `chunk`). A null or empty text has none."""
+def content_defined_chunks(docs: DataFrame, chunking: Chunking = Chunking(), at_least: int = 0) -> DataFrame:
+    """Every text as chunks of UTF-8 bytes: (`doc_id`, `start`, `chunk`, `turn`). A null or empty text has none.
+
+    A chunk of fewer than `at_least` bytes runs on into the next, as far as its text goes. `turn` counts the equal
+    chunks right before it, which tells a long loop from a short one.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             data, bounds = laid_out(batch["text"])
             cuts = chunking.cuts(data, bounds)
             texts = np.searchsorted(bounds, cuts[:-1], "right") - 1
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"].take(texts), "start": cuts[:-1] - bounds[texts], "chunk": cut_at(data, cuts)}
-            )
+            sizes = np.minimum(np.maximum(np.diff(cuts), at_least), bounds[texts + 1] - cuts[:-1])
+            chunks = cut_at(data.take(ranges(cuts[:-1], sizes)), bounds_of(sizes))
+            opens = changes(texts)
+            opens[1:] |= pc.not_equal(chunks[1:], chunks[:-1]).to_numpy(zero_copy_only=False)
+            places = {"doc_id": batch["doc_id"].take(texts), "start": cuts[:-1] - bounds[texts]}
+            yield pa.record_batch({**places, "chunk": chunks, "turn": _turns(opens)})
 
-    return ids_and_texts(docs).mapInArrow(cut, "doc_id long, start long, chunk binary")
+    return ids_and_texts(docs).mapInArrow(cut, "doc_id long, start long, chunk binary, turn long")
 
 
 def _repeated_stretches(chunks: DataFrame) -> DataFrame:
@@ -93,17 +140,16 @@ def _repeated_stretches(chunks: DataFrame) -> DataFrame:
         lookup_join(chunks, firsts, "digest", "inner")
         .where(F.col("source_id") < F.col("doc_id"))
         .groupBy("doc_id", "source_id", shift.alias("shift"), F.floor(F.col("start") / _STRETCH_BYTES))
-        .agg(F.min("start").alias("start"), F.max(end).alias("end"), F.sum("size").alias("n"))
-        .where(F.col("n") >= _MIN_MATCH_BYTES)
+        .agg(F.min("start").alias("start"), F.max(end).alias("end"))
         .select("doc_id", "source_id", "shift", "start", "end")
     )
 
 
-def _source_excerpts(stretches: DataFrame, docs: DataFrame) -> DataFrame:
+def _source_excerpts(stretches: DataFrame, docs: DataFrame, margin: int) -> DataFrame:
     """For each document, the `excerpts` of its sources around the stretches, each with the place that it would have."""
     sources = docs.select(F.col("doc_id").alias("source_id"), whole_text().cast("binary").alias("source"))
-    start = F.greatest(F.col("start") - _MARGIN_BYTES, -F.col("shift"), F.lit(0))
-    size = F.col("end") + _MARGIN_BYTES - start
+    start = F.greatest(F.col("start") - margin, -F.col("shift"), F.lit(0))
+    size = F.col("end") + margin - start
     excerpt = F.col("source").substr((start + F.col("shift") + 1).cast("int"), size.cast("int"))
     return (
         stretches.join(sources, "source_id")
@@ -113,6 +159,10 @@ def _source_excerpts(stretches: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _merged(spans: np.ndarray) -> Iterator[tuple[int, int]]:
+    return zip(*(ends.tolist() for ends in merge_spans(*spans)))
+
+
 def _equal_spans(text: bytes, excerpts: list[dict]) -> Iterator[tuple[int, int]]:
     """The maximal spans of a text that are covered by real matches with the excerpts."""
     found = []
@@ -120,7 +170,19 @@ def _equal_spans(text: bytes, excerpts: list[dict]) -> Iterator[tuple[int, int]]
         own = np.frombuffer(text, np.uint8)[excerpt["start"] :][: len(excerpt["bytes"])]
         spans = np.stack(true_spans(own == np.frombuffer(excerpt["bytes"], np.uint8, len(own))))
         found.append(excerpt["start"] + spans[:, spans[1] - spans[0] >= _MIN_MATCH_BYTES])
-    return zip(*(ends.tolist() for ends in merge_spans(*np.concatenate(found, axis=1))))
+    return _merged(np.concatenate(found, axis=1))
+
+
+def _with_rest_of_loop(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """A passage whose middle third comes again within it is a loop, and a copy as far as that loop goes."""
+    third = (end - start) // 3
+    period = text.find(text[start + third : end - third], start + third + 1, end) - (start + third)
+    if period < 0:
+        return start, end
+    data = np.frombuffer(text, np.uint8)
+    starts, ends = true_spans(data[period:] == data[:-period])
+    loop = np.searchsorted(starts, start + third, "right") - 1
+    return min(start, int(starts[loop])), max(end, int(ends[loop]) + period)
 
 
 def _whole_words(text: bytes, start: int, end: int) -> tuple[int, int]:
@@ -149,8 +211,9 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut out the passages that a document with a smaller `doc_id` has too.
 
-    A passage counts from `min_words` words on, or from `min_bytes` bytes for scripts without blanks. Finding it takes
-    two cuts inside it, so it should be five average chunks long or more, and not just one word over and over.
+    A passage counts from `min_words` words on, or from `min_bytes` bytes for scripts without blanks. It may be pieced
+    together from several earlier documents. Copies of twice the chunking's `reach`, 192 bytes by default, always share
+    a chunk, even in a loop of one word. Their ends are found as far as the first holders of those chunks have them.
 
     Returns the documents with the shortened `text`, its `removed` spans as byte offsets (`start`, `end`) into the
     original, and their total `n_removed`. These replace input columns of the same names; other columns pass through.
@@ -158,16 +221,20 @@ def remove_repeated_passages(
     See `distinct_documents` for null and repeated ids.
     """
     docs = distinct_documents(docs)
-    digests = content_defined_chunks(docs, chunking).select(
-        "doc_id", "start", F.length("chunk").alias("size"), F.xxhash64("chunk").alias("digest")
+    digests = content_defined_chunks(docs, chunking, at_least=_MIN_MATCH_BYTES).select(
+        "doc_id", "start", F.length("chunk").alias("size"), F.xxhash64("chunk", "turn").alias("digest")
     )
-    with settled(digests) as chunks:
+    with settled(digests.where(F.col("size") >= _MIN_MATCH_BYTES)) as chunks:
         stretches = settle(_repeated_stretches(chunks))
-    excerpts = settle(_source_excerpts(stretches, docs))
+    excerpts = settle(_source_excerpts(stretches, docs, margin=chunking.reach + _MIN_MATCH_BYTES))
+
+    def is_passage(text: bytes, start: int, end: int) -> bool:
+        return end - start >= min_bytes or len(text[start:end].split()) >= min_words
 
     def shorten(text: bytes, sources: list[dict]) -> dict:
-        spans = [_whole_words(text, *span) for span in _equal_spans(text, sources)]
-        spans = [(a, b) for a, b in spans if b - a >= min_bytes or len(text[a:b].split()) >= min_words]
+        spans = (span for span in _equal_spans(text, sources) if is_passage(text, *_whole_words(text, *span)))
+        spans = np.array([_with_rest_of_loop(text, *span) for span in spans], np.int64).reshape(-1, 2)
+        spans = [_whole_words(text, *span) for span in _merged(spans.T)]
         edges = [0, *(edge for span in spans for edge in span), len(text)]
         return {"text": b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])).decode(), "removed": spans}
 

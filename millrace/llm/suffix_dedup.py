@@ -21,7 +21,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import bounds_of, changes, cut_at, laid_out, merge_spans, mix, ranges, small_batches, stretches
+from millrace.llm.arrays import (
+    bounds_of,
+    changes,
+    cut_at,
+    laid_out,
+    merge_spans,
+    mix,
+    ranges,
+    sliding_minimum,
+    small_batches,
+    stretches,
+)
 from millrace.llm.corpus import distinct_documents, ids_and_texts, settle, settled, shuffle_width
 
 # Anchors are found for 2 ** 16 suffixes at a time. The low bits of a gram's hash then hold its position.
@@ -62,14 +73,6 @@ def _gram_hashes(words: np.ndarray, places: np.ndarray | slice, size: int) -> np
     return total & ~_POSITION_MASK
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _in_several_documents(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """For members in group order, numbered from 1, whether their group reaches beyond one document."""
     mixed = np.zeros(len(groups) + 1, bool)
@@ -166,7 +169,7 @@ class _Passes:
         for begin in range(0, len(data) - self.window + 1, _BLOCK):
             block = data[begin : begin + _BLOCK + self.window - 1]
             grams = _gram_hashes(_eight_bytes(block, "<").copy(), slice(len(block) - self.gram + 1), self.gram)
-            least = _sliding_minimum(grams | np.arange(len(grams), dtype=np.uint64), self.window - self.gram + 1)
+            least = sliding_minimum(grams | np.arange(len(grams), dtype=np.uint64), self.window - self.gram + 1)
             opens = changes(least >> _POSITION_BITS)
             opens[bounds[slice(*np.searchsorted(bounds, [begin, begin + len(least)]))] - begin] = True
             firsts = np.flatnonzero(opens)

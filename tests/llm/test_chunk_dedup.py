@@ -1,7 +1,7 @@
 import numpy as np
 
 from millrace.llm import queries
-from millrace.llm.chunk_dedup import content_defined_chunks, gear_hashes, remove_repeated_passages
+from millrace.llm.chunk_dedup import Chunking, content_defined_chunks, gear_hashes, remove_repeated_passages
 from tests.llm.texts import LONG_TEXT, ODD_TEXTS, by_id, documents, no_documents, odd_documents, prose, sample_rows
 
 
@@ -22,7 +22,39 @@ def test_chunks_add_up_to_the_text_and_resist_an_insertion(spark):
     assert chunks[0] == chunks[4]
     assert len(set(chunks[0]) - set(chunks[1])) <= 3
     assert len({len(chunk) for chunk in chunks[0]}) > 30
-    assert max(len(row.chunk) for row in rows) == 128
+    assert max(len(row.chunk) for row in rows) == Chunking().max_size
+
+
+def test_copies_are_cut_alike_except_near_their_ends():
+    def inner_cuts(head, passage, tail):
+        data = np.frombuffer(head + passage + tail, np.uint8)
+        cuts = chunking.cuts(data, np.array([0, len(data)])) - len(head)
+        return cuts[(cuts >= chunking.reach) & (cuts <= len(passage) - chunking.reach)].tolist()
+
+    for chunking in (Chunking(), Chunking(mask_bits=12)):
+        for seed in range(300):
+            passage = prose(seed, 60).encode()
+            surroundings = (prose(seed + side, seed % 30, "bb").encode() for side in (1000, 2000))
+            assert inner_cuts(next(surroundings), passage, next(surroundings)) == inner_cuts(b"", passage, b"") != []
+
+
+def test_loops_are_cut_wherever_they_begin(spark):
+    texts, expected = {}, {}
+    for doc_id in range(180):
+        head, tail = f"{prose(doc_id, doc_id % 7)} h{doc_id}x", f"x{doc_id}t"
+        turn = [f"w{doc_id % 60}", *prose(doc_id % 60, doc_id % 60 % 5).split()]
+        texts[doc_id] = " ".join([head, *(turn * 60)[:60], tail])
+        expected[doc_id] = texts[doc_id] if doc_id < 60 else f"{head} {tail}"
+    texts |= {200: "a " + "=" * 700, 201: "other " + "=" * 613 + " end"}
+    expected |= {200: texts[200], 201: "other  end"}
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert {doc_id: row["text"] for doc_id, row in found.items()} == expected
+
+
+def test_a_loop_is_a_copy_only_of_one_that_is_a_passage_itself(spark):
+    texts = [f"h{turns} {'again ' * turns}{turns}t" for turns in (20, 45, 56, 3007)]
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [found[doc_id]["text"] for doc_id in range(4)] == [*texts[:3], "h3007 3007t"]
 
 
 def test_passages_are_cut_whole_from_all_but_their_first_document(spark):
