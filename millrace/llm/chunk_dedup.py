@@ -29,6 +29,7 @@ from millrace.llm.arrays import (
     true_spans,
 )
 from millrace.llm.corpus import distinct_documents, ids_and_texts, settle, settled, whole_text
+from millrace.llm.key_filter import KeyFilter
 from millrace.operators.keyed import lookup_join
 
 # The hash has 16 bits and shifts by one per byte, so it forgets a byte after 16 more.
@@ -145,14 +146,28 @@ def _repeated_stretches(chunks: DataFrame) -> DataFrame:
     )
 
 
+def with_sources(stretches: DataFrame, docs: DataFrame, lane_stretches: int = 4096) -> DataFrame:
+    """Add the `source` text to each stretch. A much-copied source goes to one `lane` for every so many stretches."""
+    lanes_needed = stretches.groupBy("source_id").agg(F.ceil(F.count("*") / lane_stretches).alias("lanes"))
+    crowded, lanes = settle(lanes_needed.where("lanes > 1")), F.coalesce("lanes", F.lit(1))
+    sources = (
+        docs.where(KeyFilter.of(lanes_needed, "source_id").condition("doc_id"))
+        .select(F.col("doc_id").alias("source_id"), whole_text().cast("binary").alias("source"))
+        .join(crowded, "source_id", "left")
+        .select("source_id", "source", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+    )
+    # Stretches are small, so Spark would neither split a hot source nor hesitate to broadcast them to its one task.
+    stretches = stretches.join(crowded, "source_id", "left").withColumn("lane", F.pmod(F.xxhash64("doc_id"), lanes))
+    return stretches.join(sources.hint("merge"), ["source_id", "lane"])
+
+
 def _source_excerpts(stretches: DataFrame, docs: DataFrame, margin: int) -> DataFrame:
     """For each document, the `excerpts` of its sources around the stretches, each with the place that it would have."""
-    sources = docs.select(F.col("doc_id").alias("source_id"), whole_text().cast("binary").alias("source"))
     start = F.greatest(F.col("start") - margin, -F.col("shift"), F.lit(0))
     size = F.col("end") + margin - start
     excerpt = F.col("source").substr((start + F.col("shift") + 1).cast("int"), size.cast("int"))
     return (
-        stretches.join(sources, "source_id")
+        with_sources(stretches, docs)
         .select("doc_id", F.struct(start.alias("start"), excerpt.alias("bytes")).alias("excerpt"))
         .groupBy("doc_id")
         .agg(F.collect_list("excerpt").alias("excerpts"))

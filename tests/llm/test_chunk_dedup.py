@@ -1,7 +1,13 @@
 import numpy as np
 
 from millrace.llm import queries
-from millrace.llm.chunk_dedup import Chunking, content_defined_chunks, gear_hashes, remove_repeated_passages
+from millrace.llm.chunk_dedup import (
+    Chunking,
+    content_defined_chunks,
+    gear_hashes,
+    remove_repeated_passages,
+    with_sources,
+)
 from tests.llm.texts import LONG_TEXT, ODD_TEXTS, by_id, documents, no_documents, odd_documents, prose, sample_rows
 
 
@@ -76,6 +82,13 @@ def test_what_counts_as_a_repeated_passage(spark):
     assert [found[doc_id]["text"] for doc_id in range(6)] == [*texts[:3], "ыю", LONG_TEXT, ""]
 
 
+def test_a_much_copied_source_is_spread_over_lanes(spark):
+    stretches = spark.range(10, 1010).selectExpr("id AS doc_id", "if(id < 20, 1L, 0L) AS source_id")
+    rows = by_id(with_sources(stretches, documents(spark, ["hot", "cold", "unused"]), lane_stretches=100))
+    assert [rows[doc_id]["source"] for doc_id in range(10, 1010)] == [b"cold"] * 10 + [b"hot"] * 990
+    assert {(row["source_id"], row["lane"]) for row in rows.values()} == {(1, 0), *((0, lane) for lane in range(10))}
+
+
 def test_odd_rows_and_no_rows(spark):
     docs = odd_documents(spark)
     found = by_id(remove_repeated_passages(docs))
