@@ -62,10 +62,10 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _write_and_read(rows: DataFrame, folder: SharedPath) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: SharedPath, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     with temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.option("compression", "zstd").parquet(str(folder / "rows"))
+        rows.write.option("compression", "zstd").partitionBy(*partition_by).parquet(str(folder / "rows"))
     return spark.read.schema(rows.schema).parquet(str(folder / "rows"))
 
 
@@ -75,10 +75,10 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def settled(rows: DataFrame) -> Iterator[DataFrame]:
+def settled(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like `settle`, for rows that are no longer needed after the block."""
     folder = scratch_folder(rows.sparkSession, "corpus")
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, *partition_by)
     finally:
         folder.remove_temporary()

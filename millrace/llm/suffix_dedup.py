@@ -10,8 +10,9 @@ as a *run* that holds their bytes once, so a pass moves the text about four time
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -45,6 +46,10 @@ _LOAD_UNIT = 4096
 # The list of crowded anchors is broadcast, so it has at most this many. It steers load and never a result.
 _MAX_CROWDED_ANCHORS = 1 << 20
 
+# If one shuffle is not enough, the first digit picks one of this many stored waves. They are sorted one after the
+# other, so that their shuffles add little to the disk in use.
+_WAVES = 16
+
 # A run is (doc_id, start, anchor, text, repeated). `anchor` is the place of its anchor in `text`, or this value
 # for a single suffix that goes by its whole window. A run that is known to be a repeat carries its length in
 # `repeated` instead of its text.
@@ -154,6 +159,15 @@ def _unpack(parcels: pa.Table) -> pa.RecordBatch:
     return pa.concat_batches([batch for table in tables for batch in table.to_batches()])
 
 
+@dataclass(frozen=True)
+class _Split:
+    """The next digit, which splits `bucket`, one of `buckets` so far, `radix` ways."""
+
+    bucket: int
+    buckets: int
+    radix: int
+
+
 @dataclass(frozen=True)
 class _Passes:
     """What the tasks do in the passes of one sort."""
@@ -218,7 +232,7 @@ class _Passes:
         digits[alone] = _gram_hashes(words, bounds[:-1][alone], self.window)
         return mix(digits)
 
-    def distribute(self, runs: pa.RecordBatch, buckets: int, sender: int) -> pa.RecordBatch:
+    def distribute(self, runs: pa.RecordBatch, split: _Split, sender: int) -> pa.RecordBatch:
         """One pass across tasks: a parcel of runs for each bucket.
 
         Runs that an earlier document here has too are settled at once, so that a hot passage goes on only once.
@@ -227,9 +241,9 @@ class _Passes:
         sharing = _sharing_digits(runs, digits)
         later[sharing] = _are_later_copies(runs.take(sharing))
         digits[later] = mix(runs["doc_id"].to_numpy()[later])
-        targets = (digits % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+        targets = (digits // split.buckets % split.radix).astype(np.min_scalar_type(split.radix))
         order = np.argsort(targets, kind="stable")
-        targets = targets[order].astype(np.int64)
+        targets = split.bucket + split.buckets * targets[order].astype(np.int64)
         firsts = np.flatnonzero(changes(targets))
         packed = [_pack(_marked_repeated(runs.take(some), later[some])) for some in np.split(order, firsts[1:])]
         return pa.record_batch({"bucket": targets[firsts], "sender": np.full(len(firsts), sender), "runs": packed})
@@ -274,11 +288,11 @@ def _measure(docs: DataFrame, passes: _Passes, crowd: int) -> tuple[int, np.ndar
         return loads.count() * _LOAD_UNIT, np.sort(heaviest["anchor"].to_numpy().view(np.uint64))
 
 
-def _next_pass(parcels: DataFrame, passes: _Passes, buckets: int, lanes: int) -> DataFrame:
-    """Split every bucket further. As it is still too large for one task, `lanes` of them share its parcels."""
+def _next_pass(parcels: DataFrame, passes: _Passes, buckets: int, radix: int, lanes: int) -> DataFrame:
+    """Split each of the `buckets` further. As it is still too large for one task, `lanes` of them share its parcels."""
 
     def split(key: tuple[pa.Scalar, ...], lane: pa.Table) -> pa.Table:
-        return pa.table(passes.distribute(_unpack(lane), buckets, sender=key[1].as_py()))
+        return pa.table(passes.distribute(_unpack(lane), _Split(key[0].as_py(), buckets, radix), sender=key[1].as_py()))
 
     return parcels.withColumn("lane", F.col("sender") % lanes).groupBy("bucket", "lane").applyInArrow(split, _PARCEL)
 
@@ -287,24 +301,41 @@ def _repeated_spans(docs: DataFrame, window: int, bucket_suffixes: int, fan_out:
     spark, passes = docs.sparkSession, _Passes(window)
     suffixes, crowded = _measure(docs, passes, crowd=bucket_suffixes // 32)
     crowded = spark.sparkContext.broadcast(crowded)
-    buckets = max(math.ceil(suffixes / bucket_suffixes), min(2 * shuffle_width(spark), fan_out))
+    waves = min(_WAVES, fan_out) if suffixes > bucket_suffixes * fan_out else 1
+    buckets = max(math.ceil(suffixes / waves / bucket_suffixes), min(2 * shuffle_width(spark), fan_out))
     shuffles = math.ceil(math.log2(buckets) / math.log2(fan_out))
     radix = math.ceil(buckets ** (1 / shuffles))
 
-    def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in passes.runs(batch, crowded.value))
-        for runs in _gathered(parts, limit=5 * bucket_suffixes):
-            sender = hash((runs["doc_id"][0].as_py(), runs["start"][0].as_py())) % radix**shuffles
-            yield passes.distribute(runs, radix, sender)
+    def runs_of_texts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return passes.runs(batch, crowded.value)
+
+    def runs_of_parcels(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return (_unpack(pa.table(batch.slice(row, 1))) for row in range(len(batch)))
+
+    def distributed(rows: DataFrame, runs_of: Callable, split: _Split) -> DataFrame:
+        def distribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for runs in _gathered(chain.from_iterable(map(runs_of, batches)), limit=5 * bucket_suffixes):
+                sender = hash((runs["doc_id"][0].as_py(), runs["start"][0].as_py())) % radix**shuffles
+                yield passes.distribute(runs, split, sender)
+
+        return rows.mapInArrow(distribute, _PARCEL)
 
     def last_passes(bucket: pa.Table) -> pa.Table:
         return passes.finish(bucket)
 
+    def spans_of(wave: int, rows: DataFrame, runs_of: Callable) -> DataFrame:
+        parcels = distributed(rows, runs_of, _Split(wave, waves, radix))
+        for done in range(1, shuffles):
+            parcels = _next_pass(parcels, passes, waves * radix**done, radix, lanes=radix ** (shuffles - done))
+        return settle(parcels.groupBy("bucket").applyInArrow(last_passes, "doc_id long, start long, end long"))
+
     # With its rows in a fixed order, a task that is run again after a loss sends exactly the same parcels.
-    parcels = docs.sortWithinPartitions("doc_id").mapInArrow(first_pass, _PARCEL)
-    for done in range(1, shuffles):
-        parcels = _next_pass(parcels, passes, buckets=radix ** (done + 1), lanes=radix ** (shuffles - done))
-    return parcels.groupBy("bucket").applyInArrow(last_passes, "doc_id long, start long, end long")
+    docs = docs.sortWithinPartitions("doc_id")
+    if waves == 1:
+        return spans_of(0, docs, runs_of_texts)
+    with settled(distributed(docs, runs_of_texts, _Split(0, 1, waves)), "bucket") as parcels:
+        spans = [spans_of(wave, parcels.where(F.col("bucket") == wave), runs_of_parcels) for wave in range(waves)]
+    return reduce(DataFrame.union, spans)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -330,12 +361,13 @@ def remove_repeated_windows(
     window is kept whole, and other columns are ignored. See `distinct_documents` for null and repeated ids.
 
     A task sorts about `bucket_suffixes` suffixes, and one shuffle splits a bucket at most `fan_out` ways: by default
-    one shuffle serves 2.5 GB of text, two 1.3 TB and three 670 TB. Neither setting changes the result.
+    one shuffle serves 2.5 GB of text. More is sorted in waves, with one shuffle each up to 40 GB and two up to 20 TB.
+    Neither setting changes the result.
     """
     if not 2 <= window <= _BLOCK:
         raise ValueError(f"window must be between 2 and {_BLOCK} bytes")
     docs = distinct_documents(ids_and_texts(docs))
-    spans = settle(_repeated_spans(docs, window, bucket_suffixes, fan_out))
+    spans = _repeated_spans(docs, window, bucket_suffixes, fan_out)
     by_doc = spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     result = "doc_id long, kept binary, removed array<struct<start: long, end: long>>"
     return docs.join(by_doc, "doc_id", "left").mapInArrow(_cut_out, result)
