@@ -138,7 +138,7 @@ def _repeated_stretches(chunks: DataFrame) -> DataFrame:
     )
     shift, end = F.col("source_start") - F.col("start"), F.col("start") + F.col("size")
     return (
-        lookup_join(chunks, firsts, "digest", "inner")
+        lookup_join(chunks, settle(firsts), "digest", "inner")
         .where(F.col("source_id") < F.col("doc_id"))
         .groupBy("doc_id", "source_id", shift.alias("shift"), F.floor(F.col("start") / _STRETCH_BYTES))
         .agg(F.min("start").alias("start"), F.max(end).alias("end"))
