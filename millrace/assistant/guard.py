@@ -4,6 +4,7 @@ This guards against mistakes and against what a language model may write. People
 data need access control on the storage as well.
 """
 
+import re
 import threading
 import uuid
 from collections.abc import Iterator
@@ -28,6 +29,8 @@ _HOST_FUNCTIONS = ("reflect", "try_reflect", "java_method")
 # its tasks keep running after their job has been cancelled.
 _CONSTANT_SOURCES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
 
+_SYNTAX_ERROR_AT_A_WORD = r"\[PARSE_SYNTAX_ERROR\] Syntax error at or near (end of input|'[^\d']+'[.:])"
+
 
 class RefusedQueryError(ValueError):
     """The statement was not run. `reason` names the rule that it broke."""
@@ -37,6 +40,10 @@ class RefusedQueryError(ValueError):
         self.reason = reason
 
 
+class WordingError(RefusedQueryError):
+    """The statement was refused for its syntax or for the name of a function, and not for any of its constants."""
+
+
 @dataclass(frozen=True)
 class QueryResult:
     sql: str
@@ -67,17 +74,42 @@ class GuardedSession:
         try:
             # `sql` would carry out a command at once, so first make sure that the text is a query.
             self._state.sqlParser().parseQuery(safe_sql)
+        except ParseException as error:
+            detail = first_line(error)
+            refusal = WordingError if re.match(_SYNTAX_ERROR_AT_A_WORD, detail) else RefusedQueryError
+            raise refusal("not_a_query", detail) from None
+        except AnalysisException as error:
+            raise RefusedQueryError("unresolved", first_line(error)) from None
+        try:
             query = self._reader.sql(safe_sql)
         except ParseException as error:
             raise RefusedQueryError("not_a_query", first_line(error)) from None
         except AnalysisException as error:
             missing_function = (error.getMessageParameters() or {}).get("routineName", "").rpartition(".")[2]
             if missing_function.strip("`").lower() in _HOST_FUNCTIONS:
-                raise RefusedQueryError("host_code") from None
+                raise WordingError("host_code") from None
             raise RefusedQueryError("unresolved", first_line(error)) from None
         _check_sources(query._jdf.queryExecution().analyzed())
         return query
 
+    def prepare_for_each(self, cases: DataFrame, before: str, after: str) -> DataFrame:
+        """Plan a statement once for all `cases`, each with its own `value` between the two parts of the text.
+
+        Returns each case with each of its result rows, as the struct `found`.
+        """
+        alone = self.prepare(f"{before}CAST(NULL AS {cases.schema['value'].dataType.simpleString()}){after}")
+        if not alone._jdf.queryExecution().analyzed().deterministic():
+            raise RefusedQueryError("not_repeatable")
+        view = f"cases_{uuid.uuid4().hex}"
+        cases.toDF(*(f"{view}_{name}" for name in cases.columns)).createGlobalTempView(view)
+        database = cases.sparkSession.conf.get("spark.sql.globalTempDatabase")
+        try:
+            source = f"{database}.{view}, LATERAL ({before}{view}_value{after}) AS {view}_rows"
+            joined = self._reader.sql(f"SELECT {view}.*, struct({view}_rows.*) FROM {source}")
+        finally:
+            cases.sparkSession.catalog.dropGlobalTempView(view)
+        return joined.toDF(*cases.columns, "found")
+
 
 class QueryGuard:
     """Runs statements with a time limit, each on the tables as they are then."""

@@ -1,39 +1,41 @@
 """Run a table of screened statements through the guard.
 
-Spark plans a statement in the application, not in a task, so the distinct texts are fetched a page at a time. Each is
-planned as it is written, a few share a job, and executors write every result. The one exception is the lookup of
-plain columns by an integer: all that differ only in that integer are answered by one join.
+Spark plans a statement in the application, not in a task, and that costs more than most statements do. So of those
+that differ only in their final limit the widest runs, and the others take its first rows; and many that differ only
+in a constant are answered by one join (see `forms`). The rest are fetched a page at a time and planned as they are
+written, a few to a job, as is every statement whose shared run failed. A wording that the guard has refused is not
+planned again for other constants. Executors write every result.
 """
 
-import re
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import batched, chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
-from millrace.assistant.guard import GuardedSession, QueryGuard, RefusedQueryError, first_line
+from millrace.assistant.forms import FINAL_LIMIT, plan_form, with_form, wording
+from millrace.assistant.guard import GuardedSession, QueryGuard, RefusedQueryError, WordingError, first_line
 from millrace.operators.keyed import lookup_join, top_per_key
 from millrace.session import local_rows, side_by_side
 from millrace.storage.paths import SharedPath
-from millrace.storage.scratch import checkpoint, scratch_folder
+from millrace.storage.scratch import checkpoint, scratch_folder, stage
 
 JOBS_PER_PAGE = 256
-STATEMENTS_PER_JOB = 16
+# Spark plans a whole job anew as each of its stages ends, and takes a thread for each stage that can start.
+STATEMENTS_PER_JOB = 4
+# A join costs as much as several statements, so a form with few constants runs as it is written.
+JOIN_ABOVE = 8
 
 _OUTCOME = "statement_id string, place bigint, row_json string, error string"
 _ROW_JSON = "to_json({}, map('ignoreNullFields', 'false')) AS row_json"
-_NAME = r"[a-z_]\w*"
-_KEY_LOOKUP = (
-    rf"(?i)\A(select\s+(\*|{_NAME}(?:\s*,\s*{_NAME})*+)\s+from\s+([\w.]+)\s+where\s+({_NAME})\s*=\s*)"
-    r"(\d{1,18})(\s+limit\s+(\d{1,9}))(?![\s\S])"
-)
+_NO_LIMIT = 2**63 - 1
 _FAILURES = (RefusedQueryError, TimeoutError, PySparkException, Py4JJavaError)
 
 
@@ -41,33 +43,54 @@ _FAILURES = (RefusedQueryError, TimeoutError, PySparkException, Py4JJavaError)
 class _Runner:
     guard: QueryGuard
     session: GuardedSession
-    statements: DataFrame
     folder: SharedPath
-
-    def look_up(self, lookup: Row) -> list[tuple]:
-        """Answer all statements of one `form`. Returns the form if that worked; otherwise each must run by itself."""
-        _, columns, table, key, _, _, limit = re.match(_KEY_LOOKUP, lookup["form"]).groups()
-        try:
-            source = self.session.prepare(f"SELECT * FROM {table}")
-        except _FAILURES:
-            return []
-        plain = set(re.findall(r"\w+", f"{columns} {key}".lower())) <= {name.lower() for name in source.columns}
-        if not plain or not isinstance(source.select(key).schema[0].dataType, IntegralType):
-            return []
-        wanted = self.statements.where(F.col("form") == lookup["form"]).select("statement_id", "key")
-        found = source.selectExpr(f"{key} AS key", f"struct({columns}) AS found").join(wanted, "key")
-        rendered = found.selectExpr("statement_id", _ROW_JSON.format("found"))
-        numbered = top_per_key(rendered, ["statement_id"], ["row_json"], int(limit), "place")
-        return [] if self._error_of(numbered.withColumn("place", F.col("place").cast("bigint") - 1)) else [lookup]
+    at_once: int
+    refused_wordings: dict[str, str] = field(default_factory=dict)
+
+    def join_forms(self, statements: DataFrame) -> DataFrame:
+        """Answer each form that has many statements by one join. Returns the statements that are left."""
+        forms = (
+            statements.where(F.col("form").isNotNull())
+            .groupBy("form")
+            .agg(F.min("safe_sql").alias("example"), F.max("row_limit").alias("row_limit"), F.count("*").alias("size"))
+            .where(F.col("size") > JOIN_ABOVE)
+        )
+        for page in batched(forms.toLocalIterator(), JOBS_PER_PAGE):
+            joins = (partial(self._join, form, statements) for form in page)
+            side_by_side(self.guard.spark, *joins, at_once=self.at_once)
+        return statements.join(self.outcomes().where(F.col("place").isNull()), "statement_id", "left_anti")
+
+    def _join(self, form: Row, statements: DataFrame) -> None:
+        """Write the rows of one form, and an empty outcome for each statement answered. A failure writes nothing."""
+        with suppress(*_FAILURES):
+            if planned := plan_form(self.session, form["example"], statements.where(F.col("form") == form["form"])):
+                answered, rows = planned
+                rendered = rows.selectExpr("statement_id", "row_limit", _ROW_JSON.format("found"))
+                ranked = top_per_key(rendered, ["statement_id"], ["row_json"], form["row_limit"], "rank")
+                kept = ranked.where("rank <= row_limit").selectExpr("statement_id", "rank - 1L AS place", "row_json")
+                with self.guard.timed():
+                    self.write(kept.unionByName(answered.select("statement_id"), allowMissingColumns=True))
+
+    def run_as_written(self, statements: DataFrame) -> None:
+        # Within a job, Spark computes equal parts of plans once, so texts that begin alike go together.
+        texts = statements.select("statement_id", "safe_sql", wording("safe_sql").alias("wording"))
+        ordered = texts.orderBy("wording", "safe_sql")
+        for errors in _in_pages(ordered, STATEMENTS_PER_JOB, self.run, _OUTCOME, self.at_once):
+            self.write(errors)
 
     def run(self, *statements: Row) -> list[tuple]:
         """Run statements in one job, or each in its own should that fail. Returns the outcome rows of the errors."""
         rendering, planned, errors = ["monotonically_increasing_id() AS place", _ROW_JSON.format("struct(*)")], {}, {}
-        for name, safe_sql in statements:
+        for name, safe_sql, words in statements:
+            if words in self.refused_wordings:
+                errors[name] = self.refused_wordings[words]
+                continue
             try:
                 planned[name] = self.session.prepare(safe_sql).selectExpr(f"'{name}' AS statement_id", *rendering)
             except _FAILURES as error:
                 errors[name] = first_line(error)
+                if words and isinstance(error, WordingError):
+                    self.refused_wordings[words] = errors[name]
         if planned and self._error_of(reduce(DataFrame.union, planned.values()).hint("rebalance")):
             errors |= {name: self._error_of(outcomes) for name, outcomes in planned.items()}
         return [(name, None, None, error) for name, error in errors.items() if error]
@@ -83,6 +106,10 @@ class _Runner:
     def write(self, outcomes: DataFrame) -> None:
         outcomes.write.parquet(str(self.folder / uuid.uuid4().hex))
 
+    def outcomes(self) -> DataFrame:
+        """All that has been written so far."""
+        return self.guard.spark.read.schema(_OUTCOME).option("recursiveFileLookup", "true").parquet(str(self.folder))
+
 
 def _in_pages(
     work: DataFrame, rows_per_job: int, run: Callable[..., list[tuple]], ddl: str, at_once: int
@@ -102,30 +129,48 @@ def _numbered(outcomes: DataFrame) -> DataFrame:
     return lookup_join(outcomes, starts, "slice").withColumn("row_no", F.col("start") + F.col("place") % 2**33)
 
 
-def run_statements(requests: DataFrame, guard: QueryGuard, at_once: int = 8) -> DataFrame:
+def _with_widest(statements: DataFrame) -> DataFrame:
+    """Add each statement's `row_limit`, and as `widest_id` the one that has the same text with the highest limit."""
+    limit = F.coalesce(F.regexp_extract("safe_sql", FINAL_LIMIT, 1).try_cast("bigint"), F.lit(_NO_LIMIT))
+    same_text = Window.partitionBy(F.regexp_replace("safe_sql", FINAL_LIMIT, " LIMIT 0"))
+    widest = F.first("statement_id").over(same_text.orderBy(F.desc("row_limit"), "statement_id"))
+    return statements.withColumn("row_limit", limit).withColumn("widest_id", widest)
+
+
+def _digits(number: Column) -> Column:
+    return F.length(number.cast("string"))
+
+
+def _first_rows(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Give each request the error or the first `row_limit` rows of its `source_id`, or else one row of nulls."""
+    # Joining on the number of digits as well keeps a low limit from meeting all rows of a long result.
+    wanted = requests.withColumn("digits", F.explode(F.sequence(F.lit(1), _digits(F.col("row_limit")))))
+    row_no, digits = F.zeroifnull("row_no"), F.col("digits")
+    within = (F.col("source_id") == F.col("statement_id")) & (digits == _digits(row_no))
+    joined = wanted.join(outcomes, within & (row_no <= F.col("row_limit")), "left")
+    return joined.where(F.col("statement_id").isNotNull() | (digits == 1))
+
+
+def run_statements(requests: DataFrame, guard: QueryGuard, at_once: int = 4) -> DataFrame:
     """For requests with a `safe_sql`, one row per result row, with its `row_no` and `row_json`.
 
-    A statement without rows keeps one row of nulls. One that fails has its `error` and stops no other.
+    A statement without rows keeps one row of nulls. One that fails has its `error` and stops no other. As in any SQL,
+    only ORDER BY fixes the order of the rows, and which of them a limit keeps.
     """
-    spark, key = guard.spark, F.regexp_extract("safe_sql", _KEY_LOOKUP, 5).try_cast("bigint")
-    identified = checkpoint(requests.withColumn("statement_id", F.sha2("safe_sql", 256)))
-    statements = checkpoint(
-        identified.select("statement_id", "safe_sql")
-        .dropna()
-        .distinct()
-        .withColumns({"key": key, "form": F.when(key.isNotNull(), F.regexp_replace("safe_sql", _KEY_LOOKUP, "$1 0$6"))})
-    )
-    runner = _Runner(guard, guard.connect(), statements, scratch_folder(spark, "replay"))
-
-    answered_forms = scratch_folder(spark, "forms")
-    for page in _in_pages(statements.select("form").dropna().distinct(), 1, runner.look_up, "form string", at_once):
-        page.write.parquet(str(answered_forms), mode="append")
-    others = statements.join(spark.read.schema("form string").parquet(str(answered_forms)), "form", "left_anti")
-    # Within a job, Spark computes equal parts of plans once, so texts that begin alike go together.
-    others = others.select("statement_id", "safe_sql").orderBy("safe_sql")
-    for errors in _in_pages(others, STATEMENTS_PER_JOB, runner.run, _OUTCOME, at_once):
-        runner.write(errors)
-
-    outcomes = spark.read.schema(_OUTCOME).option("recursiveFileLookup", "true").parquet(str(runner.folder))
-    answered = identified.join(_numbered(outcomes), "statement_id", "left")
-    return answered.select(*(identified[name] for name in requests.columns), "row_no", "row_json", "error")
+    identified = checkpoint(requests.selectExpr("struct(*) AS request", "sha2(safe_sql, 256) AS statement_id"))
+    distinct = identified.select("statement_id", "request.safe_sql").dropna().distinct()
+    statements, _ = stage(with_form(_with_widest(distinct)))
+    is_widest = F.col("statement_id") == F.col("widest_id")
+
+    runner = _Runner(guard, guard.connect(), scratch_folder(guard.spark, "replay"), at_once)
+    runner.run_as_written(runner.join_forms(statements.where(is_widest)))
+    # A lower limit may end before the row that made the widest fail, so an error is never passed on.
+    failed = runner.outcomes().where(F.col("error").isNotNull()).selectExpr("statement_id AS widest_id", "error")
+    source = F.when(F.col("error").isNull(), F.col("widest_id")).otherwise(F.col("statement_id"))
+    sourced = lookup_join(statements, failed, "widest_id").withColumn("source_id", source)
+    runner.run_as_written(sourced.where(F.col("source_id") != F.col("widest_id")))
+
+    wanted = lookup_join(identified, sourced.select("statement_id", "source_id", "row_limit"), "statement_id")
+    wanted = wanted.select("request", "source_id", F.zeroifnull("row_limit").alias("row_limit"))
+    outcomes = _numbered(runner.outcomes().where("place IS NOT NULL OR error IS NOT NULL"))
+    return _first_rows(wanted, outcomes).select("request.*", "row_no", "row_json", "error")

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from millrace import schemas, tables
 from millrace.assistant import ask, policy, queries
 from millrace.assistant.answers import answer_questions, load_quoting_model
-from millrace.assistant.guard import QueryGuard, RefusedQueryError, first_line
+from millrace.assistant.guard import GuardedSession, QueryGuard, RefusedQueryError, first_line
 from millrace.assistant.replay import run_statements
 from millrace.cdc.decode import ORDERS
 from millrace.cdc.state import apply_changes
@@ -176,6 +176,88 @@ def test_no_request_changes_the_rows_names_or_error_of_another(spark, guard):
     assert found == {statement: outcome_alone(session, statement) for statement in statements}
 
 
+@pytest.fixture
+def planned(monkeypatch):
+    """Every text that a guarded session is asked to plan."""
+    texts, prepare = [], GuardedSession.prepare
+    monkeypatch.setattr(GuardedSession, "prepare", lambda session, text: texts.append(text) or prepare(session, text))
+    return texts
+
+
+def replayed(guard, statements):
+    """Each statement's error, or its rows in their order."""
+    found = {statement: [] for statement in statements}
+    outcomes = run_statements(frame(guard.spark, "safe_sql string", zip(statements)), guard).collect()
+    for statement, row_no, row_json, error in sorted(outcomes, key=lambda row: row["row_no"] or 0):
+        if error:
+            found[statement] = error
+        elif row_json:
+            found[statement].append(json.loads(row_json))
+            assert row_no == len(found[statement])
+    assert len(outcomes) == sum(max(len(rows), 1) if isinstance(rows, list) else 1 for rows in found.values())
+    return found
+
+
+def test_statements_that_differ_in_their_limit_are_planned_once(guard, planned):
+    expected = {
+        f"select id from numbers order by id desc limit {limit}": [{"id": 1499 - n} for n in range(limit)]
+        for limit in (0, 1, 9, 10, 11, 99, 100, 1001)
+    }
+    assert replayed(guard, expected) == expected
+    assert len(planned) == 1
+
+
+def test_statements_that_differ_in_a_constant_are_not_planned_one_by_one(spark, warehouse, guard, planned):
+    people = spark.range(200).selectExpr("nullif('N' || id, 'N10') AS name", "date '2000-01-01' + int(id) AS born")
+    Table(warehouse, "analytics.people", "name string, born date").replace(people)
+    names, expected = sorted(f"N{n}" for n in range(200) if n != 10), {}
+    for n in range(10, 100):
+        expected |= {
+            f"select name from people where name like 'N{n}%' limit {n + 2}": [
+                {"name": name} for name in names if name.startswith(f"N{n}")
+            ],
+            f"select digit, count(*) as n from numbers where id >= {n * 20} group by digit limit {n}": [
+                {"digit": digit, "n": 150 - 2 * n} for digit in range(10) if n < 75
+            ],
+            f"with t as (select * from numbers where digit = {n - 10}) select count(*), max(id) from t limit 5": [
+                {"count(1)": 150, "max(id)": 1480 + n} if n < 20 else {"count(1)": 0, "max(id)": None}
+            ],
+            f"select count(*) as n from people p where p.born < '{1950 + n}-01-11' limit 1": [
+                {"n": 0 if n < 50 else 10 if n == 50 else 200}
+            ],
+        }
+    expected["select name from people where name like 'N_99%' limit 5"] = [{"name": "N199"}]
+    between_ids = "select digit, count(*) as n from numbers where id >= 1498.5 group by digit limit 5"
+    expected[between_ids] = [{"digit": 9, "n": 1}]
+    no_date = "select count(*) as n from people p where p.born < 'soon' limit 1"
+    found = replayed(guard, [*expected, no_date])
+    assert "CAST_INVALID_INPUT" in found.pop(no_date)
+    assert found == expected
+    assert len(planned) < 20
+
+
+def test_a_failure_or_a_hidden_table_among_like_statements_changes_no_result(guard):
+    dividing = "select 60 div (id - 30) as n from numbers where id = {} limit 9"
+    hiding = "with numbers as (select 2.5 as id) select count(*) as n from numbers where id > {} limit 9"
+    expected = {dividing.format(n): [{"n": int(60 / (n - 30))}] for n in range(66) if n != 30}
+    expected |= {hiding.format(n): [{"n": int(n < 3)}] for n in range(66)}
+    found = replayed(guard, [*expected, dividing.format(30)])
+    assert "DIVIDE_BY_ZERO" in found.pop(dividing.format(30))
+    assert found == expected
+
+
+def test_a_refused_wording_is_not_planned_for_every_constant(guard, planned):
+    alike = [f"select id from numbers where id = {n} limit 2, 9 LIMIT 100" for n in range(995, 1100)]
+    alike += [f"select reflect('made.Up{n}', 'run') LIMIT 100" for n in range(100, 200)]
+    quoting = [f"select id from numbers where = {constant} LIMIT 100" for constant in (1, 2)]
+    quoting += [f"select id from numbers, '{name}' LIMIT 100" for name in "ab"]
+    found = replayed(guard, alike + quoting)
+    assert len(planned) < 30
+    session, sample = guard.connect(), alike[::13] + quoting
+    assert [[found[statement]] for statement in sample] == [outcome_alone(session, text) for text in sample]
+    assert len({found[statement] for statement in alike}) == 3
+
+
 def test_replaying_the_log_equals_running_each_statement_alone(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     found = outcomes_by(queries.logged_sql_replay(spark, data_dir), "request_id")
