@@ -72,9 +72,9 @@ def _answer(model: ChatModel, question: str, safe_sql: str, sql_rows: Sequence[s
 
 
 def _with_reply(
-    rows: DataFrame, converse: Callable[..., str], inputs: Column, load_model: Callable[[], ChatModel]
+    rows: DataFrame, keep: list[str], converse: Callable[..., str], inputs: Column, load_model: Callable[[], ChatModel]
 ) -> DataFrame:
-    """Add `model_reply`, or `model_error` if the model raised, for each row whose struct of `inputs` is not null."""
+    """The columns to `keep` with `model_reply`, or `model_error` if the model raised, where `inputs` is not null."""
 
     @F.arrow_udf("model_reply string, model_error string")
     def chat(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -92,7 +92,7 @@ def _with_reply(
 
     # Replies are costly and may vary, so they are kept: a lost executor must not ask again.
     spread = rows.repartition(parallelism(rows.sparkSession))
-    return checkpoint(spread.withColumn("_reply", chat(inputs)).select(*rows.columns, "_reply.*"))
+    return checkpoint(spread.withColumn("_reply", chat(inputs)).select(*keep, "_reply.*"))
 
 
 def answer_questions(
@@ -115,7 +115,7 @@ def answer_questions(
 
     def plan(rows: DataFrame) -> DataFrame:
         inputs = F.when(F.col("question").isNotNull(), F.struct("context", "question"))
-        return _with_reply(rows, _plan, inputs, load_model)
+        return _with_reply(rows, rows.columns, _plan, inputs, load_model)
 
     requests = questions.select("question_id") if requests is None else requests
     own_columns, replies = requests.drop("model_reply").columns, plan
@@ -124,16 +124,22 @@ def answer_questions(
     plans = checkpoint(plan_requests(requests, questions, index, replies, dimensions, tie_break).drop("context"))
 
     listed = F.collect_list(F.when(F.col("row_no").isNotNull(), F.struct("row_no", "row_json")))
-    results = (
+    results = checkpoint(
         run_statements(plans.select("safe_sql").dropna().distinct(), guard)
         .groupBy("safe_sql")
         .agg(F.sort_array(listed)["row_json"].alias("sql_rows"), F.max("error").alias("sql_error"))
         .withColumn("sql_rows", F.when(F.col("sql_error").isNull(), F.col("sql_rows")))
     )
     garbled = F.when(F.col("route") == "error", "the model's plan is not a JSON object")
-    checked = lookup_join(plans, results, "safe_sql").withColumn("error", F.coalesce("model_error", garbled, "reason"))
-    inputs = F.when(F.col("sql_rows").isNotNull(), F.struct("question", "safe_sql", "sql_rows"))
-    return _with_reply(checked.drop("model_reply", "model_error"), _answer, inputs, load_model).select(
+    checked = plans.withColumns(
+        {"error": F.coalesce("model_error", garbled, "reason"), "_asked": F.struct("question", "safe_sql")}
+    ).drop("model_reply", "model_error")
+
+    # Equal prompts get one reply, and a result is stored once: it is copied to its requests only at the very end.
+    asked = lookup_join(checked.select("_asked", "question", "safe_sql").distinct(), results, "safe_sql", "inner")
+    inputs = F.struct("question", "safe_sql", "sql_rows")
+    answered = _with_reply(asked.where(F.col("sql_rows").isNotNull()), ["_asked"], _answer, inputs, load_model)
+    return lookup_join(lookup_join(checked, answered, "_asked"), results, "safe_sql").select(
         *own_columns,
         "route",
         F.coalesce("model_reply", "answer").alias("answer"),

@@ -2,6 +2,7 @@
 
 import json
 import time
+import uuid
 from collections import defaultdict
 
 import pytest
@@ -307,6 +308,24 @@ def test_every_question_gets_an_answer_or_its_own_error(spark, guard):
     assert (longest.source_kinds, longest.source_distances) == (["documentation"], [pytest.approx(1 - 0.5**0.5)])
 
 
+def test_like_requests_share_their_query_and_equal_ones_their_answer(spark, guard, planned):
+    counting = "select count(*) as n from numbers where id < {}"
+    logged = [(n, 1, json.dumps({"sql": counting.format(n % 20)})) for n in range(60)]
+    logged += [(60, 2, logged[0][2]), (61, None, logged[0][2])]
+    requests = frame(spark, "request_id bigint, question_id bigint, model_reply string", logged)
+    asked = [(1, "how many?", None, [1.0, 0.0]), (2, "any at all?", None, [1.0, 0.0])]
+    chunk = ("c", "docs/a.md", "documentation", 0, "about numbers", "hash", [1.0, 1.0])
+    questions = frame(spark, schemas.DATASETS["questions"], asked)
+    index = frame(spark, schemas.DATASETS["stored_chunks"], [chunk])
+
+    answered = answer_questions(questions, index, lambda: lambda prompt: uuid.uuid4().hex, guard, 2, requests)
+    rows = answered.orderBy("request_id").collect()
+    assert [row.sql_rows for row in rows] == [[f'{{"n":{n % 20}}}'] for n in range(61)] + [None]
+    assert [row.answer for row in rows[:60]] == [row.answer for row in rows[:20]] * 3
+    assert len({row.answer for row in rows[:61]}) == 21 and rows[61].answer is None
+    assert len(planned) < 5
+
+
 def test_a_plan_whose_sql_is_an_object_with_repeated_names_is_rejected(spark):
     routed = ask.route_replies(frame(spark, "model_reply string", [('{"sql":{"a":1,"a":2}}',)]))
     assert rows_of(routed, "route", "reason") == [("rejected", "not_select")]
