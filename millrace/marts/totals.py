Work out a batch's changes once in the live marts

Symptom: fct_event_hourly_incremental ranked its batch and joined it to the stored events four times whenever a group lost its latest event.
Evidence: Looking for the next latest event reopened the members table, which emptied the cached changes; two readers of a union also raced to fill that cache. On 0.07 GB (962,857 input rows) the job read 4,360,595 rows and shuffled 306 MB in 42 stages.
Fix: The table is opened before anything is cached, both sides of a change come from one pass, and one probe instead of two finds the groups in doubt.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1026 -> 672 s, shuffle 3.19 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 15.78 -> 7.23 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3014 -> 1837 s, shuffle 18.76 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 93.42 -> 42.52 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 969 -> 673 s, shuffle 3.19 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 15.78 -> 7.23 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -61,14 +61,15 @@ class LiveTotals:
             if self.pending.has_files():
                 self._carry_out(after)
             arrived = latest_per_key(self.members.as_stored(batch), [key], self.members.rank)
-            stored = self.members.state(among(batch, key))
+            # Opening a table empties the caches that are built on it, so both readings come before those below.
+            stored, all_stored = self.members.state(among(batch, key)), self.members.state()
             changes = (
                 arrived.select(key, F.struct("*").alias("new"))
                 .join(stored.select(key, F.struct("*").alias("old")), key, "left")
                 .where(F.col("old").isNull() | (self._rank("new") > self._rank("old")))
             )
             with kept(changes), kept(self._moved_totals(changes)) as moved:
-                totals = self.totals.as_stored(self._with_derived(self._with_greatest(moved, changes)))
+                totals = self.totals.as_stored(self._with_derived(self._with_greatest(moved, changes, all_stored)))
                 members = changes.select(F.col("new").alias("member"))
                 self.pending.replace(members.unionByName(totals.select(F.struct("*").alias("total")), True))
             self._carry_out(after)
@@ -83,7 +84,7 @@ class LiveTotals:
     def _rank(self, member: str) -> Column:
         return F.struct(*(f"{member}.{name}" for name in self.members.rank))
 
-    def _counted(self, members: DataFrame, sign: int) -> DataFrame:
+    def _counted(self, members: DataFrame, sign: Column | int) -> DataFrame:
         return members.where("NOT deleted").dropna(subset=self.totals.key[0]).withColumn("sign", F.lit(sign))
 
     def _differences(self, signed: DataFrame) -> DataFrame:
@@ -101,7 +102,8 @@ class LiveTotals:
 
     def _moved_totals(self, changes: DataFrame) -> DataFrame:
         """The new totals of the groups that the changes touch, with whether their greatest value is `in_doubt`."""
-        signed = self._counted(changes.select("new.*"), 1).union(self._counted(changes.select("old.*"), -1))
+        sides = changes.unpivot([], ["new", "old"], "_side", "member").select("_side", "member.*")
+        signed = self._counted(sides, F.when(F.col("_side") == "new", 1).otherwise(-1))
         before = self.totals.state(among(signed, self.totals.key[0]))
         held = F.col("before")[self.greatest]
         in_doubt = _holds(F.col("left") == held) & ~_holds(F.col("entered") >= held)
@@ -114,11 +116,10 @@ class LiveTotals:
         )
         return moved.withColumn("deleted", F.col(next(iter(self.sums))) == 0)
 
-    def _with_greatest(self, moved: DataFrame, changes: DataFrame) -> DataFrame:
+    def _with_greatest(self, moved: DataFrame, changes: DataFrame, all_stored: DataFrame) -> DataFrame:
         doubted = moved.where("in_doubt AND NOT deleted")
-        if doubted.isEmpty():
-            return moved
-        stored = among(doubted, self.totals.key[0])(self.members.state().where("NOT deleted"))
+        # With no group in doubt the filter is false, and Spark leaves out the scan and both joins.
+        stored = among(doubted, self.totals.key[0])(all_stored.where("NOT deleted"))
         staying = stored.join(changes, list(self.members.key), "left_anti")
         found = staying.groupBy(*self.totals.key).agg(F.max(self.greatest_of).alias("value"))
         return self._beside(moved, found, "found").withColumn(self.greatest, F.greatest(self.greatest, "found.value"))

@@ -5,11 +5,20 @@ from pyspark.sql import functions as F
 
 from millrace.marts.customers import LiveCustomerOrders
 from millrace.marts.events import LiveEventHourly
+from millrace.marts.staging import stg_events
 from millrace.session import temporary_settings
 from millrace.storage.warehouse import Warehouse
-from tests.support import rows_of, rows_scanned
+from tests.support import assert_same_rows, frame, rows_of, rows_scanned, wall
 
 ROWS = 400_000
+DELIVERY = (
+    "event_id string, kafka_offset bigint, occurred_at timestamp_ntz, ingested_at timestamp_ntz, producer string"
+)
+
+
+def deliveries(spark, rows):
+    constants = "string(NULL) AS event_type", "'t' AS source_topic", "0 AS kafka_partition"
+    return stg_events(frame(spark, DELIVERY, rows).selectExpr("*", *constants))
 
 
 @pytest.fixture
@@ -52,3 +61,32 @@ def test_a_new_order_of_a_hot_customer_reads_few_of_their_orders(spark, wide_war
     assert rows_scanned(spark, lambda: live.apply(orders(ROWS + 2, ROWS + 3), customers.limit(0))) < ROWS / 20
     written = rows_of(live.mart.recent.read(), "customer_id", "order_count", "lifetime_value", "latest_order_id")
     assert written == [(7, count + 1, 2 * count + 2, ROWS + 2)]
+
+
+def test_a_batch_is_compared_with_the_stored_events_once_when_a_group_loses_its_latest(spark, warehouse):
+    stored = [(str(n), n, wall(n), wall(n), "p") for n in range(3000)]
+    live = LiveEventHourly.of(warehouse)
+    live.rebuild(deliveries(spark, stored))
+    replay = deliveries(spark, [*stored, ("2999", 3000, wall(3600), wall(3600), "p")])
+    # One pass finds the replaced events, and one the next latest event of the hour.
+    assert rows_scanned(spark, lambda: live.add(replay)) < 2.5 * len(stored)
+    assert rows_of(live.mart.read(), "event_count", "last_ingested_at") == [(1, wall(3600)), (2999, wall(2998))]
+
+
+@pytest.mark.parametrize("listing_limit", [0, 100])
+def test_the_hourly_mart_takes_nulls_repeats_and_empty_batches(spark, warehouse, monkeypatch, listing_limit):
+    monkeypatch.setattr("millrace.operators.pruning.MAX_LISTED_VALUES", listing_limit)
+    live = LiveEventHourly.of(warehouse)
+
+    def mart_after(*rows):
+        live.add(deliveries(spark, rows))
+        return live.mart.read().drop("event_type")
+
+    assert_same_rows(mart_after(), [])
+    first = [("a", 0, wall(), wall(1), None), ("b", 1, wall(), wall(3), None), ("", None, wall(), None, "")]
+    expected = [(wall(), None, 2, 2000.0, wall(3)), (wall(), "", 1, None, None)]
+    assert_same_rows(mart_after(*first, *first, (None, 2, wall(), wall(9), None)), expected)
+    second = [("b", 5, wall(3600), None, None), ("b", 4, wall(), wall(9), None), ("", 3, wall(), None, None)]
+    expected = [(wall(), None, 2, 1000.0, wall(1)), (wall(3600), None, 1, None, None)]
+    for batch in (second, first + second, []):
+        assert_same_rows(mart_after(*batch), expected)
