Shuffle a batch once on its way into the live marts

Symptom: stream_event_hourly shuffled each batch by event id four times and read its saved results back twice in full.
Evidence: On 0.04 GB (524,706 records) the job read 1,527,844 rows and shuffled 118 MB in 19 stages: twice to list the ids, once to rank them and once more to fill the buckets.
Fix: The ranked batch is cached in place of the raw one, and the id lookup, the join and the bucketed write all use its partitioning. Results are still saved first, but the saved events are read only to recover from an interruption.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 644 -> 628 s, shuffle 1.23 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 6.56 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1696 -> 1716 s, shuffle 7.21 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 61.55 -> 39.24 GB, longest task 25 -> 31 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 641 -> 654 s, shuffle 1.23 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 10.25 -> 6.56 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -53,29 +53,42 @@ class LiveTotals:
             self.totals.replace(self._with_derived(totals.withColumnRenamed("entered", self.greatest)))
 
     def apply(self, batch: DataFrame, after: Callable[[DataFrame], None] = lambda totals: None) -> None:
-        """Take in rows for `members`, in any order and however often. `after` is called with the changed totals."""
+        """Take in rows for `members`, in any order and however often. `after` is called with the changed totals.
+
+        The batch is read once, so it need not be cached.
+        """
         (key,) = self.members.key
         with sole_writer(self.totals.folder):
             for table in (self.members, self.totals):
                 table.base.create_if_missing()
             if self.pending.has_files():
-                self._carry_out(after)
-            arrived = latest_per_key(self.members.as_stored(batch), [key], self.members.rank)
-            # Opening a table empties the caches that are built on it, so both readings come before those below.
-            stored, all_stored = self.members.state(among(batch, key)), self.members.state()
-            changes = (
-                arrived.select(key, F.struct("*").alias("new"))
-                .join(stored.select(key, F.struct("*").alias("old")), key, "left")
-                .where(F.col("old").isNull() | (self._rank("new") > self._rank("old")))
-            )
-            with kept(changes), kept(self._moved_totals(changes)) as moved:
+                self._carry_out(self.pending.read().dropna(subset="member").select("member.*"), after)
+            # Opening a table empties the caches that are built on it, so this comes before those below.
+            all_stored = self.members.state()
+            with (
+                kept(latest_per_key(self.members.as_stored(batch), [key], self.members.rank)) as arrived,
+                kept(self._changes(arrived)) as changes,
+                kept(self._moved_totals(changes)) as moved,
+            ):
                 totals = self.totals.as_stored(self._with_derived(self._with_greatest(moved, changes, all_stored)))
                 members = changes.select(F.col("new").alias("member"))
                 self.pending.replace(members.unionByName(totals.select(F.struct("*").alias("total")), True))
-            self._carry_out(after)
+                # With the join's own key column, Spark sees that the rows are already partitioned for their buckets.
+                self._carry_out(changes.select(key, *(f"new.{name}" for name in arrived.drop(key).columns)), after)
+
+    def _changes(self, arrived: DataFrame) -> DataFrame:
+        """Each `new` row that outranks the stored one of its key, beside that `old` row if there is one."""
+        (key,) = self.members.key
+        stored = self.members.state(among(arrived, key, unique=True))
+        return (
+            arrived.select(key, F.struct("*").alias("new"))
+            .join(stored.select(key, F.struct("*").alias("old")), key, "left")
+            .where(F.col("old").isNull() | (self._rank("new") > self._rank("old")))
+        )
 
-    def _carry_out(self, after: Callable[[DataFrame], None]) -> None:
-        members, totals = (self.pending.read().dropna(subset=name).select(f"{name}.*") for name in ("member", "total"))
+    def _carry_out(self, members: DataFrame, after: Callable[[DataFrame], None]) -> None:
+        # Parquet can skip the saved members by a field of `total`, but not by the struct itself.
+        totals = self.pending.read().where("total.revision IS NOT NULL").select("total.*")
         self.members.upsert(members, unique=True)
         self.totals.upsert(totals, unique=True)
         after(totals)

@@ -20,12 +20,14 @@ def dates_of(rows: DataFrame, column: str) -> Callable[[datetime.date], bool]:
     return listed_dates(rows, column).__contains__
 
 
-def among(values: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+def among(values: DataFrame, column: str, *, unique: bool = False) -> Callable[[DataFrame], DataFrame]:
     """A filter for the rows whose `column` has a value that it has in `values`.
 
     A few values become a condition, with which a scan skips buckets and pages. More of them become a join.
+    `unique` promises that no value occurs twice, which saves an aggregation.
     """
-    distinct = values.select(column).dropna().distinct()
+    present = values.select(column).dropna()
+    distinct = present if unique else present.distinct()
     listed = [row[0] for row in distinct.select(F.hex(F.col(column).cast("string"))).take(MAX_LISTED_VALUES + 1)]
     if len(listed) > MAX_LISTED_VALUES:
         return lambda rows: rows.join(distinct, column, "left_semi").select(rows.columns)

@@ -25,8 +25,7 @@ def start_event_hourly(
     deliveries = stg_events(serving_rows(accepted_events(records, MART_FIELDS)))
 
     def write(batch: DataFrame, _: Load) -> None:
-        with kept(batch):
-            live.add(batch)
+        live.add(batch)
 
     return start_job(deliveries, write, [live.mart, live.hours.members], progress, interval)
 

@@ -104,10 +104,16 @@ def rows_scanned(spark, action) -> int:
         action()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    return sum(stage.inputRecords() for stage in stages_of(spark, group))
+
+
+def stages_of(spark, group: str) -> list:
+    """The counters of each stage of a job group. A stream job's group is its run id."""
+    context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def at_every_switch(patch, action) -> None:

@@ -3,12 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from millrace import schemas
 from millrace.marts.customers import LiveCustomerOrders
 from millrace.marts.events import LiveEventHourly
 from millrace.marts.staging import stg_events
 from millrace.session import temporary_settings
+from millrace.sources.topics import stream_record_files
+from millrace.storage.keyed import KeyedTable
 from millrace.storage.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, rows_of, rows_scanned, wall
+from millrace.streaming.marts import start_event_hourly
+from millrace.streaming.runner import finish
+from tests.support import assert_same_rows, event, frame, records, rows_of, rows_scanned, stages_of, wall, write_rows
 
 ROWS = 400_000
 DELIVERY = (
@@ -90,3 +95,29 @@ def test_the_hourly_mart_takes_nulls_repeats_and_empty_batches(spark, warehouse,
     expected = [(wall(), None, 2, 1000.0, wall(1)), (wall(3600), None, 1, None, None)]
     for batch in (second, first + second, []):
         assert_same_rows(mart_after(*batch), expected)
+
+
+def test_the_hourly_stream_reads_and_shuffles_each_record_once(spark, warehouse, tmp_path):
+    count, width = 3000, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    live = LiveEventHourly.of(Warehouse(spark, str(warehouse.root), buckets=width, disposable=True))
+    write_rows(tmp_path / "0.parquet", schemas.RECORD, records(*(event(n, n) for n in range(count))))
+    query = start_event_hourly(stream_record_files(spark, str(tmp_path)), live, warehouse.progress("hourly"))
+    finish(query)
+    stages = stages_of(spark, str(query.runId))
+    assert count <= sum(stage.inputRecords() for stage in stages) < 1.1 * count
+    assert count <= sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * count
+    assert rows_of(live.mart.read(), "event_count") == [(count,)]
+
+
+def test_a_saved_batch_is_completed_without_being_delivered_again(spark, warehouse, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError("made-up stop")
+
+    live = LiveEventHourly.of(warehouse)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop)
+        live.add(deliveries(spark, [("a", 0, wall(), wall(1), None), ("b", None, wall(), None, None)] * 2))
+    live.add(deliveries(spark, [("a", 1, wall(3600), None, None)]))
+    assert rows_of(live.hours.members.read(), "event_id", "kafka_offset") == [("a", 1), ("b", None)]
+    mart = rows_of(live.mart.read(), "event_hour", "event_count", "last_ingested_at")
+    assert mart == [(wall(), 1, None), (wall(3600), 1, None)]
